@@ -53,7 +53,12 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
 
 
 def scratch_database(spark: SparkSession, name: str = "eventlens_scratch") -> str:
-    """A database whose tables live under the checkpoint root; created if missing."""
-    location = f"{checkpoint_root(spark)}/eventlens/warehouse/{name}.db"
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {name} LOCATION '{location}'")
+    """A database whose tables live under the checkpoint root.
+
+    A new database gets a fresh folder, so tables left by an earlier session never
+    collide with the new ones.
+    """
+    if not spark.catalog.databaseExists(name):
+        location = f"{checkpoint_root(spark)}/eventlens/warehouse/{name}-{uuid.uuid4().hex}.db"
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {name} LOCATION '{location}'")
     return name
