@@ -89,6 +89,12 @@ def _adopt_plain_table(spark: SparkSession, name: str) -> None:
 
 
 def replace_table(df_builder, spark: SparkSession, name: str, fail_at: str | None = None) -> str:
-    """Rewrite ``name`` from its own contents: ``df_builder(current) -> new rows``."""
+    """Rewrite ``name`` from its own contents: ``df_builder(current) -> new rows``.
+
+    Safe to rerun after a stop at any point: a staged but unswapped version is dropped
+    by the next successful run, and a swapped one is simply rewritten.
+    """
+    if not _is_view(spark, name):
+        _adopt_plain_table(spark, name)
     current = spark.table(name)
     return publish_table(df_builder(current), name, fail_at=fail_at)

@@ -1,0 +1,71 @@
+"""Continuous one-second de-duplication with late rows.
+
+A late row can change the fate of the row after it in its key's order, so kept rows are
+versioned per key. Every micro-batch:
+
+1. lands its rows in ``landing/batch_id=N`` (overwrite, so a replay is idempotent);
+2. records the keys it touched in ``touched/batch_id=N``;
+3. re-runs the batch de-duplication for the touched keys only, over all landed rows of
+   those keys, and writes their kept rows (counted form) to ``kept/batch_id=N``.
+
+The current result takes, for each key, the kept rows of the latest batch that touched
+it. Once every row has arrived this equals the batch de-duplication of the whole table,
+however the rows were split into batches and however often the stream was restarted.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+
+from eventlens.columns import DEDUP_KEYS, EVENT_COLUMNS
+from eventlens.operators import dedup
+from eventlens.streaming.partials import batch_folder, read_batches, start_batches
+
+EVENT_SCHEMA = (
+    "event_time timestamp_ntz, event_type string, product_id bigint, price decimal(10,2), "
+    "user_id bigint, user_session string"
+)
+KEY_SCHEMA = "event_type string, product_id bigint, user_id bigint"
+KEPT_SCHEMA = EVENT_SCHEMA + ", _n long"
+
+
+def _null_safe_semi(left: DataFrame, right: DataFrame, keys: Sequence[str], extra: Sequence[str] = ()) -> DataFrame:
+    r = right.select(*[F.col(k).alias(f"_r_{k}") for k in list(keys) + list(extra)])
+    cond = [left[k].eqNullSafe(r[f"_r_{k}"]) for k in keys] + [left[c] == r[f"_r_{c}"] for c in extra]
+    return left.join(r, cond, "left_semi")
+
+
+def start_stream_dedup(
+    stream: DataFrame,
+    state: str,
+    checkpoint: str,
+    keys: Sequence[str] = DEDUP_KEYS,
+    available_now: bool = True,
+) -> StreamingQuery:
+    landing, touched, kept = f"{state}/landing", f"{state}/touched", f"{state}/kept"
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        rows = batch.select(*EVENT_COLUMNS)
+        rows.write.mode("overwrite").parquet(batch_folder(landing, batch_id))
+        rows.select(*keys).distinct().write.mode("overwrite").parquet(batch_folder(touched, batch_id))
+        landed = read_batches(spark, landing, EVENT_SCHEMA).where(F.col("batch_id") <= batch_id)
+        keys_now = spark.read.schema(KEY_SCHEMA).parquet(batch_folder(touched, batch_id))
+        affected = _null_safe_semi(landed, keys_now, keys).select(*EVENT_COLUMNS)
+        counted = dedup.dedup_counted(affected, keys).select(*EVENT_COLUMNS, "_n")
+        counted.write.mode("overwrite").parquet(batch_folder(kept, batch_id))
+
+    return start_batches(stream, handle, checkpoint, available_now)
+
+
+def read_stream_dedup(spark: SparkSession, state: str, keys: Sequence[str] = DEDUP_KEYS) -> DataFrame:
+    """The kept rows so far: per key, those of the latest batch that touched it."""
+    touched = read_batches(spark, f"{state}/touched", KEY_SCHEMA)
+    latest = touched.groupBy(*keys).agg(F.max("batch_id").alias("batch_id"))
+    kept = read_batches(spark, f"{state}/kept", KEPT_SCHEMA)
+    current = _null_safe_semi(kept, latest, keys, extra=["batch_id"])
+    return dedup.expand_counted(current).select(*EVENT_COLUMNS)
