@@ -1,27 +1,26 @@
 """Customer segmentation: z-scores, k-means with restarts, elbow choice and named segments.
 
 The per-buyer features stay distributed. Scaling uses two aggregates (mean and
-population deviation, a zero deviation replaced by 1). K-means is MLlib's, run once per
-seed; the fit with the lowest within-cluster sum of squares wins. The scaled vectors are
+population deviation, a zero deviation replaced by 1). K-means uses k-means++ starts and
+Lloyd iterations expressed as aggregations (:mod:`eventlens.operators.kmeans`); the
+start with the lowest within-cluster sum of squares wins. The scaled points are
 repartitioned by user into a fixed number of partitions and checkpointed, so every fit
-reads the same rows in the same order and reruns give the same partition. Fits for
-several seeds (and several k) are submitted concurrently from a thread pool.
+reads the same rows in the same order and reruns give the same partition. The fits of
+different k are submitted concurrently from a thread pool.
 """
 
 from __future__ import annotations
 
-import math
+import os
 from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
-from pyspark.ml.clustering import KMeans, KMeansModel
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventlens.columns import SEGMENT_NAMES
+from eventlens.operators import kmeans
 from eventlens.session import checkpoint_root
 
 FEATURES = ("purchase_frequency", "total_spent")
@@ -40,10 +39,13 @@ class Scaling:
 @dataclass
 class Fit:
     k: int
-    model: KMeansModel
-    inertia: float
+    result: kmeans.KMeansResult
     scaling: Scaling
-    vectors: DataFrame
+    points: DataFrame
+
+    @property
+    def inertia(self) -> float:
+        return self.result.inertia
 
 
 def scaling_of(features: DataFrame, cols: Sequence[str] = FEATURES) -> Scaling:
@@ -65,28 +67,23 @@ def standardize_features(features: DataFrame, cols: Sequence[str] = FEATURES, sc
     )
 
 
-def _vectors(features: DataFrame, cols: Sequence[str], scaling: Scaling, partitions: int) -> DataFrame:
+def _z_cols(cols: Sequence[str]) -> list[str]:
+    return [f"{c}_z" for c in cols]
+
+
+def _points(features: DataFrame, cols: Sequence[str], scaling: Scaling, partitions: int) -> DataFrame:
     checkpoint_root(features.sparkSession)
     scaled = standardize_features(features, cols, scaling)
-    assembled = VectorAssembler(inputCols=[f"{c}_z" for c in cols], outputCol="features").transform(scaled)
-    fixed = assembled.repartition(partitions, "user_id").sortWithinPartitions("user_id")
+    fixed = scaled.repartition(partitions, "user_id").sortWithinPartitions("user_id")
     return fixed.checkpoint(eager=True)
 
 
-def _require_distinct_points(vectors: DataFrame, k: int) -> None:
-    distinct = vectors.select(vector_to_array("features").alias("p")).distinct().limit(k).count()
+def _require_distinct_points(points: DataFrame, cols: Sequence[str], k: int) -> None:
+    distinct = points.select(*cols).distinct().limit(k).count()
     if distinct < k:
         raise ValueError(f"k-means needs at least {k} distinct feature points, found {distinct}")
 
 
-def _fit_one(vectors: DataFrame, k: int, seed: int, max_iter: int) -> tuple[KMeansModel, float]:
-    model = KMeans(k=k, seed=seed, maxIter=max_iter, featuresCol="features", predictionCol="cluster").fit(vectors)
-    sizes = model.summary.clusterSizes
-    if len(model.clusterCenters()) < k or min(sizes) == 0:
-        return model, math.inf
-    return model, float(model.summary.trainingCost)
-
-
 def fit_many(
     features: DataFrame,
     ks: Sequence[int],
@@ -97,38 +94,64 @@ def fit_many(
     partitions: int = FIT_PARTITIONS,
     threads: int = FIT_THREADS,
 ) -> dict[int, Fit]:
-    """Best of ``n_init`` seeded fits for every k, sharing one checkpointed vector set."""
-    scaling = scaling_of(features, cols)
-    vectors = _vectors(features, cols, scaling, partitions)
-    _require_distinct_points(vectors, max(ks))
-    jobs = [(k, seed + i) for k in ks for i in range(n_init)]
-    with ThreadPoolExecutor(max_workers=max(1, min(threads, len(jobs)))) as pool:
-        results = list(pool.map(lambda job: (job[0], _fit_one(vectors, job[0], job[1], max_iter)), jobs))
-    best: dict[int, Fit] = {}
-    for k, (model, cost) in results:
-        if k not in best or cost < best[k].inertia:
-            best[k] = Fit(k, model, cost, scaling, vectors)
-    for k, fit in best.items():
-        if math.isinf(fit.inertia):
-            raise ValueError(f"no fit produced {k} non-empty clusters")
-    return best
+    """Best of ``n_init`` k-means++ starts for every k, sharing one checkpointed point set.
+
+    Fits are remembered per session for the same input plan, input files and settings,
+    so the jobs that describe one segmentation (assignments, profiles, names, centres)
+    share a single fit.
+    """
+    key = _input_key(features, (tuple(cols), n_init, seed, max_iter, partitions))
+    cached = _FITS.get(key, {})
+    missing = [k for k in ks if k not in cached]
+    if missing:
+        scaling = scaling_of(features, cols)
+        points = _points(features, cols, scaling, partitions)
+        z = _z_cols(cols)
+        _require_distinct_points(points, z, max(missing))
+        seeds = [seed + i for i in range(n_init)]
+        with ThreadPoolExecutor(max_workers=max(1, min(threads, len(missing)))) as pool:
+            results = list(pool.map(lambda k: kmeans.fit_kmeans(points, z, k, seeds, max_iter=max_iter), missing))
+        cached = {**cached, **{k: Fit(k, r, scaling, points) for k, r in zip(missing, results)}}
+        _FITS[key] = cached
+    return {k: cached[k] for k in ks}
+
+
+_FITS: dict[tuple, dict[int, Fit]] = {}
+
+
+def _input_key(features: DataFrame, settings: tuple) -> tuple:
+    """Identity of a feature plan: session, plan hash, input files and their change times."""
+    files = tuple(sorted(features.inputFiles()))
+    stamps = []
+    for f in files:
+        local = f[len("file:"):] if f.startswith("file:") else f
+        stamps.append(os.path.getmtime(local) if os.path.exists(local) else None)
+    app = features.sparkSession.sparkContext.applicationId
+    return (app, features.semanticHash(), files, tuple(stamps), settings)
 
 
 def kmeans_fit(features: DataFrame, k: int = 5, n_init: int = 10, seed: int = SEED, **kw) -> Fit:
     return fit_many(features, [k], n_init=n_init, seed=seed, **kw)[k]
 
 
+def _canonical_order(fit: Fit) -> list[int]:
+    """Cluster ids ordered by their mean, so numbering does not depend on the run."""
+    means = fit.result.means
+    return sorted(range(len(means)), key=lambda i: tuple(means[i]))
+
+
 def assignments(fit: Fit, cols: Sequence[str] = FEATURES) -> DataFrame:
-    """Every feature user with its ``cluster``."""
-    out = fit.model.transform(fit.vectors)
-    return out.select("user_id", *cols, F.col("cluster").cast("int").alias("cluster"))
+    """Every feature user with its ``cluster``, numbered by ascending cluster mean."""
+    order = _canonical_order(fit)
+    centres = [fit.result.centres[i] for i in order]
+    return kmeans.assign(fit.points, _z_cols(cols), centres).select("user_id", *cols, "cluster")
 
 
 def inertia_curve(fits: dict[int, Fit]) -> DataFrame:
     """``(k, inertia)`` of the best fit per k."""
     any_fit = next(iter(fits.values()))
     rows = [(int(k), float(f.inertia)) for k, f in sorted(fits.items())]
-    return any_fit.vectors.sparkSession.createDataFrame(rows, "k int, inertia double")
+    return any_fit.points.sparkSession.createDataFrame(rows, "k int, inertia double")
 
 
 def choose_k(curve: DataFrame) -> DataFrame:
@@ -184,11 +207,12 @@ def segment_summary(segments: DataFrame) -> DataFrame:
 
 
 def segment_centroids(fit: Fit, cols: Sequence[str] = FEATURES) -> DataFrame:
-    """Fitted centres in original units: z-centre * deviation + mean."""
+    """Fitted centres (cluster means) in original units: z-centre * deviation + mean."""
     s = fit.scaling
+    means = fit.result.means
     rows = [
-        (i, *[float(c[j]) * s.deviations[col] + s.means[col] for j, col in enumerate(cols)])
-        for i, c in enumerate(fit.model.clusterCenters())
+        (i, *[float(means[old][j]) * s.deviations[col] + s.means[col] for j, col in enumerate(cols)])
+        for i, old in enumerate(_canonical_order(fit))
     ]
     schema = "cluster int, " + ", ".join(f"{c} double" for c in cols)
-    return fit.vectors.sparkSession.createDataFrame(rows, schema)
+    return fit.points.sparkSession.createDataFrame(rows, schema)

@@ -16,7 +16,7 @@ K = 5
 CURVE_KS = range(2, 11)
 # Restarts per k: the best of these seeded fits is kept.
 RESTARTS = 10
-CURVE_RESTARTS = 4
+CURVE_RESTARTS = 10
 
 
 def _features(spark: SparkSession, folder: str) -> DataFrame:
