@@ -107,6 +107,10 @@ def union_monthly_tables(spark: SparkSession, folder: str) -> DataFrame:
     return spark.table(table)
 
 
+def _dedup_rows(current: DataFrame) -> DataFrame:
+    return dedup.dedup_events(current.select(*EVENT_COLUMNS))
+
+
 def deduplicate_table_in_place(spark: SparkSession, table: str, fail_at: str | None = None) -> str:
     """Replace ``table`` with its own de-duplicated rows (six event columns).
 
@@ -114,7 +118,7 @@ def deduplicate_table_in_place(spark: SparkSession, table: str, fail_at: str | N
     rerun after a stop finishes with the new table, and a second run changes nothing
     for rows with non-NULL times.
     """
-    return replace_table(lambda current: dedup.dedup_events(current.select(*EVENT_COLUMNS)), spark, table, fail_at=fail_at)
+    return replace_table(_dedup_rows, spark, table, step="dedup", fail_at=fail_at)
 
 
 EXTERNAL_REPORT_SQL = """

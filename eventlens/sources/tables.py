@@ -53,23 +53,41 @@ def write_table(df: DataFrame, name: str) -> None:
     df.write.mode("overwrite").saveAsTable(name)
 
 
-def publish_table(df: DataFrame, name: str, fail_at: str | None = None) -> str:
+def _properties(spark: SparkSession, name: str) -> dict[str, str]:
+    rows = spark.sql(f"SHOW TBLPROPERTIES {name}").collect()
+    return {r["key"]: r["value"] for r in rows}
+
+
+def current_version(spark: SparkSession, name: str) -> str | None:
+    """The physical table behind the view ``name``, or None when it has none."""
+    if not table_exists(spark, name) or not _is_view(spark, name):
+        return None
+    return _properties(spark, name).get("eventlens.version")
+
+
+def publish_table(df: DataFrame, name: str, fail_at: str | None = None, step: str | None = None) -> str:
     """Write ``df`` as a new version of ``name`` and point ``name`` at it.
 
     Steps: write the rows to a new staging table; swap it in under ``name`` with one
     view replacement; only then drop older versions. ``df`` may read ``name`` itself.
-    ``fail_at`` stops the job after a step (``"staged"`` or ``"swapped"``) to exercise
-    recovery. Returns the physical table now behind ``name``.
+    The new version records ``step`` and the version it was derived from, so a rerun can
+    tell that an interrupted job had already swapped its result in. ``fail_at`` stops
+    the job after a step (``"staged"`` or ``"swapped"``) to exercise recovery. Returns
+    the physical table now behind ``name``.
     """
     spark = df.sparkSession
     if table_exists(spark, name) and not _is_view(spark, name):
         _adopt_plain_table(spark, name)
+    source = current_version(spark, name)
     older = _versions(spark, name)
     staging = f"{name}{VERSION_SEPARATOR}{time.time_ns()}"
     df.write.mode("overwrite").saveAsTable(staging)
+    props = {"eventlens.step": step or "", "eventlens.derived_from": source or ""}
+    spark.sql(f"ALTER TABLE {staging} SET TBLPROPERTIES ({_props_sql(props)})")
     if fail_at == "staged":
         raise RuntimeError("stopped after staging")
-    spark.sql(f"CREATE OR REPLACE VIEW {name} AS SELECT * FROM {staging}")
+    view_props = _props_sql({"eventlens.version": staging})
+    spark.sql(f"CREATE OR REPLACE VIEW {name} TBLPROPERTIES ({view_props}) AS SELECT * FROM {staging}")
     if fail_at == "swapped":
         raise RuntimeError("stopped after the swap")
     for table in older:
@@ -77,6 +95,10 @@ def publish_table(df: DataFrame, name: str, fail_at: str | None = None) -> str:
     return staging
 
 
+def _props_sql(props: dict[str, str]) -> str:
+    return ", ".join(f"'{k}' = '{v}'" for k, v in props.items())
+
+
 def _adopt_plain_table(spark: SparkSession, name: str) -> None:
     """Turn a plain table into the view-over-version layout.
 
@@ -85,16 +107,25 @@ def _adopt_plain_table(spark: SparkSession, name: str) -> None:
     """
     version = f"{name}{VERSION_SEPARATOR}{time.time_ns()}"
     spark.sql(f"ALTER TABLE {name} RENAME TO {version}")
-    spark.sql(f"CREATE OR REPLACE VIEW {name} AS SELECT * FROM {version}")
+    spark.sql(f"CREATE OR REPLACE VIEW {name} TBLPROPERTIES ({_props_sql({'eventlens.version': version})}) AS SELECT * FROM {version}")
 
 
-def replace_table(df_builder, spark: SparkSession, name: str, fail_at: str | None = None) -> str:
+def replace_table(df_builder, spark: SparkSession, name: str, step: str = "rewrite", fail_at: str | None = None) -> str:
     """Rewrite ``name`` from its own contents: ``df_builder(current) -> new rows``.
 
-    Safe to rerun after a stop at any point: a staged but unswapped version is dropped
-    by the next successful run, and a swapped one is simply rewritten.
+    Safe to rerun after a stop at any point. A staged but unswapped version is dropped
+    by the next successful run. If the previous run of the same ``step`` already swapped
+    its result in but stopped before dropping its source, the rerun only drops the
+    leftovers, so it ends with that run's table instead of applying the step twice.
     """
     if not _is_view(spark, name):
         _adopt_plain_table(spark, name)
-    current = spark.table(name)
-    return publish_table(df_builder(current), name, fail_at=fail_at)
+    current = current_version(spark, name)
+    leftovers = [t for t in _versions(spark, name) if t != current]
+    if current and leftovers:
+        props = _properties(spark, current)
+        if props.get("eventlens.step") == step and props.get("eventlens.derived_from") in leftovers:
+            for table in leftovers:
+                spark.sql(f"DROP TABLE IF EXISTS {table}")
+            return current
+    return publish_table(df_builder(spark.table(name)), name, fail_at=fail_at, step=step)

@@ -76,7 +76,8 @@ def read_ingested_rows(spark: SparkSession, state: str, kind: str = ef.CUSTOMER)
     root, schema = (f"{state}/events", EVENT_ROWS_SCHEMA) if kind == ef.CUSTOMER else (f"{state}/items", ITEM_ROWS_SCHEMA)
     rows = read_batches(spark, root, schema)
     current = _latest_status(spark, state).where("loaded").select(F.col("file").alias("file_path"), "batch_id")
-    return rows.join(current, ["file_path", "batch_id"], "left_semi").drop("batch_id")
+    cols = [c.split()[0] for c in schema.split(", ")]
+    return rows.join(current, ["file_path", "batch_id"], "left_semi").select(*cols)
 
 
 def read_ingested_table(spark: SparkSession, state: str, table_name: str, kind: str = ef.CUSTOMER) -> DataFrame:
