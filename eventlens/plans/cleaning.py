@@ -9,6 +9,7 @@ from eventlens.operators import aggregates as agg
 from eventlens.operators import dedup
 from eventlens.operators import enrich as enr
 from eventlens.operators.filters import drop_empty_items as drop_empty
+from eventlens.operators.filters import purchases
 from eventlens.sources.tables import read_table
 
 
@@ -89,16 +90,27 @@ def clean_event_type_counts(spark: SparkSession, folder: str) -> DataFrame:
     return agg.event_type_counts(dedup.dedup_counted(_events(spark, folder)), weight="_n")
 
 
+def _dedup_purchases(spark: SparkSession, folder: str) -> DataFrame:
+    """Kept purchase events in counted form.
+
+    ``event_type`` is part of the de-duplication key, so other event types never share
+    a group with a purchase: selecting purchases before de-duplicating keeps exactly the
+    same purchase rows, and the filter reaches the Parquet scan. Time and price filters
+    are different: they would change which rows are neighbours, so they stay after.
+    """
+    return dedup.dedup_counted(purchases(_events(spark, folder)))
+
+
 def clean_daily_purchases(spark: SparkSession, folder: str) -> DataFrame:
-    return agg.daily_purchases(dedup.dedup_counted(_events(spark, folder)), weight="_n")
+    return agg.daily_purchases(_dedup_purchases(spark, folder), weight="_n")
 
 
 def clean_monthly_sales(spark: SparkSession, folder: str) -> DataFrame:
-    return agg.monthly_sales(dedup.dedup_counted(_events(spark, folder)), weight="_n")
+    return agg.monthly_sales(_dedup_purchases(spark, folder), weight="_n")
 
 
 def clean_user_features(spark: SparkSession, folder: str) -> DataFrame:
-    return agg.user_features(dedup.dedup_counted(_events(spark, folder)), weight="_n")
+    return agg.user_features(_dedup_purchases(spark, folder), weight="_n")
 
 
 DROP_EMPTY_ITEMS_SQL = (

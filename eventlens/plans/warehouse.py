@@ -12,11 +12,12 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventlens.columns import EVENT_COLUMNS, MONTHLY_TABLE_PATTERN
+from eventlens.columns import EVENT_COLUMNS, ITEM_COLUMNS, MONTHLY_TABLE_PATTERN
 from eventlens.operators import dedup
 from eventlens.operators.enrich import enrich_events, enrichment_coverage
 from eventlens.operators.filters import filter_source_tables
 from eventlens.session import scratch_database
+from eventlens.sources.csv_files import ingest_folders
 from eventlens.sources.sql import read_sql
 from eventlens.sources.tables import publish_table, read_table, replace_table
 
@@ -121,6 +122,34 @@ def deduplicate_table_in_place(spark: SparkSession, table: str, fail_at: str | N
     return replace_table(_dedup_rows, spark, table, step="dedup", fail_at=fail_at)
 
 
+def build_customers_from_folders(
+    spark: SparkSession,
+    drop_folders: list[str],
+    database: str,
+    table: str = "customers",
+    pattern: str = MONTHLY_TABLE_PATTERN,
+) -> DataFrame:
+    """The whole build from CSV drop folders: ingest, union, de-duplicate, enrich.
+
+    Every listed file is loaded into its named table first; the monthly event tables
+    matching ``pattern`` are stacked, de-duplicated and joined with all loaded item
+    tables, and the result is published as ``database.table``.
+    """
+    status = ingest_folders(spark, drop_folders, database)
+    item_tables = sorted(r["table_name"] for r in status.where("kind = 'item'").select("table_name").distinct().collect())
+    events = union_matching_tables(spark, pattern, database)
+    items = None
+    for name in item_tables:
+        frame = spark.table(f"{database}.{name}").select(*ITEM_COLUMNS)
+        items = frame if items is None else items.union(frame)
+    if items is None:
+        raise ValueError("no item table was loaded")
+    counted = dedup.dedup_counted(events)
+    enriched = enrich_events(counted, items, extra=["_n"])
+    publish_table(dedup.expand_counted(enriched).select(*enriched.columns[:-1]), f"{database}.{table}")
+    return spark.table(f"{database}.{table}")
+
+
 EXTERNAL_REPORT_SQL = """
 SELECT event_type, count(*) AS events, count(DISTINCT user_id) AS shoppers
 FROM shop_events GROUP BY event_type

@@ -72,10 +72,14 @@ def _first_problem(fields: Column, checks) -> Column:
     return expr
 
 
-def checked_lines(lines: DataFrame) -> DataFrame:
+def checked_lines(lines: DataFrame, force_kind: str | None = None) -> DataFrame:
     """Data lines (after the header) of listed files with ``kind``, ``table_name``,
-    ``fields`` and ``problem_at`` (NULL when the line is valid)."""
-    data = lines.where(F.col("line_no") > 1).withColumn("kind", file_kind()).where(F.col("kind").isNotNull())
+    ``fields`` and ``problem_at`` (NULL when the line is valid).
+
+    ``force_kind`` treats every file as that kind instead of judging by its folder.
+    """
+    kind = F.lit(force_kind) if force_kind else file_kind()
+    data = lines.where(F.col("line_no") > 1).withColumn("kind", kind).where(F.col("kind").isNotNull())
     data = data.withColumn("fields", cf.split_fields(F.col("line")))
     problem = F.when(
         F.col("kind") == CUSTOMER, _first_problem(F.col("fields"), CUSTOMER_CHECKS)
@@ -122,17 +126,17 @@ def _t(i: int) -> Column:
     return cf.field_text(F.col("fields"), i)
 
 
-def _loadable(lines: DataFrame, kind: str) -> DataFrame:
-    checked = checked_lines(lines).where(F.col("kind") == kind)
+def _loadable(lines: DataFrame, kind: str, force_kind: str | None = None) -> DataFrame:
+    checked = checked_lines(lines, force_kind).where(F.col("kind") == kind)
     bad_files = checked.where(F.col("problem_at").isNotNull()).select("file_path").distinct()
     # Files with an invalid line contribute nothing; adaptive execution broadcasts the
     # bad-file list when its runtime size is small.
     return checked.join(bad_files, "file_path", "left_anti")
 
 
-def event_file_rows(lines: DataFrame) -> DataFrame:
+def event_file_rows(lines: DataFrame, force_kind: str | None = None) -> DataFrame:
     """Typed event rows of every valid customer file, tagged with table and line."""
-    rows = _loadable(lines, CUSTOMER)
+    rows = _loadable(lines, CUSTOMER, force_kind)
     return rows.select(
         "table_name",
         "file_path",
@@ -146,9 +150,9 @@ def event_file_rows(lines: DataFrame) -> DataFrame:
     )
 
 
-def item_file_rows(lines: DataFrame) -> DataFrame:
+def item_file_rows(lines: DataFrame, force_kind: str | None = None) -> DataFrame:
     """Typed item rows of every valid item file, tagged with table and line."""
-    rows = _loadable(lines, ITEM)
+    rows = _loadable(lines, ITEM, force_kind)
     return rows.select(
         "table_name",
         "file_path",
