@@ -1,44 +1,52 @@
-"""K-means with greedy k-means++ starts, fitted with DataFrame aggregations.
+"""K-means with greedy k-means++ starts for several k at once, as Spark passes.
 
-All restarts of one k advance together. Every step is one pass over the points: each
-point emits one row per restart (or per candidate draw), and a ``groupBy`` over
-(restart, cluster) or (restart, draw) combines partial aggregates on the map side, so
-the shuffle carries a few rows per task and only centre coordinates reach the driver.
-Centres travel as a single array literal and distances are computed with higher-order
-functions, so every pass has the same plan shape and its generated code is reused.
+Every (k, seed) start advances together, and each step is one pass over the points: a
+``mapInPandas`` task computes, with NumPy, the distances of its points to the centres
+of every start and emits only small per-start partial results (cluster counts and sums,
+or the best candidate draw of the task); a ``groupBy`` then combines the partials. So
+the shuffle carries a few rows per task whatever the number of points, and only centre
+coordinates reach the driver.
 
-- Seeding (greedy k-means++): the first centre of each restart is a uniform pick; for
-  each next centre, ``2 + ln k`` candidates are drawn with probability proportional to
+- Seeding (greedy k-means++): the first centre of each start is a uniform pick; for
+  each next centre, ``trials`` candidates are drawn with probability proportional to
   the squared distance to the nearest chosen centre (exponential race: the point with
-  the largest ``log(u) / d2`` wins, a ``max_by`` aggregate), and the candidate that
-  lowers the total squared distance most is kept.
+  the largest ``log(u) / d2`` wins), and the candidate that lowers the total squared
+  distance most is kept.
 - Lloyd iterations: each point is assigned to its nearest centre (ties to the lowest
-  index) and per-cluster sums give the new centres; a restart stops when the total
+  index) and per-cluster means become the new centres; a start stops when the total
   squared movement of its centres is at most ``tol`` times the mean feature variance,
   or after ``max_iter`` iterations. An empty cluster keeps its centre.
-- The winner is the restart with the lowest inertia, measured against the means of its
-  final partition; restarts whose final partition has an empty cluster are discarded.
+- Per k, the winner is the start with the lowest inertia against the means of its
+  final partition; starts whose final partition has an empty cluster are discarded.
 
-Random numbers are hashes of the point and the draw, so a rerun repeats every choice
-whatever the partitioning.
+Random numbers are a hash of the point's id and the draw, so a rerun repeats every
+choice whatever the partitioning.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+import sys
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, field
 
+import numpy as np
+import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# The per-task functions travel with the job, so executors need not have this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 TOL = 1e-4
 MAX_ITER = 300
-_UNIT = float(1 << 53)
+_NULL_ID = np.uint64(0x5DEECE66D)
 
 
 @dataclass
 class Restart:
+    k: int
     seed: int
     centres: list[list[float]] = field(default_factory=list)
     done: bool = False
@@ -57,114 +65,180 @@ class KMeansResult:
     seed: int
 
 
-def _point(cols: Sequence[str]) -> Column:
-    return F.array(*[F.col(c).cast("double") for c in cols])
-
-
-def _sq_dist(centre: Column, x: Column) -> Column:
-    return F.aggregate(F.zip_with(centre, x, lambda a, b: (a - b) * (a - b)), F.lit(0.0), lambda acc, v: acc + v)
-
+def _mix(x: np.ndarray) -> np.ndarray:
+    """SplitMix64 finaliser on unsigned 64-bit integers."""
+    with np.errstate(over="ignore"):
+        z = x + np.uint64(0x9E3779B97F4A7C15)
+        z = (z ^ (z >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
+        z = (z ^ (z >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
+        return z ^ (z >> np.uint64(31))
 
-def _nearest(centres: Column, x: Column) -> tuple[Column, Column]:
-    """(0-based index of the nearest centre, its squared distance); ties to the lowest index."""
-    dists = F.transform(centres, lambda c: _sq_dist(c, x))
-    best = F.array_min(dists)
-    return (F.array_position(dists, best) - 1).cast("int"), best
 
+def _uniform(ids: np.ndarray, seed: int, step: int, trial: int) -> np.ndarray:
+    """Uniform numbers in (0, 1), one per point id, for one draw of one start."""
+    salt = _mix(np.array([seed * 1_000_003 + step * 1_009 + trial], dtype=np.uint64))[0]
+    h = _mix(ids ^ salt)
+    return ((h >> np.uint64(11)).astype(np.float64) + 0.5) / float(1 << 53)
 
-def nearest(cols: Sequence[str], centres: Sequence[Sequence[float]]) -> tuple[Column, Column]:
-    return _nearest(F.lit([[float(v) for v in c] for c in centres]), _point(cols))
 
+def _ids(pdf: pd.DataFrame) -> np.ndarray:
+    raw = pdf["_id"]
+    ids = raw.fillna(0).astype("int64").to_numpy().view(np.uint64)
+    return np.where(raw.isna().to_numpy(), _NULL_ID, ids)
 
-def _uniform(x: Column, *salt: Column) -> Column:
-    """A uniform number in (0, 1) from a hash of the point and the draw."""
-    h = F.xxhash64(x, *salt)
-    return (F.pmod(h, F.lit(1 << 53)).cast("double") + F.lit(0.5)) / F.lit(_UNIT)
 
+def _padded(restarts: Sequence[Restart], width: int, d: int) -> tuple[np.ndarray, np.ndarray]:
+    """Centres as (starts, width, d) with an (starts, width) mask of real centres."""
+    c = np.zeros((len(restarts), width, d))
+    mask = np.zeros((len(restarts), width), dtype=bool)
+    for i, r in enumerate(restarts):
+        n = len(r.centres)
+        if n:
+            c[i, :n] = np.asarray(r.centres, dtype=float)
+            mask[i, :n] = True
+    return c, mask
+
+
+def _sq_dists(x: np.ndarray, c: np.ndarray, mask: np.ndarray) -> np.ndarray:
+    """Squared distances (starts, points, width); masked centres are infinitely far."""
+    d = ((x[None, :, None, :] - c[:, None, :, :]) ** 2).sum(-1)
+    return np.where(mask[:, None, :], d, np.inf)
+
+
+def _points(points: DataFrame, cols: Sequence[str]) -> DataFrame:
+    return points.select(F.col("user_id").alias("_id"), *[F.col(c).cast("double") for c in cols])
+
+
+def _sums_pass(points: DataFrame, cols: Sequence[str], restarts: Sequence[Restart], squares: bool) -> dict:
+    width = max(len(r.centres) for r in restarts)
+    c, mask = _padded(restarts, width, len(cols))
+    names = list(cols)
+
+    def partials(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        n = np.zeros((len(restarts), width))
+        s = np.zeros((len(restarts), width, len(names)))
+        q = np.zeros((len(restarts), width, len(names)))
+        for pdf in batches:
+            x = pdf[names].to_numpy(dtype=float)
+            if not len(x):
+                continue
+            nearest = _sq_dists(x, c, mask).argmin(-1)
+            for i in range(len(restarts)):
+                a = nearest[i]
+                n[i] += np.bincount(a, minlength=width)
+                for t in range(len(names)):
+                    s[i, :, t] += np.bincount(a, weights=x[:, t], minlength=width)
+                    q[i, :, t] += np.bincount(a, weights=x[:, t] * x[:, t], minlength=width)
+        r_idx, j_idx = np.nonzero(n)
+        out = {"r": r_idx.astype("int32"), "j": j_idx.astype("int32"), "n": n[r_idx, j_idx].astype("int64")}
+        for t in range(len(names)):
+            out[f"s{t}"] = s[r_idx, j_idx, t]
+            out[f"q{t}"] = q[r_idx, j_idx, t]
+        yield pd.DataFrame(out)
+
+    schema = "r int, j int, n long, " + ", ".join(f"s{t} double, q{t} double" for t in range(len(names)))
+    rows = _points(points, cols).mapInPandas(partials, schema)
+    aggs = [F.sum("n").alias("n")] + [F.sum(f"s{t}").alias(f"s{t}") for t in range(len(names))]
+    if squares:
+        aggs += [F.sum(f"q{t}").alias(f"q{t}") for t in range(len(names))]
+    return {(row["r"], row["j"]): row for row in rows.groupBy("r", "j").agg(*aggs).collect()}
+
+
+def _draw_pass(points: DataFrame, cols: Sequence[str], restarts: Sequence[Restart], step: int, trials: int) -> dict:
+    """The winning point of every (start, draw) exponential race."""
+    names, draws = list(cols), 1 if step == 0 else trials
+    width = max(1, step)
+    c, mask = _padded(restarts, width, len(names))
+
+    def partials(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        best_key = np.full((len(restarts), draws), -np.inf)
+        best_x = np.zeros((len(restarts), draws, len(names)))
+        for pdf in batches:
+            x = pdf[names].to_numpy(dtype=float)
+            if not len(x):
+                continue
+            ids = _ids(pdf)
+            d2 = _sq_dists(x, c, mask).min(-1) if step else np.ones((len(restarts), len(x)))
+            for i, r in enumerate(restarts):
+                for t in range(draws):
+                    u = _uniform(ids, r.seed, step, t)
+                    with np.errstate(divide="ignore"):
+                        key = np.where(d2[i] > 0, np.log(u) / d2[i], -np.inf) if step else u
+                    b = int(np.argmax(key))
+                    if key[b] > best_key[i, t]:
+                        best_key[i, t], best_x[i, t] = key[b], x[b]
+        r_idx, t_idx = np.nonzero(np.isfinite(best_key))
+        out = {"r": r_idx.astype("int32"), "t": t_idx.astype("int32"), "key": best_key[r_idx, t_idx]}
+        for k in range(len(names)):
+            out[f"x{k}"] = best_x[r_idx, t_idx, k]
+        yield pd.DataFrame(out)
+
+    schema = "r int, t int, key double, " + ", ".join(f"x{k} double" for k in range(len(names)))
+    rows = _points(points, cols).mapInPandas(partials, schema)
+    point = F.array(*[F.col(f"x{k}") for k in range(len(names))])
+    picks = rows.groupBy("r", "t").agg(F.max_by(point, "key").alias("p")).collect()
+    return {(row["r"], row["t"]): [float(v) for v in row["p"]] for row in picks}
+
+
+def _potential_pass(points: DataFrame, cols: Sequence[str], restarts: Sequence[Restart], candidates: dict) -> dict:
+    """Total squared distance of every start if each candidate were added."""
+    names = list(cols)
+    c, mask = _padded(restarts, max(len(r.centres) for r in restarts), len(names))
+    draws = max(t for _, t in candidates) + 1
+    cand = np.zeros((len(restarts), draws, len(names)))
+    cmask = np.zeros((len(restarts), draws), dtype=bool)
+    for (i, t), p in candidates.items():
+        cand[i, t], cmask[i, t] = p, True
+
+    def partials(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        total = np.zeros((len(restarts), draws))
+        for pdf in batches:
+            x = pdf[names].to_numpy(dtype=float)
+            if not len(x):
+                continue
+            d2 = _sq_dists(x, c, mask).min(-1)
+            dc = _sq_dists(x, cand, cmask)
+            total += np.minimum(d2[:, :, None], dc).sum(1)
+        r_idx, t_idx = np.nonzero(cmask)
+        yield pd.DataFrame({"r": r_idx.astype("int32"), "t": t_idx.astype("int32"), "v": total[r_idx, t_idx]})
+
+    rows = _points(points, cols).mapInPandas(partials, "r int, t int, v double")
+    return {(row["r"], row["t"]): row["v"] for row in rows.groupBy("r", "t").agg(F.sum("v").alias("v")).collect()}
+
+
+def _seed(points: DataFrame, cols: Sequence[str], restarts: list[Restart], trials: int) -> None:
+    for step in range(max(r.k for r in restarts)):
+        open_ = [r for r in restarts if len(r.centres) < r.k]
+        picks = _draw_pass(points, cols, open_, step, trials)
+        if step == 0:
+            for i, r in enumerate(open_):
+                r.centres.append(picks[(i, 0)])
+            continue
+        pots = _potential_pass(points, cols, open_, picks)
+        for i, r in enumerate(open_):
+            options = sorted((pots[(i, t)], t) for (j, t) in picks if j == i)
+            r.centres.append(picks[(i, options[0][1])] if options else list(r.centres[-1]))
 
-def _seed_step(points: DataFrame, cols: Sequence[str], restarts: list[Restart], step: int, trials: int) -> None:
-    """Add one centre to every restart (uniform first, then the best of ``trials`` draws)."""
-    x = _point(cols)
-    draws = 1 if step == 0 else trials
-    seeds = F.lit([r.seed for r in restarts])
-    chosen = F.lit([r.centres for r in restarts]) if step else None
-
-    def draw(seed: Column, r: Column) -> Column:
-        d2 = _nearest(F.element_at(chosen, r + 1), x)[1] if step else None
-
-        def key(t: Column) -> Column:
-            u = _uniform(x, seed, F.lit(step), t)
-            return u if d2 is None else F.when(d2 > 0, F.log(u) / d2)
 
-        return F.transform(
-            F.sequence(F.lit(0), F.lit(draws - 1)),
-            lambda t: F.struct(r.alias("r"), t.alias("t"), key(t).alias("key")),
-        )
+def fit_kmeans(points: DataFrame, cols: Sequence[str], k: int, seeds: Sequence[int], max_iter: int = MAX_ITER, tol: float = TOL) -> KMeansResult:
+    """Best of one greedy k-means++ start per seed; ``points`` should be checkpointed."""
+    return fit_kmeans_many(points, cols, [k], seeds, max_iter, tol)[k]
 
-    keyed = points.select(x.alias("_x"), F.explode(F.flatten(F.transform(seeds, draw))).alias("d"))
-    picks = keyed.groupBy(F.col("d.r").alias("r"), F.col("d.t").alias("t")).agg(F.max_by("_x", "d.key").alias("p")).collect()
-    candidates: dict[int, list[list[float]]] = {i: [] for i in range(len(restarts))}
-    for row in sorted(picks, key=lambda p: (p["r"], p["t"])):
-        if row["p"] is not None:
-            candidates[row["r"]].append([float(v) for v in row["p"]])
-    for i, r in enumerate(restarts):
-        if not candidates[i]:
-            candidates[i] = [r.centres[-1]]
-    if step == 0:
-        for i, r in enumerate(restarts):
-            r.centres.append(candidates[i][0])
-        return
-    width = max(len(c) for c in candidates.values())
-    padded = [c + [c[-1]] * (width - len(c)) for _, c in sorted(candidates.items())]
-    cand = F.lit(padded)
-
-    def potentials(seed: Column, r: Column) -> Column:
-        d2 = _nearest(F.element_at(chosen, r + 1), x)[1]
-        return F.transform(
-            F.element_at(cand, r + 1),
-            lambda c, t: F.struct(r.alias("r"), t.alias("t"), F.least(d2, _sq_dist(c, x)).alias("v")),
-        )
 
-    rows = points.select(F.explode(F.flatten(F.transform(seeds, potentials))).alias("d"))
-    pots = rows.groupBy(F.col("d.r").alias("r"), F.col("d.t").alias("t")).agg(F.sum("d.v").alias("v")).collect()
-    score: dict[int, dict[int, float]] = {}
-    for row in pots:
-        score.setdefault(row["r"], {})[row["t"]] = row["v"]
-    for i, r in enumerate(restarts):
-        n = len(candidates[i])
-        best_t = min(range(n), key=lambda t: (score[i][t], t))
-        r.centres.append(candidates[i][best_t])
-
-
-def _cluster_sums(points: DataFrame, cols: Sequence[str], restarts: list[Restart], squares: bool = False) -> dict:
-    """Per (restart index, cluster): count, coordinate sums and optionally sums of squares."""
-    x = _point(cols)
-    centres = F.lit([r.centres for r in restarts])
-    idx = F.sequence(F.lit(0), F.lit(len(restarts) - 1))
-    assigned = F.transform(idx, lambda r: F.struct(r.alias("r"), _nearest(F.element_at(centres, r + 1), x)[0].alias("j")))
-    tagged = points.select(x.alias("_x"), F.explode(assigned).alias("a"))
-    aggs = [F.count(F.lit(1)).alias("n")]
-    for t in range(len(cols)):
-        aggs.append(F.sum(F.col("_x")[t]).alias(f"s{t}"))
-        if squares:
-            aggs.append(F.sum(F.col("_x")[t] * F.col("_x")[t]).alias(f"q{t}"))
-    rows = tagged.groupBy(F.col("a.r").alias("r"), F.col("a.j").alias("j")).agg(*aggs).collect()
-    return {(row["r"], row["j"]): row for row in rows}
-
-
-def fit_kmeans(
+def fit_kmeans_many(
     points: DataFrame,
     cols: Sequence[str],
-    k: int,
+    ks: Sequence[int],
     seeds: Sequence[int],
     max_iter: int = MAX_ITER,
     tol: float = TOL,
-) -> KMeansResult:
-    """Best of one greedy k-means++ start per seed; ``points`` should be checkpointed."""
-    restarts = [Restart(seed=s) for s in seeds]
-    trials = 2 + int(math.log(k))
-    for step in range(k):
-        _seed_step(points, cols, restarts, step, trials)
+) -> dict[int, KMeansResult]:
+    """Best start per k for several k at once: every pass serves every (k, seed) start.
+
+    ``points`` needs ``user_id`` (the draw's hash input) and the feature ``cols``.
+    """
+    restarts = [Restart(k=k, seed=s) for k in ks for s in seeds]
+    _seed(points, cols, restarts, trials=2 + int(math.log(max(ks))))
     # Convergence threshold relative to the data's spread, as the mean feature variance.
     variances = points.agg(*[F.var_pop(c).alias(c) for c in cols]).first()
     tol = tol * (sum(variances[c] or 0.0 for c in cols) / len(cols) or 1.0)
@@ -172,7 +246,7 @@ def fit_kmeans(
         active = [r for r in restarts if not r.done]
         if not active:
             break
-        sums = _cluster_sums(points, cols, active)
+        sums = _sums_pass(points, cols, active, squares=False)
         for i, r in enumerate(active):
             shift, new = 0.0, []
             for j, old in enumerate(r.centres):
@@ -183,13 +257,13 @@ def fit_kmeans(
                 new.append(c)
             r.centres, r.iterations = new, r.iterations + 1
             r.done = shift <= tol
-    return _best(points, cols, restarts, k)
+    sums = _sums_pass(points, cols, restarts, squares=True)
+    return {k: _best(sums, cols, [(i, r) for i, r in enumerate(restarts) if r.k == k], k) for k in ks}
 
 
-def _best(points: DataFrame, cols: Sequence[str], restarts: list[Restart], k: int) -> KMeansResult:
-    sums = _cluster_sums(points, cols, restarts, squares=True)
+def _best(sums: dict, cols: Sequence[str], restarts: list[tuple[int, Restart]], k: int) -> KMeansResult:
     best: KMeansResult | None = None
-    for i, r in enumerate(restarts):
+    for i, r in restarts:
         rows = [sums.get((i, j)) for j in range(k)]
         if any(row is None for row in rows):
             continue
@@ -205,7 +279,19 @@ def _best(points: DataFrame, cols: Sequence[str], restarts: list[Restart], k: in
     return best
 
 
+def _sq_dist_col(cols: Sequence[str], centre: Sequence[float]) -> Column:
+    terms = [(F.col(c) - F.lit(float(v))) * (F.col(c) - F.lit(float(v))) for c, v in zip(cols, centre)]
+    out = terms[0]
+    for t in terms[1:]:
+        out = out + t
+    return out
+
+
 def assign(points: DataFrame, cols: Sequence[str], centres: Sequence[Sequence[float]], name: str = "cluster") -> DataFrame:
-    """Adds the index of the nearest centre."""
-    idx, _ = nearest(cols, centres)
-    return points.withColumn(name, idx)
+    """Adds the index of the nearest centre (ties to the lowest index), as a column expression."""
+    dists = [_sq_dist_col(cols, c) for c in centres]
+    best = F.least(*dists) if len(dists) > 1 else dists[0]
+    idx = None
+    for j, d in enumerate(dists):
+        idx = F.when(d == best, F.lit(j)) if idx is None else idx.when(d == best, F.lit(j))
+    return points.withColumn(name, idx.cast("int"))

@@ -4,16 +4,14 @@ The per-buyer features stay distributed. Scaling uses two aggregates (mean and
 population deviation, a zero deviation replaced by 1). K-means uses k-means++ starts and
 Lloyd iterations expressed as aggregations (:mod:`eventlens.operators.kmeans`); the
 start with the lowest within-cluster sum of squares wins. The scaled points are
-repartitioned by user into a fixed number of partitions and checkpointed, so every fit
-reads the same rows in the same order and reruns give the same partition. The fits of
-different k are submitted concurrently from a thread pool.
+repartitioned by user into a fixed number of partitions and checkpointed once; the fits
+of every k share each pass over them.
 """
 
 from __future__ import annotations
 
 import os
 from collections.abc import Sequence
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Window
@@ -27,7 +25,6 @@ FEATURES = ("purchase_frequency", "total_spent")
 SEED = 42
 MAX_ITER = 300
 FIT_PARTITIONS = 8
-FIT_THREADS = 8
 
 
 @dataclass
@@ -92,7 +89,6 @@ def fit_many(
     max_iter: int = MAX_ITER,
     cols: Sequence[str] = FEATURES,
     partitions: int = FIT_PARTITIONS,
-    threads: int = FIT_THREADS,
 ) -> dict[int, Fit]:
     """Best of ``n_init`` k-means++ starts for every k, sharing one checkpointed point set.
 
@@ -109,9 +105,8 @@ def fit_many(
         z = _z_cols(cols)
         _require_distinct_points(points, z, max(missing))
         seeds = [seed + i for i in range(n_init)]
-        with ThreadPoolExecutor(max_workers=max(1, min(threads, len(missing)))) as pool:
-            results = list(pool.map(lambda k: kmeans.fit_kmeans(points, z, k, seeds, max_iter=max_iter), missing))
-        cached = {**cached, **{k: Fit(k, r, scaling, points) for k, r in zip(missing, results)}}
+        results = kmeans.fit_kmeans_many(points, z, missing, seeds, max_iter=max_iter)
+        cached = {**cached, **{k: Fit(k, results[k], scaling, points) for k in missing}}
         _FITS[key] = cached
     return {k: cached[k] for k in ks}
 

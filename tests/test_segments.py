@@ -86,6 +86,7 @@ def test_assignment_quality_and_laws(spark, sf001):
     assert sorted(set(labels)) == [0, 1, 2, 3, 4]
     inertia = sum(((x[labels == j] - x[labels == j].mean(0)) ** 2).sum() for j in range(5))
     assert inertia <= 1.02 * best
+    seg._FITS.clear()
     again = {r["user_id"]: r["cluster"] for r in jobs.kmeans_assign(spark, sf001).collect()}
     assert again == assigned
 
