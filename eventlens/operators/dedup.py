@@ -81,6 +81,8 @@ def _key_join(left: DataFrame, right: DataFrame, keys: Sequence[str], extra: Seq
     cond = [left[k].eqNullSafe(right[f"_r_{k}"]) for k in keys]
     cond += [left[c] == right[f"_r_{c}"] for c in extra]
     joined = left.join(right, cond, how)
+    if how in ("left_semi", "left_anti"):
+        return joined
     return joined.drop(*[f"_r_{c}" for c in list(keys) + list(extra)])
 
 
@@ -91,9 +93,16 @@ def _renamed(df: DataFrame, cols: Sequence[str]) -> DataFrame:
 
 
 def _null_time_rows(distinct: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """NULL-time rows with ``_is_first`` (first NULL row of its key) and the key's ``_last_time``."""
+    """NULL-time rows with ``_is_first`` (first NULL row of its key) and the key's ``_last_time``.
+
+    Only keys that have NULL-time rows are aggregated: the semi-join against their key
+    list is broadcast by adaptive execution when that list is small, as it normally is,
+    so the timed rows of other keys are not shuffled again.
+    """
+    null_keys = _renamed(distinct.where(F.col("event_time").isNull()).select(*keys).distinct(), keys)
+    with_nulls = _key_join(distinct, null_keys, keys, how="left_semi")
     info = (
-        distinct.groupBy(*keys)
+        with_nulls.groupBy(*keys)
         .agg(
             F.max("event_time").alias("_last_time"),
             F.min(F.when(F.col("event_time").isNull(), _null_order_struct())).alias("_first_null"),

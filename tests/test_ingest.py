@@ -167,3 +167,49 @@ def test_split_fields_quoting(spark):
         assert (fields is None) == (exp is None), case
         if fields is not None:
             assert [f["text"] for f in fields] == exp, case
+
+
+def _profile_expected(folder):
+    rows = duckdb.sql(
+        f"SELECT file_path, line_no, line FROM '{folder}/export_lines.parquet' "
+        "WHERE regexp_matches(file_path, '(^|/)profile/[^/]*[.]csv$') ORDER BY file_path, line_no"
+    ).fetchall()
+    header = next(split(line) for _, no, line in rows if no == 1)
+    cells = {i: [] for i in range(len(header))}
+    numeric = {i: True for i in range(len(header))}
+    for _, no, line in rows:
+        if no == 1:
+            continue
+        for i, f in enumerate(split(line) or []):
+            if f is None or f == "" or f == "NA" or i not in cells:
+                continue
+            try:
+                cells[i].append(float(f))
+            except ValueError:
+                numeric[i] = False
+    out = {}
+    for i, name in enumerate(header):
+        if not numeric[i]:
+            continue
+        v = cells[i]
+        lo, hi = (min(v), max(v)) if v else (0.0, 1.0)
+        if v and lo == hi:
+            lo, hi = lo - 0.5, hi + 0.5
+        step = (hi - lo) / 20
+        counts = [0] * 20
+        for x in v:
+            counts[sum(1 for k in range(1, 20) if lo + k * step <= x)] += 1
+        for b in range(20):
+            out[(name, b)] = (lo + b * step, hi if b == 19 else lo + (b + 1) * step, counts[b])
+    return out
+
+
+@pytest.mark.parametrize("folder_name", ["sf0.01", "odd"])
+def test_profile_histograms_match_brute_force(spark, data_root, folder_name):
+    folder = f"{data_root}/{folder_name}"
+    want = _profile_expected(folder)
+    got = {(r["column_name"], r["bin"]): (r["bin_lo"], r["bin_hi"], r["count"]) for r in ingest.profile_file_histograms(spark, folder).collect()}
+    assert got.keys() == want.keys()
+    for key, (lo, hi, n) in want.items():
+        g = got[key]
+        assert g[2] == n and abs(g[0] - lo) < 1e-9 and abs(g[1] - hi) < 1e-9, key
