@@ -9,9 +9,9 @@ previous input event, kept or not.
 Plan, built to survive skew at scale:
 
 1. **Copies are collapsed first.** Exact repeated rows are counted with a map-side
-   partial aggregation, so a huge group of copies is shuffled as a few counted rows.
-   The count is salted by the input partition, so the re-expansion of a hot group of
-   copies is spread over several tasks.
+   partial aggregation, so a huge group of copies is shuffled as one counted row per
+   task. Where copies must be re-expanded, a row with very many copies is cut into
+   chunks that are spread over tasks before the rows are generated.
 2. **A hot key is split by time.** The ordered window runs per (key, time bucket), not
    per key, so one shopper or product with a third of all rows still spreads over many
    tasks. For de-duplication only a predecessor at most ``seconds`` earlier matters, so
@@ -37,8 +37,6 @@ from eventlens.columns import DEDUP_KEYS, DEDUP_SECONDS, EVENT_COLUMNS
 
 # Width of the time buckets that split one key's window; must exceed the repeat gap.
 BUCKET_SECONDS = 3600
-# Number of salted counters one group of exact copies may be split into.
-COPY_SALTS = 16
 # Copies re-expanded per generated chunk.
 EXPAND_CHUNK = 1 << 15
 
@@ -54,20 +52,22 @@ def _order_columns() -> list[Column]:
 
 
 def _null_order_struct() -> Column:
-    """Orders NULL-time rows by price, then session, NULLs last, then salt."""
+    """Orders NULL-time rows by price, then session, NULLs last."""
     return F.struct(
         F.col("price").isNull().alias("p_null"),
         F.col("price").alias("p"),
         F.col("user_session").isNull().alias("s_null"),
         F.col("user_session").alias("s"),
-        F.col("_salt").alias("salt"),
     )
 
 
-def collapse_copies(events: DataFrame, salts: int = COPY_SALTS) -> DataFrame:
-    """One row per distinct event and input-partition salt, with its number of copies."""
-    salted = events.select(*EVENT_COLUMNS).withColumn("_salt", F.pmod(F.spark_partition_id(), F.lit(salts)))
-    return salted.groupBy(*EVENT_COLUMNS, "_salt").agg(F.count(F.lit(1)).alias("_copies"))
+def collapse_copies(events: DataFrame) -> DataFrame:
+    """One row per distinct event with its number of copies.
+
+    The plan stays deterministic, so the branches below that read it share one
+    exchange instead of scanning and aggregating again.
+    """
+    return events.select(*EVENT_COLUMNS).groupBy(*EVENT_COLUMNS).agg(F.count(F.lit(1)).alias("_copies"))
 
 
 def _with_bucket(df: DataFrame, bucket_seconds: int) -> DataFrame:
@@ -119,12 +119,11 @@ def dedup_counted(
     keys: Sequence[str] = DEDUP_KEYS,
     seconds: float = DEDUP_SECONDS,
     bucket_seconds: int = BUCKET_SECONDS,
-    salts: int = COPY_SALTS,
 ) -> DataFrame:
     """Kept events as distinct rows with ``_n``, the number of kept copies of each."""
     if bucket_seconds <= seconds:
         raise ValueError("bucket_seconds must be larger than seconds")
-    distinct = collapse_copies(events, salts)
+    distinct = collapse_copies(events)
     gap = F.expr(f"make_dt_interval(0, 0, 0, {float(seconds)})")
 
     timed = _with_bucket(distinct.where(F.col("event_time").isNotNull()), bucket_seconds)
@@ -140,7 +139,7 @@ def dedup_counted(
         .unionByName(context)
         .withColumn("_prev", F.lag("event_time").over(window))
         .where(~F.col("_ctx") & (F.col("_prev").isNull() | (F.col("event_time") > F.col("_prev") + gap)))
-        .select(*EVENT_COLUMNS, "_salt", F.lit(1).cast("long").alias("_n"))
+        .select(*EVENT_COLUMNS, F.lit(1).cast("long").alias("_n"))
     )
 
     nulls = _null_time_rows(distinct, keys)
@@ -148,16 +147,25 @@ def dedup_counted(
     kept_nulls = (
         nulls.withColumn("_n", F.col("_copies") - F.when(drop_first, 1).otherwise(0))
         .where(F.col("_n") > 0)
-        .select(*EVENT_COLUMNS, "_salt", "_n")
+        .select(*EVENT_COLUMNS, "_n")
     )
     return kept_timed.unionByName(kept_nulls)
 
 
 def expand_counted(df: DataFrame, n_col: str = "_n", chunk: int = EXPAND_CHUNK) -> DataFrame:
-    """Repeat each row ``n_col`` times, generated in bounded chunks."""
-    chunks = df.withColumn("_chunk", F.explode(F.sequence(F.lit(0), F.expr(f"({n_col} - 1) div {chunk}"))))
-    size = F.least(F.lit(chunk).cast("long"), F.col(n_col) - F.col("_chunk") * chunk).cast("int")
-    return chunks.withColumn("_one", F.explode(F.array_repeat(F.lit(1), size))).drop("_chunk", "_one", n_col)
+    """Repeat each row ``n_col`` times.
+
+    Rows with at most ``chunk`` copies are generated where they are. A row with more is
+    cut into chunks of ``chunk`` copies, and the chunks are hash-partitioned before
+    generation, so one huge group of copies is written by many tasks.
+    """
+    n = F.col(n_col)
+    small = df.where(n <= chunk).withColumn("_one", F.explode(F.array_repeat(F.lit(1), n.cast("int"))))
+    chunks = df.where(n > chunk).withColumn("_chunk", F.explode(F.sequence(F.lit(0), F.expr(f"({n_col} - 1) div {chunk}"))))
+    spread = chunks.repartition(*[F.col(c) for c in df.columns], F.col("_chunk"))
+    size = F.least(F.lit(chunk).cast("long"), n - F.col("_chunk") * chunk).cast("int")
+    big = spread.withColumn("_one", F.explode(F.array_repeat(F.lit(1), size))).drop("_chunk")
+    return small.unionByName(big).drop("_one", n_col)
 
 
 def dedup_events(
@@ -188,10 +196,9 @@ def previous_event_time(
     events: DataFrame,
     keys: Sequence[str] = DEDUP_KEYS,
     bucket_seconds: int = BUCKET_SECONDS,
-    salts: int = COPY_SALTS,
 ) -> DataFrame:
     """Every event with ``prev_time``, the time of the event before it in its key's order."""
-    distinct = collapse_copies(events, salts)
+    distinct = collapse_copies(events)
     timed = _with_bucket(distinct.where(F.col("event_time").isNotNull()), bucket_seconds)
     window = Window.partitionBy(*keys, "_b").orderBy(*_order_columns())
     lagged = timed.withColumn("_prev", F.lag("event_time").over(window))

@@ -117,3 +117,11 @@ def test_hot_key_is_spread_over_buckets(spark):
     plan = counted._jdf.queryExecution().executedPlan().toString()
     assert "_b" in plan
     assert dedup.dedup_events(df).count() == 1
+
+
+def test_huge_group_of_null_time_copies_is_expanded_exactly(spark):
+    counted = spark.createDataFrame([("a", 100_000), ("b", 3), ("c", 1)], "k string, _n long")
+    out = dedup.expand_counted(counted, chunk=4096)
+    got = {r["k"]: r["count"] for r in out.groupBy("k").count().collect()}
+    assert got == {"a": 100_000, "b": 3, "c": 1}
+    assert out.columns == ["k"]
