@@ -114,13 +114,17 @@ def _null_time_rows(distinct: DataFrame, keys: Sequence[str]) -> DataFrame:
     return joined.withColumn("_is_first", F.col("_order") == F.col("_first_null")).drop("_order", "_first_null")
 
 
-def dedup_counted(
+def dedup_parts(
     events: DataFrame,
     keys: Sequence[str] = DEDUP_KEYS,
     seconds: float = DEDUP_SECONDS,
     bucket_seconds: int = BUCKET_SECONDS,
-) -> DataFrame:
-    """Kept events as distinct rows with ``_n``, the number of kept copies of each."""
+) -> tuple[DataFrame, DataFrame]:
+    """Kept events as (timed rows, NULL-time rows), both distinct rows with ``_n`` copies.
+
+    A kept timed row always keeps exactly one copy (its copies are at most 0 s later), so
+    only the NULL-time part can carry ``_n`` above 1.
+    """
     if bucket_seconds <= seconds:
         raise ValueError("bucket_seconds must be larger than seconds")
     distinct = collapse_copies(events)
@@ -149,7 +153,18 @@ def dedup_counted(
         .where(F.col("_n") > 0)
         .select(*EVENT_COLUMNS, "_n")
     )
-    return kept_timed.unionByName(kept_nulls)
+    return kept_timed, kept_nulls
+
+
+def dedup_counted(
+    events: DataFrame,
+    keys: Sequence[str] = DEDUP_KEYS,
+    seconds: float = DEDUP_SECONDS,
+    bucket_seconds: int = BUCKET_SECONDS,
+) -> DataFrame:
+    """Kept events as distinct rows with ``_n``, the number of kept copies of each."""
+    timed, nulls = dedup_parts(events, keys, seconds, bucket_seconds)
+    return timed.unionByName(nulls)
 
 
 def expand_counted(df: DataFrame, n_col: str = "_n", chunk: int = EXPAND_CHUNK) -> DataFrame:
@@ -175,8 +190,8 @@ def dedup_events(
     bucket_seconds: int = BUCKET_SECONDS,
 ) -> DataFrame:
     """The six event columns of every kept event, repeats kept."""
-    counted = dedup_counted(events, keys, seconds, bucket_seconds)
-    return expand_counted(counted).select(*EVENT_COLUMNS)
+    timed, nulls = dedup_parts(events, keys, seconds, bucket_seconds)
+    return timed.select(*EVENT_COLUMNS).unionByName(expand_counted(nulls).select(*EVENT_COLUMNS))
 
 
 def dedup_audit(events: DataFrame, keys: Sequence[str] = DEDUP_KEYS, seconds: float = DEDUP_SECONDS) -> DataFrame:
@@ -209,17 +224,13 @@ def previous_event_time(
     summary = _renamed(summary.drop("_bmax"), list(keys) + ["_b"])
     firsts = _key_join(lagged.where(F.col("_prev").isNull()), summary, keys, extra=["_b"], how="left")
     firsts = firsts.withColumn("_prev", F.col("_prev_bucket")).drop("_prev_bucket")
-    timed_prev = lagged.where(F.col("_prev").isNotNull()).unionByName(firsts)
-    # The first copy of a distinct row has the computed predecessor; later copies follow
-    # an identical row, so their predecessor time is their own time.
-    timed_parts = timed_prev.select(
-        *EVENT_COLUMNS,
-        F.explode(
-            F.array(
-                F.struct(F.col("_prev").alias("prev_time"), F.lit(1).cast("long").alias("n")),
-                F.struct(F.col("event_time").alias("prev_time"), (F.col("_copies") - 1).alias("n")),
-            )
-        ).alias("_part"),
+    first_copies = lagged.where(F.col("_prev").isNotNull()).unionByName(firsts).select(
+        *EVENT_COLUMNS, F.col("_prev").alias("prev_time")
+    )
+    # Later copies of a timed row follow an identical row, so their predecessor time is
+    # their own time; they come straight from the collapsed rows, without the window.
+    later_copies = distinct.where(F.col("event_time").isNotNull() & (F.col("_copies") > 1)).select(
+        *EVENT_COLUMNS, F.col("event_time").alias("prev_time"), (F.col("_copies") - 1).alias("_n")
     )
 
     nulls = _null_time_rows(distinct, keys)
@@ -234,9 +245,9 @@ def previous_event_time(
                 F.struct(F.lit(None).cast("timestamp_ntz").alias("prev_time"), (F.col("_copies") - 1).alias("n")),
             )
         ).alias("_part"),
-    )
-    parts = timed_parts.unionByName(null_parts).select(*EVENT_COLUMNS, "_part.prev_time", F.col("_part.n").alias("_n"))
-    return expand_counted(parts.where(F.col("_n") > 0)).select(*EVENT_COLUMNS, "prev_time")
+    ).select(*EVENT_COLUMNS, "_part.prev_time", F.col("_part.n").alias("_n"))
+    repeated = later_copies.unionByName(null_parts).where(F.col("_n") > 0)
+    return first_copies.unionByName(expand_counted(repeated).select(*EVENT_COLUMNS, "prev_time"))
 
 
 def event_gap_seconds(events: DataFrame, keys: Sequence[str] = DEDUP_KEYS, bucket_seconds: int = BUCKET_SECONDS) -> DataFrame:

@@ -49,15 +49,8 @@ def union_matching_tables(spark: SparkSession, pattern: str = MONTHLY_TABLE_PATT
 
 
 def build_customers_frame(events: DataFrame, items: DataFrame, pattern: str = MONTHLY_TABLE_PATTERN) -> DataFrame:
-    """Union, de-duplicate and enrich, as one lazy plan.
-
-    De-duplication keeps counted distinct rows; the item join runs on those before the
-    kept copies are re-expanded, so repeated NULL-time rows are joined once.
-    """
-    rows = union_monthly_rows(events, pattern)
-    counted = dedup.dedup_counted(rows)
-    enriched = enrich_events(counted, items, extra=["_n"])
-    return dedup.expand_counted(enriched).select(*enriched.columns[:-1])
+    """Union, de-duplicate and enrich, as one lazy plan."""
+    return enrich_events(dedup.dedup_events(union_monthly_rows(events, pattern)), items)
 
 
 def build_customers_table(events: DataFrame, items: DataFrame, table: str, pattern: str = MONTHLY_TABLE_PATTERN) -> dict:
@@ -144,9 +137,7 @@ def build_customers_from_folders(
         items = frame if items is None else items.union(frame)
     if items is None:
         raise ValueError("no item table was loaded")
-    counted = dedup.dedup_counted(events)
-    enriched = enrich_events(counted, items, extra=["_n"])
-    publish_table(dedup.expand_counted(enriched).select(*enriched.columns[:-1]), f"{database}.{table}")
+    publish_table(enrich_events(dedup.dedup_events(events), items), f"{database}.{table}")
     return spark.table(f"{database}.{table}")
 
 
