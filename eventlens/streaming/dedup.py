@@ -1,27 +1,35 @@
 """Continuous one-second de-duplication with late rows.
 
-A late row can change the fate of the row after it in its key's order, so kept rows are
-versioned per key. Every micro-batch:
-
-1. lands its rows in ``landing/batch_id=N`` (overwrite, so a replay is idempotent);
-2. records the keys it touched in ``touched/batch_id=N``;
-3. re-runs the batch de-duplication for the touched keys only, over all landed rows of
-   those keys, and writes their kept rows (counted form) to ``kept/batch_id=N``.
-
-The current result takes, for each key, the kept rows of the latest batch that touched
-it. Once every row has arrived this equals the batch de-duplication of the whole table,
-however the rows were split into batches and however often the stream was restarted.
+The decisions of the batch rule are local in time: a row's fate depends only on the row
+just before it in its key's order, and only a predecessor at most one second earlier can
+drop it. So a new row can change decisions only in its own (key, hour) group, and in the
+next hour's group when it lies in the last second of its hour. NULL-time rows depend on
+whether their key has any timed row, so a new row of a key also touches the key's
+NULL-time group. Kept rows are therefore versioned per (key, hour) group. Every
+micro-batch:
+
+1. lands its rows in ``landing/batch_id=N``, partitioned by day (overwrite, so a replay
+   is idempotent);
+2. records the groups it touches in ``touched/batch_id=N``;
+3. re-runs the batch rule for the touched groups only, reading just the landed days
+   those groups (and their one-second context) fall in, and writes their kept rows in
+   counted form to ``kept/batch_id=N``. The first batch, with nothing landed before it,
+   simply runs the batch rule on its own rows.
+
+The current result takes, for each group, the kept rows of the latest batch that
+touched it. Once every row has arrived this equals the batch de-duplication of the whole
+table, however the rows were split into batches and however often the stream restarted.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from eventlens.columns import DEDUP_KEYS, EVENT_COLUMNS
+from eventlens.columns import DEDUP_KEYS, DEDUP_SECONDS, EVENT_COLUMNS
 from eventlens.operators import dedup
 from eventlens.streaming.partials import batch_folder, read_batches, start_batches
 
@@ -29,43 +37,110 @@ EVENT_SCHEMA = (
     "event_time timestamp_ntz, event_type string, product_id bigint, price decimal(10,2), "
     "user_id bigint, user_session string"
 )
-KEY_SCHEMA = "event_type string, product_id bigint, user_id bigint"
-KEPT_SCHEMA = EVENT_SCHEMA + ", _n long"
+LANDING_SCHEMA = EVENT_SCHEMA + ", day date"
+GROUP_SCHEMA = "event_type string, product_id bigint, user_id bigint, _b long"
+KEPT_SCHEMA = EVENT_SCHEMA + ", _b long, _n long"
+BUCKET_SECONDS = dedup.BUCKET_SECONDS
 
 
-def _null_safe_semi(left: DataFrame, right: DataFrame, keys: Sequence[str], extra: Sequence[str] = ()) -> DataFrame:
-    r = right.select(*[F.col(k).alias(f"_r_{k}") for k in list(keys) + list(extra)])
-    cond = [left[k].eqNullSafe(r[f"_r_{k}"]) for k in keys] + [left[c] == r[f"_r_{c}"] for c in extra]
+def _semi(left: DataFrame, right: DataFrame, cols: Sequence[str], extra: Sequence[str] = ()) -> DataFrame:
+    """Left rows with a match in ``right`` on ``cols`` (NULL equal to NULL) and ``extra``."""
+    r = right.select(*[F.col(c).alias(f"_r_{c}") for c in list(cols) + list(extra)])
+    cond = [left[c].eqNullSafe(r[f"_r_{c}"]) for c in cols] + [left[c] == r[f"_r_{c}"] for c in extra]
     return left.join(r, cond, "left_semi")
 
 
+def _bucket_start(b: str, width_us: int):
+    return F.expr(f"timestampadd(MICROSECOND, {b} * {width_us}, TIMESTAMP_NTZ'1970-01-01 00:00:00')")
+
+
 def start_stream_dedup(
     stream: DataFrame,
     state: str,
     checkpoint: str,
     keys: Sequence[str] = DEDUP_KEYS,
+    seconds: float = DEDUP_SECONDS,
     available_now: bool = True,
 ) -> StreamingQuery:
     landing, touched, kept = f"{state}/landing", f"{state}/touched", f"{state}/kept"
+    width = BUCKET_SECONDS * 1_000_000
+    gap_us = int(seconds * 1_000_000)
+    gap = F.expr(f"make_dt_interval(0, 0, 0, {float(seconds)})")
+    keys = list(keys)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        rows = batch.select(*EVENT_COLUMNS)
-        rows.write.mode("overwrite").parquet(batch_folder(landing, batch_id))
-        rows.select(*keys).distinct().write.mode("overwrite").parquet(batch_folder(touched, batch_id))
-        landed = read_batches(spark, landing, EVENT_SCHEMA).where(F.col("batch_id") <= batch_id)
-        keys_now = spark.read.schema(KEY_SCHEMA).parquet(batch_folder(touched, batch_id))
-        affected = _null_safe_semi(landed, keys_now, keys).select(*EVENT_COLUMNS)
-        counted = dedup.dedup_counted(affected, keys).select(*EVENT_COLUMNS, "_n")
-        counted.write.mode("overwrite").parquet(batch_folder(kept, batch_id))
+        rows = batch.select(*EVENT_COLUMNS).withColumn("day", F.to_date("event_time"))
+        # Range-partitioned by day, so each day's rows come from few tasks (few files per
+        # day) while a large day is still split over several tasks.
+        rows = rows.repartitionByRange("day")
+        rows.write.mode("overwrite").partitionBy("day").parquet(batch_folder(landing, batch_id))
+        new = dedup._with_bucket(batch.select(*EVENT_COLUMNS), BUCKET_SECONDS)
+
+        # Groups whose decisions the new rows can change.
+        own = new.select(*keys, "_b")
+        following = new.where(F.pmod("_m", F.lit(width)) >= F.lit(width - gap_us)).select(*keys, (F.col("_b") + 1).alias("_b"))
+        null_group = new.select(*keys, F.lit(None).cast("long").alias("_b"))
+        groups = own.unionByName(following).unionByName(null_group).distinct()
+        groups.write.mode("overwrite").parquet(batch_folder(touched, batch_id))
+        groups = spark.read.schema(GROUP_SCHEMA).parquet(batch_folder(touched, batch_id))
+        landed = read_batches(spark, landing, LANDING_SCHEMA).where(F.col("batch_id") <= batch_id)
+        if landed.where(F.col("batch_id") < batch_id).limit(1).count() == 0:
+            # Nothing landed before: every group is new, so the batch rule runs on the batch.
+            timed, nulls = dedup.dedup_parts(new.select(*EVENT_COLUMNS), keys, seconds)
+            parts = dedup._with_bucket(timed, BUCKET_SECONDS).unionByName(
+                nulls.withColumn("_m", F.lit(None).cast("long")).withColumn("_b", F.lit(None).cast("long"))
+            )
+            parts.select(*EVENT_COLUMNS, "_b", "_n").write.mode("overwrite").parquet(batch_folder(kept, batch_id))
+            return
+
+        # Timed groups: their hour and the last second before it, from the days they span.
+        timed_groups = groups.where(F.col("_b").isNotNull())
+        start = _bucket_start("_b", width)
+        days = [
+            r["day"]
+            for r in timed_groups.select(F.explode(F.array(F.to_date(start), F.to_date(start - gap))).alias("day")).distinct().collect()
+        ]
+        candidates = dedup._with_bucket(
+            dedup.collapse_copies(landed.where(F.col("day").isin(days)).select(*EVENT_COLUMNS)), BUCKET_SECONDS
+        )
+        own_rows = _semi(candidates, timed_groups, keys, extra=["_b"]).withColumn("_ctx", F.lit(False))
+        context = candidates.where(F.pmod("_m", F.lit(width)) >= F.lit(width - gap_us)).withColumn("_b", F.col("_b") + 1)
+        context = _semi(context, timed_groups, keys, extra=["_b"]).withColumn("_ctx", F.lit(True))
+        window = Window.partitionBy(*keys, "_b").orderBy(*dedup._order_columns())
+        kept_timed = (
+            own_rows.unionByName(context)
+            .withColumn("_prev", F.lag("event_time").over(window))
+            .where(~F.col("_ctx") & (F.col("_prev").isNull() | (F.col("event_time") > F.col("_prev") + gap)))
+            .select(*EVENT_COLUMNS, "_b", F.lit(1).cast("long").alias("_n"))
+        )
+
+        # NULL-time groups: the first NULL-time row drops one copy if the key has a timed row,
+        # which the touched-group log records (every timed row touches its own hour).
+        null_keys = groups.where(F.col("_b").isNull()).select(*keys)
+        nulls = _semi(dedup.collapse_copies(landed.where(F.col("day").isNull()).select(*EVENT_COLUMNS)), null_keys, keys)
+        timed_keys = read_batches(spark, touched, GROUP_SCHEMA).where((F.col("batch_id") <= batch_id) & F.col("_b").isNotNull())
+        timed_keys = _semi(timed_keys.select(*keys).distinct(), null_keys, keys).withColumn("_has_time", F.lit(True))
+        order = dedup._null_order_struct()
+        first = nulls.groupBy(*keys).agg(F.min(order).alias("_first"))
+        info = first.join(timed_keys, [first[k].eqNullSafe(timed_keys[k]) for k in keys], "left").select(
+            *[first[k].alias(f"_r_{k}") for k in keys], "_first", "_has_time"
+        )
+        flagged = nulls.join(info, [nulls[k].eqNullSafe(info[f"_r_{k}"]) for k in keys])
+        drop_one = (order == F.col("_first")) & F.col("_has_time").isNotNull()
+        kept_nulls = flagged.select(
+            *EVENT_COLUMNS, F.lit(None).cast("long").alias("_b"), (F.col("_copies") - F.when(drop_one, 1).otherwise(0)).alias("_n")
+        ).where(F.col("_n") > 0)
+
+        kept_timed.unionByName(kept_nulls).write.mode("overwrite").parquet(batch_folder(kept, batch_id))
 
     return start_batches(stream, handle, checkpoint, available_now)
 
 
 def read_stream_dedup(spark: SparkSession, state: str, keys: Sequence[str] = DEDUP_KEYS) -> DataFrame:
-    """The kept rows so far: per key, those of the latest batch that touched it."""
-    touched = read_batches(spark, f"{state}/touched", KEY_SCHEMA)
-    latest = touched.groupBy(*keys).agg(F.max("batch_id").alias("batch_id"))
+    """The kept rows so far: per (key, hour) group, those of the latest batch that touched it."""
+    touched = read_batches(spark, f"{state}/touched", GROUP_SCHEMA)
+    latest = touched.groupBy(*keys, "_b").agg(F.max("batch_id").alias("batch_id"))
     kept = read_batches(spark, f"{state}/kept", KEPT_SCHEMA)
-    current = _null_safe_semi(kept, latest, keys, extra=["batch_id"])
-    return dedup.expand_counted(current).select(*EVENT_COLUMNS)
+    current = _semi(kept, latest, list(keys) + ["_b"], extra=["batch_id"])
+    return dedup.expand_counted(current.select(*EVENT_COLUMNS, "_n")).select(*EVENT_COLUMNS)
