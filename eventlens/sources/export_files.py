@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventlens.functions import csv_fields as cf
+from eventlens.session import scratch_path
 
 CUSTOMER = "customer"
 ITEM = "item"
@@ -171,7 +172,9 @@ def ingest(lines: DataFrame, database: str) -> DataFrame:
     each loaded file are appended to its table; a failed file adds no rows and does not
     stop the others, so a table whose files all failed exists and is empty. The job
     fails when no file is listed. The per-file status is checkpointed once, so the table
-    list and the returned status come from the same evaluation.
+    list and the returned status come from the same evaluation. Rows are typed in one
+    pass into a staging set partitioned by table under the checkpoint root, so loading N
+    tables reads the data once rather than N times.
     """
     spark = lines.sparkSession
     status = file_status(lines).checkpoint(eager=True)
@@ -184,14 +187,20 @@ def ingest(lines: DataFrame, database: str) -> DataFrame:
         schema = EVENT_FILE_SCHEMA if kind == CUSTOMER else ITEM_FILE_SCHEMA
         spark.sql(f"DROP TABLE IF EXISTS {database}.{name}")
         spark.sql(f"CREATE TABLE {database}.{name} ({schema}) USING parquet")
+    staging_root = scratch_path(spark, "ingest")
     for kind, rows_of, schema in ((CUSTOMER, event_file_rows, EVENT_FILE_SCHEMA), (ITEM, item_file_rows, ITEM_FILE_SCHEMA)):
         names = [n for n, k in tables.items() if k == kind]
         if not names:
             continue
-        rows = rows_of(lines).where(F.col("table_name").isin(names)).checkpoint(eager=True)
+        # One pass types all rows of this kind into a staging set partitioned by table;
+        # each table then reads only its own partition.
+        staging = f"{staging_root}/{kind}"
         cols = [c.split()[0] for c in schema.split(", ")]
+        rows = rows_of(lines).where(F.col("table_name").isin(names)).select("table_name", *cols)
+        rows.write.partitionBy("table_name").parquet(staging)
+        staged = spark.read.schema(f"{schema}, table_name string").parquet(staging)
         for name in sorted(names):
-            rows.where(F.col("table_name") == name).select(*cols).write.insertInto(f"{database}.{name}")
+            staged.where(F.col("table_name") == name).select(*cols).write.insertInto(f"{database}.{name}")
     return status
 
 
