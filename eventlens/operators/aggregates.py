@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventlens.columns import REPORT_END, REPORT_START
@@ -52,10 +52,11 @@ def event_type_counts(events: DataFrame, weight: str | None = None) -> DataFrame
 def event_type_share(events: DataFrame) -> DataFrame:
     """Event mix with ``percentage = count * 100 / total``.
 
-    The total is a window over the few grouped rows, not over events.
+    The total is a scalar subquery (one aggregate, evaluated once), so no step gathers
+    rows into a single partition, however many distinct types the data holds.
     """
     counts = event_type_counts(events)
-    total = F.sum("count").over(Window.partitionBy())
+    total = events.agg(F.count(F.lit(1))).scalar()
     return counts.select("event_type", "count", (F.col("count") * 100.0 / total).cast("double").alias("percentage"))
 
 
