@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from eventlens.columns import EVENT_COLUMNS, ITEM_COLUMNS
 from eventlens.operators import aggregates as agg
@@ -113,6 +114,49 @@ def clean_user_features(spark: SparkSession, folder: str) -> DataFrame:
     return agg.user_features(_dedup_purchases(spark, folder), weight="_n")
 
 
+HOT_KEYS = 20
+
+DEDUP_HOT_KEYS_SQL = f"""
+WITH k AS (SELECT event_type, product_id, user_id, count(*) AS rows FROM shop_events GROUP BY 1, 2, 3),
+top AS (SELECT * FROM k ORDER BY rows DESC, event_type ASC NULLS LAST, product_id ASC NULLS LAST,
+                                 user_id ASC NULLS LAST LIMIT {HOT_KEYS}),
+kept AS (SELECT event_type, product_id, user_id, count(*) AS kept FROM ({DEDUP_EVENTS_SQL}) GROUP BY 1, 2, 3)
+SELECT top.event_type, top.product_id, top.user_id, top.rows, coalesce(kept.kept, 0) AS kept,
+       top.rows - coalesce(kept.kept, 0) AS removed,
+       CAST(top.rows AS DOUBLE) / (SELECT count(*) FROM shop_events) AS share_of_rows
+FROM top LEFT JOIN kept ON top.event_type IS NOT DISTINCT FROM kept.event_type
+     AND top.product_id IS NOT DISTINCT FROM kept.product_id AND top.user_id IS NOT DISTINCT FROM kept.user_id
+"""
+
+
+def dedup_hot_keys(spark: SparkSession, folder: str, top: int = HOT_KEYS) -> DataFrame:
+    """The keys holding the most events, with how many of their rows de-duplication keeps.
+
+    A crawler or a hot product shows up here first. De-duplication works within one key,
+    so de-duplicating only the rows of the top keys gives their exact kept counts; the
+    top-key list is small and bounded by ``top``, so it is broadcast.
+    """
+    events = _events(spark, folder)
+    keys = ["event_type", "product_id", "user_id"]
+    per_key = events.groupBy(*keys).agg(F.count(F.lit(1)).alias("rows"))
+    order = [F.col("rows").desc()] + [F.col(k).asc_nulls_last() for k in keys]
+    hot = per_key.orderBy(*order).limit(top)
+    hot_r = F.broadcast(hot.select(*[F.col(k).alias(f"_r_{k}") for k in keys]))
+    rows = events.join(hot_r, [events[k].eqNullSafe(hot_r[f"_r_{k}"]) for k in keys], "left_semi")
+    kept = dedup.dedup_counted(rows).groupBy(*keys).agg(F.sum("_n").alias("kept"))
+    kept_r = kept.select(*[F.col(k).alias(f"_r_{k}") for k in keys], "kept")
+    joined = hot.join(F.broadcast(kept_r), [hot[k].eqNullSafe(kept_r[f"_r_{k}"]) for k in keys], "left")
+    total = events.agg(F.count(F.lit(1))).scalar()
+    kept_n = F.coalesce(F.col("kept"), F.lit(0)).cast("long")
+    return joined.select(
+        *keys,
+        F.col("rows").cast("long").alias("rows"),
+        kept_n.alias("kept"),
+        (F.col("rows") - kept_n).cast("long").alias("removed"),
+        (F.col("rows") / total).cast("double").alias("share_of_rows"),
+    )
+
+
 DROP_EMPTY_ITEMS_SQL = (
     "SELECT * FROM product_catalog WHERE category_id IS NOT NULL OR category_code IS NOT NULL OR brand IS NOT NULL"
 )

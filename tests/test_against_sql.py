@@ -43,6 +43,7 @@ CASES = {
     "enrich_events": (cleaning.enrich_events, cleaning.ENRICH_EVENTS_SQL),
     "enrichment_coverage": (cleaning.enrichment_coverage, cleaning.ENRICHMENT_COVERAGE_SQL),
     "category_sales": (cleaning.category_sales, cleaning.CATEGORY_SALES_SQL),
+    "dedup_hot_keys": (cleaning.dedup_hot_keys, cleaning.DEDUP_HOT_KEYS_SQL),
 }
 
 
