@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from eventlens.columns import REPORT_END, REPORT_START
+from eventlens.columns import FREQUENCY_EDGES, FREQUENCY_LABELS, REPORT_END, REPORT_START, SPENDING_EDGES, SPENDING_LABELS
 from eventlens.operators.filters import filter_nonnegative_spend, purchases, report_purchases
 
 MONEY = "decimal(20,2)"
@@ -179,3 +179,13 @@ def bucket_counts(values: DataFrame, col: str, edges: Sequence, labels: Sequence
         counted.join(grid, "bucket", "right")
         .select(F.col("bucket").cast("int"), "label", F.coalesce("customers", F.lit(0)).cast("long").alias("customers"))
     )
+
+
+def frequency_buckets(events: DataFrame, edges: Sequence = FREQUENCY_EDGES, labels: Sequence[str] = FREQUENCY_LABELS) -> DataFrame:
+    """Buyers per right-closed range of purchase counts."""
+    return bucket_counts(user_purchase_frequency(events), "purchase_frequency", edges, labels, right_closed=True)
+
+
+def spending_buckets(events: DataFrame, edges: Sequence = SPENDING_EDGES, labels: Sequence[str] = SPENDING_LABELS) -> DataFrame:
+    """Buyers per left-closed range of total spend."""
+    return bucket_counts(user_total_spent(events), "total_spent", edges, labels, right_closed=False)

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
 from eventlens.columns import HISTOGRAM_BINS
+from eventlens.operators.aggregates import user_average_basket
 from eventlens.operators.quantiles import exact_quantiles
 
 QUARTILES = (0.25, 0.5, 0.75)
@@ -152,3 +153,33 @@ def numeric_histograms(df: DataFrame, bins: int = HISTOGRAM_BINS, exclude: Seque
     wide = df.select(*[F.col(c).cast("double").alias(c) for c in cols])
     long_values = wide.unpivot([], cols, "column_name", "value")
     return histogram_long(long_values, bins)
+
+
+def _purchase_prices(events: DataFrame) -> DataFrame:
+    return events.where(F.col("event_type") == F.lit("purchase")).select("price")
+
+
+def price_describe(events: DataFrame) -> DataFrame:
+    """Eight statistics of purchase prices (NULL prices left out)."""
+    return describe(_purchase_prices(events), "price")
+
+
+def price_box_stats(events: DataFrame) -> DataFrame:
+    """Box-plot figures of all purchase prices."""
+    return box_stats(_purchase_prices(events), "price")
+
+
+def price_outliers(events: DataFrame) -> DataFrame:
+    """Purchase prices beyond the whiskers, with multiplicity."""
+    return outliers(_purchase_prices(events), "price")
+
+
+def banded_price_box_stats(events: DataFrame, lo: str = "1.59", hi: str = "5.40") -> DataFrame:
+    """Box-plot figures of purchase prices inside the closed band [lo, hi]."""
+    band = F.col("price").between(F.lit(lo).cast("decimal(10,2)"), F.lit(hi).cast("decimal(10,2)"))
+    return box_stats(_purchase_prices(events).where(band), "price")
+
+
+def basket_box_stats(events: DataFrame) -> DataFrame:
+    """Box-plot figures of the buyers' mean purchase prices."""
+    return box_stats(user_average_basket(events), "avg_basket_price")

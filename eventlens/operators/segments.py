@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from eventlens.columns import SEGMENT_NAMES
 from eventlens.operators import kmeans
+from eventlens.operators.aggregates import user_features
 from eventlens.session import checkpoint_root
 
 FEATURES = ("purchase_frequency", "total_spent")
@@ -211,3 +212,24 @@ def segment_centroids(fit: Fit, cols: Sequence[str] = FEATURES) -> DataFrame:
     ]
     schema = "cluster int, " + ", ".join(f"{c} double" for c in cols)
     return fit.points.sparkSession.createDataFrame(rows, schema)
+
+
+def kmeans_assign(features: DataFrame, k: int = 5, seed: int = SEED, n_init: int = 10) -> DataFrame:
+    """Every feature user with its cluster from the best of ``n_init`` starts."""
+    return assignments(kmeans_fit(features, k=k, n_init=n_init, seed=seed))
+
+
+def inertia_curve_of(features: DataFrame, ks: Sequence[int] = range(2, 11), n_init: int = 10) -> DataFrame:
+    """``(k, inertia)`` for each k, all k fitted together."""
+    return inertia_curve(fit_many(features, list(ks), n_init=n_init))
+
+
+def choose_k_of(features: DataFrame, ks: Sequence[int] = range(2, 11), n_init: int = 10) -> DataFrame:
+    """The elbow rule applied to the inertia curve of ``features``."""
+    return choose_k(inertia_curve_of(features, ks, n_init))
+
+
+def segment_customers(events: DataFrame, k: int = 5, n_init: int = 10, names: Sequence[str] = SEGMENT_NAMES) -> DataFrame:
+    """From raw events to a named segment for every buyer."""
+    named = name_segments(kmeans_assign(user_features(events), k=k, n_init=n_init), names)
+    return named.select("user_id", "purchase_frequency", "total_spent", "customer_category")

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
+from eventlens.session import scratch_database
 from eventlens.sources import export_files as ef
 
 
@@ -68,13 +69,14 @@ def load_items_csv(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     return ef.item_file_rows(read_lines(spark, paths), force_kind=ef.ITEM)
 
 
-def ingest_folders(spark: SparkSession, drop_folders: Sequence[str], database: str) -> DataFrame:
+def ingest_folders(spark: SparkSession, drop_folders: Sequence[str], database: str | None = None) -> DataFrame:
     """Load the ``customer`` and ``item`` CSVs of every drop folder into named tables.
 
+    Tables go to ``database``, or to a scratch database under the checkpoint root.
     Returns one status row per file; fails when no file is found at all.
     """
     paths = [f"{d.rstrip('/')}/{kind}" for d in drop_folders for kind in (ef.CUSTOMER, ef.ITEM)]
-    return ef.ingest(read_lines(spark, paths), database)
+    return ef.ingest(read_lines(spark, paths), database or scratch_database(spark, "eventlens_ingest"))
 
 
 def read_csv_inferred(spark: SparkSession, path: str, null_value: str = "NA") -> DataFrame:

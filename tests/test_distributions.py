@@ -88,3 +88,20 @@ def test_histogram_edges_match_numpy(spark):
     const = spark.createDataFrame([(3.0,), (3.0,)], "x double")
     rows = dist.numeric_histograms(const).orderBy("bin").collect()
     assert rows[0]["bin_lo"] == 2.5 and rows[-1]["bin_hi"] == 3.5 and rows[10]["count"] == 2
+
+
+def test_event_level_entry_points_match_jobs(spark, sf001):
+    from eventlens.operators import aggregates
+
+    events = spark.read.parquet(f"{sf001}/shop_events.parquet")
+    pairs = [
+        (dist.price_describe(events), jobs.price_describe(spark, sf001)),
+        (dist.price_box_stats(events), jobs.price_box_stats(spark, sf001)),
+        (dist.banded_price_box_stats(events), jobs.banded_price_box_stats(spark, sf001)),
+        (dist.basket_box_stats(events), jobs.basket_box_stats(spark, sf001)),
+        (dist.price_outliers(events), jobs.price_outliers(spark, sf001)),
+    ]
+    for a, b in pairs:
+        assert sorted(map(tuple, a.collect())) == sorted(map(tuple, b.collect()))
+    assert sum(r["customers"] for r in aggregates.frequency_buckets(events).collect()) > 0
+    assert len(aggregates.spending_buckets(events).collect()) == 6

@@ -118,3 +118,10 @@ def test_inertia_curve_and_choice(spark, sf001):
 
 def test_standardize_matches_sql(spark, sf001):
     assert_same_rows(jobs.standardize_features(spark, sf001), sf001, jobs.STANDARDIZE_FEATURES_SQL)
+
+
+def test_event_level_segmentation(spark, sf001):
+    events = spark.read.parquet(f"{sf001}/shop_events.parquet")
+    named = seg.segment_customers(events).collect()
+    assert {r["customer_category"] for r in named} == set(SEGMENT_NAMES)
+    assert named and set(r["user_id"] for r in named) == set(r["user_id"] for r in jobs.kmeans_assign(spark, sf001).collect())
