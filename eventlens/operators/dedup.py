@@ -37,6 +37,8 @@ from eventlens.columns import DEDUP_KEYS, DEDUP_SECONDS, EVENT_COLUMNS
 
 # Width of the time buckets that split one key's window; must exceed the repeat gap.
 BUCKET_SECONDS = 3600
+# Keys with more rows than this are split by time when looking up previous events.
+HOT_KEY_ROWS = 1_000_000
 # Copies re-expanded per generated chunk.
 EXPAND_CHUNK = 1 << 15
 
@@ -211,20 +213,38 @@ def previous_event_time(
     events: DataFrame,
     keys: Sequence[str] = DEDUP_KEYS,
     bucket_seconds: int = BUCKET_SECONDS,
+    hot_rows: int = HOT_KEY_ROWS,
 ) -> DataFrame:
-    """Every event with ``prev_time``, the time of the event before it in its key's order."""
+    """Every event with ``prev_time``, the time of the event before it in its key's order.
+
+    Only keys with more than ``hot_rows`` rows are split by time: one partial
+    aggregation finds them, and adaptive execution broadcasts their short list. Other
+    keys keep one window partition each, where ``lag`` is already exact; for hot keys
+    the first row of each time bucket takes the latest time of the key's previous
+    non-empty bucket from a per-(key, bucket) summary.
+    """
+    keys = list(keys)
     distinct = collapse_copies(events)
-    timed = _with_bucket(distinct.where(F.col("event_time").isNotNull()), bucket_seconds)
+    hot = (
+        distinct.groupBy(*keys)
+        .agg(F.sum("_copies").alias("_rows"))
+        .where(F.col("_rows") > hot_rows)
+        .select(*[F.col(k).alias(f"_r_{k}") for k in keys], F.lit(True).alias("_hot"))
+    )
+    timed = _key_join(distinct.where(F.col("event_time").isNotNull()), hot, keys, how="left")
+    timed = _with_bucket(timed, bucket_seconds).withColumn("_b", F.when(F.col("_hot"), F.col("_b")).otherwise(F.lit(0)))
     window = Window.partitionBy(*keys, "_b").orderBy(*_order_columns())
     lagged = timed.withColumn("_prev", F.lag("event_time").over(window))
 
-    # Latest time of the previous non-empty bucket of the same key.
-    summary = timed.groupBy(*keys, "_b").agg(F.max("event_time").alias("_bmax"))
+    # Hot keys: latest time of the previous non-empty bucket of the same key.
+    hot_timed = timed.where(F.col("_hot"))
+    summary = hot_timed.groupBy(*keys, "_b").agg(F.max("event_time").alias("_bmax"))
     summary = summary.withColumn("_prev_bucket", F.lag("_bmax").over(Window.partitionBy(*keys).orderBy("_b")))
-    summary = _renamed(summary.drop("_bmax"), list(keys) + ["_b"])
-    firsts = _key_join(lagged.where(F.col("_prev").isNull()), summary, keys, extra=["_b"], how="left")
+    summary = _renamed(summary.drop("_bmax"), keys + ["_b"])
+    needs_summary = F.col("_prev").isNull() & F.col("_hot")
+    firsts = _key_join(lagged.where(needs_summary), summary, keys, extra=["_b"], how="left")
     firsts = firsts.withColumn("_prev", F.col("_prev_bucket")).drop("_prev_bucket")
-    first_copies = lagged.where(F.col("_prev").isNotNull()).unionByName(firsts).select(
+    first_copies = lagged.where(~needs_summary | needs_summary.isNull()).unionByName(firsts).select(
         *EVENT_COLUMNS, F.col("_prev").alias("prev_time")
     )
     # Later copies of a timed row follow an identical row, so their predecessor time is

@@ -71,11 +71,12 @@ def test_dedup_equals_plain_window(spark, seed, bucket):
 
 @pytest.mark.parametrize("seed", [4, 5])
 @pytest.mark.parametrize("bucket", [2, 5])
-def test_previous_time_equals_plain_window(spark, seed, bucket):
+@pytest.mark.parametrize("hot_rows", [0, 30, 1_000_000])
+def test_previous_time_equals_plain_window(spark, seed, bucket, hot_rows):
     rows = _random_rows(seed)
     df = spark.createDataFrame(rows, SCHEMA).repartition(3)
-    got = sorted((tuple(r) for r in dedup.previous_event_time(df, bucket_seconds=bucket).collect()), key=repr)
-    assert got == _duck(rows, LAG)
+    got = dedup.previous_event_time(df, bucket_seconds=bucket, hot_rows=hot_rows).collect()
+    assert sorted((tuple(r) for r in got), key=repr) == _duck(rows, LAG)
 
 
 def _at(seconds):
