@@ -8,6 +8,7 @@ import tempfile
 
 import duckdb
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from eventlens.plans import cleaning, reports
 from eventlens.sources import export_files as ef
@@ -99,3 +100,28 @@ def test_unchanged_file_is_not_loaded_twice(spark, sf001):
     assert batches.where("batch_id = 1").count() == 0
     once = ef.event_file_rows(spark.read.parquet(lines_path)).count()
     assert singest.read_ingested_rows(spark, f"{state}/state").count() == once
+
+
+def test_batch_replayed_after_a_crash_counts_once(spark, sf001):
+    path = f"{sf001}/shop_events.parquet"
+    staging = tempfile.mkdtemp(prefix="eventlens-src-")
+    state = tempfile.mkdtemp(prefix="eventlens-state-")
+    _split_into_files(path, staging, 4, "user_session")
+    schema = spark.read.parquet(path).schema
+    crashed = {"done": False}
+
+    def handle(batch, batch_id):
+        partials.event_type_partial(batch).write.mode("overwrite").parquet(partials.batch_folder(f"{state}/out", batch_id))
+        if batch_id == 1 and not crashed["done"]:
+            crashed["done"] = True
+            raise RuntimeError("made-up crash after the batch output was written")
+
+    for _ in range(2):
+        stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(staging)
+        query = partials.start_batches(stream, handle, f"{state}/ck")
+        try:
+            query.awaitTermination()
+        except StreamingQueryException:
+            assert crashed["done"]
+    assert crashed["done"]
+    assert_same_rows(partials.read_event_type_counts(spark, f"{state}/out"), sf001, reports.EVENT_TYPE_COUNTS_SQL)
