@@ -75,3 +75,19 @@ def category_sales(events: DataFrame, items: DataFrame) -> DataFrame:
     return joined.groupBy("category_code").agg(
         F.sum("_n").cast("long").alias("purchases"), exact_sum("_revenue").alias("revenue")
     )
+
+
+def coverage_of_events(events: DataFrame, items: DataFrame) -> DataFrame:
+    """:func:`enrichment_coverage` of the enriched events, without enriching every row.
+
+    Whether an event gains a category depends only on its product, so events are first
+    counted per product; the join then sees one row per product, and a hot product
+    costs one row.
+    """
+    per_product = events.groupBy("product_id").agg(F.count(F.lit(1)).alias("_n"))
+    categories = broadcast_if_small(consolidate_items(items).select("product_id", "category_id"))
+    joined = per_product.join(categories, "product_id", "left")
+    return joined.agg(
+        F.coalesce(F.sum("_n"), F.lit(0)).cast("long").alias("total"),
+        F.coalesce(F.sum(F.when(F.col("category_id").isNotNull(), F.col("_n"))), F.lit(0)).cast("long").alias("with_category"),
+    )

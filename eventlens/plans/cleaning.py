@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventlens.columns import EVENT_COLUMNS, ITEM_COLUMNS
+from eventlens.columns import ITEM_COLUMNS
 from eventlens.operators import aggregates as agg
 from eventlens.operators import dedup
 from eventlens.operators import enrich as enr
@@ -193,8 +193,7 @@ def enrich_events(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def enrichment_coverage(spark: SparkSession, folder: str) -> DataFrame:
-    events = _events(spark, folder).select(*EVENT_COLUMNS)
-    return enr.enrichment_coverage(enr.enrich_events(events, _items(spark, folder)))
+    return enr.coverage_of_events(_events(spark, folder), _items(spark, folder))
 
 
 def category_sales(spark: SparkSession, folder: str) -> DataFrame:

@@ -8,7 +8,6 @@ views named like the tables; the tests compare the jobs with them.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from eventlens.columns import FREQUENCY_EDGES, FREQUENCY_LABELS, SHOP_COLUMNS, SPENDING_EDGES, SPENDING_LABELS
 from eventlens.functions.calendar import calendar_parts as add_calendar_parts

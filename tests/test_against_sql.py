@@ -53,3 +53,12 @@ def test_job_matches_sql(spark, data_root, name, folder_name):
     job, sql = CASES[name]
     folder = f"{data_root}/{folder_name}"
     assert_same_rows(job(spark, folder), folder, sql)
+
+
+def test_coverage_of_enriched_rows_equals_pre_aggregated_form(spark, sf001):
+    from eventlens.operators import enrich
+
+    events = spark.read.parquet(f"{sf001}/shop_events.parquet")
+    items = spark.read.parquet(f"{sf001}/product_catalog.parquet")
+    direct = enrich.enrichment_coverage(enrich.enrich_events(events, items)).first()
+    assert tuple(direct) == tuple(enrich.coverage_of_events(events, items).first())
