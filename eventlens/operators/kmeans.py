@@ -42,6 +42,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 TOL = 1e-4
 MAX_ITER = 300
 _NULL_ID = np.uint64(0x5DEECE66D)
+# Points per NumPy block, so the (starts x points x centres) distance block stays small.
+_SLICE = 2048
 
 
 @dataclass
@@ -105,6 +107,12 @@ def _sq_dists(x: np.ndarray, c: np.ndarray, mask: np.ndarray) -> np.ndarray:
     return np.where(mask[:, None, :], d, np.inf)
 
 
+def _slices(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for pdf in batches:
+        for start in range(0, len(pdf), _SLICE):
+            yield pdf.iloc[start : start + _SLICE]
+
+
 def _points(points: DataFrame, cols: Sequence[str]) -> DataFrame:
     return points.select(F.col("user_id").alias("_id"), *[F.col(c).cast("double") for c in cols])
 
@@ -118,7 +126,7 @@ def _sums_pass(points: DataFrame, cols: Sequence[str], restarts: Sequence[Restar
         n = np.zeros((len(restarts), width))
         s = np.zeros((len(restarts), width, len(names)))
         q = np.zeros((len(restarts), width, len(names)))
-        for pdf in batches:
+        for pdf in _slices(batches):
             x = pdf[names].to_numpy(dtype=float)
             if not len(x):
                 continue
@@ -153,7 +161,7 @@ def _draw_pass(points: DataFrame, cols: Sequence[str], restarts: Sequence[Restar
     def partials(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         best_key = np.full((len(restarts), draws), -np.inf)
         best_x = np.zeros((len(restarts), draws, len(names)))
-        for pdf in batches:
+        for pdf in _slices(batches):
             x = pdf[names].to_numpy(dtype=float)
             if not len(x):
                 continue
@@ -192,7 +200,7 @@ def _potential_pass(points: DataFrame, cols: Sequence[str], restarts: Sequence[R
 
     def partials(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         total = np.zeros((len(restarts), draws))
-        for pdf in batches:
+        for pdf in _slices(batches):
             x = pdf[names].to_numpy(dtype=float)
             if not len(x):
                 continue

@@ -4,8 +4,9 @@ The per-buyer features stay distributed. Scaling uses two aggregates (mean and
 population deviation, a zero deviation replaced by 1). K-means uses k-means++ starts and
 Lloyd iterations expressed as aggregations (:mod:`eventlens.operators.kmeans`); the
 start with the lowest within-cluster sum of squares wins. The scaled points are
-repartitioned by user into a fixed number of partitions and checkpointed once; the fits
-of every k share each pass over them.
+repartitioned by user (one partition per core of the cluster by default) and
+checkpointed once; the fits of every k share each pass over them. Random draws are
+hashes of the user, so the partitioning does not change the fit.
 """
 
 from __future__ import annotations
@@ -25,7 +26,6 @@ from eventlens.session import checkpoint_root
 FEATURES = ("purchase_frequency", "total_spent")
 SEED = 42
 MAX_ITER = 300
-FIT_PARTITIONS = 8
 
 
 @dataclass
@@ -89,7 +89,7 @@ def fit_many(
     seed: int = SEED,
     max_iter: int = MAX_ITER,
     cols: Sequence[str] = FEATURES,
-    partitions: int = FIT_PARTITIONS,
+    partitions: int | None = None,
 ) -> dict[int, Fit]:
     """Best of ``n_init`` k-means++ starts for every k, sharing one checkpointed point set.
 
@@ -97,6 +97,7 @@ def fit_many(
     so the jobs that describe one segmentation (assignments, profiles, names, centres)
     share a single fit.
     """
+    partitions = partitions or features.sparkSession.sparkContext.defaultParallelism
     key = _input_key(features, (tuple(cols), n_init, seed, max_iter, partitions))
     cached = _FITS.get(key, {})
     missing = [k for k in ks if k not in cached]

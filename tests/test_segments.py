@@ -125,3 +125,12 @@ def test_event_level_segmentation(spark, sf001):
     named = seg.segment_customers(events).collect()
     assert {r["customer_category"] for r in named} == set(SEGMENT_NAMES)
     assert named and set(r["user_id"] for r in named) == set(r["user_id"] for r in jobs.kmeans_assign(spark, sf001).collect())
+
+
+def test_fit_does_not_depend_on_partitioning(spark, sf001):
+    from eventlens.operators import aggregates
+
+    features = aggregates.user_features(spark.read.parquet(f"{sf001}/shop_events.parquet"))
+    a = seg.assignments(seg.fit_many(features, [5], n_init=3, partitions=3)[5])
+    b = seg.assignments(seg.fit_many(features, [5], n_init=3, partitions=11)[5])
+    assert {r["user_id"]: r["cluster"] for r in a.collect()} == {r["user_id"]: r["cluster"] for r in b.collect()}
