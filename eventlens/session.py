@@ -22,6 +22,27 @@ RECOMMENDED_CONF = {
 }
 
 
+# Target size of one shuffle partition and of one file split at scale.
+PARTITION_BYTES = 256 * 1024 * 1024
+
+
+def cluster_conf(input_bytes: int, cores: int) -> dict[str, str]:
+    """Shuffle and split sizes for a run over ``input_bytes`` on ``cores`` task slots.
+
+    The initial shuffle partition count gives every partition about ``PARTITION_BYTES``
+    of input (at least three waves of tasks), and adaptive execution coalesces the small
+    ones and splits skewed ones at run time. File splits of the same size keep scan tasks
+    few but memory-safe.
+    """
+    partitions = max(3 * cores, -(-input_bytes // PARTITION_BYTES))
+    return {
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.files.maxPartitionBytes": str(PARTITION_BYTES),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(PARTITION_BYTES // 2),
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(PARTITION_BYTES),
+    }
+
+
 def build_session(master: str | None = None, app_name: str = "eventlens", conf: dict | None = None) -> SparkSession:
     """Create or reuse a session with the recommended settings."""
     builder = SparkSession.builder.appName(app_name)

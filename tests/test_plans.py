@@ -57,3 +57,11 @@ def test_item_side_broadcast_only_when_estimated_small(spark, sf001):
     items = spark.read.parquet(f"{sf001}/product_catalog.parquet")
     assert enrich.broadcast_if_small(items, limit=1) is items
     assert enrich.broadcast_if_small(items) is not items
+
+
+def test_cluster_conf_sizes_partitions_from_input():
+    from eventlens.session import cluster_conf
+
+    conf = cluster_conf(100 * 1024**4, 8000)
+    assert int(conf["spark.sql.shuffle.partitions"]) == 409600
+    assert int(cluster_conf(1024, 8)["spark.sql.shuffle.partitions"]) == 24
