@@ -6,6 +6,7 @@ Jobs that cut lineage or keep state write under the folder the cluster names in
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -56,12 +57,16 @@ def build_session(master: str | None = None, app_name: str = "eventlens", conf:
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    Raises when the cluster names none: state and lineage cuts must survive the loss of an
-    executor, so they are never written to a machine-local folder.
+    Raises when a cluster session names none: state and lineage cuts must survive the
+    loss of an executor, so they are never written to a machine-local folder. A local
+    session without the setting gets a private temporary folder.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
+    if not root and spark.sparkContext.master.startswith("local"):
+        # A single-machine session has no cluster to share with; a private folder will do.
+        root = tempfile.mkdtemp(prefix="eventlens-checkpoint-")
     if not root:
         raise RuntimeError("spark.checkpoint.dir is not set; set it to a folder shared by the cluster")
     spark.sparkContext.setCheckpointDir(root)
