@@ -1,0 +1 @@
+"""Column expressions: calendar parts and CSV field checks."""

@@ -1,0 +1 @@
+"""DataFrame-to-DataFrame operators: filters, de-duplication, enrichment, aggregates, distributions, k-means."""

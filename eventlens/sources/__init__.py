@@ -1,0 +1 @@
+"""Tables, export lines, CSV files on disk, SQL reads and safe table publishing."""

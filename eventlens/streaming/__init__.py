@@ -1,0 +1 @@
+"""Structured Streaming jobs: running counts and sales, de-duplication and file ingest."""
