@@ -13,6 +13,8 @@ fields bind by position. A file loads only if every line after the header is val
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -199,8 +201,14 @@ def ingest(lines: DataFrame, database: str) -> DataFrame:
         rows = rows_of(lines).where(F.col("table_name").isin(names)).select("table_name", *cols)
         rows.write.partitionBy("table_name").parquet(staging)
         staged = spark.read.schema(f"{schema}, table_name string").parquet(staging)
-        for name in sorted(names):
+
+        def insert(name: str, staged=staged, cols=cols) -> None:
             staged.where(F.col("table_name") == name).select(*cols).write.insertInto(f"{database}.{name}")
+
+        # The inserts are independent (each reads only its partition), so they run as
+        # concurrent jobs.
+        with ThreadPoolExecutor(max_workers=min(8, len(names))) as pool:
+            list(pool.map(insert, sorted(names)))
     return status
 
 
