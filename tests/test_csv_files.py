@@ -88,3 +88,15 @@ def test_build_customers_from_folders(spark, drop_root):
     items = csv_files.load_items_csv(spark, [os.path.join(d, "item") for d in drops]).select("product_id", "category_id", "category_code", "brand")
     expected = enrich_events(dedup.dedup_events(events), items)
     assert built.exceptAll(expected).count() == 0 and expected.exceptAll(built).count() == 0
+
+
+def test_windows_line_endings_are_not_part_of_lines(spark):
+    root = tempfile.mkdtemp(prefix="eventlens-crlf-")
+    os.makedirs(os.path.join(root, "item"))
+    # Made-up item file written with CRLF line ends.
+    with open(os.path.join(root, "item", "item.csv"), "w", newline="") as fh:
+        fh.write("product_id,category_id,category_code,brand\r\n1,2,a.b,acme\r\n3,,,\r\n")
+    rows = sorted((r["line_no"], r["line"]) for r in csv_files.read_lines(spark, [os.path.join(root, "item")]).collect())
+    assert rows == [(1, "product_id,category_id,category_code,brand"), (2, "1,2,a.b,acme"), (3, "3,,,")]
+    loaded = csv_files.load_items_csv(spark, [os.path.join(root, "item")]).collect()
+    assert [(r["product_id"], r["brand"]) for r in sorted(loaded, key=lambda r: r["line_no"])] == [(1, "acme"), (3, None)]
