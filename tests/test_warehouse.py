@@ -73,3 +73,13 @@ def test_read_sql_on_warehouse(spark, sf001):
     read_table(spark, sf001, "shop_events").createOrReplaceTempView("shop_events")
     got = read_sql(spark, "SELECT count(*) AS records FROM shop_events").first()["records"]
     assert got == spark.read.parquet(f"{sf001}/shop_events.parquet").count()
+
+
+@pytest.mark.parametrize("folder_name", ["sf0.01", "odd"])
+def test_union_monthly_tables_matches_sql(spark, data_root, folder_name):
+    from eventlens.plans.reports import UNION_MONTHLY_TABLES_SQL
+
+    folder = f"{data_root}/{folder_name}"
+    assert_same_rows(warehouse.union_monthly_tables(spark, folder), folder, UNION_MONTHLY_TABLES_SQL)
+    names = {r[0] for r in spark.read.parquet(f"{folder}/shop_events.parquet").select("source_table").distinct().collect()}
+    assert "datax2021_misc" in names and "data_2019_archive" in names
