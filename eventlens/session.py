@@ -1,7 +1,7 @@
 """Session settings and the shared scratch location.
 
 Jobs that cut lineage or keep state write under the folder the cluster names in
-``spark.checkpoint.dir``; nothing is written to a machine-local temporary folder.
+``spark.checkpoint.dir``. Only a session on a single machine may go without that setting.
 """
 
 from __future__ import annotations
@@ -9,7 +9,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: adaptive execution re-plans joins from runtime sizes and
 # splits skewed shuffle partitions; ANSI mode turns bad casts into errors.
@@ -57,20 +57,17 @@ def build_session(master: str | None = None, app_name: str = "eventlens", conf:
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    Raises when a cluster session names none: state and lineage cuts must survive the
-    loss of an executor, so they are never written to a machine-local folder. A local
-    session without the setting gets a private temporary folder.
+    State and lineage cuts must survive the loss of an executor, so a cluster session
+    without the setting is refused. A session on one machine has nothing to share with;
+    if it names no folder, it gets a private one, which it keeps until it ends.
     """
+    context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root and spark.sparkContext.master.startswith("local"):
-        # A single-machine session has no cluster to share with; a private folder will do.
-        root = tempfile.mkdtemp(prefix="eventlens-checkpoint-")
-    if not root:
-        raise RuntimeError("spark.checkpoint.dir is not set; set it to a folder shared by the cluster")
-    spark.sparkContext.setCheckpointDir(root)
-    return root.rstrip("/")
+    if not context.getCheckpointDir():
+        if not root and not (context.master == "local" or context.master.startswith("local[")):
+            raise RuntimeError("spark.checkpoint.dir is not set; set it to a folder shared by the cluster")
+        context.setCheckpointDir(root or tempfile.mkdtemp(prefix="eventlens-checkpoint-"))
+    return (root or context.getCheckpointDir()).rstrip("/")
 
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
@@ -78,6 +75,17 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     return f"{checkpoint_root(spark)}/eventlens/{purpose}/{uuid.uuid4().hex}"
 
 
+def stored(frame: DataFrame, purpose: str) -> DataFrame:
+    """``frame`` written under the checkpoint root and read back, which cuts its lineage.
+
+    The files survive the loss of an executor. They stay until the checkpoint folder is
+    cleared.
+    """
+    path = scratch_path(frame.sparkSession, purpose)
+    frame.write.option("compression", "zstd").parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+
+
 def scratch_database(spark: SparkSession, name: str = "eventlens_scratch") -> str:
     """A database whose tables live under the checkpoint root.
 
