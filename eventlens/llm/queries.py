@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventlens.llm import byte_pairs, exact_search, mixing, one_bit_search, token_counts, toxicity
+from eventlens.llm import byte_pairs, exact_search, mixing, one_bit_search, shingle_join, token_counts, toxicity
 from eventlens.llm.vocabulary import read_ranks
 
 VOCABULARY = "byte_bpe_multi_50k.tiktoken"
@@ -57,3 +57,8 @@ def token_digests(spark: SparkSession, folder: str) -> DataFrame:
     ids = F.array_join(F.col("ids").cast("array<string>"), ",")
     digests = encoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(ids, 256).alias("ids_sha256"), "ids")
     return byte_pairs.decode_ids(digests, ranks).select("doc_id", "n_tokens", "ids_sha256", F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def similar_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's class of near copies and its number of links."""
+    return shingle_join.similar_documents(_table(spark, folder, "documents"))
