@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventlens.llm import byte_pairs, exact_search, mixing, one_bit_search, shingle_join, token_counts, toxicity
+from eventlens.llm import byte_pairs, exact_search, line_dedup, mixing, one_bit_search, shingle_join, substring_dedup, token_counts, toxicity
 from eventlens.llm.vocabulary import read_ranks
 
 VOCABULARY = "byte_bpe_multi_50k.tiktoken"
@@ -62,3 +62,20 @@ def token_digests(spark: SparkSession, folder: str) -> DataFrame:
 def similar_texts(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's class of near copies and its number of links."""
     return shingle_join.similar_documents(_table(spark, folder, "documents"))
+
+
+def unique_words(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without runs of 20 words that occur earlier."""
+    cut = substring_dedup.remove_repeated_words(_table(spark, folder, "documents"), 20)
+    return cut.select("doc_id", F.col("n_units").alias("n_words"), "n_removed", "kept_sha256")
+
+
+def unique_bytes(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without runs of 50 bytes that an earlier document has."""
+    cut = substring_dedup.remove_repeated_bytes(_table(spark, folder, "documents"), 50)
+    return cut.select("doc_id", F.col("n_units").alias("n_bytes"), "n_removed", "n_spans", "kept_sha256")
+
+
+def unique_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without lines that repeat fuzzily."""
+    return line_dedup.drop_repeated_lines(_table(spark, folder, "documents").select("doc_id", "text"))
