@@ -14,7 +14,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_FIELD = r'("(?:[^"]|"")*"|[^,"]*),'
+# Possessive, so that a long quoted field is matched without recursion.
+_FIELD = r'("(?:[^"]++|"")*+"|[^,"]*+),'
 
 # A timestamp with an optional trailing zone, which is ignored (not applied).
 TIMESTAMP_PATTERN = r"^(\d{4}-\d{2}-\d{2}[ T]\d{2}:\d{2}:\d{2}(?:\.\d+)?)\s*(?:UTC|GMT|Z|[+-]\d{2}(?::?\d{2})?)?$"

@@ -15,12 +15,16 @@ from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventlens.functions import csv_fields as cf
 from eventlens.session import scratch_path
 
+# What counts as a number in a profiled column; a cast alone also takes "1d" and "2F".
+NUMBER_PATTERN = r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$"
+
 CUSTOMER = "customer"
 ITEM = "item"
 
@@ -180,15 +184,23 @@ def ingest(lines: DataFrame, database: str) -> DataFrame:
     """
     spark = lines.sparkSession
     status = file_status(lines).checkpoint(eager=True)
-    tables: dict[str, str] = {}
-    for row in status.select("table_name", "kind").distinct().collect():
-        tables.setdefault(row["table_name"], row["kind"])
-    if not tables:
+    named = status.groupBy("table_name").agg(F.collect_set("kind").alias("kinds"), F.min("file").alias("one"), F.max("file").alias("other")).collect()
+    if not named:
         raise ValueError("no customer or item CSV file found in the drop folders")
+    for row in named:
+        if len(row["kinds"]) > 1:
+            raise ValueError(f"event and item files share the table name {row['table_name']}: {row['one']}, {row['other']}")
+    tables = {row["table_name"]: row["kinds"][0] for row in named}
+    refused = []
     for name, kind in sorted(tables.items()):
         schema = EVENT_FILE_SCHEMA if kind == CUSTOMER else ITEM_FILE_SCHEMA
-        spark.sql(f"DROP TABLE IF EXISTS {database}.{name}")
-        spark.sql(f"CREATE TABLE {database}.{name} ({schema}) USING parquet")
+        quoted = f"{database}.`{name.replace('`', '``')}`"
+        try:
+            spark.sql(f"DROP TABLE IF EXISTS {quoted}")
+            spark.sql(f"CREATE TABLE {quoted} ({schema}) USING parquet")
+        except AnalysisException:
+            refused.append(name)
+            del tables[name]
     staging_root = scratch_path(spark, "ingest")
     for kind, rows_of, schema in ((CUSTOMER, event_file_rows, EVENT_FILE_SCHEMA), (ITEM, item_file_rows, ITEM_FILE_SCHEMA)):
         names = [n for n, k in tables.items() if k == kind]
@@ -209,6 +221,9 @@ def ingest(lines: DataFrame, database: str) -> DataFrame:
         # concurrent jobs.
         with ThreadPoolExecutor(max_workers=min(8, len(names))) as pool:
             list(pool.map(insert, sorted(names)))
+    if refused:
+        files = ", ".join(row["one"] for row in named if row["table_name"] in refused)
+        raise ValueError(f"all other files are loaded, but the catalog allows no table named after {files}")
     return status
 
 
@@ -231,7 +246,7 @@ def profile_values(lines: DataFrame, folder_name: str = "profile", missing: tupl
     cells = cells.select(
         "pos",
         F.when(text.isNull() | (text == "") | text.isin(*missing), None).otherwise(text).alias("text"),
-    ).withColumn("value", F.col("text").try_cast("double"))
+    ).withColumn("value", F.when(F.col("text").rlike(NUMBER_PATTERN), F.col("text").try_cast("double")))
     numeric = cells.groupBy("pos").agg(
         F.bool_and(F.col("text").isNull() | F.col("value").isNotNull()).alias("numeric")
     ).where("numeric")

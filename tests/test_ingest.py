@@ -10,6 +10,7 @@ import duckdb
 import pytest
 
 from eventlens.plans import ingest
+from eventlens.session import scratch_database
 from eventlens.sources import export_files as ef
 
 TS = re.compile(r"^(\d{4}-\d{2}-\d{2}[ T]\d{2}:\d{2}:\d{2}(?:\.\d+)?)\s*(?:UTC|GMT|Z|[+-]\d{2}(?::?\d{2})?)?$")
@@ -213,3 +214,40 @@ def test_profile_histograms_match_brute_force(spark, data_root, folder_name):
     for key, (lo, hi, n) in want.items():
         g = got[key]
         assert g[2] == n and abs(g[0] - lo) < 1e-9 and abs(g[1] - hi) < 1e-9, key
+
+
+# Invented export lines for files that once stopped a whole load.
+EVENT_HEADER = "event_time,event_type,product_id,price,user_id,user_session"
+EVENT_LINE = "2022-10-01 00:00:00 UTC,cart,5,1.50,7,26dd6e6e-4dac-4778-8d2c-92e149dab885"
+ITEM_HEADER = "product_id,category_id,category_code,brand"
+
+
+def export_lines(spark, files):
+    rows = [(n, path, i + 1, line) for n, (path, lines) in enumerate(files.items()) for i, line in enumerate(lines)]
+    return spark.createDataFrame(rows, "line_id long, file_path string, line_no int, line string")
+
+
+def test_very_long_quoted_field_fails_its_file_only(spark):
+    long_line = '5,6,"' + "x" * 1_000_000 + '",brand'
+    lines = export_lines(spark, {"d/item/long.csv": [ITEM_HEADER, long_line], "d/customer/good.csv": [EVENT_HEADER, EVENT_LINE]})
+    status = ef.ingest(lines, scratch_database(spark, "eventlens_test_long"))
+    assert status.count() == 2 and spark.table("eventlens_test_long.good").count() == 1
+    assert spark.table("eventlens_test_long.long").count() == 0
+
+
+def test_name_that_the_catalog_refuses_is_named_after_the_rest_is_loaded(spark):
+    lines = export_lines(spark, {"d/customer/Data (1).csv": [EVENT_HEADER, EVENT_LINE], "d/customer/good.csv": [EVENT_HEADER, EVENT_LINE]})
+    with pytest.raises(ValueError, match="Data"):
+        ef.ingest(lines, scratch_database(spark, "eventlens_test_names"))
+    assert spark.table("eventlens_test_names.good").count() == 1
+
+
+def test_table_name_shared_by_both_kinds_is_refused(spark):
+    lines = export_lines(spark, {"d/customer/a.csv": [EVENT_HEADER, EVENT_LINE], "d/item/A.csv": [ITEM_HEADER, "5,6,x,y"]})
+    with pytest.raises(ValueError, match="share the table name a"):
+        ef.ingest(lines, scratch_database(spark, "eventlens_test_shared"))
+
+
+def test_codes_are_not_numbers(spark):
+    lines = export_lines(spark, {"d/profile/p.csv": ["code,size", "1d,1.5", "2F,-2e3"]})
+    assert {row.column_name for row in ef.profile_values(lines).collect()} == {"size"}
