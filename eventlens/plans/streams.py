@@ -2,8 +2,8 @@
 
 Each job reads its table as a file stream, runs with ``availableNow`` (all data present
 now, in as many micro-batches as the source limits allow, then stop), keeps its
-checkpoint and outputs under a fresh folder in the checkpoint root, and returns the
-current result. The same ``start_*`` functions run continuously with a processing-time
+checkpoint and outputs under a fresh folder in the checkpoint root or the one given, and
+returns the current result. The same ``start_*`` functions run continuously with a processing-time
 trigger.
 """
 
@@ -18,37 +18,45 @@ from eventlens.streaming import ingest as singest
 from eventlens.streaming import partials
 
 
-def table_stream(spark: SparkSession, folder: str, name: str, files_per_batch: int = 1) -> DataFrame:
-    """The Parquet table ``name`` in ``folder`` read as a stream of files."""
-    schema = read_table(spark, folder, name).schema
-    return (
-        spark.readStream.schema(schema)
-        .option("pathGlobFilter", f"{name}.parquet")
-        .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(folder)
-    )
+def table_stream(spark: SparkSession, folder: str, name: str, max_batch_bytes: str | None = None) -> DataFrame:
+    """The Parquet table ``name`` in ``folder``, one file or a folder of part files, as a stream.
 
+    A micro-batch takes all files that have arrived, or about ``max_batch_bytes`` of them.
+    """
+    reader = spark.readStream.schema(read_table(spark, folder, name).schema)
+    if max_batch_bytes:
+        reader = reader.option("maxBytesPerTrigger", max_batch_bytes)
+    path = spark._jvm.org.apache.hadoop.fs.Path(f"{folder}/{name}.parquet")
+    if path.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(path).isDirectory():
+        return reader.parquet(f"{folder}/{name}.parquet")
+    # A file stream watches folders, so a single file is picked out of the one it lies in.
+    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(folder)
 
-def stream_event_type_counts(spark: SparkSession, folder: str) -> DataFrame:
-    root = scratch_path(spark, "stream_event_type_counts")
+
+def stream_event_type_counts(spark: SparkSession, folder: str, state: str | None = None) -> DataFrame:
+    """Events per type. With the ``state`` folder of an earlier call, only new files are read."""
+    root = state or scratch_path(spark, "stream_event_type_counts")
     partials.start_event_type_counts(table_stream(spark, folder, "shop_events"), f"{root}/out", f"{root}/checkpoint").awaitTermination()
     return partials.read_event_type_counts(spark, f"{root}/out")
 
 
-def stream_monthly_sales(spark: SparkSession, folder: str) -> DataFrame:
-    root = scratch_path(spark, "stream_monthly_sales")
+def stream_monthly_sales(spark: SparkSession, folder: str, state: str | None = None) -> DataFrame:
+    """Sales per month. With the ``state`` folder of an earlier call, only new files are read."""
+    root = state or scratch_path(spark, "stream_monthly_sales")
     partials.start_monthly_sales(table_stream(spark, folder, "shop_events"), f"{root}/out", f"{root}/checkpoint").awaitTermination()
     return partials.read_monthly_sales(spark, f"{root}/out")
 
 
-def stream_dedup_events(spark: SparkSession, folder: str) -> DataFrame:
-    root = scratch_path(spark, "stream_dedup_events")
+def stream_dedup_events(spark: SparkSession, folder: str, state: str | None = None) -> DataFrame:
+    """Events without repeats. With the ``state`` folder of an earlier call, only new files are read."""
+    root = state or scratch_path(spark, "stream_dedup_events")
     sdedup.start_stream_dedup(table_stream(spark, folder, "shop_events"), f"{root}/state", f"{root}/checkpoint").awaitTermination()
     return sdedup.read_stream_dedup(spark, f"{root}/state")
 
 
-def incremental_ingest_files(spark: SparkSession, folder: str) -> DataFrame:
-    root = scratch_path(spark, "incremental_ingest_files")
+def incremental_ingest_files(spark: SparkSession, folder: str, state: str | None = None) -> DataFrame:
+    """Status of every export file. With the ``state`` folder of an earlier call, only new files are read."""
+    root = state or scratch_path(spark, "incremental_ingest_files")
     stream = table_stream(spark, folder, "export_lines")
     singest.start_incremental_ingest(stream, f"{root}/state", f"{root}/checkpoint").awaitTermination()
     return singest.read_ingest_status(spark, f"{root}/state")

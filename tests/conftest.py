@@ -16,9 +16,8 @@ from eventlens.session import build_session
 @pytest.fixture(scope="session")
 def spark():
     conf = {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "8g"}
+    conf["spark.checkpoint.dir"] = tempfile.mkdtemp(prefix="eventlens-ckpt-")
     session = build_session("local[8]", "eventlens-tests", conf)
-    if not session.conf.get("spark.checkpoint.dir", None) and not session.sparkContext.getCheckpointDir():
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="eventlens-ckpt-"))
     session.sparkContext.setLogLevel("ERROR")
     yield session
 

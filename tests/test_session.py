@@ -20,7 +20,7 @@ class _Context:
         self.set_to = None
 
     def getCheckpointDir(self):
-        return None
+        return self.set_to
 
     def setCheckpointDir(self, path):
         self.set_to = path
@@ -46,3 +46,8 @@ def test_cluster_session_without_setting_fails():
 
 def test_session_setting_is_used(spark):
     assert checkpoint_root(spark).endswith(spark.conf.get("spark.checkpoint.dir").rstrip("/"))
+
+
+def test_root_stays_the_same_without_a_setting():
+    session = _Session("local[2]")
+    assert checkpoint_root(session) == checkpoint_root(session)

@@ -4,13 +4,14 @@ with the same result as the batch jobs."""
 from __future__ import annotations
 
 import os
+import shutil
 import tempfile
 
 import duckdb
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from eventlens.plans import cleaning, reports
+from eventlens.plans import cleaning, reports, streams
 from eventlens.sources import export_files as ef
 from eventlens.streaming import dedup as sdedup
 from eventlens.streaming import ingest as singest
@@ -93,7 +94,7 @@ def test_unchanged_file_is_not_loaded_twice(spark, sf001):
     state = tempfile.mkdtemp(prefix="eventlens-state-")
     schema = spark.read.parquet(lines_path).schema
     for i in range(2):
-        os.link(lines_path, os.path.join(incoming, f"copy-{i}.parquet"))
+        shutil.copyfile(lines_path, os.path.join(incoming, f"copy-{i}.parquet"))
         stream = spark.readStream.schema(schema).parquet(incoming)
         singest.start_incremental_ingest(stream, f"{state}/state", f"{state}/ck").awaitTermination()
     batches = singest.read_batches(spark, f"{state}/state/status", singest.STATUS_SCHEMA)
@@ -125,3 +126,13 @@ def test_batch_replayed_after_a_crash_counts_once(spark, sf001):
             assert crashed["done"]
     assert crashed["done"]
     assert_same_rows(partials.read_event_type_counts(spark, f"{state}/out"), sf001, reports.EVENT_TYPE_COUNTS_SQL)
+
+
+def test_table_of_part_files_is_read_whole_and_resumed(spark, sf0001):
+    folder, state = tempfile.mkdtemp(prefix="eventlens-in-"), tempfile.mkdtemp(prefix="eventlens-state-")
+    events = spark.read.parquet(f"{sf0001}/shop_events.parquet")
+    events.repartition(4).write.parquet(f"{folder}/shop_events.parquet")
+    assert {tuple(r) for r in streams.stream_event_type_counts(spark, folder, state).collect()} == {tuple(r) for r in reports.event_type_counts(spark, folder).collect()}
+    events.limit(50).write.mode("append").parquet(f"{folder}/shop_events.parquet")
+    assert {tuple(r) for r in streams.stream_event_type_counts(spark, folder, state).collect()} == {tuple(r) for r in reports.event_type_counts(spark, folder).collect()}
+    assert partials.read_batches(spark, f"{state}/out", "event_type string").select("batch_id").distinct().count() == 2

@@ -33,10 +33,11 @@ def test_in_place_dedup_survives_a_stop(spark, sf001, stop):
     events = read_table(spark, sf001, "shop_events").select(*EVENT_COLUMNS)
     publish_table(events, table)
     before = spark.table(table).count()
+    after = cleaning.dedup_events(spark, sf001).count()
     with pytest.raises(RuntimeError):
         warehouse.deduplicate_table_in_place(spark, table, fail_at=stop)
     # After the stop a reader finds a complete table: the old one or the new one.
-    assert spark.table(table).count() in (before, spark.table(table).count())
+    assert spark.table(table).count() in (before, after)
     if stop == "staged":
         assert spark.table(table).count() == before
     warehouse.deduplicate_table_in_place(spark, table)
