@@ -1,8 +1,8 @@
 """Approximate nearest neighbours over randomly rotated one-bit codes.
 
-Every vector is scaled to unit length, rotated by one random orthogonal matrix and kept as
-the signs of its coordinates, packed into bits, with two scalars: its length and the
-cosine between the rotated vector and its code. From these the inner product with a query
+Every vector is scaled to unit length, filled up with zeros, rotated by one random
+orthogonal matrix and kept as the signs of its coordinates, packed into bits, with two
+scalars: its length and the cosine between the rotated vector and its code. From these the inner product with a query
 is estimated without the vector, and the cosine also bounds the error of the estimate.
 Only vectors whose upper bound reaches a query's current k-th best score are scored
 exactly, so the result misses a neighbour only where an error exceeds its bound.
@@ -20,24 +20,27 @@ from pyspark.sql import functions as F
 
 from eventlens.llm.vector_grid import extent, search_grid, stack, usable_vectors
 
-# Standard deviations that an error bound spans; 3 leaves about 1 neighbour in 1,000 outside.
-BOUND_WIDTH = 3.0
+# Bits per component; four halve the error of one, for half a byte.
+CODE_BITS = 4
+# Standard deviations that an error bound spans; 2.5 leaves about 1 neighbour in 200 outside.
+BOUND_WIDTH = 2.5
+# Times k candidates with the highest estimates are scored first, to find a query's bar.
+FIRST_LOOK = 4
 QUERY_STEP = 256
-PAIR_STEP = 65_536
 
 
 @lru_cache(maxsize=4)
 def rotation(width: int, seed: int) -> np.ndarray:
-    """A random orthogonal matrix, the same in every task."""
-    q, r = np.linalg.qr(np.random.default_rng(seed).standard_normal((width, width)))
-    return q * np.sign(np.diag(r))
+    """The rows of a random orthogonal matrix that vectors filled up with zeros meet; the same in every task."""
+    q, r = np.linalg.qr(np.random.default_rng(seed).standard_normal((width * CODE_BITS, width)))
+    return (q * np.sign(np.diag(r))).T
 
 
 def encode(vectors: np.ndarray, seed: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Packed sign bits, lengths and code cosines of non-zero vectors."""
     length = np.linalg.norm(vectors, axis=1)
     turned = (vectors / length[:, None]) @ rotation(vectors.shape[1], seed)
-    return np.packbits(turned > 0, axis=1), length, np.abs(turned).sum(axis=1) / np.sqrt(vectors.shape[1])
+    return np.packbits(turned > 0, axis=1), length, np.abs(turned).sum(axis=1) / np.sqrt(turned.shape[1])
 
 
 def build_codes(vectors: DataFrame, width: int, seed: int) -> DataFrame:
@@ -64,15 +67,16 @@ def nearest_by_codes(table: DataFrame, queries: DataFrame, k: int = 20, id_col:
     candidates = usable_vectors(table, id_col, vector_col).where(not_zero)
     asked = usable_vectors(queries, id_col, vector_col).where(not_zero)
     (n_candidates, width), (n_asked, asked_width) = extent(candidates), extent(asked)
-    width = max(width, asked_width, 2)
+    width = max(width, asked_width, 1)
+    bits = width * CODE_BITS
 
     def score_cell(shard: pd.DataFrame, block: pd.DataFrame) -> pd.DataFrame:
         ids, vectors = shard["vec_id"].to_numpy(), stack(shard["vector"], width)
         packed = np.frombuffer(b"".join(shard["code"]), np.uint8).reshape(len(shard), -1)
-        signs = np.unpackbits(packed, axis=1, count=width).astype(np.float32) * 2 - 1
+        signs = np.unpackbits(packed, axis=1, count=bits).astype(np.float32) * 2 - 1
         length, cosine = shard["length"].to_numpy(), np.minimum(shard["cosine"].to_numpy(), 1.0)
-        scale = (length / (cosine * np.sqrt(width))).astype(np.float32)
-        slack = (length * np.sqrt(1 - cosine**2) / cosine * BOUND_WIDTH / np.sqrt(width - 1) + 1e-5 * length).astype(np.float32)
+        scale = (length / (cosine * np.sqrt(bits))).astype(np.float32)
+        slack = (length * np.sqrt(1 - cosine**2) / cosine * BOUND_WIDTH / np.sqrt(bits - 1) + 1e-5 * length).astype(np.float32)
         found = []
         for start in range(0, len(block), QUERY_STEP):
             part = block.iloc[start : start + QUERY_STEP]
@@ -83,32 +87,23 @@ def nearest_by_codes(table: DataFrame, queries: DataFrame, k: int = 20, id_col:
 
 
 def _search(query_ids, queries, ids, vectors, signs, scale, slack, k, seed) -> pd.DataFrame:
-    """The best ``k`` pairs of each query in one shard, scored exactly."""
-    turned = (queries @ rotation(queries.shape[1], seed)).astype(np.float32)
-    estimate = (turned @ signs.T) * scale
-    estimate[query_ids[:, None] == ids] = -np.inf
-    first = min(k, len(ids))
-    likely = np.argpartition(-estimate, first - 1, axis=1)[:, :first]
-    rows = np.repeat(np.arange(len(queries)), first)
-    exact = _inner(queries, vectors, rows, likely.ravel()).reshape(len(queries), first)
-    exact[np.isneginf(np.take_along_axis(estimate, likely, axis=1))] = -np.inf
-    reach = exact.min(axis=1) if first == k else np.full(len(queries), -np.inf)
-    upper = estimate + slack * np.linalg.norm(queries, axis=1)[:, None].astype(np.float32)
-    upper[np.isneginf(estimate)] = np.nan
-    np.put_along_axis(upper, likely, np.where(np.isneginf(exact), np.nan, np.inf).astype(np.float32), axis=1)
-    rows, columns = np.nonzero(upper >= reach[:, None])
-    score = _inner(queries, vectors, rows, columns)
-    order = np.lexsort((ids[columns], -score, rows))
-    rows, columns, score = rows[order], columns[order], score[order]
-    place = np.arange(len(rows)) - np.searchsorted(rows, rows)
-    best = place < k
-    return pd.DataFrame({"query_id": query_ids[rows[best]], "vec_id": ids[columns[best]], "score": score[best]})
-
-
-def _inner(queries: np.ndarray, vectors: np.ndarray, rows: np.ndarray, columns: np.ndarray) -> np.ndarray:
-    """Inner products of the given pairs, in bounded steps."""
-    out = np.empty(len(rows))
-    for start in range(0, len(rows), PAIR_STEP):
-        part = slice(start, start + PAIR_STEP)
-        out[part] = (queries[rows[part]] * vectors[columns[part]]).sum(axis=1)
-    return out
+    """The best ``k`` pairs of each query in one shard, scored exactly; ``ids`` are sorted."""
+    estimate = ((queries @ rotation(queries.shape[1], seed)).astype(np.float32) @ signs.T) * scale
+    own = np.minimum(np.searchsorted(ids, query_ids), len(ids) - 1)
+    itself = np.flatnonzero(ids[own] == query_ids)
+    estimate[itself, own[itself]] = -np.inf
+    look = min(FIRST_LOOK * k, len(ids))
+    likely = np.argpartition(estimate, len(ids) - look, axis=1)[:, len(ids) - look :]
+    found = []
+    for i, query in enumerate(queries):
+        near = likely[i][np.isfinite(estimate[i, likely[i]])]
+        score = (vectors[near] * query).sum(axis=1)
+        if len(near) >= k:
+            bar = np.partition(score, len(score) - k)[len(score) - k]
+            upper = estimate[i] + slack * np.float32(np.linalg.norm(query))
+            upper[near] = -np.inf
+            more = np.flatnonzero(upper >= bar)
+            near, score = np.append(near, more), np.append(score, (vectors[more] * query).sum(axis=1))
+        best = np.lexsort((ids[near], -score))[:k]
+        found.append((np.full(len(best), query_ids[i]), ids[near[best]], score[best]))
+    return pd.DataFrame(dict(zip(("query_id", "vec_id", "score"), map(np.concatenate, zip(*found, strict=True)), strict=True)))
