@@ -68,20 +68,33 @@ def noisy_or(evidence: np.ndarray, bias: float, text: np.ndarray, texts: int) ->
     return score, -np.expm1(np.bincount(text, np.log1p(-np.minimum(score, 1 - 1e-12)), texts))
 
 
-def telling_slots(slots: np.ndarray, document: np.ndarray, labels: np.ndarray) -> np.ndarray:
+def telling_slots(parts: list[tuple[np.ndarray, ...]]) -> np.ndarray:
     """Marks the slots that toxic documents hold clearly more or less often than others."""
-    seen = np.unique(slots.astype(np.int64) * len(labels) + document)
-    held = np.bincount(seen // len(labels), minlength=SLOTS)
-    toxic = np.bincount(seen // len(labels), labels[seen % len(labels)], SLOTS)
-    share = labels.mean()
+    held, toxic = np.zeros(SLOTS), np.zeros(SLOTS)
+    for slots, sentence, text, labels in parts:
+        seen = np.unique(slots.astype(np.int64) * len(labels) + text[sentence])
+        held += np.bincount(seen // len(labels), minlength=SLOTS)
+        toxic += np.bincount(seen // len(labels), labels[seen % len(labels)], SLOTS)
+    share = np.concatenate([labels for _, _, _, labels in parts]).mean()
     return (held >= MIN_DOCUMENTS) & (np.abs(toxic - held * share) >= CLEARLY * np.sqrt(held * share * (1 - share) + 1e-9))
 
 
-def fit(slots: np.ndarray, sentence: np.ndarray, text: np.ndarray, labels: np.ndarray) -> tuple[np.ndarray, float]:
-    """Weights per slot and the bias, by gradient steps through the noisy-or."""
-    kept = telling_slots(slots, text[sentence], labels)[slots]
-    sentence = sentence[kept]
-    known, slots = np.unique(slots[kept], return_inverse=True)
+def fit(parts: list[tuple[np.ndarray, ...]]) -> tuple[np.ndarray, float]:
+    """Weights per slot and the bias, by gradient steps through the noisy-or.
+
+    Each part has the slots and sentence of its words, the text of its sentences and the
+    label of its texts. Only telling slots are put together, which are few.
+    """
+    telling = telling_slots(parts)
+    chosen: list[list[np.ndarray]] = [[], [], [], []]
+    sentences = texts = 0
+    for slots, sentence, text, labels in parts:
+        kept = telling[slots]
+        for column, values in zip(chosen, (slots[kept], np.broadcast_to(sentence, slots.shape)[kept] + sentences, text + texts, labels), strict=True):
+            column.append(values)
+        sentences, texts = sentences + len(text), texts + len(labels)
+    slots, sentence, text, labels = map(np.concatenate, chosen)
+    known, slots = np.unique(slots, return_inverse=True)
     values, mean, spread = np.zeros(len(known) + 1), 0.0, 0.0
     values[-1] = -5.0
     for step in range(1, STEPS + 1):
@@ -120,15 +133,9 @@ def train(documents: DataFrame, labels: DataFrame, usable: Column | None = None,
     parts = texts.join(F.broadcast(known), "id").select("text", "label").mapInArrow(features, "slots binary, sentence binary, text binary, labels binary").collect()
     if not parts:
         return np.zeros(SLOTS), -20.0
-    slots, sentence, text, label = [], [], [], []
-    sentences = texts_seen = 0
-    for part in sorted(parts, key=lambda p: bytes(p.slots)):
-        slots.append(np.frombuffer(part.slots, np.int32))
-        sentence.append(np.tile(np.frombuffer(part.sentence, np.int32) + sentences, 1 + len(STEM_BYTES)))
-        text.append(np.frombuffer(part.text, np.int32) + np.int64(texts_seen))
-        label.append(np.frombuffer(part.labels, np.int8))
-        sentences, texts_seen = sentences + len(text[-1]), texts_seen + len(label[-1])
-    return fit(np.concatenate(slots), np.concatenate(sentence), np.concatenate(text), np.concatenate(label))
+    kinds = {"slots": np.int32, "sentence": np.int32, "text": np.int32, "labels": np.int8}
+    read = [tuple(np.frombuffer(part[name], kind) for name, kind in kinds.items()) for part in sorted(parts, key=lambda part: bytes(part.slots))]
+    return fit([(slots.reshape(1 + len(STEM_BYTES), -1), *rest) for slots, *rest in read])
 
 
 def score_documents(documents: DataFrame, model: tuple[np.ndarray, float], text_col: str = "text", sentence_score: float = 0.5) -> DataFrame:
