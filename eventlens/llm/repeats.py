@@ -2,7 +2,7 @@
 
 Documents are written down in slices of bounded size. A slice sorts its distinct keys and
 deals them out to buckets as sorted runs; a bucket merges its runs and tells each slice
-which of its keys another slice has too, and the earliest document of each. A key is sent
+which of its keys another slice has too, or has in an earlier document. A key is sent
 once per slice however often it occurs, so text that a third of all documents share costs
 no more than any other.
 
@@ -75,6 +75,14 @@ def buckets(slices_written: DataFrame) -> int:
     return max(int((chars or 0) // BUCKET_CHARS) + 1, slices_written.sparkSession.sparkContext.defaultParallelism)
 
 
+def _parts(keys: np.ndarray, deal: Callable[[np.ndarray, int], np.ndarray], n_buckets: int) -> Iterator[tuple[int, np.ndarray]]:
+    """The places of a run's keys in each bucket that gets any."""
+    bucket = deal(keys, n_buckets)
+    order = np.argsort(bucket, kind="stable")
+    cuts = np.searchsorted(bucket[order], np.arange(n_buckets + 1))
+    return ((b, order[a:z]) for b, (a, z) in enumerate(zip(cuts[:-1], cuts[1:], strict=True)) if z > a)
+
+
 def exchange(
     written: DataFrame,
     make_run: Callable[[pa.RecordBatch, int], Run],
@@ -82,49 +90,48 @@ def exchange(
     merge: Callable[[list[bytes], list[np.ndarray]], list[tuple[np.ndarray, np.ndarray]]],
     deal: Callable[[np.ndarray, int], np.ndarray],
     n_buckets: int,
+    earlier_only: bool,
 ) -> DataFrame:
-    """``slice, found``: per slice and bucket, the keys that other slices have as well.
+    """``slice, found``: per slice, a bit for each key that another slice has as well.
 
-    ``found`` holds pairs of longs: the key's place in the slice's run and its earliest
-    document anywhere. ``deal`` gives each key's bucket.
+    With ``earlier_only`` the other slice must have it in an earlier document. ``deal``
+    gives each key's bucket; ``found_keys`` reads the answer.
     """
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in range(len(batch)):
                 keys, first = make_run(batch, row)
-                bucket = deal(keys, n_buckets)
-                order = np.argsort(bucket, kind="stable")
-                cuts = np.searchsorted(bucket[order], np.arange(n_buckets + 1))
-                parts = [(b, order[a:z]) for b, (a, z) in enumerate(zip(cuts[:-1], cuts[1:], strict=True)) if z > a]
-                columns = [
-                    pa.array([b for b, _ in parts], pa.int32()),
-                    pa.array([batch["slice"][row].as_py()] * len(parts), pa.int64()),
-                    pa.array([at.astype(np.uint32).tobytes() for _, at in parts], pa.binary()),
-                    pa.array([first[at].tobytes() for _, at in parts], pa.binary()),
-                    pa.array([pack(keys[at]) for _, at in parts], pa.binary()),
-                ]
-                yield pa.RecordBatch.from_arrays(columns, ["bucket", "slice", "at", "first", "keys"])
+                rows = []
+                for bucket, at in _parts(keys, deal, n_buckets):
+                    # Few documents own many keys, so keys point into a short list of owners.
+                    owners, owner = np.unique(first[at], return_inverse=True)
+                    rows.append((bucket, batch["slice"][row].as_py(), owners.tobytes(), owner.astype(np.min_scalar_type(len(owners))).tobytes(), pack(keys[at])))
+                kinds = [pa.int32(), pa.int64(), pa.binary(), pa.binary(), pa.binary()]
+                columns = zip(*rows, strict=True) if rows else [()] * 5
+                yield pa.RecordBatch.from_arrays([pa.array(list(c), kind) for c, kind in zip(columns, kinds, strict=True)], ["bucket", "slice", "owners", "owner", "keys"])
 
     def answer(runs: pd.DataFrame) -> pd.DataFrame:
-        firsts = [np.frombuffer(x, np.int64) for x in runs["first"]]
-        rows = []
-        for number, at, (place, first) in zip(runs["slice"], runs["at"], merge(list(runs["keys"]), firsts), strict=True):
-            if len(place):
-                rows.append((number, np.stack([np.frombuffer(at, np.uint32)[place].astype(np.int64), first]).tobytes()))
-        return pd.DataFrame(rows, columns=["slice", "found"])
-
-    sent = written.mapInArrow(send, "bucket int, slice long, at binary, first binary, keys binary")
-    return sent.groupBy("bucket").applyInPandas(answer, "slice long, found binary").groupBy("slice").agg(F.collect_list("found").alias("found"))
-
-
-def apply_found(first: np.ndarray, found: list[bytes] | None) -> tuple[np.ndarray, np.ndarray]:
-    """The earliest document of each key of a run after an exchange, and which keys others have too."""
-    first, shared = first.copy(), np.zeros(len(first), bool)
-    for part in found or ():
-        place, earliest = np.frombuffer(part, np.int64).reshape(2, -1)
-        first[place], shared[place] = earliest, True
-    return first, shared
+        owners = [np.frombuffer(x, np.int64) for x in runs["owners"]]
+        firsts = [known[np.frombuffer(x, np.min_scalar_type(len(known)))] for known, x in zip(owners, runs["owner"], strict=True)]
+        bits = []
+        for first, (place, earliest) in zip(firsts, merge(list(runs["keys"]), firsts), strict=True):
+            found = np.zeros(len(first), bool)
+            found[place] = (earliest < first[place]) if earlier_only else True
+            bits.append(np.packbits(found).tobytes())
+        return pd.DataFrame({"slice": runs["slice"], "bucket": runs["bucket"], "bits": bits})
+
+    sent = written.mapInArrow(send, "bucket int, slice long, owners binary, owner binary, keys binary")
+    answers = sent.groupBy("bucket").applyInPandas(answer, "slice long, bucket int, bits binary")
+    return answers.groupBy("slice").agg(F.collect_list(F.struct("bucket", "bits")).alias("found"))
+
+
+def found_keys(keys: np.ndarray, found: list[dict] | None, deal: Callable[[np.ndarray, int], np.ndarray], n_buckets: int) -> np.ndarray:
+    """Which keys of a run an exchange found elsewhere."""
+    bits, marked = {part["bucket"]: part["bits"] for part in found or ()}, np.zeros(len(keys), bool)
+    for bucket, at in _parts(keys, deal, n_buckets):
+        marked[at] = np.unpackbits(np.frombuffer(bits[bucket], np.uint8), count=len(at)).astype(bool)
+    return marked
 
 
 def merge_hashes(packed: list[bytes], firsts: list[np.ndarray]) -> list[tuple[np.ndarray, np.ndarray]]:

@@ -16,7 +16,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from eventlens.llm.repeats import anchors, apply_found, buckets, deal_hashes, distinct_run, exchange, merge_hashes, places, write_slices
+from eventlens.llm.repeats import anchors, buckets, deal_hashes, distinct_run, exchange, found_keys, merge_hashes, places, write_slices
 from eventlens.llm.spans import mix, running_sums, span_hashes, text_bytes, words
 
 SHORTEST_GRAM = 16
@@ -66,24 +66,25 @@ def _remove(documents: DataFrame, size: int, gram: int, by_word: bool, id_col: s
     def candidates(batch: pa.RecordBatch, row: int) -> tuple[_Windows, tuple]:
         """The windows whose anchor some other document has, and their run."""
         windows = _Windows(batch, row, size, gram, by_word)
-        _, first, _, inverse = distinct_run(windows.anchor, windows.document)
+        known, first, _, inverse = distinct_run(windows.anchor, windows.document)
         last = np.zeros(len(first), np.int64)
         np.maximum.at(last, inverse, windows.document)
-        _, shared = apply_found(first, batch["anchors"][row].as_py())
+        shared = found_keys(known, batch["anchors"][row].as_py(), deal_hashes, n_buckets)
         repeats = np.bincount(inverse, minlength=len(first)) > 1 if by_word else last > first
         windows.keep((shared | repeats)[inverse])
         return windows, distinct_run(windows.hashes() if by_word else windows.strings(), windows.place[windows.document])
 
-    with_anchors = written.join(exchange(written, anchor_run, np.ndarray.tobytes, merge_hashes, deal_hashes, n_buckets).withColumnRenamed("found", "anchors"), "slice", "left")
+    with_anchors = written.join(exchange(written, anchor_run, np.ndarray.tobytes, merge_hashes, deal_hashes, n_buckets, False).withColumnRenamed("found", "anchors"), "slice", "left")
     pack: Callable = np.ndarray.tobytes if by_word else front_code
-    found = exchange(with_anchors, lambda batch, row: candidates(batch, row)[1][:2], pack, merge_hashes if by_word else merge_front_coded, deal_hashes if by_word else _deal_strings, n_buckets)
+    deal = deal_hashes if by_word else _deal_strings
+    found = exchange(with_anchors, lambda batch, row: candidates(batch, row)[1][:2], pack, merge_hashes if by_word else merge_front_coded, deal, n_buckets, True)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in range(len(batch)):
-                windows, (_, first, _, inverse) = candidates(batch, row)
-                first, _ = apply_found(first, batch["found"][row].as_py())
-                repeated = first[inverse] < windows.place[windows.document]
+                windows, (keys, first, _, inverse) = candidates(batch, row)
+                elsewhere = found_keys(keys, batch["found"][row].as_py(), deal, n_buckets)
+                repeated = elsewhere[inverse] | (first[inverse] < windows.place[windows.document])
                 if by_word:
                     own = np.lexsort((windows.at, windows.document, inverse))
                     again = (np.diff(inverse[own]) == 0) & (np.diff(windows.document[own]) == 0)
