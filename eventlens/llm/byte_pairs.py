@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import cached_property
-from itertools import accumulate, chain
+from itertools import accumulate
 
 import numpy as np
 import pandas as pd
@@ -33,15 +33,15 @@ REMEMBERED_PIECES = 200_000
 
 
 class _Pieces(dict):
-    """Ids by pre-token, encoded when first asked for."""
+    """Packed ids by pre-token, encoded when first asked for."""
 
     def __init__(self, encoding: tiktoken.Encoding) -> None:
         self.encoding = encoding
 
-    def __missing__(self, piece: str) -> list[int]:
+    def __missing__(self, piece: str) -> bytes:
         if len(self) >= REMEMBERED_PIECES:
             self.clear()
-        ids = self[piece] = self.encoding.encode_ordinary(piece)
+        ids = self[piece] = np.array(self.encoding.encode_ordinary(piece), np.int32).tobytes()
         return ids
 
 
@@ -66,13 +66,16 @@ class Codec:
         return _Pieces(tiktoken.Encoding("ranks", pat_str=self.pattern, mergeable_ranks=self.ranks, special_tokens={}))
 
     @cached_property
-    def _bytes(self) -> dict[int, bytes]:
-        return {rank: token for token, rank in self.ranks.items()}
+    def _bytes(self) -> np.ndarray:
+        tokens = np.full(max(self.ranks.values(), default=0) + 1, b"", object)
+        for token, rank in self.ranks.items():
+            tokens[rank] = token
+        return tokens
 
-    def encode(self, text: str) -> list[int]:
-        return list(chain.from_iterable(map(self._pieces.__getitem__, self._split.findall(text))))
+    def encode(self, text: str) -> np.ndarray:
+        return np.frombuffer(b"".join(map(self._pieces.__getitem__, self._split.findall(text))), np.int32)
 
-    def encode_chunk(self, text: str, last: bool) -> tuple[list[int], list[int], list[int]]:
+    def encode_chunk(self, text: str, last: bool) -> tuple[np.ndarray, list[int], list[int]]:
         """Ids of a chunk, the boundaries of its pre-tokens and how many ids precede each.
 
         The last pre-token of a chunk that isn't a text's last may go on behind it, so it is left out.
@@ -81,10 +84,10 @@ class Codec:
         if not last:
             del found[-1:]
         ids = [self._pieces[piece] for piece in found]
-        return list(chain.from_iterable(ids)), list(accumulate(map(len, found), initial=0)), list(accumulate(map(len, ids), initial=0))
+        return np.frombuffer(b"".join(ids), np.int32), list(accumulate(map(len, found), initial=0)), list(accumulate((len(i) // 4 for i in ids), initial=0))
 
-    def decode(self, ids: list[int]) -> bytes:
-        return b"".join(map(self._bytes.__getitem__, ids))
+    def decode(self, ids: np.ndarray) -> bytes:
+        return b"".join(self._bytes[ids].tolist())
 
 
 def encode_texts(documents: DataFrame, ranks: dict[bytes, int], text_col: str = "text", pattern: str = SPLIT_PATTERN, chunk: int = CHUNK_CHARS, overlap: int = OVERLAP_CHARS) -> DataFrame:
@@ -103,7 +106,8 @@ def encode_texts(documents: DataFrame, ranks: dict[bytes, int], text_col: str =
         encode = codec.value.encode
         for batch in batches:
             for part in slices(batch, text_col):
-                ids = pa.array([encode(text or "") for text in part[text_col].to_pylist()], pa.list_(pa.int32()))
+                found = [encode(text or "") for text in part[text_col].to_pylist()]
+                ids = pa.ListArray.from_arrays(np.cumsum([0, *map(len, found)], dtype=np.int32), np.concatenate(found))
                 yield pa.RecordBatch.from_arrays([*part.columns, ids], names=schema.names)
 
     length = F.coalesce(F.length(text_col), F.lit(0))
@@ -162,7 +166,8 @@ def decode_ids(encoded: DataFrame, ranks: dict[bytes, int], ids_col: str = "ids"
         for batch in batches:
             for start in range(0, len(batch), 256):
                 part = batch.slice(start, 256)
-                decoded = pa.array([codec.value.decode(ids or ()) for ids in part[ids_col].to_pylist()], pa.binary())
+                none = np.zeros(0, np.int32)
+                decoded = pa.array([codec.value.decode(none if ids.values is None else ids.values.to_numpy()) for ids in part[ids_col]], pa.binary())
                 yield pa.RecordBatch.from_arrays([*part.columns, decoded], names=schema.names)
 
     return kept.mapInArrow(run, schema)
