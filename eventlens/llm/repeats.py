@@ -2,13 +2,13 @@
 
 Documents are written down in slices of bounded size. A slice sorts its distinct keys and
 deals them out to buckets as sorted runs; a bucket merges its runs and tells each slice
-which of its keys another slice has too, or has in an earlier document. A key is sent
+what it found out about each key, such as whether an earlier document has it. A key is sent
 once per slice however often it occurs, so text that a third of all documents share costs
 no more than any other.
 
 Two rounds keep the exchange small. The first sends only anchors: of all short grams in a
-window, the one with the smallest hash. Equal windows have equal anchors, so a window whose
-anchor occurs once can't repeat. The second round sends the windows that are left.
+window, the one with the smallest hash. Equal windows have equal anchors in equal places, so
+a window whose anchor occurs once can't repeat. The second round sends what is left.
 """
 
 from __future__ import annotations
@@ -22,28 +22,40 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventlens.llm.spans import slices
+from eventlens.llm.spans import slices, text_bytes
 from eventlens.session import stored
 
 LAST = 2**63 - 1
-BUCKET_CHARS = 24 * 1024 * 1024
+BUCKET_BYTES = 24 * 1024 * 1024
 # The keys of a slice in order, without repeats, and the earliest document of each.
 Run = tuple[np.ndarray, np.ndarray]
 
 
 def write_slices(documents: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """``slice, ids, texts``: the documents in pieces that fit a task many times over. NULL ids come last."""
+    """``slice, ids, bounds, texts``: the documents in pieces that fit a task many times over.
+
+    The texts of a slice are one compressed value, so that moving them costs little.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         number = TaskContext.get().partitionId() << 32
         for batch in batches:
             for part in slices(batch, "text"):
                 number += 1
-                columns = [pa.array([number]), pa.array([part["id"].to_pylist()], pa.list_(pa.int64())), pa.array([part["text"].to_pylist()], pa.list_(pa.string()))]
-                yield pa.RecordBatch.from_arrays(columns, ["slice", "ids", "texts"])
+                data, bounds = text_bytes(part["text"])
+                texts = pa.compress(data.tobytes(), "zstd", asbytes=True)
+                columns = [pa.array([number]), pa.array([part["id"].to_pylist()], pa.list_(pa.int64())), pa.array([bounds], pa.list_(pa.int64())), pa.array([texts])]
+                yield pa.RecordBatch.from_arrays(columns, ["slice", "ids", "bounds", "texts"])
 
     rows = documents.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-    return stored(rows.mapInArrow(run, "slice long, ids array<long>, texts array<string>"), "text-slices")
+    return stored(rows.mapInArrow(run, "slice long, ids array<long>, bounds array<long>, texts binary"), "text-slices")
+
+
+def read_slice(batch: pa.RecordBatch, row: int) -> tuple[np.ndarray, np.ndarray]:
+    """All bytes of a slice's texts, and where each text starts, with the end last."""
+    bounds = batch["bounds"][row].values.to_numpy()
+    packed = batch["texts"][row].as_py()
+    return np.frombuffer(pa.decompress(packed, int(bounds[-1]), "zstd", asbytes=True), np.uint8), bounds
 
 
 def places(ids: pa.ListScalar) -> np.ndarray:
@@ -60,19 +72,20 @@ def distinct_run(keys: np.ndarray, owners: np.ndarray) -> tuple[np.ndarray, np.n
 
 
 def anchors(grams: np.ndarray, reach: int) -> np.ndarray:
-    """For each window of ``reach`` grams, the smallest gram hash in it."""
-    least, width = grams, 1
+    """For each window of ``reach`` grams, where the smallest gram hash in it stands; the first of equal ones."""
+    at, width = np.arange(len(grams)), 1
     while width < reach:
         step = min(width, reach - width)
-        least = np.minimum(least[:-step], least[step:])
+        left, right = at[:-step], at[step:]
+        at = np.where(grams[right] < grams[left], right, left)
         width += step
-    return least
+    return at
 
 
 def buckets(slices_written: DataFrame) -> int:
     """Buckets of bounded size for this much text."""
-    chars = slices_written.select(F.aggregate("texts", F.lit(0).cast("double"), lambda n, t: n + F.coalesce(F.length(t), F.lit(0)).cast("double")).alias("n")).agg(F.sum("n")).first()[0]
-    return max(int((chars or 0) // BUCKET_CHARS) + 1, slices_written.sparkSession.sparkContext.defaultParallelism)
+    size = slices_written.select(F.element_at("bounds", -1).alias("n")).agg(F.sum("n")).first()[0]
+    return max((size or 0) // BUCKET_BYTES + 1, slices_written.sparkSession.sparkContext.defaultParallelism)
 
 
 def _parts(keys: np.ndarray, deal: Callable[[np.ndarray, int], np.ndarray], n_buckets: int) -> Iterator[tuple[int, np.ndarray]]:
@@ -87,15 +100,15 @@ def exchange(
     written: DataFrame,
     make_run: Callable[[pa.RecordBatch, int], Run],
     pack: Callable[[np.ndarray], bytes],
-    merge: Callable[[list[bytes], list[np.ndarray]], list[tuple[np.ndarray, np.ndarray]]],
+    merge: Callable[[list[bytes], list[np.ndarray]], list[np.ndarray]],
     deal: Callable[[np.ndarray, int], np.ndarray],
     n_buckets: int,
-    earlier_only: bool,
 ) -> DataFrame:
-    """``slice, found``: per slice, a bit for each key that another slice has as well.
+    """``slice, found``: what ``merge`` found out about each key of a slice, as bits.
 
-    With ``earlier_only`` the other slice must have it in an earlier document. ``deal``
-    gives each key's bucket; ``found_keys`` reads the answer.
+    ``merge`` gets all runs of a bucket and returns one truth value, or one row of them,
+    for each key of each run. ``deal`` gives each key's bucket; ``found_keys`` reads the
+    answer.
     """
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -114,11 +127,7 @@ def exchange(
     def answer(runs: pd.DataFrame) -> pd.DataFrame:
         owners = [np.frombuffer(x, np.int64) for x in runs["owners"]]
         firsts = [known[np.frombuffer(x, np.min_scalar_type(len(known)))] for known, x in zip(owners, runs["owner"], strict=True)]
-        bits = []
-        for first, (place, earliest) in zip(firsts, merge(list(runs["keys"]), firsts), strict=True):
-            found = np.zeros(len(first), bool)
-            found[place] = (earliest < first[place]) if earlier_only else True
-            bits.append(np.packbits(found).tobytes())
+        bits = [np.packbits(found).tobytes() for found in merge(list(runs["keys"]), firsts)]
         return pd.DataFrame({"slice": runs["slice"], "bucket": runs["bucket"], "bits": bits})
 
     sent = written.mapInArrow(send, "bucket int, slice long, owners binary, owner binary, keys binary")
@@ -126,22 +135,31 @@ def exchange(
     return answers.groupBy("slice").agg(F.collect_list(F.struct("bucket", "bits")).alias("found"))
 
 
-def found_keys(keys: np.ndarray, found: list[dict] | None, deal: Callable[[np.ndarray, int], np.ndarray], n_buckets: int) -> np.ndarray:
-    """Which keys of a run an exchange found elsewhere."""
-    bits, marked = {part["bucket"]: part["bits"] for part in found or ()}, np.zeros(len(keys), bool)
+def found_keys(keys: np.ndarray, found: list[dict] | None, deal: Callable[[np.ndarray, int], np.ndarray], n_buckets: int, width: int = 1) -> np.ndarray:
+    """What an exchange found out about the keys of a run: a row of ``width`` truth values for each."""
+    bits, marked = {part["bucket"]: part["bits"] for part in found or ()}, np.zeros((len(keys), width), bool)
     for bucket, at in _parts(keys, deal, n_buckets):
-        marked[at] = np.unpackbits(np.frombuffer(bits[bucket], np.uint8), count=len(at)).astype(bool)
+        marked[at] = np.unpackbits(np.frombuffer(bits[bucket], np.uint8), count=len(at) * width).reshape(-1, width)
     return marked
 
 
-def merge_hashes(packed: list[bytes], firsts: list[np.ndarray]) -> list[tuple[np.ndarray, np.ndarray]]:
-    """Merges runs of 64-bit keys."""
+def _merged(packed: list[bytes], firsts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For the 64-bit keys of all runs: how many runs have each, its earliest owner, and where runs end."""
     keys = [np.frombuffer(p, np.uint64) for p in packed]
-    run = np.repeat(np.arange(len(keys)), [len(k) for k in keys])
     _, first, count, inverse = distinct_run(np.concatenate(keys), np.concatenate(firsts))
-    shared, first = count[inverse] > 1, first[inverse]
-    begin = np.searchsorted(run, np.arange(len(keys) + 1))
-    return [(np.flatnonzero(shared[a:z]), first[a:z][shared[a:z]]) for a, z in zip(begin[:-1], begin[1:], strict=True)]
+    return count[inverse], first[inverse], np.cumsum([len(k) for k in keys])[:-1]
+
+
+def in_other_runs(packed: list[bytes], firsts: list[np.ndarray]) -> list[np.ndarray]:
+    """Which 64-bit keys of each run another run has as well."""
+    count, _, ends = _merged(packed, firsts)
+    return np.split(count > 1, ends)
+
+
+def in_earlier_documents(packed: list[bytes], firsts: list[np.ndarray]) -> list[np.ndarray]:
+    """Which 64-bit keys of each run have an earlier owner in another run."""
+    _, first, ends = _merged(packed, firsts)
+    return np.split(first < np.concatenate(firsts), ends)
 
 
 def deal_hashes(keys: np.ndarray, n_buckets: int) -> np.ndarray:

@@ -1,34 +1,35 @@
 """Removes repeated runs of words and of bytes from every document but the earliest.
 
-Word runs are compared by 64-bit fingerprints. Byte runs are compared as they are: each
-slice sorts its suffixes, cut at the run's length, and sends them front-coded, every one
-as the length it shares with the one before and the rest. Runs meet in a loser tree that
-keeps what each contender shares with the last winner, so no shared prefix is compared
-again.
+Word runs are compared by 64-bit fingerprints. Byte runs are compared as they are, by the
+suffixes that start at their anchors: each slice sorts its own and sends them front-coded,
+every one as the length it shares with the one before and the rest. The sorted runs meet in
+a loser tree that keeps what each contender shares with the last winner, so no shared prefix
+is compared again.
 """
 
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from eventlens.llm.repeats import anchors, buckets, deal_hashes, distinct_run, exchange, found_keys, merge_hashes, places, write_slices
-from eventlens.llm.spans import mix, running_sums, span_hashes, text_bytes, words
+from eventlens.llm.repeats import anchors, buckets, deal_hashes, distinct_run, exchange, found_keys, in_earlier_documents, in_other_runs, places, read_slice, write_slices
+from eventlens.llm.spans import mix, running_sums, span_hashes, words
 
 SHORTEST_GRAM = 16
 
 
 class _Windows:
-    """The windows of one slice: where each starts, its document, and its anchor."""
+    """The windows of one slice: where each starts, its document, and where its anchor stands."""
 
     def __init__(self, batch: pa.RecordBatch, row: int, size: int, gram: int, by_word: bool) -> None:
-        self.size = size
+        self.size, self.gram = size, gram
         self.place = places(batch["ids"][row])
-        self.data, self.bounds = text_bytes(batch["texts"][row].values)
+        self.data, self.bounds = read_slice(batch, row)
         sums = running_sums(self.data)
         if by_word:
             self.starts, self.ends = words(self.data, self.bounds)
@@ -41,65 +42,115 @@ class _Windows:
         self.document = np.repeat(np.arange(len(count)), count)
         self.at = np.arange(count.sum()) + np.repeat(first[:-1] - np.append(0, np.cumsum(count))[:-1], count)
         grams = np.arange(max(total - gram + 1, 0))
-        least = anchors(span_hashes(sums, grams, grams + gram), size - gram + 1) if len(self.at) else np.zeros(0, np.uint64)
+        hashes = span_hashes(sums, grams, grams + gram)
+        self.anchor_at = anchors(hashes, size - gram + 1)[self.at] if len(self.at) else self.at
         # An anchor is the smallest hash, so anchors crowd at small numbers; mixing spreads them again.
-        self.anchor = mix(least[self.at] + np.uint64(1))
+        self.anchor = mix(hashes[self.anchor_at] + np.uint64(1))
 
-    def hashes(self) -> np.ndarray:
-        return span_hashes(self.sums, self.at, self.at + self.size)
+    def keep(self, chosen: np.ndarray) -> None:
+        self.at, self.document, self.anchor_at = self.at[chosen], self.document[chosen], self.anchor_at[chosen]
 
-    def strings(self) -> np.ndarray:
-        return np.lib.stride_tricks.sliding_window_view(self.data, self.size)[self.at].copy().view(f"S{self.size}").ravel() if len(self.at) else np.zeros(0, f"S{self.size}")
 
-    def keep(self, chosen: np.ndarray) -> None:
-        self.at, self.document = self.at[chosen], self.document[chosen]
+class _WordRuns:
+    """Compares windows of words by 64-bit fingerprints."""
+
+    def __init__(self, windows: _Windows) -> None:
+        self.windows = windows
+        hashes = span_hashes(windows.sums, windows.at, windows.at + windows.size)
+        self.keys, self.first, _, self.inverse = distinct_run(hashes, windows.place[windows.document])
+
+    def repeated(self, elsewhere: np.ndarray) -> np.ndarray:
+        """Where windows start that also start earlier, in another document or in their own."""
+        at, document, inverse = self.windows.at, self.windows.document, self.inverse
+        again = elsewhere[inverse, 0] | (self.first[inverse] < self.windows.place[document])
+        own = np.lexsort((at, document, inverse))
+        again[own[1:][(np.diff(inverse[own]) == 0) & (np.diff(document[own]) == 0)]] = True
+        return at[again]
+
+
+class _ByteRuns:
+    """Compares windows of bytes by the suffixes that start at their anchors.
+
+    A key holds the text from the anchor on, as far as a window reaches; then the text
+    before it, backwards; then how long both are, as a document may end sooner. One key
+    so stands for all windows around its anchor.
+    """
+
+    def __init__(self, windows: _Windows) -> None:
+        size, before = windows.size, windows.size - windows.gram
+        self.at, chosen = np.unique(windows.anchor_at, return_index=True)
+        document = windows.document[chosen]
+        self.place = windows.place[document]
+        left = np.minimum(self.at - windows.bounds[document], before)
+        right = np.minimum(windows.bounds[document + 1] - self.at, size)
+        self.whole = _whole_windows(left, right, size, before)
+        around = np.lib.stride_tricks.sliding_window_view(np.pad(windows.data, (before, size)), before + size)[self.at]
+        after = around[:, before:] * (np.arange(size) < right[:, None])
+        ahead = around[:, :before][:, ::-1] * (np.arange(before) < left[:, None])
+        lengths = np.stack([left, right], axis=1).astype(np.uint16).view(np.uint8)
+        # NumPy drops zero bytes at the end of a string, so every key ends in a one.
+        table = np.concatenate([after, ahead, lengths, np.ones((len(left), 1))], axis=1, dtype=np.uint8, casting="unsafe")
+        self.keys, self.first, _, self.inverse = distinct_run(table.view(f"S{table.shape[1]}").ravel(), self.place)
+
+    def repeated(self, elsewhere: np.ndarray) -> np.ndarray:
+        """Where windows start that an earlier document has as well."""
+        found = elsewhere[self.inverse] | (self.first[self.inverse] < self.place)[:, None]
+        row, back = np.nonzero(found & self.whole)
+        return self.at[row] - back
+
+
+def _whole_windows(left: np.ndarray, right: np.ndarray, size: int, before: int) -> np.ndarray:
+    """For each anchor and each number of bytes up to ``before``: does a window that starts so far ahead of it fit?"""
+    back = np.arange(before + 1)
+    return (left[:, None] >= back) & (right[:, None] >= size - back)
 
 
 def _remove(documents: DataFrame, size: int, gram: int, by_word: bool, id_col: str, text_col: str) -> DataFrame:
     written = write_slices(documents, id_col, text_col)
     n_buckets = buckets(written)
+    if by_word:
+        make_runs, pack, merge, deal, width = _WordRuns, np.ndarray.tobytes, in_earlier_documents, deal_hashes, 1
+    else:
+        make_runs, pack, width = _ByteRuns, front_code, size - gram + 1
+        merge, deal = partial(merge_suffixes, size=size, before=size - gram), partial(_deal_strings, length=gram)
 
     def anchor_run(batch: pa.RecordBatch, row: int) -> tuple[np.ndarray, np.ndarray]:
         windows = _Windows(batch, row, size, gram, by_word)
         return distinct_run(windows.anchor, windows.place[windows.document])[:2]
 
-    def candidates(batch: pa.RecordBatch, row: int) -> tuple[_Windows, tuple]:
-        """The windows whose anchor some other document has, and their run."""
+    def candidates(batch: pa.RecordBatch, row: int) -> tuple[_Windows, _WordRuns | _ByteRuns]:
+        """A slice's windows, and the runs of those whose anchor some other document has."""
         windows = _Windows(batch, row, size, gram, by_word)
-        known, first, _, inverse = distinct_run(windows.anchor, windows.document)
+        known, first, count, inverse = distinct_run(windows.anchor, windows.document)
         last = np.zeros(len(first), np.int64)
         np.maximum.at(last, inverse, windows.document)
-        shared = found_keys(known, batch["anchors"][row].as_py(), deal_hashes, n_buckets)
-        repeats = np.bincount(inverse, minlength=len(first)) > 1 if by_word else last > first
-        windows.keep((shared | repeats)[inverse])
-        return windows, distinct_run(windows.hashes() if by_word else windows.strings(), windows.place[windows.document])
+        shared = found_keys(known, batch["anchors"][row].as_py(), deal_hashes, n_buckets)[:, 0]
+        windows.keep((shared | (count > 1 if by_word else last > first))[inverse])
+        return windows, make_runs(windows)
 
-    with_anchors = written.join(exchange(written, anchor_run, np.ndarray.tobytes, merge_hashes, deal_hashes, n_buckets, False).withColumnRenamed("found", "anchors"), "slice", "left")
-    pack: Callable = np.ndarray.tobytes if by_word else front_code
-    deal = deal_hashes if by_word else _deal_strings
-    found = exchange(with_anchors, lambda batch, row: candidates(batch, row)[1][:2], pack, merge_hashes if by_word else merge_front_coded, deal, n_buckets, True)
+    def candidate_run(batch: pa.RecordBatch, row: int) -> tuple[np.ndarray, np.ndarray]:
+        runs = candidates(batch, row)[1]
+        return runs.keys, runs.first
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in range(len(batch)):
-                windows, (keys, first, _, inverse) = candidates(batch, row)
-                elsewhere = found_keys(keys, batch["found"][row].as_py(), deal, n_buckets)
-                repeated = elsewhere[inverse] | (first[inverse] < windows.place[windows.document])
-                if by_word:
-                    own = np.lexsort((windows.at, windows.document, inverse))
-                    again = (np.diff(inverse[own]) == 0) & (np.diff(windows.document[own]) == 0)
-                    repeated[own[1:][again]] = True
-                yield _report(batch["ids"][row].values, windows, repeated, by_word)
+                windows, runs = candidates(batch, row)
+                elsewhere = found_keys(runs.keys, batch["found"][row].as_py(), deal, n_buckets, width)
+                yield _report(batch["ids"][row].values, windows, runs.repeated(elsewhere), by_word)
 
+    anchors_found = exchange(written, anchor_run, np.ndarray.tobytes, in_other_runs, deal_hashes, n_buckets)
+    with_anchors = written.join(anchors_found.withColumnRenamed("found", "anchors"), "slice", "left")
+    found = exchange(with_anchors, candidate_run, pack, merge, deal, n_buckets)
     return with_anchors.join(found, "slice", "left").mapInArrow(cut, f"{id_col} long, n_units long, n_removed long, n_spans long, kept binary, kept_sha256 string")
 
 
 def _report(ids: pa.Array, windows: _Windows, repeated: np.ndarray, by_word: bool) -> pa.RecordBatch:
-    """One row per document: what is left of it after cutting the covered words or bytes."""
+    """One row per document: what is left of it without the windows that start at ``repeated``."""
     total = int(windows.first[-1])
     cover = np.zeros(total + 1, np.int64)
-    np.add.at(cover, windows.at[repeated], 1)
-    np.add.at(cover, windows.at[repeated] + windows.size, -1)
+    np.add.at(cover, repeated, 1)
+    np.add.at(cover, repeated + windows.size, -1)
     gone, rows = np.cumsum(cover)[:total] > 0, []
     for a, z in zip(windows.first[:-1], windows.first[1:], strict=True):
         lost = gone[a:z]
@@ -136,13 +187,13 @@ def remove_repeated_bytes(documents: DataFrame, size: int = 50, id_col: str = "d
     return _remove(documents, size, min(SHORTEST_GRAM, size), False, id_col, text_col)
 
 
-def _deal_strings(keys: np.ndarray, n_buckets: int) -> np.ndarray:
-    """Deals strings out by hash, so that common beginnings don't pile up in one bucket."""
+def _deal_strings(keys: np.ndarray, n_buckets: int, length: int) -> np.ndarray:
+    """Deals strings out by a hash of their first ``length`` bytes."""
     if not len(keys):
         return np.zeros(0, np.int64)
-    size = keys.dtype.itemsize
-    starts = np.arange(len(keys)) * size
-    return deal_hashes(span_hashes(running_sums(np.frombuffer(keys.tobytes(), np.uint8)), starts, starts + size), n_buckets)
+    heads = keys.view(np.uint8).reshape(len(keys), -1)[:, :length].ravel()
+    starts = np.arange(len(keys)) * length
+    return deal_hashes(span_hashes(running_sums(heads), starts, starts + length), n_buckets)
 
 
 def front_code(keys: np.ndarray) -> bytes:
@@ -220,22 +271,27 @@ def merge_order(runs: list[tuple[list[bytes], list[int]]]) -> Iterator[tuple[int
             node //= 2
 
 
-def merge_front_coded(packed: list[bytes], firsts: list[np.ndarray]) -> list[tuple[np.ndarray, np.ndarray]]:
-    """Merges front-coded runs; a string equal to the one before belongs to the same group."""
+def merge_suffixes(packed: list[bytes], firsts: list[np.ndarray], size: int, before: int) -> list[np.ndarray]:
+    """Merges runs of suffixes and tells which windows around each anchor an earlier document has.
+
+    Suffixes that share a window's end stand together in the merged order, and the shared
+    lengths tell where such a group ends. Within it, windows are equal if the bytes before
+    the anchor are; those are numbered anew for each further byte.
+    """
     runs = [read_front_coded(p) for p in packed]
-    found: list[list[tuple[int, int]]] = [[] for _ in runs]
-    group: list[tuple[int, int]] = []
-
-    def close() -> None:
-        if len(group) > 1:
-            earliest = min(int(firsts[run][at]) for run, at in group)
-            for run, at in group:
-                found[run].append((at, earliest))
-
-    for run, at, shared in merge_order(runs):
-        if group and shared < len(runs[run][0][at]):
-            close()
-            group = []
-        group.append((run, at))
-    close()
-    return [tuple(np.array(f, np.int64).reshape(-1, 2).T) for f in found]
+    order = list(merge_order(runs))
+    run, at, shared = np.array(order, np.int64).T
+    table = np.frombuffer(b"".join(runs[r][0][i] for r, i, _ in order), np.uint8).reshape(len(order), -1)
+    ends = np.cumsum([len(first) for first in firsts])
+    place = np.append(0, ends)[run] + at
+    first = np.concatenate(firsts)[place]
+    left, right = np.ascontiguousarray(table[:, size + before : size + before + 4]).view(np.uint16).T
+    whole, earlier = _whole_windows(left, right, size, before), np.zeros((len(order), before + 1), bool)
+    ahead = np.zeros(len(order), np.int64)
+    for back in range(before + 1):
+        if back:
+            ahead = np.unique(ahead * 256 + table[:, size + back - 1], return_inverse=True)[1]
+        rows, group = np.flatnonzero(whole[:, back]), np.cumsum(shared < size - back)
+        _, least, _, inverse = distinct_run((ahead * (len(order) + 1) + group)[rows], first[rows])
+        earlier[place[rows], back] = least[inverse] < first[rows]
+    return np.split(earlier, ends[:-1])

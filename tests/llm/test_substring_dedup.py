@@ -58,6 +58,11 @@ def test_bytes(spark):
     check(spark, remove_repeated_bytes, 50, False)
 
 
+def test_bytes_in_short_and_long_windows(spark):
+    check(spark, remove_repeated_bytes, 10, False)
+    check(spark, remove_repeated_bytes, 90, False)
+
+
 def test_merge_of_front_coded_runs():
     rng = random.Random(1)
     for runs in (1, 2, 5, 8):
