@@ -10,6 +10,7 @@ is compared again.
 from __future__ import annotations
 
 import hashlib
+from array import array
 from collections.abc import Iterator
 from functools import partial
 
@@ -207,50 +208,44 @@ def front_code(keys: np.ndarray) -> bytes:
     return np.array([len(keys), table.shape[1]], np.int64).tobytes() + shared.astype(np.uint16).tobytes() + rest.tobytes()
 
 
-def read_front_coded(packed: bytes) -> tuple[list[bytes], list[int]]:
-    """The strings of a run and what each shares with the one before."""
-    count, size = np.frombuffer(packed, np.int64, 2)
-    shared = np.frombuffer(packed, np.uint16, count, 16).tolist()
-    at, last, strings = 16 + 2 * int(count), b"", []
-    for known in shared:
-        last = last[:known] + packed[at : at + int(size) - known]
-        at += int(size) - known
-        strings.append(last)
-    return strings, shared
+def read_front_coded(packed: bytes) -> Iterator[tuple[bytes, int]]:
+    """The strings of a run, one by one, and what each shares with the one before."""
+    count, size = np.frombuffer(packed, np.int64, 2).tolist()
+    at, last = 16 + 2 * count, b""
+    for known in array("H", packed[16:at]):
+        last = last[:known] + packed[at : at + size - known]
+        at += size - known
+        yield last, known
 
 
-def _shared_length(a: bytes, b: bytes, known: int) -> int:
-    """How much two strings share, knowing that they share ``known`` bytes."""
-    end = len(a)
-    while known < end and a[known] == b[known]:
-        known += 1
-    return known
-
-
-def merge_order(runs: list[tuple[list[bytes], list[int]]]) -> Iterator[tuple[int, int, int]]:
-    """All strings of sorted runs in order: run, place in it, and length shared with the string before.
+def merge_order(runs: list[Iterator[tuple[bytes, int]]]) -> Iterator[tuple[int, bytes, int]]:
+    """All strings of sorted runs in order: run, string, and length shared with the string before.
 
     A loser tree holds one string of each run with the length it shares with the last
     winner. The one that shares more comes first; bytes are only compared, from there on,
     between two that share the same.
     """
     width = 1 << max(len(runs) - 1, 0).bit_length()
-    place, losers = [0] * width, [-1] * width
-    shared = [0 if i < len(runs) and runs[i][0] else -1 for i in range(width)]
+    heads = [next(run, (b"", -1)) for run in runs] + [(b"", -1)] * (width - len(runs))
+    strings, shared, losers = [string for string, _ in heads], [known for _, known in heads], [-1] * width
+
+    def compare(a: int, b: int) -> tuple[int, int]:
+        """Winner and loser of two that share the same; the loser then knows what it shares with the winner."""
+        x, y, common = strings[a], strings[b], shared[a]
+        if x == y:
+            shared[b] = len(x)
+            return a, b
+        while x[common] == y[common]:
+            common += 1
+        if x[common] > y[common]:
+            a, b = b, a
+        shared[b] = common
+        return a, b
 
     def play(a: int, b: int) -> tuple[int, int]:
-        """Winner and loser; the loser then knows what it shares with the winner."""
-        if shared[a] != shared[b]:
-            return (a, b) if shared[a] > shared[b] else (b, a)
-        if shared[a] < 0:
-            return a, b
-        x, y = runs[a][0][place[a]], runs[b][0][place[b]]
-        common = _shared_length(x, y, shared[a])
-        if common == len(x) or x[common] < y[common]:
-            shared[b] = common
-            return a, b
-        shared[a] = common
-        return b, a
+        if shared[a] == shared[b] >= 0:
+            return compare(a, b)
+        return (a, b) if shared[a] >= shared[b] else (b, a)
 
     level = list(range(width))
     while len(level) > 1:
@@ -261,37 +256,51 @@ def merge_order(runs: list[tuple[list[bytes], list[int]]]) -> Iterator[tuple[int
         level = [winner for winner, _ in games]
     winner = level[0]
     while shared[winner] >= 0:
-        yield winner, place[winner], shared[winner]
-        place[winner] += 1
-        strings, known = runs[winner]
-        shared[winner] = known[place[winner]] if place[winner] < len(strings) else -1
-        node = (winner + width) // 2
+        yield winner, strings[winner], shared[winner]
+        strings[winner], shared[winner] = next(runs[winner], (b"", -1))
+        node, known = (winner + width) // 2, shared[winner]
         while node:
-            winner, losers[node] = play(winner, losers[node])
+            other = losers[node]
+            if shared[other] > known:
+                winner, losers[node], known = other, winner, shared[other]
+            elif shared[other] == known >= 0:
+                winner, losers[node] = compare(winner, other)
             node //= 2
 
 
 def merge_suffixes(packed: list[bytes], firsts: list[np.ndarray], size: int, before: int) -> list[np.ndarray]:
     """Merges runs of suffixes and tells which windows around each anchor an earlier document has.
 
-    Suffixes that share a window's end stand together in the merged order, and the shared
-    lengths tell where such a group ends. Within it, windows are equal if the bytes before
-    the anchor are; those are numbered anew for each further byte.
+    In the merged order, suffixes that share a window's end stand together, and the shared
+    lengths tell where such a group ends. The same holds for the bytes before the anchors
+    once those are sorted. Windows are equal if both groups are.
     """
-    runs = [read_front_coded(p) for p in packed]
-    order = list(merge_order(runs))
-    run, at, shared = np.array(order, np.int64).T
-    table = np.frombuffer(b"".join(runs[r][0][i] for r, i, _ in order), np.uint8).reshape(len(order), -1)
-    ends = np.cumsum([len(first) for first in firsts])
-    place = np.append(0, ends)[run] + at
-    first = np.concatenate(firsts)[place]
-    left, right = np.ascontiguousarray(table[:, size + before : size + before + 4]).view(np.uint16).T
-    whole, earlier = _whole_windows(left, right, size, before), np.zeros((len(order), before + 1), bool)
-    ahead = np.zeros(len(order), np.int64)
+    run, shared, rest = array("q"), array("q"), bytearray()
+    for number, string, known in merge_order([read_front_coded(p) for p in packed]):
+        run.append(number)
+        shared.append(known)
+        rest += string[size:]
+    # Each run's strings come in their own order, so this is where each of them stands.
+    place = np.argsort(np.frombuffer(run, np.int64), kind="stable")
+    first = np.empty(len(place), np.int64)
+    first[place] = np.concatenate(firsts)
+    table = np.frombuffer(rest, np.uint8).reshape(len(place), -1)
+    left, right = np.ascontiguousarray(table[:, before : before + 4]).view(np.uint16).T
+    whole, earlier = _whole_windows(left, right, size, before), np.zeros((len(place), before + 1), bool)
+
+    by_left = np.argsort(np.ascontiguousarray(table).view(f"S{table.shape[1]}").ravel())
+    ahead = table[by_left, :before]
+    differs = np.ones((len(place), before + 1), bool)
+    differs[1:, :before] = ahead[1:] != ahead[:-1]
+    same_left, same_right = differs.argmax(axis=1), np.frombuffer(shared, np.int64)
+    left_group = np.empty(len(place), np.int64)
     for back in range(before + 1):
-        if back:
-            ahead = np.unique(ahead * 256 + table[:, size + back - 1], return_inverse=True)[1]
-        rows, group = np.flatnonzero(whole[:, back]), np.cumsum(shared < size - back)
-        _, least, _, inverse = distinct_run((ahead * (len(order) + 1) + group)[rows], first[rows])
-        earlier[place[rows], back] = least[inverse] < first[rows]
-    return np.split(earlier, ends[:-1])
+        left_group[by_left] = np.cumsum(same_left < back)
+        group = left_group * (len(place) + 1) + np.cumsum(same_right < size - back)
+        rows = np.flatnonzero(whole[:, back])
+        rows = rows[np.argsort(group[rows])]
+        starts = np.flatnonzero(np.diff(group[rows], prepend=-1))
+        if len(rows):
+            least = np.minimum.reduceat(first[rows], starts)
+            earlier[rows, back] = np.repeat(least, np.diff(starts, append=len(rows))) < first[rows]
+    return np.split(earlier[place], np.cumsum([len(first) for first in firsts])[:-1])

@@ -67,11 +67,11 @@ def test_merge_of_front_coded_runs():
     rng = random.Random(1)
     for runs in (1, 2, 5, 8):
         strings = [sorted({bytes(rng.choices(b"ab", k=6)) for _ in range(rng.randint(1, 30))}) for _ in range(runs)]
-        coded = [read_front_coded(front_code(np.array(s, "S6"))) for s in strings]
-        assert [s for s, _ in coded] == strings
+        coded = [front_code(np.array(s, "S6")) for s in strings]
+        assert [[s for s, _ in read_front_coded(c)] for c in coded] == strings
         merged, last = [], b""
-        for run, at, shared in merge_order(coded):
-            string = strings[run][at]
+        for run, string, shared in merge_order([read_front_coded(c) for c in coded]):
+            assert string in strings[run]
             assert string[:shared] == last[:shared] and (shared == 6 or not last or string[shared] != last[shared])
             merged.append(string)
             last = string
