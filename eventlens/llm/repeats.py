@@ -73,11 +73,11 @@ def distinct_run(keys: np.ndarray, owners: np.ndarray) -> tuple[np.ndarray, np.n
 
 def anchors(grams: np.ndarray, reach: int) -> np.ndarray:
     """For each window of ``reach`` grams, where the smallest gram hash in it stands; the first of equal ones."""
-    at, width = np.arange(len(grams)), 1
+    least, at, width = grams, np.arange(len(grams)), 1
     while width < reach:
         step = min(width, reach - width)
-        left, right = at[:-step], at[step:]
-        at = np.where(grams[right] < grams[left], right, left)
+        later = least[step:] < least[:-step]
+        least, at = np.where(later, least[step:], least[:-step]), np.where(later, at[step:], at[:-step])
         width += step
     return at
 

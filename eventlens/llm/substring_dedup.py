@@ -19,13 +19,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from eventlens.llm.repeats import anchors, buckets, deal_hashes, distinct_run, exchange, found_keys, in_earlier_documents, in_other_runs, places, read_slice, write_slices
-from eventlens.llm.spans import mix, running_sums, span_hashes, words
+from eventlens.llm.spans import gram_hashes, mix, running_sums, span_hashes, words
 
 SHORTEST_GRAM = 16
 
 
 class _Windows:
-    """The windows of one slice: where each starts, its document, and where its anchor stands."""
+    """The windows of one slice, where each starts and its document; and their anchors, each for a row of windows."""
 
     def __init__(self, batch: pa.RecordBatch, row: int, size: int, gram: int, by_word: bool) -> None:
         self.size, self.gram = size, gram
@@ -42,14 +42,19 @@ class _Windows:
         count = np.maximum(np.diff(first) - size + 1, 0)
         self.document = np.repeat(np.arange(len(count)), count)
         self.at = np.arange(count.sum()) + np.repeat(first[:-1] - np.append(0, np.cumsum(count))[:-1], count)
-        grams = np.arange(max(total - gram + 1, 0))
-        hashes = span_hashes(sums, grams, grams + gram)
-        self.anchor_at = anchors(hashes, size - gram + 1)[self.at] if len(self.at) else self.at
+        hashes = gram_hashes(sums, gram)
+        anchor_at = anchors(hashes, size - gram + 1)[self.at] if len(self.at) else self.at
+        new = np.diff(anchor_at, prepend=-1) != 0
+        self.anchor_of = np.cumsum(new) - 1
+        self.anchor_at, self.anchor_document = anchor_at[new], self.document[new]
         # An anchor is the smallest hash, so anchors crowd at small numbers; mixing spreads them again.
         self.anchor = mix(hashes[self.anchor_at] + np.uint64(1))
 
     def keep(self, chosen: np.ndarray) -> None:
-        self.at, self.document, self.anchor_at = self.at[chosen], self.document[chosen], self.anchor_at[chosen]
+        """Keeps the chosen anchors and their windows."""
+        windows = chosen[self.anchor_of]
+        self.at, self.document = self.at[windows], self.document[windows]
+        self.anchor_at, self.anchor_document = self.anchor_at[chosen], self.anchor_document[chosen]
 
 
 class _WordRuns:
@@ -79,8 +84,7 @@ class _ByteRuns:
 
     def __init__(self, windows: _Windows) -> None:
         size, before = windows.size, windows.size - windows.gram
-        self.at, chosen = np.unique(windows.anchor_at, return_index=True)
-        document = windows.document[chosen]
+        self.at, document = windows.anchor_at, windows.anchor_document
         self.place = windows.place[document]
         left = np.minimum(self.at - windows.bounds[document], before)
         right = np.minimum(windows.bounds[document + 1] - self.at, size)
@@ -117,14 +121,14 @@ def _remove(documents: DataFrame, size: int, gram: int, by_word: bool, id_col: s
 
     def anchor_run(batch: pa.RecordBatch, row: int) -> tuple[np.ndarray, np.ndarray]:
         windows = _Windows(batch, row, size, gram, by_word)
-        return distinct_run(windows.anchor, windows.place[windows.document])[:2]
+        return distinct_run(windows.anchor, windows.place[windows.anchor_document])[:2]
 
     def candidates(batch: pa.RecordBatch, row: int) -> tuple[_Windows, _WordRuns | _ByteRuns]:
         """A slice's windows, and the runs of those whose anchor some other document has."""
         windows = _Windows(batch, row, size, gram, by_word)
-        known, first, count, inverse = distinct_run(windows.anchor, windows.document)
+        known, first, count, inverse = distinct_run(windows.anchor, windows.anchor_document)
         last = np.zeros(len(first), np.int64)
-        np.maximum.at(last, inverse, windows.document)
+        np.maximum.at(last, inverse, windows.anchor_document)
         shared = found_keys(known, batch["anchors"][row].as_py(), deal_hashes, n_buckets)[:, 0]
         windows.keep((shared | (count > 1 if by_word else last > first))[inverse])
         return windows, make_runs(windows)
@@ -194,7 +198,8 @@ def _deal_strings(keys: np.ndarray, n_buckets: int, length: int) -> np.ndarray:
         return np.zeros(0, np.int64)
     heads = keys.view(np.uint8).reshape(len(keys), -1)[:, :length].ravel()
     starts = np.arange(len(keys)) * length
-    return deal_hashes(span_hashes(running_sums(heads), starts, starts + length), n_buckets)
+    # Anchors have the smallest hashes, so these are mixed once more to spread them.
+    return deal_hashes(mix(span_hashes(running_sums(heads), starts, starts + length) + np.uint64(1)), n_buckets)
 
 
 def front_code(keys: np.ndarray) -> bytes:
