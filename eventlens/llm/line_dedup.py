@@ -1,16 +1,17 @@
 """Removes fuzzily repeated lines, keeping one occurrence per group; DataFrame functions only.
 
-Lines are normalised and each gets a 64-bit SimHash of its words. Two hashes that differ in
-at most two bits agree in one of three blocks, so an equality join on the blocks finds all
-of them. Lines found so are verified by edit similarity, verified pairs join into connected
-groups, and only the first line of a group stays.
+Lines are normalised and each distinct one gets MinHash values of its pieces: character
+runs for short lines, neighbouring words for long ones. Lines that agree in one of several
+small sets of values meet in a bucket, which finds lines with a few changed words almost
+surely. Edit similarity alone decides which of them are alike, alike lines join into
+connected groups, and only the first line of a group stays.
 """
 
 from __future__ import annotations
 
+import random
 from collections.abc import Iterator
 from contextlib import contextmanager
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,47 +19,25 @@ from pyspark.sql import functions as F
 from eventlens.llm.components import connected_components
 from eventlens.session import stored
 
-MOST_BITS = 2
-# First bit and width of each block; one more block than bits that may differ.
-BLOCKS = [(0, 22), (22, 21), (43, 21)]
-# Eight counters share one long, so that a byte counts up to this many words without overflow.
-RUN_WORDS = 63
-EACH_BYTE = 0x0101010101010101
-
-
-def line_words(line: Column) -> Column:
-    """The hashes of a normalised line's words: trimmed, in lower case, cut at spaces."""
-    return F.transform(F.split(F.trim(F.lower(line)), " "), lambda word: F.xxhash64(word))
-
-
-def _majority(hashes: Column) -> Column:
-    """The bits that more than half of at most ``RUN_WORDS`` hashes have."""
-    lift = F.lit(EACH_BYTE) * (F.lit(RUN_WORDS) - F.floor(F.size(hashes) / 2))
-
-    def bits(i: int) -> Column:
-        counted = F.aggregate(hashes, F.lit(0).cast("long"), lambda total, x: total + F.shiftrightunsigned(x, i).bitwiseAND(F.lit(EACH_BYTE)))
-        return F.shiftleft(F.shiftrightunsigned(counted + lift, 6).bitwiseAND(F.lit(EACH_BYTE)), i)
-
-    return reduce(lambda a, b: a.bitwiseOR(b), map(bits, range(8)))
-
-
-def simhash(hashes: Column) -> Column:
-    """The bit-wise majority of word hashes; that of a longer line is taken run by run, then over the runs."""
-
-    def runs(x: Column) -> Column:
-        starts = F.sequence(F.lit(1), F.size(x), F.lit(RUN_WORDS))
-        return F.transform(F.transform(starts, lambda i: F.slice(x, i, F.lit(RUN_WORDS))), _majority)
-
-    # transform() binds each level's array to a name, so that it is worked out once.
-    levels = F.transform(F.array(hashes), runs)
-    return F.transform(F.transform(levels, runs), runs)[0][0]
+# Lines below the second length are cut into character runs, lines from the first on into
+# words. Alike lines differ by a fifth in length at most, so both have one kind in common.
+WORDS_FROM, RUNS_BELOW = 160, 200
+# The same for lines with few spaces, by characters per word.
+RUNS_FROM_WIDTH, WORDS_BELOW_WIDTH = 16, 24
+# Overlapping runs of four characters.
+RUN_PATTERN = r"(?s)(?=(.{4}))"
+VALUES = 16
+# Places of the values that make up a bucket, counted from its first. Unlike lines share more
+# character runs than neighbouring words, so a bucket of runs asks for one value more.
+STEPS = (0, 1, 4)
+RUN_STEP = 6
 
 
 @contextmanager
-def _unchecked_sums(spark: SparkSession) -> Iterator[None]:
-    """Expressions built here don't check sums for overflow, which is very slow inside array functions.
+def _unchecked_products(spark: SparkSession) -> Iterator[None]:
+    """Products in expressions built here wrap around, as hashing wants, where ANSI mode would raise an error.
 
-    The counters summed so can't overflow. The session's setting is put back at once.
+    The session's setting is put back at once.
     """
     before = spark.conf.get("spark.sql.ansi.enabled")
     spark.conf.set("spark.sql.ansi.enabled", "false")
@@ -68,52 +47,77 @@ def _unchecked_sums(spark: SparkSession) -> Iterator[None]:
         spark.conf.set("spark.sql.ansi.enabled", before)
 
 
+def normalised(line: Column) -> Column:
+    """The line in lower case, without outer white space and with single spaces inside."""
+    return F.trim(F.regexp_replace(F.lower(line), r"\s\s+|[^\S ]", " "))
+
+
+def split_lines(rows: DataFrame) -> DataFrame:
+    """Every line that isn't blank, normalised: the other columns of ``rows``, ``line_no, line``."""
+    lines = rows.select(*[c for c in rows.columns if c != "text"], F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
+    return lines.where(F.col("line").rlike(r"\S")).withColumn("line", normalised(F.col("line")))
+
+
 def hashed_lines(rows: DataFrame) -> DataFrame:
-    """Every line that isn't blank: ``row, place, line_no, line_key, simhash``; ``rows`` has ``row, id, text``.
+    """Every line that isn't blank: ``row, place, line_no, line_key``; ``rows`` has ``row, id, text``.
 
     ``place`` orders all lines by id, then row, then line.
     """
-    lines = rows.select("row", "id", F.posexplode(F.split("text", "\n")).alias("line_no", "line")).where("trim(line) <> ''")
-    hashed = lines.select("row", "id", "line_no", line_words(F.col("line")).alias("words"))
     place = F.expr("cast(id as decimal(38,0)) * 10000000000000000000BD + pmod(row, 1000000000) * 10000000000BD + line_no").cast("decimal(38,0)")
-    with _unchecked_sums(rows.sparkSession):
-        return hashed.select("row", place.alias("place"), "line_no", F.xxhash64("words").alias("line_key"), simhash(F.col("words")).alias("simhash"))
-
-
-def near_hashes(hashes: DataFrame) -> DataFrame:
-    """Pairs of distinct ``simhash`` values that differ in at most ``MOST_BITS`` bits."""
-    keys = [F.shiftrightunsigned("simhash", first).bitwiseAND(F.lit((1 << width) - 1)).bitwiseOR(F.lit(n << 22)) for n, (first, width) in enumerate(BLOCKS)]
-    keyed = hashes.select("simhash").distinct().select("simhash", F.explode(F.array(*keys)).alias("block"))
-    other = keyed.select(F.col("simhash").alias("other"), "block")
-    near = (F.col("simhash") < F.col("other")) & (F.bit_count(F.col("simhash").bitwiseXOR(F.col("other"))) <= MOST_BITS)
-    return keyed.join(other, "block").where(near).select("simhash", "other").distinct()
+    return split_lines(rows).select("row", place.alias("place"), "line_no", F.xxhash64("line").alias("line_key"))
+
+
+def sketches(rows: DataFrame) -> DataFrame:
+    """``line_key, kind`` and the MinHash ``values`` of every distinct line's pieces, and a ``row`` that has it."""
+    lines = split_lines(rows.select("row", "text")).select("row", "line", F.xxhash64("line").alias("line_key"), F.split("line", " ").alias("words"))
+    length, width = F.length("line"), F.length("line") / F.size("words")
+    runs = F.transform(F.regexp_extract_all(F.concat(F.lit(" "), "line", F.lit("  ")), F.lit(RUN_PATTERN), 1), lambda run: F.xxhash64(run))
+    pairs = F.transform("words", lambda word, i: F.xxhash64(word, F.get("words", i + 1)))
+    kinds = F.array(F.when((length < RUNS_BELOW) | (width > RUNS_FROM_WIDTH), runs), F.when((length >= WORDS_FROM) & (width < WORDS_BELOW_WIDTH), pairs))
+    pieces = lines.select("row", "line_key", F.posexplode(kinds).alias("kind", "pieces")).select("row", "line_key", "kind", F.explode("pieces").alias("piece"))
+    rng = random.Random(11)
+    with _unchecked_products(rows.sparkSession):
+        values = [F.min(F.shiftright(F.col("piece") * F.lit(rng.getrandbits(63) | 1), 32).cast("int")) for _ in range(VALUES)]
+        least = pieces.groupBy("line_key", "kind").agg(F.min("row").alias("row"), *[value.alias(f"v{i}") for i, value in enumerate(values)])
+    return least.select("line_key", "kind", "row", F.array(*[f"v{i}" for i in range(VALUES)]).alias("values"))
+
+
+def shared_buckets(sketched: DataFrame) -> DataFrame:
+    """``bucket, line_key, head`` of the lines that meet another one; ``head`` is the bucket's smallest key."""
+    more = [F.when(F.col("kind") == 0, F.col("values")[(i + RUN_STEP) % VALUES]) for i in range(VALUES)]
+    buckets = [F.xxhash64("kind", F.lit(i), *[F.col("values")[(i + step) % VALUES] for step in STEPS], more[i]) for i in range(VALUES)]
+    dealt = sketched.select("line_key", F.explode(F.array(*buckets)).alias("bucket"))
+    heads = stored(dealt.groupBy("bucket").agg(F.min("line_key").alias("head"), F.count("*").alias("n")).where("n > 1").select("bucket", "head"), "line-heads")
+    return dealt.join(heads, "bucket").select("bucket", "line_key", "head")
+
+
+def alike(pairs: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
+    """The pairs ``a, b`` of line keys whose ``texts`` have the edit similarity."""
+    both = pairs.join(texts.toDF("a", "x"), "a").join(texts.toDF("b", "y"), "b")
+    most = F.floor(F.greatest(F.length("x"), F.length("y")) * (1 - similarity) + 1e-9).cast("int")
+    return both.withColumn("most", most).where("abs(length(x) - length(y)) <= most").where("levenshtein(x, y, most) >= 0").select("a", "b")
 
 
-def similar_lines(rows: DataFrame, lines: DataFrame, similarity: float) -> DataFrame:
+def similar_lines(rows: DataFrame, similarity: float) -> DataFrame:
     """``line_key, component`` of the distinct lines that have a similar one."""
-    distinct = lines.groupBy("line_key").agg(F.min("simhash").alias("simhash"), F.min("row").alias("row"))
-    heads = distinct.groupBy("simhash").agg(F.min("line_key").alias("head"), F.count("*").alias("n"))
-    left, right = heads.select("simhash", F.col("head").alias("a")), heads.select(F.col("simhash").alias("other"), F.col("head").alias("b"))
-    pairs = near_hashes(heads).join(left, "simhash").join(right, "other").select("a", "b")
-    same = distinct.join(heads.where("n > 1"), "simhash").where("line_key <> head").select(F.col("head").alias("a"), F.col("line_key").alias("b"))
-    pairs = stored(pairs.unionAll(same), "line-pairs")
-
-    asked = pairs.select(F.explode(F.array("a", "b")).alias("line_key")).distinct()
-    places = distinct.join(asked, "line_key").groupBy("row").agg(F.collect_set("line_key").alias("keys"))
-    texts = rows.select("row", "text").join(places, "row").select("keys", F.explode(F.split("text", "\n")).alias("line"))
-    texts = texts.select("keys", F.xxhash64(line_words(F.col("line"))).alias("line_key"), F.trim(F.lower("line")).alias("line"))
+    sketched = stored(sketches(rows), "line-sketches")
+    met = stored(shared_buckets(sketched), "line-buckets")
+
+    asked = sketched.join(met.select("line_key").distinct(), "line_key").groupBy("line_key").agg(F.min("row").alias("row"))
+    places = asked.groupBy("row").agg(F.collect_set("line_key").alias("keys"))
+    texts = split_lines(rows.select("row", "text").join(places, "row").select("keys", "text")).select("keys", F.xxhash64("line").alias("line_key"), "line")
     texts = stored(texts.where(F.array_contains("keys", F.col("line_key"))).groupBy("line_key").agg(F.first("line").alias("line")), "line-texts")
-    both = pairs.join(texts.toDF("a", "x"), "a").join(texts.toDF("b", "y"), "b")
-    most = F.floor(F.greatest(F.length("x"), F.length("y")) * (1 - similarity) + 1e-9).cast("int")
-    alike = both.withColumn("most", most).where("abs(length(x) - length(y)) <= most").where("levenshtein(x, y, most) >= 0")
-    return connected_components(alike.select("a", "b")).withColumnRenamed("node", "line_key")
+
+    with_head = met.where("line_key <> head").select(F.col("head").alias("a"), F.col("line_key").alias("b")).distinct()
+    near_head = stored(alike(with_head, texts, similarity), "line-pairs")
+    return connected_components(near_head).withColumnRenamed("node", "line_key")
 
 
 def drop_repeated_lines(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text", similarity: float = 0.8) -> DataFrame:
     """``documents`` without repeated lines, and ``n_lines`` and ``n_removed``.
 
-    Lines repeat if they are equal once normalised, or chained by near SimHashes and an
-    edit similarity of ``similarity`` or more. The occurrence in the smallest id stays,
+    Lines repeat if they are equal once normalised, or chained by lines that meet in a
+    bucket and have an edit similarity of ``similarity`` or more. The occurrence in the smallest id stays,
     NULL last, and there the first line. Blank lines always stay. Rows alike in id and text
     are one document and keep the same lines. NULL texts stay NULL. Every row is returned,
     one whose lines all repeat with an empty text. Existing columns named like the new ones
@@ -124,7 +128,7 @@ def drop_repeated_lines(documents: DataFrame, id_col: str = "doc_id", text_col:
     rows = kept.select(row.alias("row"), F.coalesce(F.col(id_col).cast("long"), F.lit(2**63 - 1)).alias("id"), F.col(text_col).alias("text"))
     lines = stored(hashed_lines(rows), "line-hashes")
 
-    grouped = lines.join(similar_lines(rows, lines, similarity), "line_key", "left").select("row", "place", "line_no", F.coalesce("component", "line_key").alias("line_group"))
+    grouped = lines.join(similar_lines(rows, similarity), "line_key", "left").select("row", "place", "line_no", F.coalesce("component", "line_key").alias("line_group"))
     first = grouped.groupBy("line_group").agg(F.min("place").alias("first"), F.count("*").alias("n")).where("n > 1")
     gone = grouped.join(first, "line_group").where("place <> first").groupBy("row").agg(F.collect_set("line_no").alias("gone"))
 

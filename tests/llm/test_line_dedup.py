@@ -4,9 +4,7 @@ from __future__ import annotations
 
 import random
 
-from pyspark.sql import functions as F
-
-from eventlens.llm.line_dedup import drop_repeated_lines, near_hashes, simhash
+from eventlens.llm.line_dedup import drop_repeated_lines
 
 
 def kept_texts(frame):
@@ -47,22 +45,32 @@ def test_near_lines_are_verified_and_grouped(spark):
     assert [n for _, _, _, n in kept_texts(drop_repeated_lines(table))] == [0, 1, 0]
 
 
-def test_simhash_is_the_bitwise_majority(spark):
-    rng = random.Random(4)
-    rows = [[rng.getrandbits(64) - 2**63 for _ in range(n)] for n in (1, 2, 3, 17, 62, 63)]
-    table = spark.createDataFrame([(r,) for r in rows], "hashes array<long>")
-    for row in table.select("hashes", simhash(F.col("hashes")).alias("found")).collect():
-        expected = sum(1 << b for b in range(64) if 2 * sum(h >> b & 1 for h in row.hashes) > len(row.hashes))
-        assert row.found % 2**64 == expected
-
-
-def test_near_hashes_equal_all_pairs(spark):
-    rng = random.Random(6)
-    values = [rng.getrandbits(63) for _ in range(60)]
-    values += [v ^ 1 << rng.randrange(63) ^ 1 << rng.randrange(63) for v in values] + [v ^ 7 for v in values[:9]]
-    table = spark.createDataFrame([(v,) for v in values], "simhash long")
-    expected = {(a, b) for a in values for b in values if a < b and (a ^ b).bit_count() <= 2}
-    assert {tuple(row) for row in near_hashes(table).collect()} == expected
+def edits(a, b):
+    row = list(range(len(b) + 1))
+    for i, x in enumerate(a, 1):
+        last, row[0] = row[0], i
+        for j, y in enumerate(b, 1):
+            last, row[j] = row[j], min(row[j] + 1, row[j - 1] + 1, last + (x != y))
+    return row[-1]
+
+
+def test_lines_with_one_changed_word_are_found(spark):
+    # Invented lines of 8 to 50 words, each followed in another document by itself with one word changed.
+    rng = random.Random(8)
+    vocabulary = ["".join(rng.choices("abcdefghijklmnop", k=rng.randint(2, 8))) for _ in range(3000)]
+    lines = [rng.choices(vocabulary, k=8 + i % 43) for i in range(430)]
+    changed = [list(line) for line in lines]
+    for line in changed:
+        line[rng.randrange(len(line))] = rng.choice(vocabulary)
+    expected = sum(edits(a, b) <= int(max(len(a), len(b)) * 0.2 + 1e-9) for a, b in ((" ".join(a), " ".join(b)) for a, b in zip(lines, changed, strict=True)))
+    table = spark.createDataFrame([(n, "\n".join(map(" ".join, part))) for n, part in enumerate((lines, changed))], "doc_id long, text string")
+    removed = [n for _, _, _, n in kept_texts(drop_repeated_lines(table))]
+    assert expected > 400 and removed[0] == 0 and 0.99 * expected <= removed[1] <= expected
+
+
+def test_white_space_inside_a_line_does_not_count(spark):
+    table = spark.createDataFrame([(1, "a b\n\t\n"), (2, "\ta \t b \n\t")], "doc_id long, text string")
+    assert kept_texts(drop_repeated_lines(table)) == [(1, "a b\n\t\n", 3, 0), (2, "\t", 2, 1)]
 
 
 def test_empty_table_and_very_long_line(spark):
