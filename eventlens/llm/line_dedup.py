@@ -5,6 +5,10 @@ runs for short lines, neighbouring words for long ones. Lines that agree in one
 small sets of values meet in a bucket, which finds lines with a few changed words almost
 surely. Edit similarity alone decides which of them are alike, alike lines join into
 connected groups, and only the first line of a group stays.
+
+A bucket's lines are first compared with one of them. Those that this leaves in other
+groups are then compared with all lines of the bucket outside their group, so a large
+group of near copies never turns into all its pairs, and no two groups stay apart unseen.
 """
 
 from __future__ import annotations
@@ -110,7 +114,15 @@ def similar_lines(rows: DataFrame, similarity: float) -> DataFrame:
 
     with_head = met.where("line_key <> head").select(F.col("head").alias("a"), F.col("line_key").alias("b")).distinct()
     near_head = stored(alike(with_head, texts, similarity), "line-pairs")
-    return connected_components(near_head).withColumnRenamed("node", "line_key")
+    groups = stored(connected_components(near_head), "line-groups")
+
+    of_line, of_head = groups.toDF("line_key", "line_group"), groups.toDF("head", "head_group")
+    grouped = met.join(of_line, "line_key", "left").join(of_head, "head", "left")
+    grouped = grouped.select("bucket", "line_key", "head", F.coalesce("line_group", "line_key").alias("line_group"), F.coalesce("head_group", "head").alias("head_group"))
+    apart = grouped.where("line_group <> head_group").select("bucket", F.col("line_key").alias("a"), F.col("line_group").alias("a_group"))
+    others = grouped.where("line_key <> head").select("bucket", F.col("line_key").alias("b"), F.col("line_group").alias("b_group"), (F.col("line_group") != F.col("head_group")).alias("b_apart"))
+    across = apart.join(others, "bucket").where("a_group <> b_group and (a < b or not b_apart)").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+    return connected_components(near_head.unionAll(alike(across, texts, similarity))).withColumnRenamed("node", "line_key")
 
 
 def drop_repeated_lines(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text", similarity: float = 0.8) -> DataFrame:

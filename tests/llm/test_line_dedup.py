@@ -54,6 +54,22 @@ def edits(a, b):
     return row[-1]
 
 
+def groups_by_all_pairs(lines):
+    """The number of groups that an edit similarity of 0.8 chains the lines into."""
+    parent = list(range(len(lines)))
+
+    def root(i):
+        while parent[i] != i:
+            i = parent[i]
+        return i
+
+    for i, a in enumerate(lines):
+        for j in range(i):
+            if root(i) != root(j) and edits(a, lines[j]) <= int(max(len(a), len(lines[j])) * 0.2 + 1e-9):
+                parent[root(i)] = root(j)
+    return len({root(i) for i in range(len(lines))})
+
+
 def test_lines_with_one_changed_word_are_found(spark):
     # Invented lines of 8 to 50 words, each followed in another document by itself with one word changed.
     rng = random.Random(8)
@@ -73,6 +89,15 @@ def test_white_space_inside_a_line_does_not_count(spark):
     assert kept_texts(drop_repeated_lines(table)) == [(1, "a b\n\t\n", 3, 0), (2, "\t", 2, 1)]
 
 
+def test_lines_of_a_bucket_are_compared_beyond_its_head(spark, monkeypatch):
+    # Invented table rows, which all meet in one bucket here.
+    monkeypatch.setattr("eventlens.llm.line_dedup.RUN_PATTERN", "^()")
+    rng = random.Random(9)
+    lines = sorted({f"| {rng.choice(['milk', 'bread', 'butter', 'oranges', 'tea'])} | {rng.randrange(1000)} | {rng.randrange(100)} |" for _ in range(90)})
+    table = spark.createDataFrame([(1, "\n".join(lines))], "doc_id long, text string")
+    assert drop_repeated_lines(table).first().n_removed == len(lines) - groups_by_all_pairs(lines)
+
+
 def test_empty_table_and_very_long_line(spark):
     table = spark.createDataFrame([(1, "word " * 300_000)], "doc_id long, text string")
     assert drop_repeated_lines(table.limit(0)).collect() == []
