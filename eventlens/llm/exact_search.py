@@ -15,22 +15,20 @@ from pyspark.sql import functions as F
 
 from eventlens.llm.vector_grid import extent, search_grid, stack, usable_vectors
 
-# Integer weights stop at this size, so that a sum over 1,024 terms fits a long.
-LARGEST_WEIGHT = 2**26
+# Scores and weights stay below this size, the range of a long.
+LONG_RANGE = 2.0**63
 
 
 def integer_weights(vectors: DataFrame, scale: int) -> DataFrame:
     """Components turned into ``floor(scale * x)``."""
-    return vectors.withColumn(
-        "vector", F.transform("vector", lambda x: F.greatest(F.least(F.floor(x * F.lit(float(scale))).cast("double"), F.lit(float(LARGEST_WEIGHT))), F.lit(-float(LARGEST_WEIGHT))))
-    )
+    return vectors.withColumn("vector", F.transform("vector", lambda x: F.floor(x * F.lit(float(scale))).cast("double")))
 
 
 def top_k_by_terms(table: DataFrame, queries: DataFrame, k: int = 10, id_col: str = "vec_id", vector_col: str = "embedding", scale: int = 1024) -> DataFrame:
     """The ``k`` rows of ``table`` with the largest integer inner product for each query row.
 
-    Weights are ``floor(scale * x)``, held between -2**26 and 2**26. Returns ``query_id,
-    rank, vec_id, score``; a row is never its own result. Vectors that are NULL or hold a
+    Weights are ``floor(scale * x)``; a weight or score beyond the range of a long raises an
+    OverflowError. Returns ``query_id, rank, vec_id, score``; a row is never its own result. Vectors that are NULL or hold a
     NULL or non-finite component take no part, zero vectors do. Repeated ids count once.
     Missing trailing components count as zero. Ties rank the smaller id first; empty tables
     give an empty result.
@@ -41,15 +39,22 @@ def top_k_by_terms(table: DataFrame, queries: DataFrame, k: int = 10, id_col: st
     width = max(width, asked_width)
 
     def score_cell(shard: pd.DataFrame, block: pd.DataFrame) -> pd.DataFrame:
-        ids, weights = shard["vec_id"].to_numpy(), stack(shard["vector"], width).astype(np.int64)
+        ids, exact, asked_exact = shard["vec_id"].to_numpy(), stack(shard["vector"], width), stack(block["vector"], width)
+        sizes = [np.abs(x).max(initial=0) for x in (exact, asked_exact)]
+        if max(sizes) >= LONG_RANGE:
+            raise OverflowError("a vector component times the scale leaves the range of a long")
+        large = sizes[0] * sizes[1] * width >= LONG_RANGE / 2
+        weights = exact.astype(np.int64)
         postings = [(rows := np.flatnonzero(column), column[rows]) for column in np.ascontiguousarray(weights.T)]
         asked_ids, found = block["vec_id"].to_numpy(), []
-        for query_id, query in zip(asked_ids, stack(block["vector"], width).astype(np.int64), strict=True):
+        for query_id, query in zip(asked_ids, asked_exact.astype(np.int64), strict=True):
             scores = np.zeros(len(ids), np.int64)
             for term in np.flatnonzero(query):
                 rows, weight = postings[term]
                 scores[rows] += query[term] * weight
             others = ids != query_id
+            if large:
+                _check_range(exact[others], query.astype(float))
             best = _largest(scores[others], k)
             found.append(pd.DataFrame({"query_id": query_id, "vec_id": ids[others][best], "score": scores[others][best]}))
         return pd.concat(found)
@@ -57,6 +62,16 @@ def top_k_by_terms(table: DataFrame, queries: DataFrame, k: int = 10, id_col: st
     return search_grid(candidates, n_candidates, asked, n_asked, k, score_cell, "long")
 
 
+def _check_range(weights: np.ndarray, query: np.ndarray) -> None:
+    """Raises an error if an inner product may not fit a long, rounding included.
+
+    Sums of longs wrap around, so a product that fits is exact whatever its partial sums were.
+    """
+    rounding = np.abs(weights) @ np.abs(query) * (len(query) + 2) * 2.0**-52
+    if (np.abs(weights @ query) + rounding >= LONG_RANGE).any():
+        raise OverflowError("an inner product leaves the range of a long; use a smaller scale")
+
+
 def _largest(scores: np.ndarray, k: int) -> np.ndarray:
     """Places of the ``k`` largest scores, equal ones in order of place."""
     if len(scores) <= k:

@@ -83,6 +83,18 @@ def test_zero_vectors_take_part_in_exact_search_only(spark):
     assert by_query(nearest_by_codes(table, table.where("vec_id = 0"), 5)) == {0: [(2, -1.0)]}
 
 
+def test_large_components_count_in_full(spark):
+    table = spark.createDataFrame([(0, [1e6, 1.0], 1), (1, [2e6, 0.0], 1), (2, [3e6, -1.0], 1)], SCHEMA)
+    found = top_k_by_terms(table, table.where("vec_id = 0"), 5).orderBy("rank").collect()
+    assert [(row.vec_id, row.score) for row in found] == [(2, 3 * 1024**2 * 10**12 - 1024**2), (1, 2 * 1024**2 * 10**12)]
+
+
+def test_scores_beyond_a_long_raise_an_error(spark):
+    table = spark.createDataFrame([(0, [1e7], 1), (1, [1e7], 1)], SCHEMA)
+    with pytest.raises(Exception, match="range of a long"):
+        top_k_by_terms(table, table.where("vec_id = 0"), 5).collect()
+
+
 @pytest.mark.parametrize("search", [nearest_by_codes, top_k_by_terms])
 def test_empty_table(spark, search):
     table = spark.createDataFrame([], SCHEMA)
