@@ -17,7 +17,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventlens.llm.components import connected_components
@@ -66,14 +66,17 @@ def signatures(hashes: np.ndarray, begin: np.ndarray, values: int) -> np.ndarray
     return out
 
 
-def similar_documents(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text", similarity: float = 0.8, recall: float = 0.99) -> DataFrame:
-    """One row per document: its id, ``class_id`` and ``n_links``.
+def _keyed_rows(documents: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """``id, text`` and a ``row`` key made of both."""
+    return documents.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")).withColumn("row", F.xxhash64("id", "text"))
 
-    ``n_links`` counts the other documents whose shingles overlap its own by
-    ``similarity`` or more (Jaccard), copies included. Links join documents into classes,
-    named by their smallest id. Documents without a word have no links. Rows that repeat an
-    id are documents of their own; a class with NULL ids only is named NULL.
-    """
+
+def _wordless(text_col: str) -> Column:
+    return F.coalesce(F.regexp_count(text_col, F.lit(r"[^\x20\x09-\x0D]")), F.lit(0)) == 0
+
+
+def _grouped_texts(rows: DataFrame, similarity: float, recall: float) -> tuple[DataFrame, DataFrame]:
+    """``id, row, key`` of every row with words, and ``key, first_id, copies, component, links`` of every text."""
     length = prefix_length(similarity, recall)
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -89,7 +92,6 @@ def similar_documents(documents: DataFrame, id_col: str = "doc_id", text_col: st
                 columns = [kept["id"], kept["row"], pa.array(keys), pa.array([row.tobytes() for row in packed], pa.binary())]
                 yield pa.RecordBatch.from_arrays(columns, ["id", "row", "key", "signature"])
 
-    rows = documents.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")).withColumn("row", F.xxhash64("id", "text"))
     signed = stored(rows.mapInArrow(sign, "id long, row long, key long, signature binary"), "shingle-signatures")
     texts = signed.groupBy("key").agg(F.min("id").alias("first_id"), F.count("*").alias("copies"), F.min("row").alias("row"))
 
@@ -104,13 +106,39 @@ def similar_documents(documents: DataFrame, id_col: str = "doc_id", text_col: st
     classes = connected_components(compared.where("key <> nearest").select("key", "nearest"))
     grouped = texts.join(classes, texts.key == classes.node, "left").select("key", "first_id", "copies", F.coalesce("component", "key").alias("component"))
     grouped = grouped.join(links, "key", "left")
+    return signed.select("id", "row", "key"), grouped
+
+
+def similar_documents(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text", similarity: float = 0.8, recall: float = 0.99) -> DataFrame:
+    """One row per document: its id, ``class_id`` and ``n_links``.
+
+    ``n_links`` counts the other documents whose shingles overlap its own by
+    ``similarity`` or more (Jaccard), copies included. Links join documents into classes,
+    named by their smallest id. Documents without a word have no links. Rows that repeat an
+    id are documents of their own; a class with NULL ids only is named NULL.
+    """
+    rows = _keyed_rows(documents, id_col, text_col)
+    signed, grouped = _grouped_texts(rows, similarity, recall)
     names = grouped.groupBy("component").agg(F.min("first_id").alias("class_id"))
     answer = grouped.join(names, "component").select("key", "class_id", (F.col("copies") - 1 + F.coalesce("links", F.lit(0))).alias("n_links"))
-    wordless = F.coalesce(F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D]")), F.lit(0)) == 0
-    alone = rows.where(wordless).select(F.col("id").alias(id_col), F.col("id").alias("class_id"), F.lit(0).cast("long").alias("n_links"))
+    alone = rows.where(_wordless("text")).select(F.col("id").alias(id_col), F.col("id").alias("class_id"), F.lit(0).cast("long").alias("n_links"))
     return signed.select("id", "key").join(answer, "key").select(F.col("id").alias(id_col), "class_id", "n_links").unionAll(alone)
 
 
+def one_of_each(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text", similarity: float = 0.8, recall: float = 0.99) -> DataFrame:
+    """One row of ``documents`` for each class of near copies, the one with the smallest id, NULL last.
+
+    Rows are told apart by id and text, so others with the same id are not affected. Rows
+    without a word are no copies and all stay.
+    """
+    signed, grouped = _grouped_texts(_keyed_rows(documents, id_col, text_col), similarity, recall)
+    order = F.struct(F.col("id").isNull().alias("last"), "id", "row")
+    first = signed.join(grouped.select("key", "component"), "key").groupBy("component").agg(F.min(order).alias("first"))
+    marked = documents.withColumn("_row", F.xxhash64(F.col(id_col).cast("long"), F.col(text_col)))
+    kept = marked.where(~_wordless(text_col)).join(first.select(F.col("first.row").alias("_row")), "_row", "left_semi")
+    return kept.dropDuplicates(["_row"]).unionByName(marked.where(_wordless(text_col))).select(*documents.columns)
+
+
 def _compare(rows: DataFrame, candidates: DataFrame, similarity: float) -> DataFrame:
     """Compares the texts of each candidate group block by block: ``key, nearest, links``."""
 
