@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventlens.llm import byte_pairs, exact_search, line_dedup, mixing, one_bit_search, shingle_join, substring_dedup, token_counts, toxicity
+from eventlens.llm import byte_pairs, exact_search, line_dedup, mixing, one_bit_search, shingle_join, subword_classifier, substring_dedup, token_counts, toxicity, vector_codes
 from eventlens.llm.vocabulary import read_ranks
 
 VOCABULARY = "byte_bpe_multi_50k.tiktoken"
@@ -79,3 +79,21 @@ def unique_bytes(spark: SparkSession, folder: str) -> DataFrame:
 def unique_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Every document without lines that repeat fuzzily."""
     return line_dedup.drop_repeated_lines(_table(spark, folder, "documents").select("doc_id", "text"))
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's quality, learnt from four fifths of the labels."""
+    documents = _table(spark, folder, "documents")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.lit(False))
+    model = subword_classifier.train(documents, _table(spark, folder, "labels"), "quality", ~held_out)
+    scored = subword_classifier.score_documents(documents, model)
+    return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def vector_codes_with_errors(spark: SparkSession, folder: str) -> DataFrame:
+    """Every vector's code and error, its label's total error, and a digest of the codebooks."""
+    codes, codebooks = vector_codes.compress_vectors(_table(spark, folder, "embeddings"), ("vec_id", "label"))
+    totals = codes.groupBy(F.col("label").alias("of_label")).agg(F.sum("error").alias("label_error"))
+    entries = ",".join(map(str, codebooks.ravel().tolist()))
+    joined = codes.join(totals, F.col("label").eqNullSafe(F.col("of_label")))
+    return joined.select("vec_id", F.lower(F.hex("code")).alias("code"), "error", "label_error", F.sha2(F.lit(entries), 256).alias("codebooks_sha256"))
