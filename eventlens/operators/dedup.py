@@ -6,24 +6,18 @@ is dropped when the event just before it in that order has a non-NULL time and t
 event's own time is NULL or at most ``seconds`` later. The comparison is always with the
 previous input event, kept or not.
 
-Plan, built to survive skew at scale:
-
-1. **Copies are collapsed first.** Exact repeated rows are counted with a map-side
-   partial aggregation, so a huge group of copies is shuffled as one counted row per
-   task. Where copies must be re-expanded, a row with very many copies is cut into
-   chunks that are spread over tasks before the rows are generated.
-2. **A hot key is split by time.** The ordered window runs per (key, time bucket), not
-   per key, so one shopper or product with a third of all rows still spreads over many
-   tasks. For de-duplication only a predecessor at most ``seconds`` earlier matters, so
-   the rows of each bucket's last ``seconds`` are copied into the next bucket as
-   context; the window then sees every predecessor that can decide a row. For the
-   exact previous time, the first row of each bucket takes the latest time of the
-   previous non-empty bucket from a small per-(key, bucket) summary.
-3. **NULL times** sort last within their key: only the first of them (by price and
-   session) can have a timed predecessor, the key's latest time. That comes from one
-   partial aggregation per key.
-
-Counting jobs use the counted form (:func:`dedup_counted`) and never re-expand rows.
+One plan answers both, reads the events once, and holds up when one key has a third of
+all rows or one event is repeated millions of times:
+
+1. Copies of a row are counted with a map-side aggregation.
+2. A window per key and hour finds the previous time within the hour. Events without a
+   time are spread over a few groups per key instead.
+3. Only the first row of each such group still lacks its predecessor. A second window
+   orders these first rows per key; each carries the last time of its group, which is the
+   previous time of the next. All other rows pass through this exchange spread evenly, and
+   very many copies of one row are split over tasks on the way.
+
+Counting jobs use the counted form (:func:`dedup_counted`) and never repeat rows.
 """
 
 from __future__ import annotations
@@ -33,244 +27,114 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from eventlens.columns import DEDUP_KEYS, DEDUP_SECONDS, EVENT_COLUMNS
+from eventlens.columns import DEDUP_KEYS, DEDUP_ORDER, DEDUP_SECONDS, EVENT_COLUMNS
 
-# Width of the time buckets that split one key's window; must exceed the repeat gap.
+# Width of the time buckets that split one key's window.
 BUCKET_SECONDS = 3600
-# Keys with more rows than this are split by time when looking up previous events.
-HOT_KEY_ROWS = 1_000_000
-# Copies re-expanded per generated chunk.
-EXPAND_CHUNK = 1 << 15
-
-_EPOCH = "TIMESTAMP_NTZ'1970-01-01 00:00:00'"
-
-
-def _order_columns() -> list[Column]:
-    return [
-        F.col("event_time").asc_nulls_last(),
-        F.col("price").asc_nulls_last(),
-        F.col("user_session").asc_nulls_last(),
-    ]
-
-
-def _null_order_struct() -> Column:
-    """Orders NULL-time rows by price, then session, NULLs last."""
-    return F.struct(
-        F.col("price").isNull().alias("p_null"),
-        F.col("price").alias("p"),
-        F.col("user_session").isNull().alias("s_null"),
-        F.col("user_session").alias("s"),
-    )
-
+# Groups over which the events of one key without a time are spread.
+TIMELESS_GROUPS = 64
+# Copies of one row that a task writes in one go.
+COPIES_TOGETHER = 1 << 15
 
-def collapse_copies(events: DataFrame) -> DataFrame:
-    """One row per distinct event with its number of copies.
 
-    The plan stays deterministic, so the branches below that read it share one
-    exchange instead of scanning and aggregating again.
-    """
-    return events.select(*EVENT_COLUMNS).groupBy(*EVENT_COLUMNS).agg(F.count(F.lit(1)).alias("_copies"))
-
-
-def _with_bucket(df: DataFrame, bucket_seconds: int) -> DataFrame:
-    width = int(bucket_seconds * 1_000_000)
-    micros = F.expr(f"timestampdiff(MICROSECOND, {_EPOCH}, event_time)")
-    return df.withColumn("_m", micros).withColumn("_b", F.expr(f"(_m - pmod(_m, {width})) div {width}"))
-
-
-def _key_join(left: DataFrame, right: DataFrame, keys: Sequence[str], extra: Sequence[str] = (), how: str = "inner") -> DataFrame:
-    """Join on ``keys`` with NULL equal to NULL; ``right`` carries ``_r_<key>`` columns."""
-    cond = [left[k].eqNullSafe(right[f"_r_{k}"]) for k in keys]
-    cond += [left[c] == right[f"_r_{c}"] for c in extra]
-    joined = left.join(right, cond, how)
-    if how in ("left_semi", "left_anti"):
-        return joined
-    return joined.drop(*[f"_r_{c}" for c in list(keys) + list(extra)])
+def _in_order() -> list[Column]:
+    return [F.col(c).asc_nulls_last() for c in DEDUP_ORDER]
 
 
-def _renamed(df: DataFrame, cols: Sequence[str]) -> DataFrame:
-    for c in cols:
-        df = df.withColumnRenamed(c, f"_r_{c}")
-    return df
+def _with_previous(events: DataFrame, keys: Sequence[str], bucket_seconds: float, copies_together: int) -> DataFrame:
+    """Distinct events with ``_copies`` and ``_prev``, the time before the first copy.
 
-
-def _null_time_rows(distinct: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """NULL-time rows with ``_is_first`` (first NULL row of its key) and the key's ``_last_time``.
-
-    Only keys that have NULL-time rows are aggregated: the semi-join against their key
-    list is broadcast by adaptive execution when that list is small, as it normally is,
-    so the timed rows of other keys are not shuffled again.
+    A row with more than ``copies_together`` copies comes in several pieces; ``_again``
+    marks those whose predecessor is another copy of the same row.
     """
-    null_keys = _renamed(distinct.where(F.col("event_time").isNull()).select(*keys).distinct(), keys)
-    with_nulls = _key_join(distinct, null_keys, keys, how="left_semi")
-    info = (
-        with_nulls.groupBy(*keys)
-        .agg(
-            F.max("event_time").alias("_last_time"),
-            F.min(F.when(F.col("event_time").isNull(), _null_order_struct())).alias("_first_null"),
-        )
-        .where(F.col("_first_null").isNotNull())
+    counted = events.select(*EVENT_COLUMNS).groupBy(*EVENT_COLUMNS).agg(F.count(F.lit(1)).alias("_copies"))
+    micros = F.expr("timestampdiff(MICROSECOND, TIMESTAMP_NTZ'1970-01-01 00:00:00', event_time)")
+    hour = F.floor(micros / F.lit(int(bucket_seconds * 1_000_000)))
+    spread = F.pmod(F.xxhash64("price", "user_session"), F.lit(TIMELESS_GROUPS))
+    grouped = counted.withColumns({"_timed": F.col("event_time").isNotNull(), "_group": F.coalesce(hour, spread)})
+
+    group = Window.partitionBy(*keys, "_timed", "_group")
+    grouped = grouped.withColumns(
+        {
+            "_prev": F.lag("event_time").over(group.orderBy(*_in_order())),
+            "_first": F.row_number().over(group.orderBy(*_in_order())) == 1,
+            "_last_time": F.max("event_time").over(group),
+        }
     )
-    nulls = distinct.where(F.col("event_time").isNull()).withColumn("_order", _null_order_struct())
-    joined = _key_join(nulls, _renamed(info, keys), keys)
-    return joined.withColumn("_is_first", F.col("_order") == F.col("_first_null")).drop("_order", "_first_null")
+    pieces = F.sequence(F.lit(0), F.expr(f"(_copies - 1) div {copies_together}"))
+    pieced = grouped.select("*", F.explode(pieces).alias("_piece")).withColumn("_again", F.col("_piece") > 0)
+    size = F.least(F.lit(copies_together), F.col("_copies") - F.col("_piece") * copies_together)
 
+    # First rows meet under a NULL; every other row is on its own.
+    alone = F.when(~F.col("_first") | F.col("_again"), F.xxhash64(*EVENT_COLUMNS, "_piece"))
+    before = F.lag("_last_time").over(Window.partitionBy(*keys, "_alone").orderBy(*_in_order()))
+    linked = pieced.withColumns({"_alone": alone, "_copies": size}).withColumn("_before", before)
+    prev = F.when(F.col("_again"), F.col("event_time")).when(F.col("_first"), F.col("_before")).otherwise(F.col("_prev"))
+    return linked.select(*EVENT_COLUMNS, "_copies", "_again", prev.alias("_prev"))
 
-def dedup_parts(
-    events: DataFrame,
-    keys: Sequence[str] = DEDUP_KEYS,
-    seconds: float = DEDUP_SECONDS,
-    bucket_seconds: int = BUCKET_SECONDS,
-) -> tuple[DataFrame, DataFrame]:
-    """Kept events as (timed rows, NULL-time rows), both distinct rows with ``_n`` copies.
 
-    A kept timed row always keeps exactly one copy (its copies are at most 0 s later), so
-    only the NULL-time part can carry ``_n`` above 1.
-    """
-    if bucket_seconds <= seconds:
-        raise ValueError("bucket_seconds must be larger than seconds")
-    distinct = collapse_copies(events)
-    gap = F.expr(f"make_dt_interval(0, 0, 0, {float(seconds)})")
+def _repeated(df: DataFrame, n_col: str) -> DataFrame:
+    """Every row ``n_col`` times, with its number from 0 as ``_i``."""
+    copies = F.array_repeat(F.lit(True), F.col(n_col).cast("int"))
+    return df.select("*", F.posexplode(copies).alias("_i", "_one")).drop("_one", n_col)
 
-    timed = _with_bucket(distinct.where(F.col("event_time").isNotNull()), bucket_seconds)
-    width = int(bucket_seconds * 1_000_000)
-    context = (
-        timed.where(F.pmod("_m", F.lit(width)) >= F.lit(width - int(seconds * 1_000_000)))
-        .withColumn("_b", F.col("_b") + 1)
-        .withColumn("_ctx", F.lit(True))
-    )
-    window = Window.partitionBy(*keys, "_b").orderBy(*_order_columns())
-    kept_timed = (
-        timed.withColumn("_ctx", F.lit(False))
-        .unionByName(context)
-        .withColumn("_prev", F.lag("event_time").over(window))
-        .where(~F.col("_ctx") & (F.col("_prev").isNull() | (F.col("event_time") > F.col("_prev") + gap)))
-        .select(*EVENT_COLUMNS, F.lit(1).cast("long").alias("_n"))
-    )
 
-    nulls = _null_time_rows(distinct, keys)
-    drop_first = F.col("_is_first") & F.col("_last_time").isNotNull()
-    kept_nulls = (
-        nulls.withColumn("_n", F.col("_copies") - F.when(drop_first, 1).otherwise(0))
-        .where(F.col("_n") > 0)
-        .select(*EVENT_COLUMNS, "_n")
-    )
-    return kept_timed, kept_nulls
+def _kept_copies(seconds: float) -> Column:
+    """How many copies of a row stay: of timed ones the first at most, of others all but a repeat."""
+    gap = F.expr(f"make_dt_interval(0, 0, 0, {float(seconds)})")
+    timed = ~F.col("_again") & (F.col("_prev").isNull() | (F.col("event_time") > F.col("_prev") + gap))
+    timeless = F.col("_copies") - F.col("_prev").isNotNull().cast("long")
+    return F.when(F.col("event_time").isNotNull(), timed.cast("long")).otherwise(timeless)
 
 
 def dedup_counted(
     events: DataFrame,
     keys: Sequence[str] = DEDUP_KEYS,
     seconds: float = DEDUP_SECONDS,
-    bucket_seconds: int = BUCKET_SECONDS,
+    bucket_seconds: float = BUCKET_SECONDS,
+    copies_together: int = COPIES_TOGETHER,
 ) -> DataFrame:
-    """Kept events as distinct rows with ``_n``, the number of kept copies of each."""
-    timed, nulls = dedup_parts(events, keys, seconds, bucket_seconds)
-    return timed.unionByName(nulls)
-
-
-def expand_counted(df: DataFrame, n_col: str = "_n", chunk: int = EXPAND_CHUNK) -> DataFrame:
-    """Repeat each row ``n_col`` times.
+    """Kept events with ``_n``, the number of kept copies of each.
 
-    Rows with at most ``chunk`` copies are generated where they are. A row with more is
-    cut into chunks of ``chunk`` copies, and the chunks are hash-partitioned before
-    generation, so one huge group of copies is written by many tasks.
+    An event without a time that is kept very often comes in several rows.
     """
-    n = F.col(n_col)
-    small = df.where(n <= chunk).withColumn("_one", F.explode(F.array_repeat(F.lit(1), n.cast("int"))))
-    chunks = df.where(n > chunk).withColumn("_chunk", F.explode(F.sequence(F.lit(0), F.expr(f"({n_col} - 1) div {chunk}"))))
-    spread = chunks.repartition(*[F.col(c) for c in df.columns], F.col("_chunk"))
-    size = F.least(F.lit(chunk).cast("long"), n - F.col("_chunk") * chunk).cast("int")
-    big = spread.withColumn("_one", F.explode(F.array_repeat(F.lit(1), size))).drop("_chunk")
-    return small.unionByName(big).drop("_one", n_col)
+    ordered = _with_previous(events, keys, bucket_seconds, copies_together)
+    return ordered.select(*EVENT_COLUMNS, _kept_copies(seconds).alias("_n")).where(F.col("_n") > 0)
 
 
 def dedup_events(
     events: DataFrame,
     keys: Sequence[str] = DEDUP_KEYS,
     seconds: float = DEDUP_SECONDS,
-    bucket_seconds: int = BUCKET_SECONDS,
+    bucket_seconds: float = BUCKET_SECONDS,
+    copies_together: int = COPIES_TOGETHER,
 ) -> DataFrame:
     """The six event columns of every kept event, repeats kept."""
-    timed, nulls = dedup_parts(events, keys, seconds, bucket_seconds)
-    return timed.select(*EVENT_COLUMNS).unionByName(expand_counted(nulls).select(*EVENT_COLUMNS))
+    return _repeated(dedup_counted(events, keys, seconds, bucket_seconds, copies_together), "_n").select(*EVENT_COLUMNS)
 
 
 def dedup_audit(events: DataFrame, keys: Sequence[str] = DEDUP_KEYS, seconds: float = DEDUP_SECONDS) -> DataFrame:
     """One row: rows before, rows kept and rows removed by :func:`dedup_events`."""
-    before = events.agg(F.count(F.lit(1)).alias("b")).select("b", F.lit(0).cast("long").alias("a"))
-    after = dedup_counted(events, keys, seconds).agg(F.coalesce(F.sum("_n"), F.lit(0)).cast("long").alias("a"))
-    both = before.unionByName(after.select(F.lit(0).cast("long").alias("b"), "a"))
-    totals = both.agg(F.sum("b").alias("count_before"), F.sum("a").alias("count_after"))
-    return totals.select(
-        F.col("count_before").cast("long").alias("count_before"),
-        F.col("count_after").cast("long").alias("count_after"),
-        (F.col("count_before") - F.col("count_after")).cast("long").alias("removed"),
-    )
+    ordered = _with_previous(events, keys, BUCKET_SECONDS, COPIES_TOGETHER)
+    before, after = (F.coalesce(F.sum(n), F.lit(0)).cast("long") for n in (F.col("_copies"), _kept_copies(seconds)))
+    totals = ordered.agg(before.alias("count_before"), after.alias("count_after"))
+    return totals.withColumn("removed", F.col("count_before") - F.col("count_after"))
 
 
 def previous_event_time(
     events: DataFrame,
     keys: Sequence[str] = DEDUP_KEYS,
-    bucket_seconds: int = BUCKET_SECONDS,
-    hot_rows: int = HOT_KEY_ROWS,
+    bucket_seconds: float = BUCKET_SECONDS,
+    copies_together: int = COPIES_TOGETHER,
 ) -> DataFrame:
-    """Every event with ``prev_time``, the time of the event before it in its key's order.
-
-    Only keys with more than ``hot_rows`` rows are split by time: one partial
-    aggregation finds them, and adaptive execution broadcasts their short list. Other
-    keys keep one window partition each, where ``lag`` is already exact; for hot keys
-    the first row of each time bucket takes the latest time of the key's previous
-    non-empty bucket from a per-(key, bucket) summary.
-    """
-    keys = list(keys)
-    distinct = collapse_copies(events)
-    hot = (
-        distinct.groupBy(*keys)
-        .agg(F.sum("_copies").alias("_rows"))
-        .where(F.col("_rows") > hot_rows)
-        .select(*[F.col(k).alias(f"_r_{k}") for k in keys], F.lit(True).alias("_hot"))
-    )
-    timed = _key_join(distinct.where(F.col("event_time").isNotNull()), hot, keys, how="left")
-    timed = _with_bucket(timed, bucket_seconds).withColumn("_b", F.when(F.col("_hot"), F.col("_b")).otherwise(F.lit(0)))
-    window = Window.partitionBy(*keys, "_b").orderBy(*_order_columns())
-    lagged = timed.withColumn("_prev", F.lag("event_time").over(window))
-
-    # Hot keys: latest time of the previous non-empty bucket of the same key.
-    hot_timed = timed.where(F.col("_hot"))
-    summary = hot_timed.groupBy(*keys, "_b").agg(F.max("event_time").alias("_bmax"))
-    summary = summary.withColumn("_prev_bucket", F.lag("_bmax").over(Window.partitionBy(*keys).orderBy("_b")))
-    summary = _renamed(summary.drop("_bmax"), keys + ["_b"])
-    needs_summary = F.col("_prev").isNull() & F.col("_hot")
-    firsts = _key_join(lagged.where(needs_summary), summary, keys, extra=["_b"], how="left")
-    firsts = firsts.withColumn("_prev", F.col("_prev_bucket")).drop("_prev_bucket")
-    first_copies = lagged.where(~needs_summary | needs_summary.isNull()).unionByName(firsts).select(
-        *EVENT_COLUMNS, F.col("_prev").alias("prev_time")
-    )
-    # Later copies of a timed row follow an identical row, so their predecessor time is
-    # their own time; they come straight from the collapsed rows, without the window.
-    later_copies = distinct.where(F.col("event_time").isNotNull() & (F.col("_copies") > 1)).select(
-        *EVENT_COLUMNS, F.col("event_time").alias("prev_time"), (F.col("_copies") - 1).alias("_n")
-    )
-
-    nulls = _null_time_rows(distinct, keys)
-    null_parts = nulls.select(
-        *EVENT_COLUMNS,
-        F.explode(
-            F.array(
-                F.struct(
-                    F.when(F.col("_is_first"), F.col("_last_time")).alias("prev_time"),
-                    F.lit(1).cast("long").alias("n"),
-                ),
-                F.struct(F.lit(None).cast("timestamp_ntz").alias("prev_time"), (F.col("_copies") - 1).alias("n")),
-            )
-        ).alias("_part"),
-    ).select(*EVENT_COLUMNS, "_part.prev_time", F.col("_part.n").alias("_n"))
-    repeated = later_copies.unionByName(null_parts).where(F.col("_n") > 0)
-    return first_copies.unionByName(expand_counted(repeated).select(*EVENT_COLUMNS, "prev_time"))
+    """Every event with ``prev_time``, the time of the event before it in its key's order."""
+    each = _repeated(_with_previous(events, keys, bucket_seconds, copies_together), "_copies")
+    # A later copy follows an identical row.
+    prev = F.when(F.col("_i") == 0, F.col("_prev")).otherwise(F.col("event_time"))
+    return each.select(*EVENT_COLUMNS, prev.alias("prev_time"))
 
 
-def event_gap_seconds(events: DataFrame, keys: Sequence[str] = DEDUP_KEYS, bucket_seconds: int = BUCKET_SECONDS) -> DataFrame:
+def event_gap_seconds(events: DataFrame, keys: Sequence[str] = DEDUP_KEYS, bucket_seconds: float = BUCKET_SECONDS) -> DataFrame:
     """Every event with ``gap_seconds`` since its predecessor, to the microsecond."""
     prev = previous_event_time(events, keys, bucket_seconds)
     gap = F.expr("timestampdiff(MICROSECOND, prev_time, event_time)") / F.lit(1_000_000.0)

@@ -13,6 +13,7 @@ from decimal import Decimal
 
 import duckdb
 import pytest
+from pyspark.sql import functions as F
 
 from eventlens.columns import EVENT_COLUMNS
 from eventlens.operators import dedup
@@ -71,11 +72,11 @@ def test_dedup_equals_plain_window(spark, seed, bucket):
 
 @pytest.mark.parametrize("seed", [4, 5])
 @pytest.mark.parametrize("bucket", [2, 5])
-@pytest.mark.parametrize("hot_rows", [0, 30, 1_000_000])
-def test_previous_time_equals_plain_window(spark, seed, bucket, hot_rows):
+@pytest.mark.parametrize("copies_together", [1, 30_000])
+def test_previous_time_equals_plain_window(spark, seed, bucket, copies_together):
     rows = _random_rows(seed)
     df = spark.createDataFrame(rows, SCHEMA).repartition(3)
-    got = dedup.previous_event_time(df, bucket_seconds=bucket, hot_rows=hot_rows).collect()
+    got = dedup.previous_event_time(df, bucket_seconds=bucket, copies_together=copies_together).collect()
     assert sorted((tuple(r) for r in got), key=repr) == _duck(rows, LAG)
 
 
@@ -114,15 +115,23 @@ def test_hot_key_is_spread_over_buckets(spark):
     rows = [(BASE + dt.timedelta(seconds=0.7 * i), "view", 1, Decimal(1), 1, "s") for i in range(15000)]
     rows += rows[:2000]
     df = spark.createDataFrame(rows, SCHEMA)
-    counted = dedup.dedup_counted(df)
-    plan = counted._jdf.queryExecution().executedPlan().toString()
-    assert "_b" in plan
     assert dedup.dedup_events(df).count() == 1
 
 
-def test_huge_group_of_null_time_copies_is_expanded_exactly(spark):
-    counted = spark.createDataFrame([("a", 100_000), ("b", 3), ("c", 1)], "k string, _n long")
-    out = dedup.expand_counted(counted, chunk=4096)
-    got = {r["k"]: r["count"] for r in out.groupBy("k").count().collect()}
-    assert got == {"a": 100_000, "b": 3, "c": 1}
-    assert out.columns == ["k"]
+def test_very_many_copies_without_a_time(spark):
+    # Made-up events: one repeated 100,000 times, after an event with a time.
+    rows = spark.range(100_000).selectExpr("CAST(NULL AS TIMESTAMP_NTZ) AS event_time", "'view' AS event_type")
+    rest = {"product_id": F.lit(1).cast("long"), "price": F.lit(1).cast("decimal(10,2)"), "user_id": F.lit(2).cast("long"), "user_session": F.lit("s")}
+    copies = rows.withColumns(rest)
+    events = copies.unionByName(copies.limit(1).withColumn("event_time", F.lit(BASE).cast("timestamp_ntz")))
+    assert dedup.dedup_events(events, copies_together=4096).count() == 100_000
+    prev = dedup.previous_event_time(events, copies_together=4096)
+    assert prev.count() == 100_001 and prev.where("prev_time IS NOT NULL").count() == 1
+    assert tuple(dedup.dedup_audit(events).first()) == (100_001, 100_000, 1)
+
+
+@pytest.mark.parametrize("job", [dedup.dedup_events, dedup.previous_event_time, dedup.dedup_audit])
+def test_events_are_read_once(spark, sf001, job):
+    result = job(spark.read.parquet(f"{sf001}/shop_events.parquet"))
+    result.collect()
+    assert result._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0].count("FileScan") == 1
