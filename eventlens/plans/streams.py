@@ -11,9 +11,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from eventlens.session import scratch_path
+from eventlens.columns import EVENT_COLUMNS, MONTHLY_TABLE_PATTERN
+from eventlens.operators.filters import filter_source_tables
+from eventlens.session import scratch_database, scratch_path
 from eventlens.sources.tables import read_table
-from eventlens.streaming import dedup as sdedup
+from eventlens.streaming import customers
 from eventlens.streaming import ingest as singest
 from eventlens.streaming import partials
 
@@ -50,8 +52,22 @@ def stream_monthly_sales(spark: SparkSession, folder: str, state: str | None = N
 def stream_dedup_events(spark: SparkSession, folder: str, state: str | None = None) -> DataFrame:
     """Events without repeats. With the ``state`` folder of an earlier call, only new files are read."""
     root = state or scratch_path(spark, "stream_dedup_events")
-    sdedup.start_stream_dedup(table_stream(spark, folder, "shop_events"), f"{root}/state", f"{root}/checkpoint").awaitTermination()
-    return sdedup.read_stream_dedup(spark, f"{root}/state")
+    stream = customers.arrivals(table_stream(spark, folder, "shop_events"))
+    customers.start_refresh(stream, f"{root}/state", f"{root}/checkpoint").awaitTermination()
+    return customers.read_customers(spark, f"{root}/state").select(*EVENT_COLUMNS)
+
+
+def refresh_customers(spark: SparkSession, folder: str, state: str | None = None) -> DataFrame:
+    """The customers table, updated by the events and catalog rows that have arrived.
+
+    With the ``state`` folder of an earlier call, only new files are read.
+    """
+    root = state or scratch_path(spark, "refresh_customers")
+    events = filter_source_tables(table_stream(spark, folder, "shop_events"), MONTHLY_TABLE_PATTERN)
+    stream = customers.arrivals(events, table_stream(spark, folder, "product_catalog"))
+    table = f"{scratch_database(spark, 'eventlens_refresh')}.customers"
+    customers.start_refresh(stream, f"{root}/state", f"{root}/checkpoint", table).awaitTermination()
+    return spark.table(table)
 
 
 def incremental_ingest_files(spark: SparkSession, folder: str, state: str | None = None) -> DataFrame:

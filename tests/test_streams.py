@@ -11,9 +11,10 @@ import duckdb
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from eventlens.columns import EVENT_COLUMNS
 from eventlens.plans import cleaning, reports, streams
 from eventlens.sources import export_files as ef
-from eventlens.streaming import dedup as sdedup
+from eventlens.streaming import customers
 from eventlens.streaming import ingest as singest
 from eventlens.streaming import partials
 from tests.compare import assert_same_rows
@@ -69,9 +70,9 @@ def test_dedup_stream_matches_batch(spark, data_root, folder_name):
     folder = f"{data_root}/{folder_name}"
     path = f"{folder}/shop_events.parquet"
     state = _run_in_two_phases(
-        spark, path, "event_time, user_session", lambda s, st: sdedup.start_stream_dedup(s, f"{st}/state", f"{st}/ck"), path
+        spark, path, "event_time, user_session", lambda s, st: customers.start_refresh(customers.arrivals(s), f"{st}/state", f"{st}/ck"), path
     )
-    assert_same_rows(sdedup.read_stream_dedup(spark, f"{state}/state"), folder, cleaning.DEDUP_EVENTS_SQL)
+    assert_same_rows(customers.read_customers(spark, f"{state}/state").select(*EVENT_COLUMNS), folder, cleaning.DEDUP_EVENTS_SQL)
 
 
 def test_incremental_ingest_matches_batch(spark, sf001):
