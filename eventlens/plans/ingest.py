@@ -17,7 +17,7 @@ def _lines(spark: SparkSession, folder: str) -> DataFrame:
 def ingest_export_files(spark: SparkSession, folder: str) -> DataFrame:
     """Load every listed file into its named table in a scratch database; return the status."""
     database = scratch_database(spark, "eventlens_ingest")
-    return ef.ingest(_lines(spark, folder), database)
+    return ef.ingest(_lines(spark, folder), database).select("file", "table_name", "kind", "loaded")
 
 
 def load_event_files(spark: SparkSession, folder: str) -> DataFrame:

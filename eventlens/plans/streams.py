@@ -71,8 +71,12 @@ def refresh_customers(spark: SparkSession, folder: str, state: str | None = None
 
 
 def incremental_ingest_files(spark: SparkSession, folder: str, state: str | None = None) -> DataFrame:
-    """Status of every export file. With the ``state`` folder of an earlier call, only new files are read."""
+    """Status of every export file, whose rows go to the named tables of a scratch database.
+
+    With the ``state`` folder of an earlier call, only new files are read.
+    """
     root = state or scratch_path(spark, "incremental_ingest_files")
+    database = scratch_database(spark, "eventlens_incremental")
     stream = table_stream(spark, folder, "export_lines")
-    singest.start_incremental_ingest(stream, f"{root}/state", f"{root}/checkpoint").awaitTermination()
-    return singest.read_ingest_status(spark, f"{root}/state")
+    singest.start_incremental_ingest(stream, f"{root}/state", f"{root}/checkpoint", database).awaitTermination()
+    return spark.table(f"{database}.{singest.STATUS_TABLE}")

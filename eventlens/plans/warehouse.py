@@ -8,21 +8,28 @@ the new one is complete.
 from __future__ import annotations
 
 import logging
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from py4j.protocol import Py4JJavaError
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from eventlens.columns import EVENT_COLUMNS, ITEM_COLUMNS, MONTHLY_TABLE_PATTERN
+from eventlens.columns import EVENT_COLUMNS, MONTHLY_TABLE_PATTERN
 from eventlens.operators import dedup
-from eventlens.operators.enrich import enrich_events, enrichment_coverage
+from eventlens.operators.enrich import enrich_events
 from eventlens.operators.filters import filter_source_tables
 from eventlens.session import scratch_database
-from eventlens.sources.csv_files import ingest_folders
+from eventlens.sources.csv_files import load_csv_folders
+from eventlens.sources.export_files import CUSTOMER, EVENT_FILE_SCHEMA, ITEM, ITEM_FILE_SCHEMA
 from eventlens.sources.sql import read_sql
-from eventlens.sources.tables import publish_table, read_table, replace_table
+from eventlens.sources.tables import publish_table, quoted, read_table, replace_table, table_properties
 
 log = logging.getLogger(__name__)
 
+# The stages of the customers build, and the table properties that hold their counts.
+STAGES = ("union", "deduplicate", "enrich")
+PROPERTY = "eventlens.stage"
+
 
 def union_monthly_rows(events: DataFrame, pattern: str = MONTHLY_TABLE_PATTERN) -> DataFrame:
     """The six event columns of rows loaded into a table matching ``pattern``; fails if none match."""
@@ -48,25 +55,43 @@ def union_matching_tables(spark: SparkSession, pattern: str = MONTHLY_TABLE_PATT
     return out
 
 
-def build_customers_frame(events: DataFrame, items: DataFrame, pattern: str = MONTHLY_TABLE_PATTERN) -> DataFrame:
-    """Union, de-duplicate and enrich, as one lazy plan."""
-    return enrich_events(dedup.dedup_events(union_monthly_rows(events, pattern)), items)
+def _metrics(observation: Observation) -> dict[str, int]:
+    """What was counted; nothing where Spark saw that a stage is empty and left it out."""
+    try:
+        return observation.get
+    except Py4JJavaError:
+        return {}
+
+
+def build_customers_table(events: DataFrame, items: DataFrame, table: str) -> None:
+    """De-duplicate and enrich the united events, and publish them as ``table``.
+
+    The rows of every stage are counted while the table is written, and the counts are
+    stored with it; :func:`stage_counts` returns them.
+    """
+    counts = {stage: Observation() for stage in STAGES}
+    rows, with_category = F.count(F.lit(1)).alias("rows"), F.count("category_id").alias("with_category")
+    united = events.select(*EVENT_COLUMNS).observe(counts["union"], rows)
+    kept = dedup.dedup_events(united).observe(counts["deduplicate"], rows)
+    finished = enrich_events(kept, items).observe(counts["enrich"], rows, with_category)
+
+    def measured() -> dict[str, str]:
+        found = {f"{PROPERTY}.{stage}.rows": "0" for stage in STAGES} | {f"{PROPERTY}.enrich.with_category": "0"}
+        found |= {f"{PROPERTY}.{stage}.{name}": str(n) for stage, count in counts.items() for name, n in _metrics(count).items()}
+        log.info("customers table %s: %s", table, found)
+        return found
 
+    publish_table(finished, table, "build", measured)
 
-def build_customers_table(events: DataFrame, items: DataFrame, table: str, pattern: str = MONTHLY_TABLE_PATTERN) -> dict:
-    """Write the customers table and report row counts after each stage."""
-    union_rows = union_monthly_rows(events, pattern)
-    publish_table(build_customers_frame(events, items, pattern), table)
-    written = events.sparkSession.table(table)
-    coverage = enrichment_coverage(written).first()
-    counts = {
-        "after_union": union_rows.count(),
-        "after_dedup": coverage["total"],
-        "after_enrichment": coverage["total"],
-        "with_category": coverage["with_category"],
-    }
-    log.info("customers table %s: %s", table, counts)
-    return counts
+
+def stage_counts(spark: SparkSession, table: str) -> DataFrame:
+    """Rows after each stage of the build that wrote ``table``, as stored with it."""
+    known = table_properties(spark, table)
+    rows = []
+    for stage in STAGES:
+        with_category = known.get(f"{PROPERTY}.{stage}.with_category")
+        rows.append((stage, int(known[f"{PROPERTY}.{stage}.rows"]), None if with_category is None else int(with_category)))
+    return spark.createDataFrame(rows, "stage string, row_count bigint, with_category bigint")
 
 
 BUILD_CUSTOMERS_SQL = """
@@ -85,12 +110,29 @@ FROM d LEFT JOIN i ON d.product_id = i.product_id
 """
 
 
+BUILD_STAGE_COUNTS_SQL = f"""
+WITH customers AS ({BUILD_CUSTOMERS_SQL})
+SELECT 'union' AS stage, count(*) AS row_count, CAST(NULL AS BIGINT) AS with_category FROM shop_events WHERE source_table LIKE 'data_202%'
+UNION ALL SELECT 'deduplicate', count(*), NULL FROM customers
+UNION ALL SELECT 'enrich', count(*), count(category_id) FROM customers
+"""
+
+
+def _build(spark: SparkSession, folder: str, database: str) -> str:
+    table = f"{scratch_database(spark, database)}.customers"
+    events = filter_source_tables(read_table(spark, folder, "shop_events"), MONTHLY_TABLE_PATTERN)
+    build_customers_table(events, read_table(spark, folder, "product_catalog"), table)
+    return table
+
+
 def build_customers(spark: SparkSession, folder: str) -> DataFrame:
     """Build the customers table in a scratch database and return its rows."""
-    database = scratch_database(spark, "eventlens_build")
-    table = f"{database}.customers"
-    build_customers_table(read_table(spark, folder, "shop_events"), read_table(spark, folder, "product_catalog"), table)
-    return spark.table(table)
+    return spark.table(_build(spark, folder, "eventlens_build"))
+
+
+def build_stage_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Build the customers table and return the rows counted after each stage."""
+    return stage_counts(spark, _build(spark, folder, "eventlens_stages"))
 
 
 def union_monthly_tables(spark: SparkSession, folder: str) -> DataFrame:
@@ -105,39 +147,31 @@ def _dedup_rows(current: DataFrame) -> DataFrame:
     return dedup.dedup_events(current.select(*EVENT_COLUMNS))
 
 
-def deduplicate_table_in_place(spark: SparkSession, table: str, fail_at: str | None = None) -> str:
+def deduplicate_table_in_place(spark: SparkSession, table: str) -> None:
     """Replace ``table`` with its own de-duplicated rows (six event columns).
 
     Readers of the name see the complete old or the complete new table throughout; a
     rerun after a stop finishes with the new table, and a second run changes nothing
     for rows with non-NULL times.
     """
-    return replace_table(_dedup_rows, spark, table, step="dedup", fail_at=fail_at)
+    replace_table(_dedup_rows, spark, table, "deduplicate")
 
 
-def build_customers_from_folders(
-    spark: SparkSession,
-    drop_folders: list[str],
-    database: str,
-    table: str = "customers",
-    pattern: str = MONTHLY_TABLE_PATTERN,
-) -> DataFrame:
-    """The whole build from CSV drop folders: ingest, union, de-duplicate, enrich.
+def build_customers_from_folders(spark: SparkSession, root: str, database: str, table: str = "customers", pattern: str = MONTHLY_TABLE_PATTERN) -> DataFrame:
+    """The whole build from the CSV files below ``root``: load, unite, de-duplicate, enrich.
 
-    Every listed file is loaded into its named table first; the monthly event tables
-    matching ``pattern`` are stacked, de-duplicated and joined with all loaded item
-    tables, and the result is published as ``database.table``.
+    Every event and item file is loaded into the table named after it in ``database``. The
+    event tables whose name matches ``pattern`` are united, and take their attributes from
+    the table ``item``. The result is published as ``table`` in the same database. A rerun
+    after a stop loads the files anew and replaces what the stopped run left.
     """
-    status = ingest_folders(spark, drop_folders, database)
-    item_tables = sorted(r["table_name"] for r in status.where("kind = 'item'").select("table_name").distinct().collect())
-    events = union_matching_tables(spark, pattern, database)
-    items = None
-    for name in item_tables:
-        frame = spark.table(f"{database}.{name}").select(*ITEM_COLUMNS)
-        items = frame if items is None else items.union(frame)
-    if items is None:
-        raise ValueError("no item table was loaded")
-    publish_table(enrich_events(dedup.dedup_events(events), items), f"{database}.{table}")
+    status = load_csv_folders(spark, root, database)
+    loaded = status.where(F.col("kind") == CUSTOMER).where(F.col("table_name").like(pattern))
+    names = [row["table_name"] for row in loaded.select("table_name").distinct().orderBy("table_name").collect()]
+    events = reduce(DataFrame.unionByName, (spark.table(f"{database}.{quoted(name)}") for name in names)) if names else spark.createDataFrame([], EVENT_FILE_SCHEMA)
+    has_items = not status.where((F.col("kind") == ITEM) & (F.col("table_name") == "item")).isEmpty()
+    items = spark.table(f"{database}.item") if has_items else spark.createDataFrame([], ITEM_FILE_SCHEMA)
+    build_customers_table(events, items, f"{database}.{table}")
     return spark.table(f"{database}.{table}")
 
 

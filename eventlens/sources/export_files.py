@@ -19,8 +19,10 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from eventlens.columns import EVENT_COLUMNS, ITEM_COLUMNS
 from eventlens.functions import csv_fields as cf
-from eventlens.session import scratch_path
+from eventlens.session import scratch_path, stored
+from eventlens.sources.tables import quoted
 
 # What counts as a number in a profiled column; a cast alone also takes "1d" and "2F".
 NUMBER_PATTERN = r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$"
@@ -49,6 +51,8 @@ EVENT_FILE_SCHEMA = (
     "user_id bigint, user_session string"
 )
 ITEM_FILE_SCHEMA = "product_id bigint, category_id bigint, category_code string, brand string"
+SCHEMAS = {CUSTOMER: EVENT_FILE_SCHEMA, ITEM: ITEM_FILE_SCHEMA}
+COLUMNS = {CUSTOMER: EVENT_COLUMNS, ITEM: ITEM_COLUMNS}
 
 
 def _name() -> Column:
@@ -94,18 +98,59 @@ def checked_lines(lines: DataFrame, force_kind: str | None = None) -> DataFrame:
     return data.withColumn("table_name", table_name()).withColumn("problem_at", problem)
 
 
-def file_status(lines: DataFrame) -> DataFrame:
-    """One row per listed file: file, table_name, kind, loaded."""
-    listed = lines.withColumn("kind", file_kind()).where(F.col("kind").isNotNull())
-    bad = checked_lines(lines).where(F.col("problem_at").isNotNull()).groupBy("file_path").agg(F.lit(True).alias("_bad"))
-    files = listed.groupBy("file_path").agg(F.first("kind").alias("kind"))
-    files = files.join(bad, "file_path", "left")
-    return files.select(
-        F.col("file_path").alias("file"),
-        table_name().alias("table_name"),
+def staged_lines(lines: DataFrame, force_kind: str | None = None) -> DataFrame:
+    """All lines of listed files, checked and typed once, and kept under the checkpoint root.
+
+    Each has its file, table and number, ``problem_at``, and the typed columns of both
+    kinds. The header has none of these values and no problem.
+    """
+    kind = F.lit(force_kind) if force_kind else file_kind()
+    headers = lines.where(F.col("line_no") == 1).withColumn("kind", kind).where(F.col("kind").isNotNull())
+    headers = headers.select("file_path", "line_no", "kind", table_name().alias("table_name"))
+    is_event = F.col("kind") == CUSTOMER
+    typed = checked_lines(lines, force_kind).select(
+        "file_path",
+        "line_no",
         "kind",
-        F.col("_bad").isNull().alias("loaded"),
+        "table_name",
+        "problem_at",
+        F.when(is_event, cf.timestamp_ntz_value(_t(1))).alias("event_time"),
+        F.when(is_event, _t(2)).alias("event_type"),
+        cf.long_value(F.when(is_event, _t(3)).otherwise(_t(1))).alias("product_id"),
+        F.when(is_event, cf.money_value(_t(4))).alias("price"),
+        F.when(is_event, cf.long_value(_t(5))).alias("user_id"),
+        F.when(is_event, F.lower(_t(6))).alias("user_session"),
+        F.when(~is_event, cf.long_value(_t(2))).alias("category_id"),
+        F.when(~is_event, _t(3)).alias("category_code"),
+        F.when(~is_event, _t(4)).alias("brand"),
     )
+    # One folder per table, so that loading many tables reads the rows once in all.
+    both = typed.unionByName(headers, allowMissingColumns=True).withColumn("folder", F.xxhash64("kind", "table_name"))
+    path = scratch_path(lines.sparkSession, "export-lines")
+    both.hint("rebalance", "folder").write.option("compression", "zstd").partitionBy("folder").parquet(path)
+    return lines.sparkSession.read.schema(both.schema).parquet(path)
+
+
+def load_status(staged: DataFrame, files: DataFrame | None = None) -> DataFrame:
+    """Per listed file: file, table_name, kind, loaded, row_count and first_bad_line.
+
+    ``files`` has the paths of all files, so that those without any line are reported too.
+    """
+    found = staged.groupBy("file_path", "kind").agg(
+        F.count_if(F.col("line_no") > 1).alias("rows"),
+        F.min(F.when(F.col("problem_at").isNotNull(), F.col("line_no"))).cast("long").alias("first_bad_line"),
+    )
+    if files is not None:
+        listed = files.select("file_path", file_kind().alias("kind")).where(F.col("kind").isNotNull())
+        found = listed.join(found, ["file_path", "kind"], "left")
+    loaded = F.col("first_bad_line").isNull()
+    rows = F.when(loaded, F.coalesce("rows", F.lit(0))).otherwise(0).cast("long")
+    return found.select(F.col("file_path").alias("file"), table_name().alias("table_name"), "kind", loaded.alias("loaded"), rows.alias("row_count"), "first_bad_line")
+
+
+def file_status(lines: DataFrame) -> DataFrame:
+    """One row per listed file: file, table_name, kind, loaded."""
+    return load_status(staged_lines(lines)).select("file", "table_name", "kind", "loaded")
 
 
 def invalid_lines(lines: DataFrame) -> DataFrame:
@@ -133,57 +178,36 @@ def _t(i: int) -> Column:
     return cf.field_text(F.col("fields"), i)
 
 
-def _loadable(lines: DataFrame, kind: str, force_kind: str | None = None) -> DataFrame:
-    checked = checked_lines(lines, force_kind).where(F.col("kind") == kind)
-    bad_files = checked.where(F.col("problem_at").isNotNull()).select("file_path").distinct()
-    # Files with an invalid line contribute nothing; adaptive execution broadcasts the
-    # bad-file list when its runtime size is small.
-    return checked.join(bad_files, "file_path", "left_anti")
+def loaded_rows(staged: DataFrame, kind: str) -> DataFrame:
+    """Typed rows of every valid file of one kind, tagged with table, file and line."""
+    rows = staged.where((F.col("kind") == kind) & (F.col("line_no") > 1))
+    # Files with an invalid line contribute nothing.
+    bad_files = staged.where(F.col("problem_at").isNotNull()).select("file_path").distinct()
+    return rows.join(bad_files, "file_path", "left_anti").select("table_name", "file_path", "line_no", *COLUMNS[kind])
 
 
 def event_file_rows(lines: DataFrame, force_kind: str | None = None) -> DataFrame:
     """Typed event rows of every valid customer file, tagged with table and line."""
-    rows = _loadable(lines, CUSTOMER, force_kind)
-    return rows.select(
-        "table_name",
-        "file_path",
-        "line_no",
-        cf.timestamp_ntz_value(_t(1)).alias("event_time"),
-        _t(2).alias("event_type"),
-        cf.long_value(_t(3)).alias("product_id"),
-        cf.money_value(_t(4)).alias("price"),
-        cf.long_value(_t(5)).alias("user_id"),
-        F.lower(_t(6)).alias("user_session"),
-    )
+    return loaded_rows(staged_lines(lines, force_kind), CUSTOMER)
 
 
 def item_file_rows(lines: DataFrame, force_kind: str | None = None) -> DataFrame:
     """Typed item rows of every valid item file, tagged with table and line."""
-    rows = _loadable(lines, ITEM, force_kind)
-    return rows.select(
-        "table_name",
-        "file_path",
-        "line_no",
-        cf.long_value(_t(1)).alias("product_id"),
-        cf.long_value(_t(2)).alias("category_id"),
-        _t(3).alias("category_code"),
-        _t(4).alias("brand"),
-    )
+    return loaded_rows(staged_lines(lines, force_kind), ITEM)
 
 
-def ingest(lines: DataFrame, database: str) -> DataFrame:
-    """Load every listed file into the table named after it and return the file status.
+def ingest(lines: DataFrame, database: str, files: DataFrame | None = None) -> DataFrame:
+    """Load every listed file into the table named after it; returns :func:`load_status`.
 
     Steps: every named table is created (empty) before any file is loaded; the rows of
     each loaded file are appended to its table; a failed file adds no rows and does not
     stop the others, so a table whose files all failed exists and is empty. The job
-    fails when no file is listed. The per-file status is checkpointed once, so the table
-    list and the returned status come from the same evaluation. Rows are typed in one
-    pass into a staging set partitioned by table under the checkpoint root, so loading N
-    tables reads the data once rather than N times.
+    fails when no file is listed. Only table names and one file of each reach Spark's
+    driver.
     """
     spark = lines.sparkSession
-    status = file_status(lines).checkpoint(eager=True)
+    staged = staged_lines(lines)
+    status = stored(load_status(staged, files), "load-status")
     named = status.groupBy("table_name").agg(F.collect_set("kind").alias("kinds"), F.min("file").alias("one"), F.max("file").alias("other")).collect()
     if not named:
         raise ValueError("no customer or item CSV file found in the drop folders")
@@ -193,37 +217,24 @@ def ingest(lines: DataFrame, database: str) -> DataFrame:
     tables = {row["table_name"]: row["kinds"][0] for row in named}
     refused = []
     for name, kind in sorted(tables.items()):
-        schema = EVENT_FILE_SCHEMA if kind == CUSTOMER else ITEM_FILE_SCHEMA
-        quoted = f"{database}.`{name.replace('`', '``')}`"
         try:
-            spark.sql(f"DROP TABLE IF EXISTS {quoted}")
-            spark.sql(f"CREATE TABLE {quoted} ({schema}) USING parquet")
+            spark.sql(f"DROP TABLE IF EXISTS {database}.{quoted(name)}")
+            spark.sql(f"CREATE TABLE {database}.{quoted(name)} ({SCHEMAS[kind]}) USING parquet")
         except AnalysisException:
             refused.append(name)
             del tables[name]
-    staging_root = scratch_path(spark, "ingest")
-    for kind, rows_of, schema in ((CUSTOMER, event_file_rows, EVENT_FILE_SCHEMA), (ITEM, item_file_rows, ITEM_FILE_SCHEMA)):
-        names = [n for n, k in tables.items() if k == kind]
-        if not names:
-            continue
-        # One pass types all rows of this kind into a staging set partitioned by table;
-        # each table then reads only its own partition.
-        staging = f"{staging_root}/{kind}"
-        cols = [c.split()[0] for c in schema.split(", ")]
-        rows = rows_of(lines).where(F.col("table_name").isin(names)).select("table_name", *cols)
-        rows.write.partitionBy("table_name").parquet(staging)
-        staged = spark.read.schema(f"{schema}, table_name string").parquet(staging)
-
-        def insert(name: str, staged=staged, cols=cols) -> None:
-            staged.where(F.col("table_name") == name).select(*cols).write.insertInto(f"{database}.{name}")
-
-        # The inserts are independent (each reads only its partition), so they run as
-        # concurrent jobs.
-        with ThreadPoolExecutor(max_workers=min(8, len(names))) as pool:
-            list(pool.map(insert, sorted(names)))
+
+    def insert(name: str) -> None:
+        kind = tables[name]
+        own = staged.where(F.col("folder") == F.xxhash64(F.lit(kind), F.lit(name))).where(F.col("table_name") == name)
+        loaded_rows(own, kind).select(*COLUMNS[kind]).write.insertInto(f"{database}.{quoted(name)}")
+
+    # The inserts are independent, each reading its own folder, so they run at the same time.
+    with ThreadPoolExecutor(max_workers=8) as pool:
+        list(pool.map(insert, sorted(tables)))
     if refused:
-        files = ", ".join(row["one"] for row in named if row["table_name"] in refused)
-        raise ValueError(f"all other files are loaded, but the catalog allows no table named after {files}")
+        listed = ", ".join(row["one"] for row in named if row["table_name"] in refused)
+        raise ValueError(f"all other files are loaded, but the catalog allows no table named after {listed}")
     return status
 
 

@@ -1,18 +1,22 @@
 """Reading the Parquet tables and writing warehouse tables safely.
 
-Table replacement keeps readers safe: the readable name is a view over a versioned
-physical table, and a swap is one ``CREATE OR REPLACE VIEW``. A reader of the name
-therefore always finds a complete old or a complete new table, and a rerun after a
-stop at any point finishes with the new one.
+The rows of a new version are written to a folder of their own, next to the table's earlier
+ones, and one catalog call then points the table at that folder. Readers of the name always
+find a complete old or a complete new table. The folders of earlier versions stay, for
+queries that still read them, until the warehouse is cleaned up.
 """
 
 from __future__ import annotations
 
-import time
+import uuid
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
-VERSION_SEPARATOR = "__v"
+# Table properties: the folder of a version that is complete but may not be the current one
+# yet, and the job that wrote it.
+NEXT_FOLDER = "eventlens.next_folder"
+NEXT_STEP = "eventlens.next_step"
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -20,112 +24,74 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
-def _split_name(name: str) -> tuple[str | None, str]:
-    if "." in name:
-        db, table = name.split(".", 1)
-        return db, table
-    return None, name
+def quoted(name: str) -> str:
+    """A table name's part as SQL text, whatever characters it has."""
+    return "`" + name.replace("`", "``") + "`"
 
 
-def table_exists(spark: SparkSession, name: str) -> bool:
-    return spark.catalog.tableExists(name)
+def table_properties(spark: SparkSession, name: str) -> dict[str, str]:
+    return {row["key"]: row["value"] for row in spark.sql(f"SHOW TBLPROPERTIES {name}").collect()}
 
 
-def _is_view(spark: SparkSession, name: str) -> bool:
-    db, table = _split_name(name)
-    for t in spark.catalog.listTables(db) if db else spark.catalog.listTables():
-        if t.name == table:
-            return t.tableType == "VIEW" or t.isTemporary
-    return False
+def _properties_sql(properties: Mapping[str, str]) -> str:
+    return ", ".join(f"'{key}' = '{value}'" for key, value in properties.items())
 
 
-def _versions(spark: SparkSession, name: str) -> list[str]:
-    db, table = _split_name(name)
-    prefix = f"{table}{VERSION_SEPARATOR}"
-    tables = spark.catalog.listTables(db) if db else spark.catalog.listTables()
-    found = [t.name for t in tables if t.name.startswith(prefix) and t.tableType != "VIEW"]
-    return sorted(f"{db}.{t}" if db else t for t in found)
+def _write_version(df: DataFrame, name: str) -> str:
+    """Writes the rows to a new folder in the table's database and returns it."""
+    catalog = df.sparkSession.catalog
+    database, _, table = name.rpartition(".")
+    location = catalog.getDatabase(database or catalog.currentDatabase()).locationUri
+    folder = f"{location}/{table.strip('`')}-{uuid.uuid4().hex}"
+    df.write.parquet(folder)
+    return folder
 
 
-def write_table(df: DataFrame, name: str) -> None:
-    """Drop the table if present and create it from ``df``."""
-    df.sparkSession.sql(f"DROP TABLE IF EXISTS {name}")
-    df.write.mode("overwrite").saveAsTable(name)
-
-
-def _properties(spark: SparkSession, name: str) -> dict[str, str]:
-    rows = spark.sql(f"SHOW TBLPROPERTIES {name}").collect()
-    return {r["key"]: r["value"] for r in rows}
+def _add_new_columns(df: DataFrame, name: str) -> None:
+    """Adds the columns that only ``df`` has; refuses any other change of the columns."""
+    spark = df.sparkSession
+    known = [(field.name, field.dataType) for field in spark.table(name).schema]
+    wanted = [(field.name, field.dataType) for field in df.schema]
+    if wanted[: len(known)] != known:
+        raise ValueError(f"{name} has other columns than its new version; write that under another name")
+    if added := wanted[len(known) :]:
+        spark.sql(f"ALTER TABLE {name} ADD COLUMNS ({', '.join(f'{quoted(column)} {kind.simpleString()}' for column, kind in added)})")
 
 
-def current_version(spark: SparkSession, name: str) -> str | None:
-    """The physical table behind the view ``name``, or None when it has none."""
-    if not table_exists(spark, name) or not _is_view(spark, name):
-        return None
-    return _properties(spark, name).get("eventlens.version")
+def _switch(spark: SparkSession, name: str, folder: str) -> None:
+    """Points the table at a complete folder, then forgets that this was still to do."""
+    spark.sql(f"ALTER TABLE {name} SET LOCATION '{folder}'")
+    spark.sql(f"ALTER TABLE {name} UNSET TBLPROPERTIES IF EXISTS ('{NEXT_FOLDER}', '{NEXT_STEP}')")
 
 
-def publish_table(df: DataFrame, name: str, fail_at: str | None = None, step: str | None = None) -> str:
-    """Write ``df`` as a new version of ``name`` and point ``name`` at it.
+def publish_table(df: DataFrame, name: str, step: str = "publish", properties: Callable[[], Mapping[str, str]] = dict) -> None:
+    """Makes ``df`` the content of the table ``name``, which it may read itself.
 
-    Steps: write the rows to a new staging table; swap it in under ``name`` with one
-    view replacement; only then drop older versions. ``df`` may read ``name`` itself.
-    The new version records ``step`` and the version it was derived from, so a rerun can
-    tell that an interrupted job had already swapped its result in. ``fail_at`` stops
-    the job after a step (``"staged"`` or ``"swapped"``) to exercise recovery. Returns
-    the physical table now behind ``name``.
+    An existing table keeps its columns, and new ones may follow them. ``properties`` is
+    called once the rows are written and gives table properties to store with them.
     """
     spark = df.sparkSession
-    if table_exists(spark, name) and not _is_view(spark, name):
-        _adopt_plain_table(spark, name)
-    source = current_version(spark, name)
-    older = _versions(spark, name)
-    staging = f"{name}{VERSION_SEPARATOR}{time.time_ns()}"
-    df.write.mode("overwrite").saveAsTable(staging)
-    props = {"eventlens.step": step or "", "eventlens.derived_from": source or ""}
-    spark.sql(f"ALTER TABLE {staging} SET TBLPROPERTIES ({_props_sql(props)})")
-    if fail_at == "staged":
-        raise RuntimeError("stopped after staging")
-    view_props = _props_sql({"eventlens.version": staging})
-    spark.sql(f"CREATE OR REPLACE VIEW {name} TBLPROPERTIES ({view_props}) AS SELECT * FROM {staging}")
-    if fail_at == "swapped":
-        raise RuntimeError("stopped after the swap")
-    for table in older:
-        spark.sql(f"DROP TABLE IF EXISTS {table}")
-    return staging
-
-
-def _props_sql(props: dict[str, str]) -> str:
-    return ", ".join(f"'{k}' = '{v}'" for k, v in props.items())
-
-
-def _adopt_plain_table(spark: SparkSession, name: str) -> None:
-    """Turn a plain table into the view-over-version layout.
-
-    A plain table cannot be replaced by a view in one step, so this is the one place
-    where the name is briefly absent; it happens once per table.
-    """
-    version = f"{name}{VERSION_SEPARATOR}{time.time_ns()}"
-    spark.sql(f"ALTER TABLE {name} RENAME TO {version}")
-    spark.sql(f"CREATE OR REPLACE VIEW {name} TBLPROPERTIES ({_props_sql({'eventlens.version': version})}) AS SELECT * FROM {version}")
-
-
-def replace_table(df_builder, spark: SparkSession, name: str, step: str = "rewrite", fail_at: str | None = None) -> str:
-    """Rewrite ``name`` from its own contents: ``df_builder(current) -> new rows``.
-
-    Safe to rerun after a stop at any point. A staged but unswapped version is dropped
-    by the next successful run. If the previous run of the same ``step`` already swapped
-    its result in but stopped before dropping its source, the rerun only drops the
-    leftovers, so it ends with that run's table instead of applying the step twice.
+    folder = _write_version(df, name)
+    if not spark.catalog.tableExists(name):
+        stored = _properties_sql({"eventlens.step": step, **properties()})
+        columns = ", ".join(f"{quoted(field.name)} {field.dataType.simpleString()}" for field in df.schema)
+        spark.sql(f"CREATE TABLE {name} ({columns}) USING parquet LOCATION '{folder}' TBLPROPERTIES ({stored})")
+        return
+    _add_new_columns(df, name)
+    record = _properties_sql({**properties(), NEXT_FOLDER: folder, NEXT_STEP: step})
+    spark.sql(f"ALTER TABLE {name} SET TBLPROPERTIES ({record})")
+    _switch(spark, name, folder)
+
+
+def replace_table(rewrite: Callable[[DataFrame], DataFrame], spark: SparkSession, name: str, step: str = "rewrite") -> None:
+    """Replaces the rows of a table by ``rewrite`` of them.
+
+    After a stop at any point the table is complete, and running the same ``step`` again
+    finishes the job. A result that was already complete is not computed twice, so a
+    rewrite that would change its own result is applied once.
     """
-    if not _is_view(spark, name):
-        _adopt_plain_table(spark, name)
-    current = current_version(spark, name)
-    leftovers = [t for t in _versions(spark, name) if t != current]
-    if current and leftovers:
-        props = _properties(spark, current)
-        if props.get("eventlens.step") == step and props.get("eventlens.derived_from") in leftovers:
-            for table in leftovers:
-                spark.sql(f"DROP TABLE IF EXISTS {table}")
-            return current
-    return publish_table(df_builder(spark.table(name)), name, fail_at=fail_at, step=step)
+    known = table_properties(spark, name)
+    if known.get(NEXT_STEP) == step:
+        _switch(spark, name, known[NEXT_FOLDER])
+    else:
+        publish_table(rewrite(spark.table(name)), name, step)

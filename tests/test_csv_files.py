@@ -52,12 +52,40 @@ def test_lines_round_trip_with_small_splits(spark, sf001, drop_root):
     assert got == set(want)
 
 
-def test_ingest_folders_matches_table_ingest(spark, sf001, drop_root):
+def test_load_of_folders_matches_table_ingest(spark, sf001, drop_root):
     db = scratch_database(spark, "eventlens_test_folders")
-    drops = [os.path.join(drop_root, d) for d in sorted(os.listdir(drop_root))]
-    status = {(_relative(drop_root, r["file"]), r["table_name"], r["kind"], r["loaded"]) for r in csv_files.ingest_folders(spark, drops, db).collect()}
+    status = csv_files.load_csv_folders(spark, drop_root, db).select("file", "table_name", "kind", "loaded")
     lines = spark.read.parquet(f"{sf001}/export_lines.parquet")
-    assert status == {tuple(r) for r in ef.file_status(lines).collect()}
+    assert {tuple(r) for r in status.collect()} == {tuple(r) for r in ef.file_status(lines).collect()}
+
+
+# Made-up files; the number names the first bad line.
+HEADER = "product_id,category_id,category_code,brand"
+ODD_FILES = {
+    "a/item/2022.csv": (f"{HEADER}\r\n1,2,x,\"\"\r\n3,,,", (True, 2, None)),
+    "a/item/1e5.csv": (f"{HEADER}\n1,2,x,y\n\n3,4,x\n", (False, 0, 3)),
+    "a/item/empty.csv": ("", (True, 0, None)),
+    "a/item/header only.csv": (HEADER, (True, 0, None)),
+    "a +%20é/customer/Data-2022 Dec.csv": ("h\n2022-10-01 00:00:00 UTC,view,1,2.005,3,\nx,view,1,2,3,\n", (False, 0, 3)),
+    "a/item/old/item.csv": ("not listed", None),
+    "a/item/notes.txt": ("not listed", None),
+    "b/item/long.csv": (HEADER + "\n" + "1,2,x,y\n" * 5_000 + "x,2,x,y\n" * 2, (False, 0, 5_002)),
+}
+
+
+def test_odd_files_and_their_first_bad_line(spark, tmp_path):
+    for path, (content, _) in ODD_FILES.items():
+        os.makedirs(os.path.dirname(tmp_path / path), exist_ok=True)
+        (tmp_path / path).write_bytes(content.encode())
+    db = scratch_database(spark, "eventlens_test_odd_files")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
+    try:
+        found = {row.file: (row.loaded, row.row_count, row.first_bad_line) for row in csv_files.load_csv_folders(spark, f"file://{tmp_path}/", db).collect()}
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert found == {path: status for path, (_, status) in ODD_FILES.items() if status}
+    assert {tuple(row) for row in spark.table(f"{db}.`2022`").collect()} == {(1, 2, "x", ""), (3, None, None, None)}
+    assert all(spark.table(f"{db}.`{name}`").isEmpty() for name in ("1e5", "empty", "header_only", "long", "data_2022_dec"))
 
 
 def test_missing_folders_fail_clearly(spark):
@@ -82,10 +110,10 @@ def test_build_customers_from_folders(spark, drop_root):
 
     db = scratch_database(spark, "eventlens_test_build_folders")
     drops = [os.path.join(drop_root, d) for d in sorted(os.listdir(drop_root))]
-    built = build_customers_from_folders(spark, drops, db)
+    built = build_customers_from_folders(spark, drop_root, db)
     events = csv_files.load_events_csv(spark, [os.path.join(d, "customer") for d in drops])
     events = events.where("table_name LIKE 'data_202%'").select(*built.columns[:6])
-    items = csv_files.load_items_csv(spark, [os.path.join(d, "item") for d in drops]).select("product_id", "category_id", "category_code", "brand")
+    items = csv_files.load_items_csv(spark, [os.path.join(d, "item") for d in drops]).where("table_name = 'item'")
     expected = enrich_events(dedup.dedup_events(events), items)
     assert built.exceptAll(expected).count() == 0 and expected.exceptAll(built).count() == 0
 

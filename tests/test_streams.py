@@ -13,6 +13,8 @@ from pyspark.errors import StreamingQueryException
 
 from eventlens.columns import EVENT_COLUMNS
 from eventlens.plans import cleaning, reports, streams
+from eventlens.plans.ingest import ingest_export_files
+from eventlens.session import scratch_database
 from eventlens.sources import export_files as ef
 from eventlens.streaming import customers
 from eventlens.streaming import ingest as singest
@@ -104,6 +106,33 @@ def test_unchanged_file_is_not_loaded_twice(spark, sf001):
     assert singest.read_ingested_rows(spark, f"{state}/state").count() == once
 
 
+def test_named_tables_follow_the_latest_version_of_each_file(spark, tmp_path):
+    database = scratch_database(spark, "eventlens_test_versions")
+    path = "drop/item/2022 a-b.csv"
+
+    def arrive(brand):
+        # Made-up file: a header and one product, or a line that is no number.
+        lines = [(1, path, 1, "product_id,category_id,category_code,brand"), (2, path, 2, f"{brand},5,x,{brand}")]
+        spark.createDataFrame(lines, "line_id long, file_path string, line_no int, line string").coalesce(1).write.mode("append").parquet(f"{tmp_path}/in")
+        stream = spark.readStream.schema("line_id long, file_path string, line_no int, line string").parquet(f"{tmp_path}/in")
+        singest.start_incremental_ingest(stream, f"{tmp_path}/state", f"{tmp_path}/ck", database).awaitTermination()
+        status = spark.table(f"{database}.{singest.STATUS_TABLE}").collect()
+        return [row.product_id for row in spark.table(f"{database}.`2022_a_b`").collect()], [tuple(row) for row in status]
+
+    for brand in (1, 2, 1):
+        assert arrive(brand) == ([brand], [(path, "2022_a_b", "item", True)])
+    assert arrive("none") == ([], [(path, "2022_a_b", "item", False)])
+
+
+def test_incremental_ingest_fills_the_tables_of_the_batch_ingest(spark, sf0001):
+    status = streams.incremental_ingest_files(spark, sf0001).collect()
+    assert {tuple(row) for row in status} == {tuple(row) for row in ingest_export_files(spark, sf0001).collect()}
+    for name in {row["table_name"] for row in status}:
+        one, other = spark.table(f"eventlens_incremental.{name}"), spark.table(f"eventlens_ingest.{name}")
+        assert one.schema.simpleString() == other.schema.simpleString()
+        assert one.exceptAll(other).isEmpty() and other.exceptAll(one).isEmpty()
+
+
 def test_batch_replayed_after_a_crash_counts_once(spark, sf001):
     path = f"{sf001}/shop_events.parquet"
     staging = tempfile.mkdtemp(prefix="eventlens-src-")

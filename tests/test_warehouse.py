@@ -5,6 +5,8 @@ from __future__ import annotations
 import pytest
 
 from eventlens.columns import EVENT_COLUMNS
+from eventlens.operators.dedup import dedup_events
+from eventlens.operators.enrich import enrich_events
 from eventlens.plans import cleaning, warehouse
 from eventlens.session import scratch_database
 from eventlens.sources.sql import read_sql
@@ -18,36 +20,73 @@ def test_build_customers_matches_sql(spark, data_root, folder_name):
     assert_same_rows(warehouse.build_customers(spark, folder), folder, warehouse.BUILD_CUSTOMERS_SQL)
 
 
-def test_build_reports_stage_counts(spark, sf001):
+@pytest.mark.parametrize("folder_name", ["sf0.01", "odd"])
+def test_stage_counts_match_sql(spark, data_root, folder_name):
+    folder = f"{data_root}/{folder_name}"
+    assert_same_rows(warehouse.build_stage_counts(spark, folder), folder, warehouse.BUILD_STAGE_COUNTS_SQL)
+
+
+def test_stage_counts_show_a_join_that_adds_rows(spark, sf0001, monkeypatch):
     db = scratch_database(spark, "eventlens_test_build")
-    events, items = read_table(spark, sf001, "shop_events"), read_table(spark, sf001, "product_catalog")
-    counts = warehouse.build_customers_table(events, items, f"{db}.customers")
-    assert counts["after_union"] == events.where("source_table LIKE 'data_202%'").count()
-    assert counts["after_dedup"] == spark.table(f"{db}.customers").count() <= counts["after_union"]
+    events, items = read_table(spark, sf0001, "shop_events"), read_table(spark, sf0001, "product_catalog")
+    monkeypatch.setattr(warehouse, "enrich_events", lambda kept, _: enrich_events(kept.unionAll(kept), items))
+    warehouse.build_customers_table(events, items, f"{db}.doubled")
+    counts = {row.stage: row.row_count for row in warehouse.stage_counts(spark, f"{db}.doubled").collect()}
+    assert counts["union"] == events.count() and counts["enrich"] == 2 * dedup_events(events).count()
+    # Without any event, every stage has none.
+    warehouse.build_customers_table(events.limit(0), items, f"{db}.doubled")
+    assert [row.row_count for row in warehouse.stage_counts(spark, f"{db}.doubled").collect()] == [0, 0, 0]
+
+
+class StoppingSession:
+    """A session that stops the job after so many SQL statements, to see what readers find then."""
+
+    def __init__(self, monkeypatch, spark, statements):
+        self.left, run = statements, type(spark).sql
+
+        def sql(session, *args, **kwargs):
+            if self.left == 0:
+                raise RuntimeError("made-up stop")
+            self.left -= 1
+            return run(session, *args, **kwargs)
+
+        monkeypatch.setattr(type(spark), "sql", sql)
 
 
-@pytest.mark.parametrize("stop", ["staged", "swapped"])
-def test_in_place_dedup_survives_a_stop(spark, sf001, stop):
+@pytest.mark.parametrize("published", [True, False])
+def test_in_place_dedup_survives_a_stop_after_any_statement(spark, sf0001, monkeypatch, published):
     db = scratch_database(spark, "eventlens_test_inplace")
-    table = f"{db}.customers_{stop}"
-    events = read_table(spark, sf001, "shop_events").select(*EVENT_COLUMNS)
-    publish_table(events, table)
-    before = spark.table(table).count()
-    after = cleaning.dedup_events(spark, sf001).count()
-    with pytest.raises(RuntimeError):
-        warehouse.deduplicate_table_in_place(spark, table, fail_at=stop)
-    # After the stop a reader finds a complete table: the old one or the new one.
-    assert spark.table(table).count() in (before, after)
-    if stop == "staged":
-        assert spark.table(table).count() == before
-    warehouse.deduplicate_table_in_place(spark, table)
-    assert_same_rows(spark.table(table), sf001, cleaning.DEDUP_EVENTS_SQL)
-    leftovers = [t.name for t in spark.catalog.listTables(db) if t.name.startswith(f"customers_{stop}__v")]
-    assert len(leftovers) == 1
-    # A second run changes nothing for rows with non-NULL times.
-    warehouse.deduplicate_table_in_place(spark, table)
-    timed_sql = f"SELECT * FROM ({cleaning.DEDUP_EVENTS_SQL}) WHERE event_time IS NOT NULL"
-    assert_same_rows(spark.table(table).where("event_time IS NOT NULL"), sf001, timed_sql)
+    events = read_table(spark, sf0001, "shop_events").select(*EVENT_COLUMNS)
+    before, after = events.count(), dedup_events(events).count()
+    for statements in range(6):
+        table = f"{db}.customers_{published}_{statements}".lower()
+        if published:
+            publish_table(events, table)
+        else:
+            events.write.saveAsTable(table)
+        with monkeypatch.context() as patch:
+            StoppingSession(patch, spark, statements)
+            try:
+                warehouse.deduplicate_table_in_place(spark, table)
+                finished = True
+            except RuntimeError:
+                finished = False
+        # After the stop a reader finds a complete table: the old one or the new one.
+        assert spark.table(table).count() in (before, after)
+        if not finished:
+            warehouse.deduplicate_table_in_place(spark, table)
+        assert_same_rows(spark.table(table), sf0001, cleaning.DEDUP_EVENTS_SQL)
+    assert finished
+
+
+def test_new_columns_follow_and_others_are_refused(spark):
+    table = f"{scratch_database(spark, 'eventlens_test_columns')}.t"
+    publish_table(spark.range(3), table)
+    publish_table(spark.range(4).selectExpr("id", "id * 2 AS twice"), table)
+    assert spark.table(table).selectExpr("sum(twice)").first()[0] == 12
+    with pytest.raises(ValueError, match="other columns"):
+        publish_table(spark.range(4).selectExpr("id AS other"), table)
+    assert spark.table(table).count() == 4
 
 
 def test_union_leaves_table_untouched_without_match(spark, sf001):
