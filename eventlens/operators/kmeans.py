@@ -25,7 +25,6 @@ choice whatever the partitioning.
 
 from __future__ import annotations
 
-import math
 import sys
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, field
@@ -41,7 +40,10 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 TOL = 1e-4
 MAX_ITER = 300
-_NULL_ID = np.uint64(0x5DEECE66D)
+# Stands for a missing id in the random draws.
+_NULL_ID = 0x5DEECE66D
+# Candidates per centre: the same for every k, so that a fit does not depend on the others.
+TRIALS = 4
 # Points per NumPy block, so the (starts x points x centres) distance block stays small.
 _SLICE = 2048
 
@@ -84,9 +86,7 @@ def _uniform(ids: np.ndarray, seed: int, step: int, trial: int) -> np.ndarray:
 
 
 def _ids(pdf: pd.DataFrame) -> np.ndarray:
-    raw = pdf["_id"]
-    ids = raw.fillna(0).astype("int64").to_numpy().view(np.uint64)
-    return np.where(raw.isna().to_numpy(), _NULL_ID, ids)
+    return pdf["_id"].to_numpy(np.int64).view(np.uint64)
 
 
 def _padded(restarts: Sequence[Restart], width: int, d: int) -> tuple[np.ndarray, np.ndarray]:
@@ -114,7 +114,9 @@ def _slices(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 
 def _points(points: DataFrame, cols: Sequence[str]) -> DataFrame:
-    return points.select(F.col("user_id").alias("_id"), *[F.col(c).cast("double") for c in cols])
+    # Without a NULL, ids stay whole numbers in pandas.
+    ids = F.coalesce(F.col("user_id").cast("long"), F.lit(_NULL_ID))
+    return points.select(ids.alias("_id"), *[F.col(c).cast("double") for c in cols])
 
 
 def _sums_pass(points: DataFrame, cols: Sequence[str], restarts: Sequence[Restart], squares: bool) -> dict:
@@ -246,7 +248,7 @@ def fit_kmeans_many(
     ``points`` needs ``user_id`` (the draw's hash input) and the feature ``cols``.
     """
     restarts = [Restart(k=k, seed=s) for k in ks for s in seeds]
-    _seed(points, cols, restarts, trials=2 + int(math.log(max(ks))))
+    _seed(points, cols, restarts, TRIALS)
     # Convergence threshold relative to the data's spread, as the mean feature variance.
     variances = points.agg(*[F.var_pop(c).alias(c) for c in cols]).first()
     tol = tol * (sum(variances[c] or 0.0 for c in cols) / len(cols) or 1.0)

@@ -11,7 +11,6 @@ hashes of the user, so the partitioning does not change the fit.
 
 from __future__ import annotations
 
-import os
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -110,21 +109,25 @@ def fit_many(
         results = kmeans.fit_kmeans_many(points, z, missing, seeds, max_iter=max_iter)
         cached = {**cached, **{k: Fit(k, results[k], scaling, points) for k in missing}}
         _FITS[key] = cached
+        while len(_FITS) > _FITS_KEPT:
+            del _FITS[next(iter(_FITS))]
     return {k: cached[k] for k in ks}
 
 
+# Fits of this session by input; the oldest go first.
 _FITS: dict[tuple, dict[int, Fit]] = {}
+_FITS_KEPT = 8
 
 
 def _input_key(features: DataFrame, settings: tuple) -> tuple:
     """Identity of a feature plan: session, plan hash, input files and their change times."""
-    files = tuple(sorted(features.inputFiles()))
+    context = features.sparkSession.sparkContext
     stamps = []
-    for f in files:
-        local = f[len("file:"):] if f.startswith("file:") else f
-        stamps.append(os.path.getmtime(local) if os.path.exists(local) else None)
-    app = features.sparkSession.sparkContext.applicationId
-    return (app, features.semanticHash(), files, tuple(stamps), settings)
+    for uri in sorted(features.inputFiles()):
+        path = context._jvm.org.apache.hadoop.fs.Path(context._jvm.java.net.URI(uri))
+        status = path.getFileSystem(context._jsc.hadoopConfiguration()).getFileStatus(path)
+        stamps.append((uri, status.getModificationTime(), status.getLen()))
+    return (context.applicationId, features.semanticHash(), tuple(stamps), settings)
 
 
 def kmeans_fit(features: DataFrame, k: int = 5, n_init: int = 10, seed: int = SEED, **kw) -> Fit:
@@ -215,6 +218,36 @@ def segment_centroids(fit: Fit, cols: Sequence[str] = FEATURES) -> DataFrame:
     return fit.points.sparkSession.createDataFrame(rows, schema)
 
 
+MODEL_SCHEMA = "customer_category string, center array<double>, mean array<double>, deviation array<double>"
+
+
+def segment_model(fit: Fit, names: Sequence[str] = SEGMENT_NAMES, cols: Sequence[str] = FEATURES) -> DataFrame:
+    """What it takes to name buyers later: per segment its centre, and the scaling of the features.
+
+    Segments are named by ascending mean of the features, as :func:`name_segments` does.
+    """
+    mean, deviation = ([float(values[c]) for c in cols] for values in (fit.scaling.means, fit.scaling.deviations))
+    centres = [[float(z) * d + m for z, d, m in zip(fit.result.means[i], deviation, mean, strict=True)] for i in _canonical_order(fit)]
+    rows = [(name, centre, mean, deviation) for name, centre in zip(names, centres, strict=True)]
+    return fit.points.sparkSession.createDataFrame(rows, MODEL_SCHEMA)
+
+
+def score_segments(features: DataFrame, model: DataFrame, cols: Sequence[str] = FEATURES) -> DataFrame:
+    """Every buyer with the name and centre of the nearest segment of a saved model.
+
+    Nothing is fitted, and each buyer is judged alone, so any part of the buyers gets the
+    same names. The model has one row per segment, so it is read into the plan.
+    """
+    choices = []
+    for row in sorted(model.collect()):
+        parts = [F.pow((F.col(c).cast("double") - row.center[i]) / row.deviation[i], F.lit(2)) for i, c in enumerate(cols)]
+        centre = [F.lit(value) for value in row.center]
+        choices.append(F.struct(sum(parts[1:], parts[0]).alias("distance"), F.lit(row.customer_category).alias("name"), F.array(*centre).alias("center")))
+    nearest = features.withColumn("_nearest", F.array_min(F.array(*choices)))
+    centres = [F.col("_nearest.center")[i].alias(name) for i, name in enumerate(("center_frequency", "center_spent"))]
+    return nearest.select("user_id", *cols, F.col("_nearest.name").alias("customer_category"), *centres)
+
+
 def kmeans_assign(features: DataFrame, k: int = 5, seed: int = SEED, n_init: int = 10) -> DataFrame:
     """Every feature user with its cluster from the best of ``n_init`` starts."""
     return assignments(kmeans_fit(features, k=k, n_init=n_init, seed=seed))

@@ -7,9 +7,11 @@ k = 5; the elbow job only reports the k the inertia curve suggests.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from eventlens.operators import aggregates as agg
 from eventlens.operators import segments as seg
+from eventlens.session import scratch_path
 from eventlens.sources.tables import read_table
 
 K = 5
@@ -17,6 +19,8 @@ CURVE_KS = range(2, 11)
 # Restarts per k: the best of these seeded fits is kept.
 RESTARTS = 10
 CURVE_RESTARTS = 10
+# Saved segments are learnt from the events before this time.
+LEARN_UNTIL = "2023-02-01 00:00:00"
 
 
 def _features(spark: SparkSession, folder: str) -> DataFrame:
@@ -78,3 +82,16 @@ def segment_centroids(spark: SparkSession, folder: str) -> DataFrame:
 def segment_customers(spark: SparkSession, folder: str) -> DataFrame:
     """From raw events to a named segment for every buyer."""
     return name_segments(spark, folder).select("user_id", "purchase_frequency", "total_spent", "customer_category")
+
+
+def save_segments(events: DataFrame, path: str) -> None:
+    """Fit the segmentation to the buyers of ``events`` and save it as a small table at ``path``."""
+    fit = seg.kmeans_fit(agg.user_features(events), k=K, n_init=RESTARTS)
+    seg.segment_model(fit).coalesce(1).write.mode("errorifexists").parquet(path)
+
+
+def score_saved_segments(spark: SparkSession, folder: str) -> DataFrame:
+    """Name every buyer by a segmentation that was fitted to earlier events and saved."""
+    path = scratch_path(spark, "segment-model")
+    save_segments(read_table(spark, folder, "shop_events").where(F.col("event_time") < F.lit(LEARN_UNTIL).cast("timestamp_ntz")), path)
+    return seg.score_segments(_features(spark, folder), spark.read.schema(seg.MODEL_SCHEMA).parquet(path))

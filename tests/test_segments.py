@@ -8,8 +8,12 @@ import numpy as np
 import pytest
 
 from eventlens.columns import SEGMENT_NAMES
+from eventlens.operators import kmeans
 from eventlens.operators import segments as seg
+from eventlens.operators.aggregates import user_features
 from eventlens.plans import segments as jobs
+from eventlens.session import scratch_path
+from eventlens.sources.tables import read_table
 from tests.compare import assert_same_rows, duck_rows
 
 CENTRES = [(2, 10), (20, 200), (40, 500), (70, 900), (120, 2000)]
@@ -134,3 +138,42 @@ def test_fit_does_not_depend_on_partitioning(spark, sf001):
     a = seg.assignments(seg.fit_many(features, [5], n_init=3, partitions=3)[5])
     b = seg.assignments(seg.fit_many(features, [5], n_init=3, partitions=11)[5])
     assert {r["user_id"]: r["cluster"] for r in a.collect()} == {r["user_id"]: r["cluster"] for r in b.collect()}
+
+
+def test_saved_model_scores_any_part_the_same_without_a_fit(spark, sf001, monkeypatch):
+    whole = jobs.score_saved_segments(spark, sf001).collect()
+    events = read_table(spark, sf001, "shop_events")
+    features = user_features(events)
+    assert {(r.user_id, r.purchase_frequency, r.total_spent) for r in whole} == {tuple(r) for r in features.collect()}
+    centres = {(r.customer_category, r.center_frequency, r.center_spent) for r in whole}
+    assert len({name for name, _, _ in centres}) == len(centres) <= 5
+
+    # The nearest centre, in the scaling of the earlier events.
+    early = user_features(events.where("event_time < TIMESTAMP_NTZ'2023-02-01 00:00:00'")).toPandas()
+    scale = np.array([early.purchase_frequency.std(ddof=0), early.total_spent.astype(float).std(ddof=0)])
+    path = scratch_path(spark, "test-model")
+    jobs.save_segments(events.where("event_time < TIMESTAMP_NTZ'2023-02-01 00:00:00'"), path)
+    monkeypatch.setattr(kmeans, "fit_kmeans_many", None)
+    model = spark.read.parquet(path)
+    saved = {r.customer_category: np.array(r.center) for r in model.collect()}
+    assert set(saved) == set(SEGMENT_NAMES)
+    for r in whole:
+        away = {name: (((np.array([r.purchase_frequency, float(r.total_spent)]) - c) / scale) ** 2).sum() for name, c in saved.items()}
+        assert away[r.customer_category] <= min(away.values()) * (1 + 1e-9) + 1e-12
+    part = seg.score_segments(features.where("user_id % 7 = 1"), model).collect()
+    assert part and set(part) <= set(whole)
+
+
+def test_too_few_points_are_refused(spark, tmp_path):
+    with pytest.raises(ValueError, match="at least 5 distinct"):
+        jobs.save_segments(spark.createDataFrame([], "event_type string, user_id long, price decimal(10,2)"), f"{tmp_path}/model")
+
+
+def test_fit_does_not_depend_on_other_calls_or_on_missing_ids(spark):
+    # Ids beyond 2**53 differ only in digits that a float would lose.
+    rows = [(2**60 + i, float(i % 37), float(i * i % 101)) for i in range(400)]
+    points = spark.createDataFrame(rows, "user_id long, a double, b double")
+    alone = kmeans.fit_kmeans(points, ["a", "b"], 5, [1, 2])
+    assert kmeans.fit_kmeans_many(points, ["a", "b"], [3, 5, 9], [1, 2])[5] == alone
+    draws = [kmeans._ids(pdf) for pdf in (kmeans._points(points, ["a"]).toPandas(), kmeans._points(points.unionByName(spark.createDataFrame([(None, 1.0, 1.0)], points.schema)), ["a"]).toPandas())]
+    assert len(set(draws[0])) == 400 and len(set(draws[1])) == 401
