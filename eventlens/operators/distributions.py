@@ -2,7 +2,8 @@
 
 These are the numbers behind the price and basket charts, computed as Spark jobs. The
 quartiles come from :mod:`eventlens.operators.quantiles`; everything else is one
-aggregation over the values with the quartiles as literals.
+aggregation over the same stored value counts, with the quartiles as literals, so that the
+values are read once.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ from pyspark.sql.types import NumericType
 
 from eventlens.columns import HISTOGRAM_BINS
 from eventlens.operators.aggregates import user_average_basket
-from eventlens.operators.quantiles import exact_quantiles
+from eventlens.operators.quantiles import exact_quantiles, value_counts
 
 QUARTILES = (0.25, 0.5, 0.75)
 # Relative rank error of the quantile sketch is 1 / SKETCH_ACCURACY.
@@ -28,12 +29,15 @@ def _dbl(value) -> F.Column:
 
 def describe(values: DataFrame, col: str) -> DataFrame:
     """count, mean, sample std, min, q1, median, q3, max of the non-NULL values."""
-    n, q = exact_quantiles(values, col, QUARTILES)
-    v = F.col(col)
-    return values.agg(
-        F.count(v).cast("long").alias("count"),
-        F.try_divide(F.sum(v).cast("double"), F.count(v).cast("double")).alias("mean"),
-        F.stddev_samp(v.cast("double")).alias("std"),
+    counts = value_counts(values, col)
+    _, q = exact_quantiles(counts, QUARTILES)
+    v, n = F.col("v"), F.col("n")
+    mean = counts.agg(F.try_divide(F.sum(v * n).cast("double"), F.sum(n).cast("double"))).first()[0]
+    squares = F.sum(F.pow(v.cast("double") - _dbl(mean), F.lit(2)) * n)
+    return counts.agg(
+        F.coalesce(F.sum(n), F.lit(0)).cast("long").alias("count"),
+        _dbl(mean).alias("mean"),
+        F.sqrt(F.try_divide(squares, F.sum(n).cast("double") - 1)).alias("std"),
         F.min(v).cast("double").alias("min"),
         _dbl(q[0.25]).alias("q1"),
         _dbl(q[0.5]).alias("median"),
@@ -42,12 +46,11 @@ def describe(values: DataFrame, col: str) -> DataFrame:
     )
 
 
-def _fences(values: DataFrame, col: str) -> tuple[int, dict, float | None, float | None]:
-    n, q = exact_quantiles(values, col, QUARTILES)
-    if n == 0:
-        return n, q, None, None
-    iqr = q[0.75] - q[0.25]
-    return n, q, q[0.25] - 1.5 * iqr, q[0.75] + 1.5 * iqr
+def _fences(counts: DataFrame) -> tuple[dict, F.Column, F.Column]:
+    """Quartiles, and the values 1.5 interquartile ranges beyond the box; NULL without values."""
+    n, q = exact_quantiles(counts, QUARTILES)
+    reach = 1.5 * (q[0.75] - q[0.25]) if n else None
+    return q, _dbl(q[0.25] - reach if n else None), _dbl(q[0.75] + reach if n else None)
 
 
 def box_stats(values: DataFrame, col: str) -> DataFrame:
@@ -59,20 +62,13 @@ def box_stats(values: DataFrame, col: str) -> DataFrame:
     [fence, q1]), the values below it are exactly those below the fence, so a single
     aggregation gives whiskers and outliers together.
     """
-    n, q, lo_fence, hi_fence = _fences(values, col)
-    v = F.col(col).cast("double")
-    if n == 0:
-        empty = F.lit(None).cast("double")
-        return values.agg(F.count(F.col(col)).alias("_n")).select(
-            empty.alias("whisker_lo"), empty.alias("q1"), empty.alias("median"), empty.alias("q3"),
-            empty.alias("whisker_hi"), F.lit(0).cast("long").alias("n_outliers"),
-        )
-    q1, q3 = _dbl(q[0.25]), _dbl(q[0.75])
-    lf, hf = _dbl(lo_fence), _dbl(hi_fence)
-    stats = values.agg(
-        F.min(F.when(v >= lf, v)).alias("_lo"),
-        F.max(F.when(v <= hf, v)).alias("_hi"),
-        F.count(F.when((v < lf) | (v > hf), True)).alias("_out"),
+    counts = value_counts(values, col)
+    q, low, high = _fences(counts)
+    v, q1, q3 = F.col("v").cast("double"), _dbl(q[0.25]), _dbl(q[0.75])
+    stats = counts.agg(
+        F.min(F.when(v >= low, v)).alias("_lo"),
+        F.max(F.when(v <= high, v)).alias("_hi"),
+        F.sum(F.when((v < low) | (v > high), F.col("n"))).alias("_out"),
     )
     return stats.select(
         F.least(F.coalesce("_lo", q1), q1).alias("whisker_lo"),
@@ -80,18 +76,16 @@ def box_stats(values: DataFrame, col: str) -> DataFrame:
         _dbl(q[0.5]).alias("median"),
         q3.alias("q3"),
         F.greatest(F.coalesce("_hi", q3), q3).alias("whisker_hi"),
-        F.col("_out").cast("long").alias("n_outliers"),
+        F.coalesce("_out", F.lit(0)).cast("long").alias("n_outliers"),
     )
 
 
 def outliers(values: DataFrame, col: str) -> DataFrame:
     """Each distinct value beyond the box-plot whiskers, with its number of occurrences."""
-    n, _, lo_fence, hi_fence = _fences(values, col)
-    v = F.col(col)
-    if n == 0:
-        return values.where(F.lit(False)).groupBy(v.alias(col)).agg(F.count(F.lit(1)).cast("long").alias("count"))
-    beyond = (v.cast("double") < _dbl(lo_fence)) | (v.cast("double") > _dbl(hi_fence))
-    return values.where(beyond).groupBy(v.alias(col)).agg(F.count(F.lit(1)).cast("long").alias("count"))
+    counts = value_counts(values, col)
+    _, low, high = _fences(counts)
+    v = F.col("v").cast("double")
+    return counts.where((v < low) | (v > high)).select(F.col("v").alias(col), F.col("n").cast("long").alias("count"))
 
 
 def approx_quartiles(values: DataFrame, col: str, accuracy: int = SKETCH_ACCURACY) -> DataFrame:

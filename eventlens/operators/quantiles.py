@@ -1,14 +1,10 @@
 """Exact order statistics without gathering the values in one place.
 
-``percentile`` keeps every value of a group in one buffer, which does not scale to a
-global quantile over billions of rows. Here each target rank is narrowed by repeated
-histogram passes: one aggregation per round counts the candidate values into ``bins``
-equal-width bins together with each bin's smallest and largest value, and the bin that
-holds the rank becomes the next round's candidate range. Binning is monotone in the
-value, so a bin's [min, max] holds exactly that bin's values. Each round either resolves
-the rank (all candidates equal) or strictly reduces the number of distinct candidates;
-once at most ``small`` candidates remain they are sorted directly. Only bin summaries
-(at most ``bins`` rows per open rank) reach the driver.
+``percentile`` keeps every value of a group in one buffer, which does not scale to a global
+quantile over billions of rows. Here the values are read once and reduced to a stored table
+of distinct values with their counts. That table is dealt into ranges of values; the ranges'
+totals tell which of them holds a wanted rank, and a running sum within that range finds the
+value. Only the totals and the values found reach Spark's driver.
 """
 
 from __future__ import annotations
@@ -16,12 +12,16 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-BINS = 2048
-SMALL = 4096
-MAX_ROUNDS = 64
+from eventlens.session import stored
+
+
+def value_counts(values: DataFrame, col: str) -> DataFrame:
+    """The distinct non-NULL values ``v`` of ``col`` and how often each occurs, ``n``; stored."""
+    counts = values.select(F.col(col).alias("v")).where(F.col("v").isNotNull()).groupBy("v")
+    return stored(counts.agg(F.count(F.lit(1)).alias("n")), "value-counts")
 
 
 def interpolation_ranks(n: int, probs: Sequence[float]) -> dict[float, tuple[int, int, float]]:
@@ -35,76 +35,36 @@ def interpolation_ranks(n: int, probs: Sequence[float]) -> dict[float, tuple[int
     return out
 
 
-def order_statistics(values: DataFrame, col: str, ranks: Sequence[int], bins: int = BINS, small: int = SMALL) -> dict[int, object]:
-    """The values at the given 0-based ranks of the non-NULL values of ``col``."""
-    x = values.select(F.col(col).alias("v")).where(F.col("v").isNotNull())
-    bounds = x.agg(F.min("v").alias("lo"), F.max("v").alias("hi")).first()
-    # Each open rank: (candidate lo, candidate hi, number of values below lo).
-    open_ranks = {k: (bounds["lo"], bounds["hi"], 0) for k in set(ranks)}
-    found: dict[int, object] = {}
-    for _ in range(MAX_ROUNDS):
-        for k, (lo, hi, below) in list(open_ranks.items()):
-            if lo == hi:
-                found[k] = lo
-                del open_ranks[k]
-        if not open_ranks:
-            return found
-        ranges = sorted({(lo, hi) for lo, hi, _ in open_ranks.values()}, key=lambda r: (float(r[0]), float(r[1])))
-        summaries = _bin_summaries(x, ranges, bins)
-        for k, (lo, hi, below) in list(open_ranks.items()):
-            rows = summaries[(lo, hi)]
-            seen = below
-            for b, count, bmin, bmax in rows:
-                if seen + count > k:
-                    if count <= small and bmin != bmax:
-                        found[k] = _pick_small(x, bmin, bmax, k - seen)
-                        del open_ranks[k]
-                    else:
-                        open_ranks[k] = (bmin, bmax, seen)
-                    break
-                seen += count
-    raise RuntimeError("order statistics did not converge")
-
-
-def _bin_summaries(x: DataFrame, ranges: list[tuple], bins: int) -> dict[tuple, list[tuple]]:
-    """Per candidate range: (bin, count, min, max) of its values, in bin order."""
-    parts = []
-    for i, (lo, hi) in enumerate(ranges):
-        lo_d, hi_d = float(lo), float(hi)
-        width = (hi_d - lo_d) / bins or 1.0
-        v = F.col("v")
-        in_range = (v >= F.lit(lo)) & (v <= F.lit(hi))
-        b = F.least(F.floor((v.cast("double") - F.lit(lo_d)) / F.lit(width)), F.lit(bins - 1)).cast("int")
-        parts.append(F.when(in_range, F.struct(F.lit(i).alias("r"), b.alias("b"))))
-    tagged = x.select(F.explode(F.filter(F.array(*parts), lambda s: s.isNotNull())).alias("t"), "v")
-    summary = (
-        tagged.groupBy(F.col("t.r").alias("r"), F.col("t.b").alias("b"))
-        .agg(F.count(F.lit(1)).alias("n"), F.min("v").alias("mn"), F.max("v").alias("mx"))
-        .collect()
-    )
-    out: dict[tuple, list[tuple]] = {r: [] for r in ranges}
-    for row in sorted(summary, key=lambda r: (r["r"], r["b"])):
-        out[ranges[row["r"]]].append((row["b"], row["n"], row["mn"], row["mx"]))
-    return out
+def _ranges(counts: DataFrame) -> tuple[DataFrame, list[tuple[int, int]]]:
+    """The counts dealt into ranges of ascending values, and each range's number and total."""
+    dealt = stored(counts.repartitionByRange("v").withColumn("range", F.spark_partition_id()), "value-ranges")
+    totals = dealt.groupBy("range").agg(F.sum("n").alias("n")).orderBy("range").collect()
+    return dealt, [(row["range"], row["n"]) for row in totals]
+
+
+def _at_ranks(dealt: DataFrame, totals: list[tuple[int, int]], ranks: Sequence[int]) -> dict[int, object]:
+    first, wanted = 0, []
+    for number, total in totals:
+        wanted += [(rank, number, rank - first) for rank in set(ranks) if first <= rank < first + total]
+        first += total
+    running = F.sum("n").over(Window.partitionBy("range").orderBy("v"))
+    summed = dealt.where(F.col("range").isin([number for _, number, _ in wanted])).withColumn("upto", running)
+    asked = F.array(*[F.struct(F.lit(rank).alias("rank"), F.lit(number).alias("range"), F.lit(place).alias("place")) for rank, number, place in wanted])
+    hit = F.filter(asked, lambda a: (a["range"] == F.col("range")) & (a["place"] < F.col("upto")) & (a["place"] >= F.col("upto") - F.col("n")))
+    return {row["rank"]: row["v"] for row in summed.select("v", F.explode(hit).alias("hit")).select("v", "hit.rank").collect()}
 
 
-def _pick_small(x: DataFrame, lo, hi, offset: int):
-    """The value at ``offset`` among the at most ``SMALL`` candidates in [lo, hi]."""
-    v = F.col("v")
-    rows = x.where((v >= F.lit(lo)) & (v <= F.lit(hi))).orderBy("v").limit(offset + 1).collect()
-    return rows[offset]["v"]
+def order_statistics(counts: DataFrame, ranks: Sequence[int]) -> dict[int, object]:
+    """The values at the given 0-based ranks, from :func:`value_counts`."""
+    return _at_ranks(*_ranges(counts), ranks)
 
 
-def exact_quantiles(values: DataFrame, col: str, probs: Sequence[float]) -> tuple[int, dict[float, float | None]]:
-    """Count of non-NULL values and linear-interpolation quantiles at (n - 1) * p."""
-    n = values.where(F.col(col).isNotNull()).count()
+def exact_quantiles(counts: DataFrame, probs: Sequence[float]) -> tuple[int, dict[float, float | None]]:
+    """Number of values and linear-interpolation quantiles at (n - 1) * p, from :func:`value_counts`."""
+    dealt, totals = _ranges(counts)
+    n = sum(total for _, total in totals)
     if n == 0:
         return 0, {p: None for p in probs}
     plan = interpolation_ranks(n, probs)
-    ranks = sorted({r for lo, hi, _ in plan.values() for r in (lo, hi)})
-    stats = order_statistics(values, col, ranks)
-    result = {}
-    for p, (lo, hi, frac) in plan.items():
-        a, b = float(stats[lo]), float(stats[hi])
-        result[p] = a + (b - a) * frac
-    return n, result
+    found = _at_ranks(dealt, totals, [rank for low, high, _ in plan.values() for rank in (low, high)])
+    return n, {p: float(found[low]) + (float(found[high]) - float(found[low])) * part for p, (low, high, part) in plan.items()}

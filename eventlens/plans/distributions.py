@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 from eventlens.operators import aggregates as agg
 from eventlens.operators import distributions as dist
 from eventlens.operators.filters import filter_price_band, purchases
-from eventlens.session import checkpoint_root
 from eventlens.sources.tables import read_table
 
 
@@ -15,17 +14,6 @@ def _purchase_prices(spark: SparkSession, folder: str) -> DataFrame:
     return purchases(read_table(spark, folder, "shop_events")).select("price")
 
 
-def _basket_means(spark: SparkSession, folder: str) -> DataFrame:
-    """Per-buyer mean purchase price, written to the checkpoint folder once.
-
-    The quantile rounds read these values several times; the checkpoint keeps them
-    from being re-aggregated each round and survives the loss of an executor.
-    """
-    checkpoint_root(spark)
-    means = agg.user_average_basket(read_table(spark, folder, "shop_events")).select("avg_basket_price")
-    return means.checkpoint(eager=True)
-
-
 _PRICES = "(SELECT CAST(price AS DOUBLE) AS v FROM shop_events WHERE event_type = 'purchase' AND price IS NOT NULL)"
 _BAND = (
     "(SELECT CAST(price AS DOUBLE) AS v FROM shop_events WHERE event_type = 'purchase' "
@@ -83,7 +71,7 @@ def banded_price_box_stats(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def basket_box_stats(spark: SparkSession, folder: str) -> DataFrame:
-    return dist.box_stats(_basket_means(spark, folder), "avg_basket_price")
+    return dist.basket_box_stats(read_table(spark, folder, "shop_events"))
 
 
 def approx_price_quartiles(spark: SparkSession, folder: str) -> DataFrame:

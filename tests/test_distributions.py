@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from eventlens.operators import distributions as dist
-from eventlens.operators.quantiles import exact_quantiles, order_statistics
+from eventlens.operators.quantiles import exact_quantiles, order_statistics, value_counts
 from eventlens.plans import distributions as jobs
 from tests.compare import assert_same_rows, duck_rows
 
@@ -54,7 +54,7 @@ def test_sketch_quartiles_within_one_percent_of_rank(spark, sf001, job, values_s
 
 def test_quartiles_of_small_fixture(spark):
     df = spark.createDataFrame([(1.0,), (2.0,), (3.0,), (10.0,), (None,)], "v double")
-    n, q = exact_quantiles(df, "v", (0.25, 0.5, 0.75))
+    n, q = exact_quantiles(value_counts(df, "v"), (0.25, 0.5, 0.75))
     assert n == 4 and q == {0.25: 1.75, 0.5: 2.5, 0.75: 4.75}
     box = dist.box_stats(df, "v").first()
     assert (box["whisker_lo"], box["whisker_hi"], box["n_outliers"]) == (1.0, 4.75, 1)
@@ -68,7 +68,7 @@ def test_order_statistics_match_numpy_with_heavy_ties(spark):
     values = np.concatenate([rng.normal(0, 1, 3000), np.full(2000, 0.25), rng.exponential(50, 500)])
     df = spark.createDataFrame([(float(v),) for v in values], "v double")
     ranks = [0, 1, 2499, 2500, 5499]
-    got = order_statistics(df, "v", ranks, bins=16, small=8)
+    got = order_statistics(value_counts(df, "v"), ranks)
     expected = np.sort(values)
     assert all(got[k] == expected[k] for k in ranks)
 
@@ -105,3 +105,12 @@ def test_event_level_entry_points_match_jobs(spark, sf001):
         assert sorted(map(tuple, a.collect())) == sorted(map(tuple, b.collect()))
     assert sum(r["customers"] for r in aggregates.frequency_buckets(events).collect()) > 0
     assert len(aggregates.spending_buckets(events).collect()) == 6
+
+
+@pytest.mark.parametrize("job", [jobs.price_describe, jobs.price_box_stats, jobs.price_outliers, jobs.banded_price_box_stats])
+def test_events_are_read_once(spark, sf0001, job, monkeypatch):
+    reads = []
+    monkeypatch.setattr(dist, "value_counts", lambda values, col: reads.append(values.inputFiles()) or value_counts(values, col))
+    result = job(spark, sf0001)
+    assert len(reads) == 1 and len(reads[0]) == 1
+    assert "shop_events" not in " ".join(result.inputFiles())
