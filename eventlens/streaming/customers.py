@@ -13,6 +13,9 @@ Readers follow that list, so they see either all changes of a batch or none. A b
 has its list is complete and is skipped if it is repeated after a stop. Once every row has
 arrived, the table equals the one built in one go, whatever the order and the batches.
 
+A corrected export replaces all earlier rows of its source table in the same way, as a batch
+of its own between two of the stream.
+
 The events without a time need one more look: whether their shopper has any other event of
 the product. For the keys in question, that reads the key columns of all landed rows that
 share their bucket.
@@ -28,7 +31,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from eventlens.columns import CUSTOMER_COLUMNS, DEDUP_KEYS, DEDUP_SECONDS, EVENT_COLUMNS, ITEM_ATTRIBUTES, ITEM_COLUMNS
+from eventlens.columns import CUSTOMER_COLUMNS, DEDUP_KEYS, DEDUP_SECONDS, EVENT_COLUMNS, ITEM_ATTRIBUTES, ITEM_COLUMNS, SOURCE_COLUMN
 from eventlens.operators.dedup import dedup_events
 from eventlens.operators.enrich import consolidate_items, enrich_events
 from eventlens.streaming.partials import batch_folder, read_batches, start_batches
@@ -41,13 +44,16 @@ TIMELESS = 0
 EVENT_TYPES = "event_time timestamp_ntz, event_type string, product_id bigint, price decimal(10,2), user_id bigint, user_session string"
 ITEM_TYPES = "category_id bigint, category_code string, brand string"
 PART_TYPES = "month int, bucket int"
+# Numbers left free after each batch of the stream, for reloaded exports.
+BATCH_STEP = 1000
 
 Part = tuple[int, int]
 
 
 def arrivals(events: DataFrame, items: DataFrame | None = None) -> DataFrame:
     """Event and catalog streams as one, told apart by ``is_item``."""
-    both = events.select(*EVENT_COLUMNS, F.lit(False).alias("is_item"))
+    source = F.col(SOURCE_COLUMN) if SOURCE_COLUMN in events.columns else F.lit(None).cast("string")
+    both = events.select(*EVENT_COLUMNS, source.alias(SOURCE_COLUMN), F.lit(False).alias("is_item"))
     if items is None:
         return both.withColumns({c.split()[0]: F.lit(None).cast(c.split()[1]) for c in ITEM_TYPES.split(", ")})
     return both.unionByName(items.select(*ITEM_COLUMNS, F.lit(True).alias("is_item")), allowMissingColumns=True)
@@ -121,27 +127,58 @@ def _rows_that_decide(landed: DataFrame, parts: set[Part]) -> DataFrame:
     return rows.select(*EVENT_COLUMNS)
 
 
-def _apply(batch: DataFrame, batch_id: int, state: str, buckets: int) -> None:
-    """Lands the rows of a batch and writes new versions of the parts that they change."""
-    spark = batch.sparkSession
-    new_events = batch.where(~F.col("is_item")).select(*EVENT_COLUMNS, _month(F.col("event_time")).alias("month"), _bucket(buckets).alias("bucket"))
-    _write_parts(new_events, batch_folder(f"{state}/events", batch_id))
-    new_items = consolidate_items(batch.where("is_item")).withColumn("bucket", _bucket(buckets))
-    new_items.write.mode("overwrite").parquet(batch_folder(f"{state}/items", batch_id))
+def _landed(spark: SparkSession, state: str, batch_id: int) -> DataFrame:
+    """The events of all complete batches and this one, without those of replaced exports."""
+    counted = [*_complete(spark, state), batch_id]
+    events = read_batches(spark, f"{state}/events", f"{EVENT_TYPES}, {SOURCE_COLUMN} string, {PART_TYPES}").where(F.col("batch_id").isin(counted))
+    for source, replaced_by in read_batches(spark, f"{state}/replaced", f"{SOURCE_COLUMN} string").where(F.col("batch_id").isin(counted)).collect():
+        events = events.where(~F.col(SOURCE_COLUMN).eqNullSafe(F.lit(source)) | (F.col("batch_id") >= replaced_by))
+    return events
+
+
+def _apply(new_events: DataFrame, new_items: DataFrame, batch_id: int, state: str, buckets: int, replaced: str | None = None) -> None:
+    """Lands the rows of a batch and writes new versions of the parts that they change.
 
-    landed = read_batches(spark, f"{state}/events", f"{EVENT_TYPES}, {PART_TYPES}")
+    With ``replaced``, they take the place of all earlier events of that source table.
+    """
+    spark = new_events.sparkSession
+    placed = new_events.select(*EVENT_COLUMNS, SOURCE_COLUMN, _month(F.col("event_time")).alias("month"), _bucket(buckets).alias("bucket"))
+    _write_parts(placed, batch_folder(f"{state}/events", batch_id))
+    consolidate_items(new_items).withColumn("bucket", _bucket(buckets)).write.mode("overwrite").parquet(batch_folder(f"{state}/items", batch_id))
+    changed = set()
+    if replaced is not None:
+        before = _landed(spark, state, batch_id).where(F.col("batch_id") < batch_id)
+        changed = _changed_by_events(before.where(F.col(SOURCE_COLUMN) == replaced), before)
+        spark.createDataFrame([(replaced,)], f"{SOURCE_COLUMN} string").write.mode("overwrite").parquet(batch_folder(f"{state}/replaced", batch_id))
+
+    landed = _landed(spark, state, batch_id)
     items = read_batches(spark, f"{state}/items", f"product_id bigint, {ITEM_TYPES}, bucket int")
     is_new = F.col("batch_id") == batch_id
-    parts = _changed_by_events(landed.where(is_new), landed) | _changed_by_items(items.where(is_new), items.where(~is_new), landed)
+    parts = changed | _changed_by_events(landed.where(is_new), landed) | _changed_by_items(items.where(is_new), items.where(~is_new), landed)
 
     kept = dedup_events(_rows_that_decide(landed, parts))
-    placed = kept.withColumns({"month": _month(F.col("event_time")), "bucket": _bucket(buckets)}).where(_within(parts))
+    finished = kept.withColumns({"month": _month(F.col("event_time")), "bucket": _bucket(buckets)}).where(_within(parts))
     in_reach = items.where(F.col("bucket").isin(sorted({bucket for _, bucket in parts})))
-    _write_parts(enrich_events(placed, in_reach, ["month", "bucket"]), batch_folder(f"{state}/parts", batch_id))
-    versions = spark.createDataFrame(sorted(parts), PART_TYPES).coalesce(1)
+    _write_parts(enrich_events(finished, in_reach, ["month", "bucket"]), batch_folder(f"{state}/parts", batch_id))
+    # The row without a part marks a batch as complete even if it changed none.
+    versions = spark.createDataFrame([(None, None), *sorted(parts)], PART_TYPES).coalesce(1)
     versions.write.mode("overwrite").parquet(batch_folder(f"{state}/versions", batch_id))
 
 
+def reload_export(corrected: DataFrame, source: str, state: str, table: str | None = None, buckets: int = BUCKETS) -> None:
+    """Replaces all events of the source table ``source`` by ``corrected`` and updates the table.
+
+    Only the parts with old or corrected events are written anew. Run it while no stream
+    updates the same ``state``. Running it again, after a stop or not, gives the same table.
+    """
+    spark = corrected.sparkSession
+    no_items = spark.createDataFrame([], f"product_id bigint, {ITEM_TYPES}")
+    batch_id = max(_complete(spark, state), default=-BATCH_STEP) + 1
+    _apply(corrected.withColumn(SOURCE_COLUMN, F.lit(source)), no_items, batch_id, state, buckets, source)
+    if table:
+        publish_view(spark, state, table)
+
+
 def start_refresh(stream: DataFrame, state: str, checkpoint: str, table: str | None = None, buckets: int = BUCKETS, available_now: bool = True) -> StreamingQuery:
     """Applies the rows of ``stream``, made by :func:`arrivals`, to the table kept in ``state``.
 
@@ -149,10 +186,10 @@ def start_refresh(stream: DataFrame, state: str, checkpoint: str, table: str | N
     must stay the same for one ``state``.
     """
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        if part_versions(spark, state).where(F.col("batch_id") == batch_id).isEmpty():
-            _apply(batch, batch_id, state, buckets)
+    def handle(batch: DataFrame, number: int) -> None:
+        spark, batch_id = batch.sparkSession, number * BATCH_STEP
+        if batch_id not in _complete(spark, state):
+            _apply(batch.where(~F.col("is_item")), batch.where("is_item"), batch_id, state, buckets)
         if table:
             publish_view(spark, state, table)
 
@@ -160,13 +197,17 @@ def start_refresh(stream: DataFrame, state: str, checkpoint: str, table: str | N
 
 
 def part_versions(spark: SparkSession, state: str) -> DataFrame:
-    """Which batches wrote which parts."""
+    """Which batches wrote which parts; every complete batch also has a row without a part."""
     return read_batches(spark, f"{state}/versions", PART_TYPES)
 
 
+def _complete(spark: SparkSession, state: str) -> list[int]:
+    return [row["batch_id"] for row in part_versions(spark, state).where(F.col("month").isNull()).collect()]
+
+
 def _current(spark: SparkSession, state: str) -> str:
     """SQL condition that holds for the latest version of every part."""
-    latest = part_versions(spark, state).groupBy("month", "bucket").agg(F.max("batch_id").alias("batch_id")).collect()
+    latest = part_versions(spark, state).where(F.col("month").isNotNull()).groupBy("month", "bucket").agg(F.max("batch_id").alias("batch_id")).collect()
     by_batch = defaultdict(list)
     for month, bucket, batch_id in latest:
         by_batch[batch_id].append((month, bucket))

@@ -100,9 +100,43 @@ def test_only_changed_parts_are_written_again(spark, tmp_path):
     refresh(spark, tmp_path).awaitTermination()
     deliver(spark, tmp_path, [([(dt.datetime(2022, 11, 9), "view", 3, Decimal(1), 1, "s")], customers.EVENT_TYPES)])
     refresh(spark, tmp_path).awaitTermination()
-    versions = Counter(row["batch_id"] for row in customers.part_versions(spark, f"{tmp_path}/state").collect())
+    versions = Counter(row["batch_id"] for row in customers.part_versions(spark, f"{tmp_path}/state").where("month IS NOT NULL").collect())
     # All parts at first, none for a catalog row that changes nothing, one for the new event.
-    assert versions == {0: 6, 2: 1}
+    assert sorted(versions.values()) == [1, 6] and len(customers._complete(spark, f"{tmp_path}/state")) == 3
+
+
+def test_reloaded_export_replaces_its_rows_only(spark, tmp_path, monkeypatch):
+    events, items = made_up_rows(4)
+    sourced = [(*row, "ab"[i % 2]) for i, row in enumerate(events)]
+    types = f"{customers.EVENT_TYPES}, source_table string"
+    spark.createDataFrame(sourced, types).write.parquet(f"{tmp_path}/events")
+
+    def stream():
+        arrived = spark.readStream.schema(types).parquet(f"{tmp_path}/events")
+        return customers.start_refresh(customers.arrivals(arrived), f"{tmp_path}/state", f"{tmp_path}/checkpoint", buckets=3)
+
+    def table():
+        return Counter(tuple(row) for row in customers.read_customers(spark, f"{tmp_path}/state").collect())
+
+    stream().awaitTermination()
+    corrected = [(row[0] and row[0] + dt.timedelta(seconds=1.5), *row[1:6]) for row in sourced if row[6] == "a"]
+    frame = spark.createDataFrame(corrected, customers.EVENT_TYPES)
+    others = [row[:6] for row in sourced if row[6] == "b"]
+    before, after = table(), built_at_once(spark, others + corrected, items[:0])
+    write = customers._write_parts
+    with monkeypatch.context() as patch:
+        # A made-up stop when the corrected rows have landed but no part is written.
+        patch.setattr(customers, "_write_parts", lambda rows, path: write(rows, path) if "/events/" in path else 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            customers.reload_export(frame, "a", f"{tmp_path}/state", buckets=3)
+    assert table() == before
+    for _ in range(2):
+        customers.reload_export(frame, "a", f"{tmp_path}/state", buckets=3)
+        assert table() == after
+    late = [(dt.datetime(2022, 11, 1), "view", 9, Decimal(1), 1, "s")]
+    spark.createDataFrame([(*late[0], "a")], types).write.mode("append").parquet(f"{tmp_path}/events")
+    stream().awaitTermination()
+    assert table() == built_at_once(spark, others + corrected + late, items[:0])
 
 
 @pytest.mark.parametrize("folder_name", ["sf0.01", "odd"])
