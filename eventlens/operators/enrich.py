@@ -1,8 +1,8 @@
 """Item consolidation and event enrichment.
 
-The catalog grows with the data, so the consolidated item table is broadcast only when
-the optimizer's size estimate proves it small; otherwise the join is a shuffle join and
-adaptive execution splits the skewed partitions of hot products.
+The catalog grows with the data, so no join forces a broadcast: Spark broadcasts the
+consolidated items when their size allows it, and otherwise splits the skewed partitions of
+hot products.
 """
 
 from __future__ import annotations
@@ -14,21 +14,6 @@ from eventlens.columns import EVENT_COLUMNS, ITEM_ATTRIBUTES, PURCHASE
 from eventlens.operators.aggregates import exact_sum
 from eventlens.operators.filters import drop_empty_items
 
-# Broadcast the item side only below this estimated size.
-BROADCAST_LIMIT_BYTES = 64 * 1024 * 1024
-
-
-def estimated_bytes(df: DataFrame) -> int:
-    """The optimizer's size estimate of a plan, in bytes."""
-    stats = df._jdf.queryExecution().optimizedPlan().stats()
-    return int(str(stats.sizeInBytes()))
-
-
-def broadcast_if_small(df: DataFrame, limit: int = BROADCAST_LIMIT_BYTES) -> DataFrame:
-    """Mark ``df`` for broadcast when its estimated size is at most ``limit``."""
-    return F.broadcast(df) if estimated_bytes(df) <= limit else df
-
-
 def consolidate_items(items: DataFrame) -> DataFrame:
     """One row per product: the largest non-NULL value of each attribute, chosen separately.
 
@@ -44,7 +29,7 @@ def enrich_events(events: DataFrame, items: DataFrame, extra: list[str] | None =
     Events with a NULL or unknown product get NULL attributes. ``extra`` names further
     event columns to carry through after the attributes.
     """
-    dim = broadcast_if_small(consolidate_items(items))
+    dim = consolidate_items(items)
     joined = events.join(dim, on="product_id", how="left")
     return joined.select(*EVENT_COLUMNS, *ITEM_ATTRIBUTES, *(extra or []))
 
@@ -68,9 +53,7 @@ def category_sales(events: DataFrame, items: DataFrame) -> DataFrame:
         .groupBy("product_id")
         .agg(F.count(F.lit(1)).alias("_n"), F.sum("price").alias("_revenue"))
     )
-    codes = broadcast_if_small(
-        drop_empty_items(items).groupBy("product_id").agg(F.max("category_code").alias("category_code"))
-    )
+    codes = drop_empty_items(items).groupBy("product_id").agg(F.max("category_code").alias("category_code"))
     joined = per_product.join(codes, on="product_id", how="left")
     return joined.groupBy("category_code").agg(
         F.sum("_n").cast("long").alias("purchases"), exact_sum("_revenue").alias("revenue")
@@ -85,7 +68,7 @@ def coverage_of_events(events: DataFrame, items: DataFrame) -> DataFrame:
     costs one row.
     """
     per_product = events.groupBy("product_id").agg(F.count(F.lit(1)).alias("_n"))
-    categories = broadcast_if_small(consolidate_items(items).select("product_id", "category_id"))
+    categories = consolidate_items(items).select("product_id", "category_id")
     joined = per_product.join(categories, "product_id", "left")
     return joined.agg(
         F.coalesce(F.sum("_n"), F.lit(0)).cast("long").alias("total"),

@@ -1,4 +1,4 @@
-"""Projections and row filters.
+"""Row filters.
 
 All predicates are plain column comparisons with typed literals, so Catalyst pushes
 them into the Parquet scan (``PushedFilters``) and prunes unused columns.
@@ -6,8 +6,6 @@ them into the Parquet scan (``PushedFilters``) and prunes unused columns.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,11 +17,6 @@ def ntz(value: str) -> Column:
     return F.lit(value).cast("timestamp_ntz")
 
 
-def project_columns(df: DataFrame, cols: Sequence[str]) -> DataFrame:
-    """Select and order columns."""
-    return df.select(*cols)
-
-
 def filter_event_type(events: DataFrame, event_type: str = PURCHASE) -> DataFrame:
     """Rows whose ``event_type`` equals the value exactly (case and spaces count)."""
     return events.where(F.col("event_type") == F.lit(event_type))

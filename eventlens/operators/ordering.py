@@ -21,7 +21,6 @@ def preview_rows(df: DataFrame, n: int = 5, order_by: Sequence[str] | None = Non
     ``n`` rows, so only ``n`` rows per task reach the final merge.
     """
     keys = list(order_by or df.columns)
-    order = [F.col(k).asc_nulls_last() for k in keys]
-    top = df.orderBy(*order).limit(n)
-    position = F.row_number().over(Window.orderBy(*order)).cast("int")
+    top = sort_rows(df, keys).limit(n)
+    position = F.row_number().over(Window.orderBy(*[F.col(k).asc_nulls_last() for k in keys])).cast("int")
     return top.select(position.alias("position"), *df.columns)

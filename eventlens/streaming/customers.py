@@ -26,6 +26,7 @@ from __future__ import annotations
 import datetime as dt
 from collections import defaultdict
 from collections.abc import Iterable
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -95,7 +96,8 @@ def _changed_by_events(new: DataFrame, landed: DataFrame) -> set[Part]:
     gap = F.expr(f"make_dt_interval(0, 0, 0, {float(DEDUP_SECONDS)})")
     later = new.withColumn("month", _month(F.col("event_time") + gap))
     timeless = landed.where(F.col("month") == TIMELESS)
-    return _parts(new) | _parts(later) | _parts(_semi(timeless, new, DEDUP_KEYS))
+    changed = (rows.select("month", "bucket") for rows in (new, later, _semi(timeless, new, DEDUP_KEYS)))
+    return _parts(reduce(DataFrame.unionByName, changed))
 
 
 def _changed_by_items(new: DataFrame, earlier: DataFrame, landed: DataFrame) -> set[Part]:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 
+from eventlens.operators.ordering import sort_rows
 from eventlens.plans import cleaning, distributions, reports
 
 
@@ -46,17 +47,22 @@ def test_no_python_in_report_plans(spark, sf001, job):
 def test_dedup_window_is_split_by_time_bucket(spark, sf001):
     plan = _plan(cleaning.dedup_events(spark, sf001))
     window = [line for line in plan.splitlines() if "Window [lag(event_time" in line]
-    assert window and all("_b" in line for line in window)
+    assert window and all("_group" in line for line in window)
 
 
-def test_item_side_broadcast_only_when_estimated_small(spark, sf001):
-    from eventlens.operators import enrich
+def test_item_side_is_broadcast_only_while_small(spark, sf001):
+    assert "BroadcastHashJoin" in _plan(cleaning.enrich_events(spark, sf001))
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "1")
+    try:
+        assert "BroadcastHashJoin" not in _plan(cleaning.enrich_events(spark, sf001))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
 
-    plan = _plan(cleaning.enrich_events(spark, sf001))
-    assert "BroadcastHashJoin" in plan
-    items = spark.read.parquet(f"{sf001}/product_catalog.parquet")
-    assert enrich.broadcast_if_small(items, limit=1) is items
-    assert enrich.broadcast_if_small(items) is not items
+
+def test_sorted_rows_have_nulls_as_the_largest(spark):
+    rows = spark.createDataFrame([(2,), (None,), (1,)], "x int")
+    assert [row.x for row in sort_rows(rows, ["x"]).collect()] == [1, 2, None]
+    assert [row.x for row in sort_rows(rows, ["x"], descending=True).collect()] == [None, 2, 1]
 
 
 def test_cluster_conf_sizes_partitions_from_input():
