@@ -28,12 +28,12 @@ def bought_together(events: DataFrame, block: int = BLOCK_PRODUCTS) -> DataFrame
     """
     bought = events.where((F.col("event_type") == PURCHASE) & F.col("product_id").isNotNull() & F.col("user_session").isNotNull())
     sets = bought.groupBy("user_session").agg(F.array_sort(F.collect_set("product_id")).alias("products"))
-    baskets = stored(sets.select("products"), "baskets")
+    baskets = stored(sets, "baskets")
 
     blocks = F.sequence(F.lit(0), F.floor((F.size("products") - 1) / F.lit(block)))
-    cells = baskets.withColumn("one", F.explode(blocks)).select("*", F.explode(F.filter(blocks, lambda b: b >= F.col("one"))).alias("other"))
+    cells = baskets.where(F.size("products") > 1).withColumn("one", F.explode(blocks)).select("*", F.explode(F.filter(blocks, lambda b: b >= F.col("one"))).alias("other"))
     sides = [F.slice("products", (F.col(b) * block + 1).cast("int"), block).alias(name) for b, name in (("one", "left"), ("other", "right"))]
-    dealt = cells.select(*sides).repartition(F.xxhash64("left", "right"))
+    dealt = cells.repartition("user_session", "one", "other").select(*sides)
     pairs = dealt.select("right", F.explode("left").alias("product_a")).select("product_a", F.explode("right").alias("product_b"))
     shared = pairs.where("product_a < product_b").groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("baskets"))
 
