@@ -160,9 +160,12 @@ def score_documents(documents: DataFrame, model: tuple[np.ndarray, float], text_
                 slots, sentence, text, begin, end = sentence_features(part[text_col])
                 each, score = noisy_or(np.bincount(sentence, weights[slots].sum(axis=0), len(text)), bias, text, len(part))
                 found: list[list[str]] = [[] for _ in range(len(part))]
+                current = -1
                 for i in np.flatnonzero((each >= sentence_score) & (end > begin)):
-                    whole = part[text_col][int(text[i])].as_py().encode()
-                    found[text[i]].append(whole[begin[i] : end[i]].decode().strip())
+                    # Sentences come in the order of their texts.
+                    if text[i] != current:
+                        current, whole = text[i], part[text_col][int(text[i])].as_py().encode()
+                    found[current].append(whole[begin[i] : end[i]].decode().strip())
                 yield pa.RecordBatch.from_arrays([*part.columns, pa.array(score), pa.array(found, pa.list_(pa.string()))], names=schema.names)
 
     return kept.mapInArrow(run, schema)

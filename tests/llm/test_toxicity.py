@@ -44,6 +44,16 @@ def test_odd_texts_are_scored(spark):
     assert len(scored) == len(rows) and all(0 <= row.score <= 1 for row in scored)
 
 
+def test_all_sentences_of_a_long_offending_text_are_named(spark):
+    rows = made_up_documents(600, 2)
+    documents = spark.createDataFrame(rows, "doc_id long, text string, toxic int, other string")
+    model = train(documents, documents.select("doc_id", "toxic"))
+    # Made up: 40,000 offending sentences in one text, between two texts with one each.
+    texts = [(1, "you blorg river."), (2, "you snarf stone. " * 40_000), (3, "you grubnik bread.")]
+    found = {row.doc_id: row.offending for row in score_documents(spark.createDataFrame(texts, "doc_id long, text string"), model).collect()}
+    assert found == {1: ["you blorg river."], 2: ["you snarf stone."] * 40_000, 3: ["you grubnik bread."]}
+
+
 def test_no_labels_and_no_documents(spark):
     documents = spark.createDataFrame([(1, "some text")], "doc_id long, text string")
     labels = spark.createDataFrame([], "doc_id long, toxic int")
