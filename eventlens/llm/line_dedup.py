@@ -1,10 +1,11 @@
 """Removes fuzzily repeated lines, keeping one occurrence per group; DataFrame functions only.
 
-Lines are normalised and each distinct one gets MinHash values of its pieces: character
-runs for short lines, neighbouring words for long ones. Lines that agree in one of several
-small sets of values meet in a bucket, which finds lines with a few changed words almost
-surely. Edit similarity alone decides which of them are alike, alike lines join into
-connected groups, and only the first line of a group stays.
+Lines are normalised, and every pair of neighbouring words in a line is hashed. The line's
+smallest hashes stand for it, and each choice of some of them is a bucket. A changed word
+touches two pairs, so by the pigeonhole principle lines of five words or more that differ
+in one word always meet, whatever their length. Edit similarity alone decides which lines
+that meet are alike, alike lines join into connected groups, and only the first line of a
+group stays.
 
 A bucket's lines are first compared with one of them. Those that this leaves in other
 groups are then compared with all lines of the bucket outside their group, so a large
@@ -13,42 +14,20 @@ group of near copies never turns into all its pairs, and no two groups stay apar
 
 from __future__ import annotations
 
-import random
-from collections.abc import Iterator
-from contextlib import contextmanager
+from itertools import combinations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventlens.llm.components import connected_components
 from eventlens.session import stored
 
-# Lines below the second length are cut into character runs, lines from the first on into
-# words. Alike lines differ by a fifth in length at most, so both have one kind in common.
-WORDS_FROM, RUNS_BELOW = 160, 200
-# The same for lines with few spaces, by characters per word.
-RUNS_FROM_WIDTH, WORDS_BELOW_WIDTH = 16, 24
-# Overlapping runs of four characters.
-RUN_PATTERN = r"(?s)(?=(.{4}))"
-VALUES = 16
-# Places of the values that make up a bucket, counted from its first. Unlike lines share more
-# character runs than neighbouring words, so a bucket of runs asks for one value more.
-STEPS = (0, 1, 4)
-RUN_STEP = 6
-
-
-@contextmanager
-def _unchecked_products(spark: SparkSession) -> Iterator[None]:
-    """Products in expressions built here wrap around, as hashing wants, where ANSI mode would raise an error.
-
-    The session's setting is put back at once.
-    """
-    before = spark.conf.get("spark.sql.ansi.enabled")
-    spark.conf.set("spark.sql.ansi.enabled", "false")
-    try:
-        yield
-    finally:
-        spark.conf.set("spark.sql.ansi.enabled", before)
+# Words end at a space, or after a character of a script that is written without spaces.
+WORD_BREAKS = r"(?<=[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}]) ?| "
+# A line is known by its smallest hashes, and lines that have this many of them in common meet.
+SMALLEST, IN_COMMON = 5, 3
+# Edit distances are tried with these limits first, as near copies mostly differ in little.
+FIRST_LIMITS = (8, 64)
 
 
 def normalised(line: Column) -> Column:
@@ -63,56 +42,48 @@ def split_lines(rows: DataFrame) -> DataFrame:
 
 
 def hashed_lines(rows: DataFrame) -> DataFrame:
-    """Every line that isn't blank: ``row, place, line_no, line_key``; ``rows`` has ``row, id, text``.
+    """Every line that isn't blank: ``row, place, line_no, line_key`` and its smallest hashes; ``rows`` has ``row, id, text``.
 
     ``place`` orders all lines by id, then row, then line.
     """
     place = F.expr("cast(id as decimal(38,0)) * 10000000000000000000BD + pmod(row, 1000000000) * 10000000000BD + line_no").cast("decimal(38,0)")
-    return split_lines(rows).select("row", place.alias("place"), "line_no", F.xxhash64("line").alias("line_key"))
-
-
-def sketches(rows: DataFrame) -> DataFrame:
-    """``line_key, kind`` and the MinHash ``values`` of every distinct line's pieces, and a ``row`` that has it."""
-    lines = split_lines(rows.select("row", "text")).select("row", "line", F.xxhash64("line").alias("line_key"), F.split("line", " ").alias("words"))
-    length, width = F.length("line"), F.length("line") / F.size("words")
-    runs = F.transform(F.regexp_extract_all(F.concat(F.lit(" "), "line", F.lit("  ")), F.lit(RUN_PATTERN), 1), lambda run: F.xxhash64(run))
+    lines = split_lines(rows).select("row", place.alias("place"), "line_no", F.xxhash64("line").alias("line_key"), F.split("line", WORD_BREAKS).alias("words"))
     pairs = F.transform("words", lambda word, i: F.xxhash64(word, F.get("words", i + 1)))
-    kinds = F.array(F.when((length < RUNS_BELOW) | (width > RUNS_FROM_WIDTH), runs), F.when((length >= WORDS_FROM) & (width < WORDS_BELOW_WIDTH), pairs))
-    pieces = lines.select("row", "line_key", F.posexplode(kinds).alias("kind", "pieces")).select("row", "line_key", "kind", F.explode("pieces").alias("piece"))
-    rng = random.Random(11)
-    with _unchecked_products(rows.sparkSession):
-        values = [F.min(F.shiftright(F.col("piece") * F.lit(rng.getrandbits(63) | 1), 32).cast("int")) for _ in range(VALUES)]
-        least = pieces.groupBy("line_key", "kind").agg(F.min("row").alias("row"), *[value.alias(f"v{i}") for i, value in enumerate(values)])
-    return least.select("line_key", "kind", "row", F.array(*[f"v{i}" for i in range(VALUES)]).alias("values"))
+    known = lines.withColumn("smallest", F.slice(F.sort_array(F.array_distinct(pairs)), 1, SMALLEST))
+    return known.select("row", "place", "line_no", "line_key", *[F.get("smallest", F.lit(i)).alias(f"hash_{i}") for i in range(SMALLEST)])
 
 
-def shared_buckets(sketched: DataFrame) -> DataFrame:
-    """``bucket, line_key, head`` of the lines that meet another one; ``head`` is the bucket's smallest key."""
-    more = [F.when(F.col("kind") == 0, F.col("values")[(i + RUN_STEP) % VALUES]) for i in range(VALUES)]
-    buckets = [F.xxhash64("kind", F.lit(i), *[F.col("values")[(i + step) % VALUES] for step in STEPS], more[i]) for i in range(VALUES)]
-    dealt = sketched.select("line_key", F.explode(F.array(*buckets)).alias("bucket"))
-    heads = stored(dealt.groupBy("bucket").agg(F.min("line_key").alias("head"), F.count("*").alias("n")).where("n > 1").select("bucket", "head"), "line-heads")
-    return dealt.join(heads, "bucket").select("bucket", "line_key", "head")
+def shared_buckets(lines: DataFrame) -> DataFrame:
+    """``bucket, line_key, head`` of the distinct lines that meet another one, ``head``, the bucket's smallest key."""
+    hashes = [f"hash_{i}" for i in range(SMALLEST)]
+    distinct = stored(lines.groupBy("line_key").agg(*[F.min(name).alias(name) for name in hashes]), "line-sketches")
+    # The hashes are in order, so a choice exists if its last one does.
+    buckets = [F.when(F.col(choice[-1]).isNotNull(), F.xxhash64(*choice)) for choice in combinations(hashes, IN_COMMON)]
+    dealt = distinct.select("line_key", F.explode(F.array(*buckets)).alias("bucket")).where("bucket is not null")
+    ends = dealt.groupBy("bucket").agg(F.min("line_key").alias("head"), F.max("line_key").alias("last"), F.count("*").alias("n"))
+    shared = stored(ends.where("n > 1"), "line-heads")
+    # Most buckets hold two lines, which are known by now; only the others need a second look.
+    larger = dealt.join(shared.where("n > 2").select("bucket", "head"), "bucket").where("line_key <> head")
+    return shared.where("n = 2").select("bucket", F.col("last").alias("line_key"), "head").unionByName(larger)
 
 
 def alike(pairs: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
     """The pairs ``a, b`` of line keys whose ``texts`` have the edit similarity."""
     both = pairs.join(texts.toDF("a", "x"), "a").join(texts.toDF("b", "y"), "b")
     most = F.floor(F.greatest(F.length("x"), F.length("y")) * (1 - similarity) + 1e-9).cast("int")
-    return both.withColumn("most", most).where("abs(length(x) - length(y)) <= most").where("levenshtein(x, y, most) >= 0").select("a", "b")
+    limits = [*[f"least(most, {limit})" for limit in FIRST_LIMITS], "most"]
+    near = " or ".join(f"levenshtein(x, y, {limit}) >= 0" for limit in limits)
+    return both.withColumn("most", most).where("abs(length(x) - length(y)) <= most").where(near).select("a", "b")
 
 
-def similar_lines(rows: DataFrame, similarity: float) -> DataFrame:
+def similar_lines(rows: DataFrame, lines: DataFrame, similarity: float) -> DataFrame:
     """``line_key, component`` of the distinct lines that have a similar one."""
-    sketched = stored(sketches(rows), "line-sketches")
-    met = stored(shared_buckets(sketched), "line-buckets")
-
-    asked = sketched.join(met.select("line_key").distinct(), "line_key").groupBy("line_key").agg(F.min("row").alias("row"))
-    places = asked.groupBy("row").agg(F.collect_set("line_key").alias("keys"))
-    texts = split_lines(rows.select("row", "text").join(places, "row").select("keys", "text")).select("keys", F.xxhash64("line").alias("line_key"), "line")
-    texts = stored(texts.where(F.array_contains("keys", F.col("line_key"))).groupBy("line_key").agg(F.first("line").alias("line")), "line-texts")
+    met = stored(shared_buckets(lines), "line-buckets")
+    asked = stored(met.select(F.explode(F.array("line_key", "head")).alias("line_key")).distinct(), "line-keys")
+    texts = split_lines(rows.select("text")).select(F.xxhash64("line").alias("line_key"), "line").join(asked, "line_key", "left_semi")
+    texts = stored(texts.groupBy("line_key").agg(F.first("line").alias("line")), "line-texts")
 
-    with_head = met.where("line_key <> head").select(F.col("head").alias("a"), F.col("line_key").alias("b")).distinct()
+    with_head = met.select(F.col("head").alias("a"), F.col("line_key").alias("b")).distinct()
     near_head = stored(alike(with_head, texts, similarity), "line-pairs")
     groups = stored(connected_components(near_head), "line-groups")
 
@@ -120,7 +91,7 @@ def similar_lines(rows: DataFrame, similarity: float) -> DataFrame:
     grouped = met.join(of_line, "line_key", "left").join(of_head, "head", "left")
     grouped = grouped.select("bucket", "line_key", "head", F.coalesce("line_group", "line_key").alias("line_group"), F.coalesce("head_group", "head").alias("head_group"))
     apart = grouped.where("line_group <> head_group").select("bucket", F.col("line_key").alias("a"), F.col("line_group").alias("a_group"))
-    others = grouped.where("line_key <> head").select("bucket", F.col("line_key").alias("b"), F.col("line_group").alias("b_group"), (F.col("line_group") != F.col("head_group")).alias("b_apart"))
+    others = grouped.select("bucket", F.col("line_key").alias("b"), F.col("line_group").alias("b_group"), (F.col("line_group") != F.col("head_group")).alias("b_apart"))
     across = apart.join(others, "bucket").where("a_group <> b_group and (a < b or not b_apart)").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
     return connected_components(near_head.unionAll(alike(across, texts, similarity))).withColumnRenamed("node", "line_key")
 
@@ -129,24 +100,29 @@ def drop_repeated_lines(documents: DataFrame, id_col: str = "doc_id", text_col:
     """``documents`` without repeated lines, and ``n_lines`` and ``n_removed``.
 
     Lines repeat if they are equal once normalised, or chained by lines that meet in a
-    bucket and have an edit similarity of ``similarity`` or more. The occurrence in the smallest id stays,
-    NULL last, and there the first line. Blank lines always stay. Rows alike in id and text
-    are one document and keep the same lines. NULL texts stay NULL. Every row is returned,
-    one whose lines all repeat with an empty text. Existing columns named like the new ones
-    are replaced.
+    bucket and have an edit similarity of ``similarity`` or more. So the rows of a table
+    that differ in one cell can all go but one. Lines of fewer than three words repeat
+    only if equal. The occurrence in the smallest id stays, NULL last, and there the first
+    line. Blank lines always stay. Rows alike in id and text are one document and keep the
+    same lines. NULL texts stay NULL. Every row is returned, one whose lines all repeat
+    with an empty text; an empty table gives an empty one. Existing columns named like the
+    two new ones are replaced, all others stay.
     """
     kept = documents.drop("n_lines", "n_removed")
     row = F.xxhash64(F.col(id_col), F.col(text_col))
     rows = kept.select(row.alias("row"), F.coalesce(F.col(id_col).cast("long"), F.lit(2**63 - 1)).alias("id"), F.col(text_col).alias("text"))
     lines = stored(hashed_lines(rows), "line-hashes")
 
-    grouped = lines.join(similar_lines(rows, similarity), "line_key", "left").select("row", "place", "line_no", F.coalesce("component", "line_key").alias("line_group"))
-    first = grouped.groupBy("line_group").agg(F.min("place").alias("first"), F.count("*").alias("n")).where("n > 1")
+    similar = stored(similar_lines(rows, lines, similarity), "line-groups")
+    grouped = lines.join(similar, "line_key", "left").select("row", "place", "line_no", F.coalesce("component", "line_key").alias("line_group"))
+    first = stored(grouped.groupBy("line_group").agg(F.min("place").alias("first"), F.count("*").alias("n")).where("n > 1"), "line-firsts")
     gone = grouped.join(first, "line_group").where("place <> first").groupBy("row").agg(F.collect_set("line_no").alias("gone"))
 
-    marked = kept.withColumn("_row", row).join(gone.toDF("_row", "_gone"), "_row", "left")
-    left = F.filter(F.split(text_col, "\n"), lambda line, i: ~F.array_contains("_gone", i))
-    text = F.when(F.col("_gone").isNull(), F.col(text_col)).otherwise(F.array_join(left, "\n"))
-    n_lines = F.length(text_col) - F.length(F.replace(F.col(text_col), F.lit("\n"), F.lit(""))) + 1
-    columns = [text.alias(c) if c == text_col else F.col(c) for c in kept.columns]
-    return marked.select(*columns, F.coalesce(n_lines, F.lit(0)).cast("long").alias("n_lines"), F.coalesce(F.size("_gone"), F.lit(0)).cast("long").alias("n_removed"))
+    # The documents' own columns travel as one, so that none can clash with those added here.
+    marked = kept.select(F.struct(*kept.columns).alias("document"), row.alias("row")).join(stored(gone, "line-repeats"), "row", "left")
+    whole = F.col("document")[text_col]
+    left = F.filter(F.split(whole, "\n"), lambda line, i: ~F.array_contains("gone", i))
+    text = F.when(F.col("gone").isNull(), whole).otherwise(F.array_join(left, "\n"))
+    n_lines = F.length(whole) - F.length(F.replace(whole, F.lit("\n"), F.lit(""))) + 1
+    columns = [(text if c == text_col else F.col("document")[c]).alias(c) for c in kept.columns]
+    return marked.select(*columns, F.coalesce(n_lines, F.lit(0)).cast("long").alias("n_lines"), F.coalesce(F.size("gone"), F.lit(0)).cast("long").alias("n_removed"))
