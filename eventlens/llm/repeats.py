@@ -92,8 +92,9 @@ def _parts(keys: np.ndarray, deal: Callable[[np.ndarray, int], np.ndarray], n_bu
     """The places of a run's keys in each bucket that gets any."""
     bucket = deal(keys, n_buckets)
     order = np.argsort(bucket, kind="stable")
-    cuts = np.searchsorted(bucket[order], np.arange(n_buckets + 1))
-    return ((b, order[a:z]) for b, (a, z) in enumerate(zip(cuts[:-1], cuts[1:], strict=True)) if z > a)
+    used, starts = np.unique(bucket[order], return_index=True)
+    # Without any key there is still one part, an empty one, which belongs to no bucket.
+    return zip(used.tolist(), np.split(order, starts[1:]), strict=False)
 
 
 def exchange(
