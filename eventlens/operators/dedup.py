@@ -6,8 +6,15 @@ is dropped when the event just before it in that order has a non-NULL time and t
 event's own time is NULL or at most ``seconds`` later. The comparison is always with the
 previous input event, kept or not.
 
-One plan answers both, reads the events once, and holds up when one key has a third of
-all rows or one event is repeated millions of times:
+Both jobs read the events once, and hold up when one key has a third of all rows or one
+event is repeated millions of times.
+
+De-duplication needs only the second before an event, so it sends every event through one
+exchange, to the hour of its key. An hour also sees the last events of the hour before. The
+events of a key without a time are a group of their own, which every other event of the key
+sends a mark, since all that counts for them is whether there is one.
+
+The previous time itself can lie any time back:
 
 1. Copies of a row are counted with a map-side aggregation.
 2. A window per key and hour finds the previous time within the hour. Events without a
@@ -22,12 +29,13 @@ Counting jobs use the counted form (:func:`dedup_counted`) and never repeat rows
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventlens.columns import DEDUP_KEYS, DEDUP_ORDER, DEDUP_SECONDS, EVENT_COLUMNS
+from eventlens.session import fine_partitions
 
 # Width of the time buckets that split one key's window.
 BUCKET_SECONDS = 3600
@@ -93,13 +101,41 @@ def dedup_counted(
     seconds: float = DEDUP_SECONDS,
     bucket_seconds: float = BUCKET_SECONDS,
     copies_together: int = COPIES_TOGETHER,
+    places: Mapping[str, Column] | None = None,
+    partitions: int | None = None,
 ) -> DataFrame:
     """Kept events with ``_n``, the number of kept copies of each.
 
-    An event without a time that is kept very often comes in several rows.
+    An event without a time that is kept very often comes in several rows. ``places`` adds
+    columns made of the keys and ``_start``, when the event's time bucket begins, and NULL
+    for events without a time. Rows that agree in all of them then lie in one of the ``partitions``.
     """
-    ordered = _with_previous(events, keys, bucket_seconds, copies_together)
-    return ordered.select(*EVENT_COLUMNS, _kept_copies(seconds).alias("_n")).where(F.col("_n") > 0)
+    width, reach = int(bucket_seconds * 1_000_000), round(seconds * 1_000_000)
+    micros = F.expr("timestampdiff(MICROSECOND, TIMESTAMP_NTZ'1970-01-01 00:00:00', event_time)")
+    own, last = F.floor(micros / F.lit(width)), F.floor((micros + F.lit(reach)) / F.lit(width))
+    # An event also shows in the buckets that it can reach, and as a mark among those without a time.
+    timeless = F.array(F.lit(None).cast("long"))
+    shown = events.select(*EVENT_COLUMNS, own.alias("_own"), F.explode(F.coalesce(F.concat(F.sequence(own, last), timeless), timeless)).alias("_bucket"))
+    is_mark = F.col("_bucket").isNull() & F.col("_own").isNotNull()
+    marked = {"event_time": F.expr("TIMESTAMP_NTZ'1970-01-01 00:00:00'"), "price": F.lit(None), "user_session": F.lit(None)}
+    shown = shown.select(
+        *[F.when(is_mark, marked[c]).otherwise(F.col(c)).alias(c) if c in marked else c for c in EVENT_COLUMNS],
+        "_bucket",
+        F.col("_bucket").eqNullSafe(F.col("_own")).alias("_is_own"),
+    )
+    if places:
+        start = F.expr(f"TIMESTAMP_NTZ'1970-01-01 00:00:00' + make_dt_interval(0, 0, 0, cast(_bucket * {width / 1_000_000}BD as decimal(18,6)))")
+        shown = shown.withColumn("_start", start).withColumns(dict(places)).drop("_start")
+    added = list(places or ())
+
+    # Copies are counted after the exchange, so that it is the only one.
+    near = shown.repartition(partitions or fine_partitions(events.sparkSession), *(added or [*keys, "_bucket"]))
+    counted = near.groupBy(*EVENT_COLUMNS, "_bucket", "_is_own", *added).agg(F.count(F.lit(1)).alias("_copies"))
+    before = F.lag("event_time").over(Window.partitionBy(*keys, "_bucket", *added).orderBy(*_in_order()))
+    kept = counted.withColumns({"_prev": before, "_again": F.lit(False)}).where("_is_own").select(*EVENT_COLUMNS, *added, _kept_copies(seconds).alias("_n"))
+    pieces = F.sequence(F.lit(0), F.expr(f"(_n - 1) div {copies_together}"))
+    pieced = kept.where("_n > 0").select("*", F.explode(pieces).alias("_piece"))
+    return pieced.select(*EVENT_COLUMNS, *added, F.least(F.lit(copies_together), F.col("_n") - F.col("_piece") * copies_together).alias("_n"))
 
 
 def dedup_events(
@@ -108,9 +144,12 @@ def dedup_events(
     seconds: float = DEDUP_SECONDS,
     bucket_seconds: float = BUCKET_SECONDS,
     copies_together: int = COPIES_TOGETHER,
+    places: Mapping[str, Column] | None = None,
+    partitions: int | None = None,
 ) -> DataFrame:
-    """The six event columns of every kept event, repeats kept."""
-    return _repeated(dedup_counted(events, keys, seconds, bucket_seconds, copies_together), "_n").select(*EVENT_COLUMNS)
+    """The six event columns of every kept event, repeats kept, and those of ``places``."""
+    counted = dedup_counted(events, keys, seconds, bucket_seconds, copies_together, places, partitions)
+    return _repeated(counted, "_n").select(*EVENT_COLUMNS, *(places or ()))
 
 
 def dedup_audit(events: DataFrame, keys: Sequence[str] = DEDUP_KEYS, seconds: float = DEDUP_SECONDS) -> DataFrame:

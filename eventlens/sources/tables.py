@@ -43,7 +43,7 @@ def _write_version(df: DataFrame, name: str) -> str:
     database, _, table = name.rpartition(".")
     location = catalog.getDatabase(database or catalog.currentDatabase()).locationUri
     folder = f"{location}/{table.strip('`')}-{uuid.uuid4().hex}"
-    df.write.parquet(folder)
+    df.write.option("compression", "zstd").parquet(folder)
     return folder
 
 

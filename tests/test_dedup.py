@@ -135,3 +135,18 @@ def test_events_are_read_once(spark, sf001, job):
     result = job(spark.read.parquet(f"{sf001}/shop_events.parquet"))
     result.collect()
     assert result._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0].count("FileScan") == 1
+
+
+def test_deduplication_moves_the_events_once(spark, sf001):
+    kept = dedup.dedup_events(spark.read.parquet(f"{sf001}/shop_events.parquet"))
+    assert kept._jdf.queryExecution().executedPlan().toString().count("Exchange ") == 1
+
+
+def test_rows_lie_together_by_their_places(spark):
+    rows = [row for row in _random_rows(6) if row[1]]
+    places = {"minute": F.minute("_start"), "odd": F.col("product_id") % 2}
+    kept = dedup.dedup_events(spark.createDataFrame(rows, SCHEMA).repartition(3), bucket_seconds=2, places=places, partitions=5)
+    plain = dedup.dedup_events(spark.createDataFrame(rows, SCHEMA))
+    assert sorted(map(repr, kept.select(*EVENT_COLUMNS).collect())) == sorted(map(repr, plain.collect()))
+    found = kept.select("minute", "odd", F.spark_partition_id().alias("partition")).distinct().collect()
+    assert len(found) == len({(row["minute"], row["odd"]) for row in found})
