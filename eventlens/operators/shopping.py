@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from eventlens.columns import ITEM_ATTRIBUTES, PURCHASE
 from eventlens.operators.dedup import dedup_counted
 from eventlens.operators.enrich import consolidate_items
-from eventlens.session import stored
+from eventlens.session import fine_partitions, stored
 
 VIEW, CART, REMOVE = "view", "cart", "remove_from_cart"
 # Products of one basket that are paired within one row; larger baskets are cut up.
@@ -108,7 +108,8 @@ def peak_activity(events: DataFrame, seconds: int = 60, bucket_seconds: int = 36
     timed = kept.select("user_id", "event_time", micros.alias("at")).withColumn("own", F.floor(F.col("at") / F.lit(width)))
     # An event also shows in the buckets whose last minutes it can belong to.
     buckets = F.sequence(F.floor((F.col("at") - reach) / F.lit(width)), F.col("own"))
-    seen = timed.select("*", F.explode(buckets).alias("bucket"))
+    # One exchange serves all windows; the order they leave serves the totals.
+    seen = timed.select("*", F.explode(buckets).alias("bucket")).repartition(fine_partitions(events.sparkSession), "user_id", "bucket")
     by_time = Window.partitionBy("user_id", "bucket").orderBy("at")
     before = seen.withColumn("before", F.rank().over(by_time) - 1)
     # Every event is counted at its time, and asks at the end of its minute for the count.
@@ -117,7 +118,5 @@ def peak_activity(events: DataFrame, seconds: int = 60, bucket_seconds: int = 36
     points = before.select("user_id", "bucket", "event_time", "before", F.explode(F.array_compact(F.array(event, question))).alias("p"))
     upto = F.count_if(~F.col("p.asks")).over(Window.partitionBy("user_id", "bucket").orderBy("p.point", "p.asks").rowsBetween(Window.unboundedPreceding, 0))
     minutes = points.select("user_id", "event_time", "p.asks", (upto - F.col("before")).alias("n")).where("asks")
-    peak = F.max("n").alias("peak_events")
-    per_time = minutes.groupBy("user_id", "event_time").agg(F.count(F.lit(1)).alias("events"), peak)
-    first = F.min_by("event_time", F.struct(-F.col("peak_events"), F.col("event_time"))).alias("peak_start")
-    return per_time.groupBy("user_id").agg(F.sum("events").alias("events"), F.max("peak_events").alias("peak_events"), first)
+    first = F.min_by("event_time", F.struct(-F.col("n"), F.col("event_time"))).alias("peak_start")
+    return minutes.groupBy("user_id").agg(F.count(F.lit(1)).alias("events"), F.max("n").alias("peak_events"), first)

@@ -47,3 +47,11 @@ def test_minutes_may_cross_buckets(spark, bucket_seconds):
     rows = [(start + dt.timedelta(seconds=s), "view", i, Decimal(1), 1, "s") for i, s in enumerate(after)]
     found = shopping.peak_activity(spark.createDataFrame(rows, EVENT_TYPES), bucket_seconds=bucket_seconds).collect()
     assert [tuple(row) for row in found] == [(1, 7, 5, start)]
+
+
+def test_peaks_are_counted_in_small_partitions(spark, sf001):
+    peaks = shopping.peak_activity(spark.read.parquet(f"{sf001}/shop_events.parquet"))
+    plan = peaks._jdf.queryExecution().executedPlan().toString()
+    # The windows over a shopper's hour share one exchange, finer than the usual one of 8 partitions.
+    assert plan.count("Exchange hashpartitioning(user_id") == 2 and "bucket#" in plan
+    assert len([line for line in plan.splitlines() if "Exchange hashpartitioning" in line and ", 64)" in line]) == 2
