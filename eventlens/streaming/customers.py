@@ -39,6 +39,8 @@ from eventlens.streaming.partials import batch_folder, read_batches, start_batch
 
 # Parts of one month. About a hundredth of a month's size in gigabytes suits large tables.
 BUCKETS = 16
+# Events of a part that are finished together; more are split over tasks, however large the part.
+SLICE_ROWS = 100_000
 # The month of events without a time.
 TIMELESS = 0
 
@@ -88,16 +90,25 @@ def _semi(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
 
 
 def _write_parts(rows: DataFrame, path: str) -> None:
-    # Rebalancing gives few files per part, and splits a large part over tasks.
-    rows.hint("rebalance", "month", "bucket").write.mode("overwrite").partitionBy("month", "bucket").parquet(path)
+    # No exchange first: each task writes one file at most for every part that it has rows of.
+    rows.write.mode("overwrite").option("compression", "zstd").partitionBy("month", "bucket").parquet(path)
 
 
-def _changed_by_events(new: DataFrame, landed: DataFrame) -> set[Part]:
+def _places(buckets: int, slices: int) -> dict[str, Column]:
+    """Where finished rows lie together: in a slice of their part, by shopper, product and hour."""
+    slice_of = F.pmod(F.xxhash64(*DEDUP_KEYS, "_start"), F.lit(slices))
+    return {"month": _month(F.col("_start")), "bucket": _bucket(buckets), "_slice": slice_of}
+
+
+def _changed_by_events(new: DataFrame, earlier: DataFrame) -> set[Part]:
+    """Parts of ``new`` events, and those of ``earlier`` ones that they can make repeats."""
     gap = F.expr(f"make_dt_interval(0, 0, 0, {float(DEDUP_SECONDS)})")
     later = new.withColumn("month", _month(F.col("event_time") + gap))
-    timeless = landed.where(F.col("month") == TIMELESS)
-    changed = (rows.select("month", "bucket") for rows in (new, later, _semi(timeless, new, DEDUP_KEYS)))
-    return _parts(reduce(DataFrame.unionByName, changed))
+    changed = [new, later]
+    timeless = earlier.where(F.col("month") == TIMELESS)
+    if not timeless.isEmpty():
+        changed.append(_semi(timeless, new, DEDUP_KEYS))
+    return _parts(reduce(DataFrame.unionByName, (rows.select("month", "bucket") for rows in changed)))
 
 
 def _changed_by_items(new: DataFrame, earlier: DataFrame, landed: DataFrame) -> set[Part]:
@@ -119,14 +130,15 @@ def _rows_that_decide(landed: DataFrame, parts: set[Part]) -> DataFrame:
         last = start - dt.timedelta(seconds=DEDUP_SECONDS)
         before = _within((last.year * 100 + last.month, bucket) for m, bucket in parts if m == month)
         rows = rows.unionByName(landed.where(before).where(f"event_time >= TIMESTAMP_NTZ'{last}'"))
+    rows = rows.select(*EVENT_COLUMNS)
     timeless = {part for part in parts if part[0] == TIMELESS}
-    if timeless:
-        same_bucket = landed.where(F.col("month") != TIMELESS).where(F.col("bucket").isin([bucket for _, bucket in timeless]))
-        timed = _semi(same_bucket, landed.where(_within(timeless)), DEDUP_KEYS)
-        first = timed.groupBy(*DEDUP_KEYS).agg(F.min(F.struct("event_time", "price", "user_session")).alias("first"))
-        rows = rows.select(*EVENT_COLUMNS).unionByName(first.select(*DEDUP_KEYS, "first.*"))
-    # A row that comes twice this way has a time, and of such copies one stays at most.
-    return rows.select(*EVENT_COLUMNS)
+    # Only whether a key has an event with a time counts, so one of those outside will do.
+    same_bucket = landed.where((F.col("month") != TIMELESS) & F.col("bucket").isin([bucket for _, bucket in timeless])).where(f"NOT ({_within(parts)})")
+    if timeless and not same_bucket.isEmpty():
+        timed = _semi(same_bucket.select(*DEDUP_KEYS, "event_time"), landed.where(_within(timeless)), DEDUP_KEYS)
+        first = timed.groupBy(*DEDUP_KEYS).agg(F.min("event_time").alias("event_time"))
+        rows = rows.unionByName(first, allowMissingColumns=True)
+    return rows
 
 
 def _landed(spark: SparkSession, state: str, batch_id: int) -> DataFrame:
@@ -156,10 +168,11 @@ def _apply(new_events: DataFrame, new_items: DataFrame, batch_id: int, state: st
     landed = _landed(spark, state, batch_id)
     items = read_batches(spark, f"{state}/items", f"product_id bigint, {ITEM_TYPES}, bucket int")
     is_new = F.col("batch_id") == batch_id
-    parts = changed | _changed_by_events(landed.where(is_new), landed) | _changed_by_items(items.where(is_new), items.where(~is_new), landed)
+    parts = changed | _changed_by_events(landed.where(is_new), landed.where(~is_new)) | _changed_by_items(items.where(is_new), items.where(~is_new), landed)
 
-    kept = dedup_events(_rows_that_decide(landed, parts))
-    finished = kept.withColumns({"month": _month(F.col("event_time")), "bucket": _bucket(buckets)}).where(_within(parts))
+    slices = 1 + landed.where(_within(parts)).count() // (SLICE_ROWS * max(len(parts), 1))
+    kept = dedup_events(_rows_that_decide(landed, parts), places=_places(buckets, slices), partitions=max(len(parts), 1) * slices)
+    finished = kept.where(_within(parts))
     in_reach = items.where(F.col("bucket").isin(sorted({bucket for _, bucket in parts})))
     _write_parts(enrich_events(finished, in_reach, ["month", "bucket"]), batch_folder(f"{state}/parts", batch_id))
     # The row without a part marks a batch as complete even if it changed none.

@@ -139,6 +139,28 @@ def test_reloaded_export_replaces_its_rows_only(spark, tmp_path, monkeypatch):
     assert table() == built_at_once(spark, others + corrected + late, items[:0])
 
 
+def exchanges_of_events(monkeypatch):
+    """The exchanges that carry sessions, and so whole events, in each later write of events or parts."""
+    written, write = [], customers._write_parts
+
+    def watched(rows, path):
+        plan = rows._jdf.queryExecution().executedPlan().toString()
+        written.append(sum("Exchange " in line and "Broadcast" not in line and "product_id" not in line.split("Exchange ")[1].split(")")[0] for line in plan.splitlines()))
+        write(rows, path)
+
+    monkeypatch.setattr(customers, "_write_parts", watched)
+    return written
+
+
+def test_new_events_are_moved_once(spark, tmp_path, monkeypatch):
+    events, items = made_up_rows(5)
+    deliver(spark, tmp_path, [(events, customers.EVENT_TYPES), (items, ITEM_TYPES)])
+    written = exchanges_of_events(monkeypatch)
+    refresh(spark, tmp_path, 9).awaitTermination()
+    # They land where they are read, and move to their parts.
+    assert written == [0, 1]
+
+
 @pytest.mark.parametrize("folder_name", ["sf0.01", "odd"])
 def test_whole_tables_match_sql(spark, data_root, folder_name):
     folder = f"{data_root}/{folder_name}"
