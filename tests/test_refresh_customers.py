@@ -161,6 +161,14 @@ def test_new_events_are_moved_once(spark, tmp_path, monkeypatch):
     assert written == [0, 1]
 
 
+def test_a_stream_without_a_catalog_moves_events_once(spark, tmp_path, monkeypatch):
+    deliver(spark, tmp_path, [(made_up_rows(6)[0], customers.EVENT_TYPES)])
+    written = exchanges_of_events(monkeypatch)
+    arrived = spark.readStream.schema(customers.EVENT_TYPES).parquet(f"{tmp_path}/events")
+    customers.start_refresh(customers.arrivals(arrived), f"{tmp_path}/state", f"{tmp_path}/checkpoint", buckets=3).awaitTermination()
+    assert written == [0, 1]
+
+
 @pytest.mark.parametrize("folder_name", ["sf0.01", "odd"])
 def test_whole_tables_match_sql(spark, data_root, folder_name):
     folder = f"{data_root}/{folder_name}"
