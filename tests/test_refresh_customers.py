@@ -169,6 +169,16 @@ def test_a_stream_without_a_catalog_moves_events_once(spark, tmp_path, monkeypat
     assert written == [0, 1]
 
 
+def test_a_reloaded_export_moves_events_once(spark, tmp_path, monkeypatch):
+    # Every made-up event has a time, so no other month is looked at.
+    events = [row for row in made_up_rows(7)[0] if row[0]]
+    deliver(spark, tmp_path, [(events, customers.EVENT_TYPES), ([], ITEM_TYPES)])
+    refresh(spark, tmp_path, 9).awaitTermination()
+    written = exchanges_of_events(monkeypatch)
+    customers.reload_export(spark.createDataFrame(events[:50], customers.EVENT_TYPES), "a", f"{tmp_path}/state", buckets=3)
+    assert written == [0, 1]
+
+
 @pytest.mark.parametrize("folder_name", ["sf0.01", "odd"])
 def test_whole_tables_match_sql(spark, data_root, folder_name):
     folder = f"{data_root}/{folder_name}"
