@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import random
 
-from eventlens.llm.line_dedup import drop_repeated_lines
+from pyspark.sql import functions as F
+
+from eventlens.llm.line_dedup import drop_repeated_lines, edits_by_word, shared_buckets
 
 
 def kept_texts(frame):
@@ -108,3 +110,24 @@ def test_other_columns_stay(spark):
     table = spark.createDataFrame([(1, "a b", "x", 1, [2]), (2, "a b", "y", 3, None)], "doc_id long, text string, document string, _row int, _gone array<int>")
     found = drop_repeated_lines(table).orderBy("doc_id").collect()
     assert [tuple(r) for r in found] == [(1, "a b", "x", 1, [2], 1, 0), (2, "", "y", 3, None, 1, 1)]
+
+
+def test_lines_are_dealt_into_buckets_once(spark):
+    # Every exchange of all lines by bucket takes more disk than the lines themselves.
+    sketched = spark.createDataFrame([(key, 1, [key // 2] * 16) for key in range(2, 7)], "line_key long, kind int, values array<int>")
+    met = shared_buckets(sketched)
+    assert not any("parquet" in name for name in met.inputFiles())
+    assert met._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning(bucket") == 1
+    assert {(row.line_key, row.head) for row in met.collect()} == {(2, 2), (3, 2), (4, 4), (5, 4)}
+
+
+def test_edits_by_word_are_never_too_few(spark):
+    # Invented lines with words changed, left out and put in.
+    rng, pairs = random.Random(4), []
+    for _ in range(200):
+        words = ["".join(rng.choices("abc", k=rng.randint(1, 5))) for _ in range(rng.randint(1, 12))]
+        other = [w for word in words for w in rng.choice([[word]] * 6 + [[], [word, "new"], ["b" + word]])]
+        pairs.append((" ".join(words), " ".join(other)))
+    found = spark.createDataFrame([*pairs, ("one two three", "one three"), ("one three", "one two three")], "x string, y string")
+    rows = found.select("x", "y", edits_by_word(F.col("x"), F.col("y")).alias("n")).collect()
+    assert all(row.n >= edits(row.x, row.y) for row in rows) and [row.n for row in rows[-2:]] == [4, 4]
