@@ -12,7 +12,8 @@ event is repeated millions of times.
 De-duplication needs only the second before an event, so it sends every event through one
 exchange, to the hour of its key. An hour also sees the last events of the hour before. The
 events of a key without a time are a group of their own, which every other event of the key
-sends a mark, since all that counts for them is whether there is one.
+sends a mark, since all that counts for them is whether there is one. A caller that has the
+events without a time at hand can pass them, and keys that have none then send no marks.
 
 The previous time itself can lie any time back:
 
@@ -43,6 +44,18 @@ BUCKET_SECONDS = 3600
 TIMELESS_GROUPS = 64
 # Copies of one row that a task writes in one go.
 COPIES_TOGETHER = 1 << 15
+# Cells that keys are hashed to when sets of keys are compared: a bound on what every task gets.
+KEY_CELLS = 1 << 20
+
+
+def mark_shared_keys(rows: DataFrame, others: DataFrame, keys: Sequence[str] = DEDUP_KEYS) -> DataFrame:
+    """``rows`` with ``_shared``, which is false only where ``others`` has no row of the same key.
+
+    It moves none of the rows, but is true for some keys that ``others`` lacks.
+    """
+    cell, name = F.pmod(F.xxhash64(*keys), F.lit(KEY_CELLS)), f"_cell_of_{'_'.join(keys)}"
+    cells = others.select(cell.alias(name)).distinct()
+    return rows.join(F.broadcast(cells), cell == F.col(name), "left").withColumn("_shared", F.col(name).isNotNull()).drop(name)
 
 
 def _in_order() -> list[Column]:
@@ -95,6 +108,19 @@ def _kept_copies(seconds: float) -> Column:
     return F.when(F.col("event_time").isNotNull(), timed.cast("long")).otherwise(timeless)
 
 
+def _shown(events: DataFrame, keys: Sequence[str], seconds: float, bucket_seconds: float, without_time: DataFrame | None) -> DataFrame:
+    """Every event in its own time bucket, those that it can reach, and as a mark among those without a time."""
+    width, reach = int(bucket_seconds * 1_000_000), round(seconds * 1_000_000)
+    micros = F.expr("timestampdiff(MICROSECOND, TIMESTAMP_NTZ'1970-01-01 00:00:00', event_time)")
+    own, last = F.floor(micros / F.lit(width)), F.floor((micros + F.lit(reach)) / F.lit(width))
+    timeless = F.array(F.lit(None).cast("long"))
+    mark = timeless
+    if without_time is not None:
+        events = mark_shared_keys(events, without_time, keys)
+        mark = F.when(F.col("_shared"), timeless).otherwise(F.array().cast("array<bigint>"))
+    return events.select(*EVENT_COLUMNS, own.alias("_own"), F.explode(F.coalesce(F.concat(F.sequence(own, last), mark), timeless)).alias("_bucket"))
+
+
 def dedup_counted(
     events: DataFrame,
     keys: Sequence[str] = DEDUP_KEYS,
@@ -103,19 +129,16 @@ def dedup_counted(
     copies_together: int = COPIES_TOGETHER,
     places: Mapping[str, Column] | None = None,
     partitions: int | None = None,
+    without_time: DataFrame | None = None,
 ) -> DataFrame:
     """Kept events with ``_n``, the number of kept copies of each.
 
     An event without a time that is kept very often comes in several rows. ``places`` adds
     columns made of the keys and ``_start``, when the event's time bucket begins, and NULL
     for events without a time. Rows that agree in all of them then lie in one of the ``partitions``.
+    ``without_time`` holds all events without a time, if they can be read apart from the others.
     """
-    width, reach = int(bucket_seconds * 1_000_000), round(seconds * 1_000_000)
-    micros = F.expr("timestampdiff(MICROSECOND, TIMESTAMP_NTZ'1970-01-01 00:00:00', event_time)")
-    own, last = F.floor(micros / F.lit(width)), F.floor((micros + F.lit(reach)) / F.lit(width))
-    # An event also shows in the buckets that it can reach, and as a mark among those without a time.
-    timeless = F.array(F.lit(None).cast("long"))
-    shown = events.select(*EVENT_COLUMNS, own.alias("_own"), F.explode(F.coalesce(F.concat(F.sequence(own, last), timeless), timeless)).alias("_bucket"))
+    shown = _shown(events, keys, seconds, bucket_seconds, without_time)
     is_mark = F.col("_bucket").isNull() & F.col("_own").isNotNull()
     marked = {"event_time": F.expr("TIMESTAMP_NTZ'1970-01-01 00:00:00'"), "price": F.lit(None), "user_session": F.lit(None)}
     shown = shown.select(
@@ -124,6 +147,7 @@ def dedup_counted(
         F.col("_bucket").eqNullSafe(F.col("_own")).alias("_is_own"),
     )
     if places:
+        width = int(bucket_seconds * 1_000_000)
         start = F.expr(f"TIMESTAMP_NTZ'1970-01-01 00:00:00' + make_dt_interval(0, 0, 0, cast(_bucket * {width / 1_000_000}BD as decimal(18,6)))")
         shown = shown.withColumn("_start", start).withColumns(dict(places)).drop("_start")
     added = list(places or ())
@@ -146,9 +170,10 @@ def dedup_events(
     copies_together: int = COPIES_TOGETHER,
     places: Mapping[str, Column] | None = None,
     partitions: int | None = None,
+    without_time: DataFrame | None = None,
 ) -> DataFrame:
     """The six event columns of every kept event, repeats kept, and those of ``places``."""
-    counted = dedup_counted(events, keys, seconds, bucket_seconds, copies_together, places, partitions)
+    counted = dedup_counted(events, keys, seconds, bucket_seconds, copies_together, places, partitions, without_time)
     return _repeated(counted, "_n").select(*EVENT_COLUMNS, *(places or ()))
 
 

@@ -33,7 +33,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from eventlens.columns import CUSTOMER_COLUMNS, DEDUP_KEYS, DEDUP_SECONDS, EVENT_COLUMNS, ITEM_ATTRIBUTES, ITEM_COLUMNS, SOURCE_COLUMN
-from eventlens.operators.dedup import dedup_events
+from eventlens.operators.dedup import dedup_events, mark_shared_keys
 from eventlens.operators.enrich import consolidate_items, enrich_events
 from eventlens.streaming.partials import batch_folder, read_batches, start_batches
 
@@ -107,7 +107,7 @@ def _changed_by_events(new: DataFrame, earlier: DataFrame) -> set[Part]:
     changed = [new, later]
     timeless = earlier.where(F.col("month") == TIMELESS)
     if not timeless.isEmpty():
-        changed.append(_semi(timeless, new, DEDUP_KEYS))
+        changed.append(_semi(timeless, mark_shared_keys(new, timeless).where("_shared"), DEDUP_KEYS))
     return _parts(reduce(DataFrame.unionByName, (rows.select("month", "bucket") for rows in changed)))
 
 
@@ -135,7 +135,9 @@ def _rows_that_decide(landed: DataFrame, parts: set[Part]) -> DataFrame:
     # Only whether a key has an event with a time counts, so one of those outside will do.
     same_bucket = landed.where((F.col("month") != TIMELESS) & F.col("bucket").isin([bucket for _, bucket in timeless])).where(f"NOT ({_within(parts)})")
     if timeless and not same_bucket.isEmpty():
-        timed = _semi(same_bucket.select(*DEDUP_KEYS, "event_time"), landed.where(_within(timeless)), DEDUP_KEYS)
+        without_time = landed.where(_within(timeless))
+        near = mark_shared_keys(same_bucket.select(*DEDUP_KEYS, "event_time"), without_time).where("_shared")
+        timed = _semi(near, without_time, DEDUP_KEYS)
         first = timed.groupBy(*DEDUP_KEYS).agg(F.min("event_time").alias("event_time"))
         rows = rows.unionByName(first, allowMissingColumns=True)
     return rows
@@ -171,7 +173,8 @@ def _apply(new_events: DataFrame, new_items: DataFrame, batch_id: int, state: st
     parts = changed | _changed_by_events(landed.where(is_new), landed.where(~is_new)) | _changed_by_items(items.where(is_new), items.where(~is_new), landed)
 
     slices = 1 + landed.where(_within(parts)).count() // (SLICE_ROWS * max(len(parts), 1))
-    kept = dedup_events(_rows_that_decide(landed, parts), places=_places(buckets, slices), partitions=max(len(parts), 1) * slices)
+    without_time = landed.where(_within(part for part in parts if part[0] == TIMELESS))
+    kept = dedup_events(_rows_that_decide(landed, parts), places=_places(buckets, slices), partitions=max(len(parts), 1) * slices, without_time=without_time)
     finished = kept.where(_within(parts))
     in_reach = items.where(F.col("bucket").isin(sorted({bucket for _, bucket in parts})))
     _write_parts(enrich_events(finished, in_reach, ["month", "bucket"]), batch_folder(f"{state}/parts", batch_id))

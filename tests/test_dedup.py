@@ -80,6 +80,22 @@ def test_previous_time_equals_plain_window(spark, seed, bucket, copies_together)
     assert sorted((tuple(r) for r in got), key=repr) == _duck(rows, LAG)
 
 
+def rows_moved(frame):
+    """The most rows that any exchange of an executed query wrote."""
+
+    def walk(node):
+        kind = node.getClass().getSimpleName()
+        if kind == "AdaptiveSparkPlanExec":
+            return walk(node.executedPlan())
+        if kind.endswith("QueryStageExec"):
+            return walk(node.plan())
+        own = node.metrics().apply("shuffleRecordsWritten").value() if kind == "ShuffleExchangeExec" else 0
+        children = node.children()
+        return max([own, *(walk(children.apply(i)) for i in range(children.size()))])
+
+    return walk(frame._jdf.queryExecution().executedPlan())
+
+
 def _at(seconds):
     return None if seconds is None else BASE + dt.timedelta(seconds=seconds)
 
@@ -150,3 +166,14 @@ def test_rows_lie_together_by_their_places(spark):
     assert sorted(map(repr, kept.select(*EVENT_COLUMNS).collect())) == sorted(map(repr, plain.collect()))
     found = kept.select("minute", "odd", F.spark_partition_id().alias("partition")).distinct().collect()
     assert len(found) == len({(row["minute"], row["odd"]) for row in found})
+
+
+def test_only_keys_with_an_event_without_a_time_send_marks(spark):
+    timed = [(BASE + dt.timedelta(minutes=5), "view", product, Decimal(1), 1, "s") for product in range(200)]
+    timeless = [(None, "view", product, Decimal(1), 1, "s") for product in (3, 500)]
+    events = spark.createDataFrame(timed + timeless, SCHEMA)
+    kept = dedup.dedup_events(events, without_time=events.where("event_time IS NULL"))
+    kept.collect()
+    # Rows that reach their places: all events, and one mark from product 3.
+    assert rows_moved(kept) == len(timed) + len(timeless) + 1
+    assert sorted(map(repr, kept.collect())) == sorted(map(repr, dedup.dedup_events(events).collect()))
