@@ -7,7 +7,9 @@ hot products.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Mapping
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventlens.columns import EVENT_COLUMNS, ITEM_ATTRIBUTES, PURCHASE
@@ -23,14 +25,31 @@ def consolidate_items(items: DataFrame) -> DataFrame:
     return drop_empty_items(items).groupBy("product_id").agg(*[F.max(c).alias(c) for c in ITEM_ATTRIBUTES])
 
 
-def enrich_events(events: DataFrame, items: DataFrame, extra: list[str] | None = None) -> DataFrame:
+def enrich_events(
+    events: DataFrame,
+    items: DataFrame,
+    extra: list[str] | None = None,
+    places: Mapping[str, Column] | None = None,
+    partitions: int | None = None,
+) -> DataFrame:
     """Every event exactly once with its product's consolidated attributes.
 
     Events with a NULL or unknown product get NULL attributes. ``extra`` names further
     event columns to carry through after the attributes.
+
+    Events that lie in ``partitions`` by some of their columns can stay there: ``places`` gives,
+    for each of these columns, an array of the values with which a product may occur, and a copy
+    of the item goes to each.
     """
     dim = consolidate_items(items)
-    joined = events.join(dim, on="product_id", how="left")
+    if places:
+        copies = dim.select("*", F.col("product_id").alias("_product_id"))
+        for name, values in places.items():
+            copies = copies.withColumn(f"_product_id_{name}", F.explode(values))
+        near = copies.drop("product_id").repartition(partitions, *[f"_product_id_{name}" for name in places]).hint("merge")
+        joined = events.join(near, [F.col(name) == F.col(f"_product_id_{name}") for name in places] + [F.col("product_id") == F.col("_product_id")], "left")
+    else:
+        joined = events.join(dim, on="product_id", how="left")
     return joined.select(*EVENT_COLUMNS, *ITEM_ATTRIBUTES, *(extra or []))
 
 

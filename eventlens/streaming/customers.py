@@ -35,6 +35,7 @@ from pyspark.sql.streaming import StreamingQuery
 from eventlens.columns import CUSTOMER_COLUMNS, DEDUP_KEYS, DEDUP_SECONDS, EVENT_COLUMNS, ITEM_ATTRIBUTES, ITEM_COLUMNS, SOURCE_COLUMN
 from eventlens.operators.dedup import dedup_events, mark_shared_keys
 from eventlens.operators.enrich import consolidate_items, enrich_events
+from eventlens.session import setting
 from eventlens.streaming.partials import batch_folder, read_batches, start_batches
 
 # Parts of one month. About a hundredth of a month's size in gigabytes suits large tables.
@@ -94,10 +95,28 @@ def _write_parts(rows: DataFrame, path: str) -> None:
     rows.write.mode("overwrite").option("compression", "zstd").partitionBy("month", "bucket").parquet(path)
 
 
-def _places(buckets: int, slices: int) -> dict[str, Column]:
-    """Where finished rows lie together: in a slice of their part, by shopper, product and hour."""
-    slice_of = F.pmod(F.xxhash64(*DEDUP_KEYS, "_start"), F.lit(slices))
-    return {"month": _month(F.col("_start")), "bucket": _bucket(buckets), "_slice": slice_of}
+def _cell(buckets: int, cells: int) -> Column:
+    """The products of a bucket are dealt into cells."""
+    return F.pmod(F.xxhash64("product_id"), F.lit(buckets * cells)).cast("int")
+
+
+def _slices(rows: DataFrame, cell: Column, count: int) -> list[int]:
+    """Into how many slices the events of each cell are split: one, unless a product is very frequent."""
+    most = rows.groupBy("month", cell.alias("_cell")).count().groupBy("_cell").agg(F.max("count").alias("most")).collect()
+    slices = {row["_cell"]: 1 + row["most"] // (2 * SLICE_ROWS) for row in most}
+    return [slices.get(i, 1) for i in range(count)]
+
+
+def _places(buckets: int, cell: Column, slices: list[int]) -> dict[str, Column]:
+    """Where finished rows lie together: by part and product, those of large cells also by shopper and hour."""
+    slice_of = F.pmod(F.xxhash64(*DEDUP_KEYS, "_start"), F.lit(slices)[cell]).cast("int")
+    return {"month": _month(F.col("_start")), "bucket": _bucket(buckets), "_cell": cell, "_slice": slice_of}
+
+
+def _item_places(buckets: int, cell: Column, slices: list[int], parts: set[Part]) -> dict[str, Column]:
+    """The values of :func:`_places` with which the events of a product can occur."""
+    months = F.lit(sorted({month for month, _ in parts}))
+    return {"month": months, "bucket": F.array(_bucket(buckets)), "_cell": F.array(cell), "_slice": F.sequence(F.lit(0), F.lit(slices)[cell] - 1)}
 
 
 def _changed_by_events(new: DataFrame, earlier: DataFrame) -> set[Part]:
@@ -172,12 +191,21 @@ def _apply(new_events: DataFrame, new_items: DataFrame, batch_id: int, state: st
     is_new = F.col("batch_id") == batch_id
     parts = changed | _changed_by_events(landed.where(is_new), landed.where(~is_new)) | _changed_by_items(items.where(is_new), items.where(~is_new), landed)
 
-    slices = 1 + landed.where(_within(parts)).count() // (SLICE_ROWS * max(len(parts), 1))
-    without_time = landed.where(_within(part for part in parts if part[0] == TIMELESS))
-    kept = dedup_events(_rows_that_decide(landed, parts), places=_places(buckets, slices), partitions=max(len(parts), 1) * slices, without_time=without_time)
-    finished = kept.where(_within(parts))
-    in_reach = items.where(F.col("bucket").isin(sorted({bucket for _, bucket in parts})))
-    _write_parts(enrich_events(finished, in_reach, ["month", "bucket"]), batch_folder(f"{state}/parts", batch_id))
+    if parts:
+        rows = landed.where(_within(parts))
+        cells = 1 + rows.count() // (SLICE_ROWS * len(parts))
+        cell = _cell(buckets, cells)
+        slices = _slices(rows, cell, buckets * cells)
+        partitions = len(parts) * cells + sum(slices) - len(slices)
+        without_time = landed.where(_within(part for part in parts if part[0] == TIMELESS))
+        places = _places(buckets, cell, slices)
+        kept = dedup_events(_rows_that_decide(landed, parts), places=places, partitions=partitions, without_time=without_time)
+        in_reach = items.where(F.col("bucket").isin(sorted({bucket for _, bucket in parts})))
+        # The catalog grows with the events, so its rows move to where these already are.
+        enriched = enrich_events(kept.where(_within(parts)), in_reach, ["month", "bucket"], _item_places(buckets, cell, slices, parts), partitions)
+        # Rows that lie together by a part of the join's columns need not move for it.
+        with setting(spark, "spark.sql.requireAllClusterKeysForCoPartition", "false"):
+            _write_parts(enriched, batch_folder(f"{state}/parts", batch_id))
     # The row without a part marks a batch as complete even if it changed none.
     versions = spark.createDataFrame([(None, None), *sorted(parts)], PART_TYPES).coalesce(1)
     versions.write.mode("overwrite").parquet(batch_folder(f"{state}/versions", batch_id))

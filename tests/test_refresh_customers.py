@@ -14,6 +14,7 @@ from eventlens.columns import ITEM_COLUMNS
 from eventlens.operators.dedup import dedup_events
 from eventlens.operators.enrich import enrich_events
 from eventlens.plans import streams, warehouse
+from eventlens.session import setting
 from eventlens.streaming import customers
 from tests.compare import assert_same_rows
 
@@ -179,6 +180,25 @@ def test_a_reloaded_export_moves_events_once(spark, tmp_path, monkeypatch):
     assert written == [0, 1]
 
 
+def test_a_large_catalog_does_not_move_the_events_again(spark, tmp_path, monkeypatch):
+    events, items = made_up_rows(8)
+    deliver(spark, tmp_path, [(events, customers.EVENT_TYPES), (items, ITEM_TYPES)])
+    plans, write = [], customers._write_parts
+
+    def watched(rows, path):
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        write(rows, path)
+
+    monkeypatch.setattr(customers, "_write_parts", watched)
+    # As if the catalog were too large to send to every task.
+    with setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
+        refresh(spark, tmp_path, 9).awaitTermination()
+    moved = [line.split("Exchange hashpartitioning(")[1] for line in plans[1].splitlines() if "Exchange hashpartitioning(" in line]
+    # The events by their part, and catalog rows by product.
+    assert sum(keys.startswith("month#") for keys in moved) == 1
+    assert sum(keys.startswith("product_id#") for keys in moved) == 1
+
+
 @pytest.mark.parametrize("folder_name", ["sf0.01", "odd"])
 def test_whole_tables_match_sql(spark, data_root, folder_name):
     folder = f"{data_root}/{folder_name}"
