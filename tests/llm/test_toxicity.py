@@ -6,6 +6,7 @@ import random
 
 from pyspark.sql import functions as F
 
+from eventlens.llm import toxicity
 from eventlens.llm.toxicity import score_documents, train
 
 # Made-up insults stand for toxic language.
@@ -36,6 +37,17 @@ def test_held_out_documents_and_their_sentences(spark):
             assert any(insult in sentence for sentence in row.offending for insult in INSULTS)
 
 
+def test_training_gathers_only_telling_words(spark, monkeypatch):
+    rows = made_up_documents(600, 3)
+    documents = spark.createDataFrame(rows, "doc_id long, text string, toxic int, other string")
+    gathered, fit = [], toxicity.fit
+    monkeypatch.setattr(toxicity, "fit", lambda parts: gathered.extend(parts) or fit(parts))
+    train(documents, documents.select("doc_id", "toxic"))
+    words = sum(len(text.split()) for _, text, _, _ in rows)
+    assert sum(len(labels) for *_, labels in gathered) == len(rows)
+    assert 0 < sum(part[0].size for part in gathered) < words / 10
+
+
 def test_odd_texts_are_scored(spark):
     rows = [(1, None), (2, ""), (3, " .. !\n"), (None, "blorg"), (4, "é" * 300_000), (4, "word " * 200_000)]
     documents = spark.createDataFrame(rows, "doc_id long, text string")
