@@ -7,6 +7,7 @@ import re
 
 import numpy as np
 
+from eventlens.llm.repeats import in_other_runs, pack_anchors
 from eventlens.llm.substring_dedup import front_code, merge_order, read_front_coded, remove_repeated_bytes, remove_repeated_words
 
 
@@ -76,3 +77,17 @@ def test_merge_of_front_coded_runs():
             merged.append(string)
             last = string
         assert merged == sorted(s for part in strings for s in part)
+
+
+def test_keys_are_packed_before_they_are_sent():
+    rng = random.Random(4)
+    words = ["river", "stone", "paper", "music", "winter", "garden", "letter", "bread", "window", "road"]
+    keys = np.unique(np.array([" ".join(rng.choices(words, k=20))[:80] for _ in range(500)], "S80"))
+    assert len(front_code(keys)) < keys.nbytes / 2
+
+    runs = [np.unique(np.random.default_rng(i).integers(0, 2**64, 1000, np.uint64)) for i in range(2)]
+    runs.append(np.sort(np.concatenate([runs[0][::10], runs[1][::10]])))
+    packed = [pack_anchors(run) for run in runs]
+    assert all(len(p) <= 5 * len(run) for p, run in zip(packed, runs, strict=True))
+    for run, found in zip(runs, in_other_runs(packed, []), strict=True):
+        assert found.tolist() == [sum(key in other for other in runs) > 1 for key in run]
