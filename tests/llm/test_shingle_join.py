@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import random
 
+from eventlens.llm import shingle_join
 from eventlens.llm.components import connected_components
 from eventlens.llm.shingle_join import prefix_length, similar_documents
+from eventlens.session import setting, stored
 
 
 def shingle_set(text):
@@ -81,3 +83,20 @@ def test_components_of_chains_and_rings(spark):
     found = connected_components(spark.createDataFrame(edges, "a long, b long")).collect()
     assert {row.node: row.component for row in found} == {**dict.fromkeys(range(1, 61), 1), 100: 100, 101: 100, 102: 100}
     assert len(found) == 63
+
+
+def test_texts_stay_in_place_while_few_are_compared(spark, monkeypatch, tmp_path):
+    plans = {}
+
+    def noted(frame, purpose):
+        plans[purpose] = frame._jdf.queryExecution().executedPlan().toString()
+        return stored(frame, purpose)
+
+    monkeypatch.setattr(shingle_join, "stored", noted)
+    texts = [(i, " ".join(random.Random(i).choices("abcdefghijklmnopqrstuvwxyz", k=400))) for i in range(2000)]
+    spark.createDataFrame(texts, "row long, text string").write.parquet(f"{tmp_path}/texts")
+    spark.createDataFrame([(i, i // 2, 1, i) for i in range(40)], "key long, component long, copies long, row long").write.parquet(f"{tmp_path}/candidates")
+    with setting(spark, "spark.sql.autoBroadcastJoinThreshold", "100000"):
+        found = shingle_join._compare(spark.read.parquet(f"{tmp_path}/texts"), spark.read.parquet(f"{tmp_path}/candidates"), 0.8)
+    assert found.count() == 40
+    assert "SortMergeJoin" not in plans["shingle-links"]
