@@ -24,9 +24,8 @@ share their bucket.
 from __future__ import annotations
 
 import datetime as dt
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Iterable
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -119,15 +118,17 @@ def _item_places(buckets: int, cell: Column, slices: list[int], parts: set[Part]
     return {"month": months, "bucket": F.array(_bucket(buckets)), "_cell": F.array(cell), "_slice": F.sequence(F.lit(0), F.lit(slices)[cell] - 1)}
 
 
-def _changed_by_events(new: DataFrame, earlier: DataFrame) -> set[Part]:
-    """Parts of ``new`` events, and those of ``earlier`` ones that they can make repeats."""
+def _changed_by_events(new: DataFrame, earlier: DataFrame) -> tuple[set[Part], Counter[Part]]:
+    """Parts of ``new`` events and those of ``earlier`` ones that they can make repeats; and how many new events each has."""
     gap = F.expr(f"make_dt_interval(0, 0, 0, {float(DEDUP_SECONDS)})")
-    later = new.withColumn("month", _month(F.col("event_time") + gap))
-    changed = [new, later]
-    timeless = earlier.where(F.col("month") == TIMELESS)
-    if not timeless.isEmpty():
-        changed.append(_semi(timeless, mark_shared_keys(new, timeless).where("_shared"), DEDUP_KEYS))
-    return _parts(reduce(DataFrame.unionByName, (rows.select("month", "bucket") for rows in changed)))
+    changed, sizes = set(), Counter()
+    for month, bucket, later, count in new.groupBy("month", "bucket", _month(F.col("event_time") + gap).alias("later")).count().collect():
+        changed |= {(month, bucket), (later, bucket)}
+        sizes[month, bucket] += count
+    timeless = earlier.where(F.col("month") == TIMELESS).where(f"NOT ({_within(changed)})")
+    if changed and not timeless.isEmpty():
+        changed |= _parts(_semi(timeless, mark_shared_keys(new, timeless).where("_shared"), DEDUP_KEYS))
+    return changed, sizes
 
 
 def _changed_by_items(new: DataFrame, earlier: DataFrame, landed: DataFrame) -> set[Part]:
@@ -183,19 +184,24 @@ def _apply(new_events: DataFrame, new_items: DataFrame, batch_id: int, state: st
     changed = set()
     if replaced is not None:
         before = _landed(spark, state, batch_id).where(F.col("batch_id") < batch_id)
-        changed = _changed_by_events(before.where(F.col(SOURCE_COLUMN) == replaced), before)
+        changed, _ = _changed_by_events(before.where(F.col(SOURCE_COLUMN) == replaced), before)
         spark.createDataFrame([(replaced,)], f"{SOURCE_COLUMN} string").write.mode("overwrite").parquet(batch_folder(f"{state}/replaced", batch_id))
 
     landed = _landed(spark, state, batch_id)
     items = read_batches(spark, f"{state}/items", f"product_id bigint, {ITEM_TYPES}, bucket int")
     is_new = F.col("batch_id") == batch_id
-    parts = changed | _changed_by_events(landed.where(is_new), landed.where(~is_new)) | _changed_by_items(items.where(is_new), items.where(~is_new), landed)
+    earlier = landed.where(~is_new)
+    changed_by_events, sizes = _changed_by_events(landed.where(is_new), earlier)
+    parts = changed | changed_by_events | _changed_by_items(items.where(is_new), items.where(~is_new), landed)
 
     if parts:
-        rows = landed.where(_within(parts))
-        cells = 1 + rows.count() // (SLICE_ROWS * len(parts))
+        for month, bucket, count in earlier.where(_within(parts)).groupBy("month", "bucket").count().collect():
+            sizes[month, bucket] += count
+        cells = 1 + sizes.total() // (SLICE_ROWS * len(parts))
         cell = _cell(buckets, cells)
-        slices = _slices(rows, cell, buckets * cells)
+        # Only a part with that many events can have a cell to split.
+        large = [part for part, count in sizes.items() if count >= 2 * SLICE_ROWS]
+        slices = _slices(landed.where(_within(large)), cell, buckets * cells)
         partitions = len(parts) * cells + sum(slices) - len(slices)
         without_time = landed.where(_within(part for part in parts if part[0] == TIMELESS))
         places = _places(buckets, cell, slices)

@@ -140,6 +140,49 @@ def test_reloaded_export_replaces_its_rows_only(spark, tmp_path, monkeypatch):
     assert table() == built_at_once(spark, others + corrected + late, items[:0])
 
 
+def counted_rows(spark, rows, types):
+    """The rows as a table, and a count of how many were read from it."""
+    read = spark.sparkContext.accumulator(0)
+
+    def passed(row):
+        read.add(1)
+        return row
+
+    return spark.createDataFrame(spark.sparkContext.parallelize(rows, 2).map(passed), types), read
+
+
+def test_changed_parts_and_their_sizes_take_one_look_at_the_new_events(spark):
+    turn = dt.datetime(2022, 12, 1)
+    times = [turn - dt.timedelta(seconds=0.5), turn - dt.timedelta(seconds=9), turn - dt.timedelta(seconds=9), None]
+    rows = [(time, "view", 1, Decimal(1), None, "s", customers.TIMELESS if time is None else 202211, 2) for time in times]
+    new, read = counted_rows(spark, rows, f"{customers.EVENT_TYPES}, {customers.PART_TYPES}")
+    changed, sizes = customers._changed_by_events(new, new.limit(0))
+    # The first event can make one of December a repeat.
+    assert changed == {(202211, 2), (202212, 2), (customers.TIMELESS, 2)}
+    assert sizes == {(202211, 2): 3, (customers.TIMELESS, 2): 1}
+    assert read.value == len(rows)
+
+
+def test_a_part_with_very_many_events_of_a_product_is_split(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(customers, "SLICE_ROWS", 10)
+    counted, slices = [], customers._slices
+
+    def watched(rows, cell, count):
+        counted.append((rows.count(), slices(rows, cell, count)))
+        return counted[-1][1]
+
+    monkeypatch.setattr(customers, "_slices", watched)
+    # One product has 90 events in November; the others have few.
+    events = [(dt.datetime(2022, 11, 1, i % 24, i % 60), "view", 1, Decimal(i), None, "s") for i in range(90)]
+    events += [(dt.datetime(2022, 10, 1), "view", product, Decimal(1), 7, None) for product in (1, 2, 3, None)]
+    deliver(spark, tmp_path, [(events, customers.EVENT_TYPES), ([], ITEM_TYPES)])
+    refresh(spark, tmp_path, 9).awaitTermination()
+    [(looked_at, split)] = counted
+    assert 90 <= looked_at < len(events) and max(split) == 1 + 90 // 20
+    found = Counter(tuple(row) for row in customers.read_customers(spark, f"{tmp_path}/state").collect())
+    assert found == built_at_once(spark, events, [])
+
+
 def exchanges_of_events(monkeypatch):
     """The exchanges that carry sessions, and so whole events, in each later write of events or parts."""
     written, write = [], customers._write_parts
