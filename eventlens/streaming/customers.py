@@ -148,8 +148,9 @@ def _rows_that_decide(landed: DataFrame, parts: set[Part]) -> DataFrame:
     for month in {month for month, _ in parts if month != TIMELESS}:
         start = dt.datetime(month // 100, month % 100, 1)
         last = start - dt.timedelta(seconds=DEDUP_SECONDS)
-        before = _within((last.year * 100 + last.month, bucket) for m, bucket in parts if m == month)
-        rows = rows.unionByName(landed.where(before).where(f"event_time >= TIMESTAMP_NTZ'{last}'"))
+        before = {(last.year * 100 + last.month, bucket) for m, bucket in parts if m == month} - parts
+        if before:
+            rows = rows.unionByName(landed.where(_within(before)).where(f"event_time >= TIMESTAMP_NTZ'{last}'"))
     rows = rows.select(*EVENT_COLUMNS)
     timeless = {part for part in parts if part[0] == TIMELESS}
     # Only whether a key has an event with a time counts, so one of those outside will do.
@@ -192,7 +193,9 @@ def _apply(new_events: DataFrame, new_items: DataFrame, batch_id: int, state: st
     is_new = F.col("batch_id") == batch_id
     earlier = landed.where(~is_new)
     changed_by_events, sizes = _changed_by_events(landed.where(is_new), earlier)
-    parts = changed | changed_by_events | _changed_by_items(items.where(is_new), items.where(~is_new), landed)
+    changed |= changed_by_events
+    # Parts that are written anew anyway need no look at their products.
+    parts = changed | _changed_by_items(items.where(is_new), items.where(~is_new), landed.where(f"NOT ({_within(changed)})"))
 
     if parts:
         for month, bucket, count in earlier.where(_within(parts)).groupBy("month", "bucket").count().collect():

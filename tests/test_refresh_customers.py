@@ -183,6 +183,34 @@ def test_a_part_with_very_many_events_of_a_product_is_split(spark, tmp_path, mon
     assert found == built_at_once(spark, events, [])
 
 
+def test_events_of_changed_parts_are_read_once(spark):
+    turn = dt.datetime(2022, 12, 1)
+    rows = [(turn + dt.timedelta(seconds=s), "view", 1, Decimal(1), 1, "s", 202211 if s < 0 else 202212, 2) for s in (-9, -1, -0.5, 0, 0.5)]
+    landed = spark.createDataFrame(rows, f"{customers.EVENT_TYPES}, {customers.PART_TYPES}")
+    assert customers._rows_that_decide(landed, {(202211, 2), (202212, 2)}).count() == len(rows)
+    # November's last second still decides over December when only that changes.
+    assert customers._rows_that_decide(landed, {(202212, 2)}).count() == 4
+
+
+def test_catalog_rows_are_looked_up_in_unchanged_parts_only(spark, tmp_path, monkeypatch):
+    looked_at, changed_by_items = [], customers._changed_by_items
+
+    def watched(new, earlier, landed):
+        looked_at.append(landed.count())
+        return changed_by_items(new, earlier, landed)
+
+    monkeypatch.setattr(customers, "_changed_by_items", watched)
+    october, november = ((dt.datetime(2022, month, 5), "view", 1, Decimal(1), None, "s") for month in (10, 11))
+    deliver(spark, tmp_path, [([october], customers.EVENT_TYPES), ([], ITEM_TYPES)])
+    refresh(spark, tmp_path, 9).awaitTermination()
+    deliver(spark, tmp_path, [([november], customers.EVENT_TYPES), ([(1, 5, None, "A")], ITEM_TYPES)])
+    refresh(spark, tmp_path, 9).awaitTermination()
+    # First no event is left to look at, then that of October, which gets its attributes too.
+    assert looked_at == [0, 1]
+    found = Counter(tuple(row) for row in customers.read_customers(spark, f"{tmp_path}/state").collect())
+    assert found == built_at_once(spark, [october, november], [(1, 5, None, "A")])
+
+
 def exchanges_of_events(monkeypatch):
     """The exchanges that carry sessions, and so whole events, in each later write of events or parts."""
     written, write = [], customers._write_parts
