stream_dedup_events: read arriving events only once

Symptom: stream_dedup_events read every batch a second time to look for catalog rows, although its stream has none.
Evidence: on 360,001 events it read 3,214,786 rows in 18 table scans; 360,001 of these rows were the second reading of the source.
Fix: a stream made of events alone can be started as such, and its batches are then read once.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 998 -> 1127 s, shuffle 1.97 -> 1.97 GB, spill 0.00 -> 0.00 GB, read 4.98 -> 3.12 GB, longest task 18 -> 27 s, peak JVM execution memory of a task 604 -> 604 MB; at 6 GB of input CPU 4732 -> 4802 s, shuffle 12.37 -> 12.37 GB, spill 0.00 -> 0.00 GB, read 29.80 -> 18.68 GB, longest task 42 -> 43 s, peak JVM execution memory of a task 817 -> 817 MB; with hot keys, at 1 GB of input CPU 1171 -> 998 s, shuffle 2.00 -> 2.00 GB, spill 0.00 -> 0.00 GB, read 4.92 -> 3.09 GB, longest task 39 -> 24 s, peak JVM execution memory of a task 706 -> 706 MB.

@@ -53,7 +53,7 @@ def stream_dedup_events(spark: SparkSession, folder: str, state: str | None = No
     """Events without repeats. With the ``state`` folder of an earlier call, only new files are read."""
     root = state or scratch_path(spark, "stream_dedup_events")
     stream = customers.arrivals(table_stream(spark, folder, "shop_events"))
-    customers.start_refresh(stream, f"{root}/state", f"{root}/checkpoint").awaitTermination()
+    customers.start_refresh(stream, f"{root}/state", f"{root}/checkpoint", has_items=False).awaitTermination()
     return customers.read_customers(spark, f"{root}/state").select(*EVENT_COLUMNS)
 
 

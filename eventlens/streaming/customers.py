@@ -234,17 +234,27 @@ def reload_export(corrected: DataFrame, source: str, state: str, table: str | No
         publish_view(spark, state, table)
 
 
-def start_refresh(stream: DataFrame, state: str, checkpoint: str, table: str | None = None, buckets: int = BUCKETS, available_now: bool = True) -> StreamingQuery:
+def start_refresh(
+    stream: DataFrame,
+    state: str,
+    checkpoint: str,
+    table: str | None = None,
+    buckets: int = BUCKETS,
+    available_now: bool = True,
+    has_items: bool = True,
+) -> StreamingQuery:
     """Applies the rows of ``stream``, made by :func:`arrivals`, to the table kept in ``state``.
 
     ``table`` names a view in the catalog that always shows the current table. ``buckets``
-    must stay the same for one ``state``.
+    must stay the same for one ``state``. Without ``has_items``, for a stream made of events
+    alone, no batch is read a second time for catalog rows.
     """
 
     def handle(batch: DataFrame, number: int) -> None:
         spark, batch_id = batch.sparkSession, number * BATCH_STEP
         if batch_id not in _complete(spark, state):
-            _apply(batch.where(~F.col("is_item")), batch.where("is_item"), batch_id, state, buckets)
+            items = batch.where("is_item") if has_items else batch.limit(0)
+            _apply(batch.where(~F.col("is_item")), items, batch_id, state, buckets)
         if table:
             publish_view(spark, state, table)
 

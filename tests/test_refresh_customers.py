@@ -211,6 +211,25 @@ def test_catalog_rows_are_looked_up_in_unchanged_parts_only(spark, tmp_path, mon
     assert found == built_at_once(spark, [october, november], [(1, 5, None, "A")])
 
 
+def test_a_batch_of_the_event_stream_is_read_once(spark, sf0001, tmp_path, monkeypatch):
+    events = made_up_rows(9)[0]
+    types = f"{customers.EVENT_TYPES}, source_table string, is_item boolean, {customers.ITEM_TYPES}"
+    batch, read = counted_rows(spark, [(*row, "a", False, None, None, None) for row in events], types)
+
+    class Done:
+        def awaitTermination(self):
+            pass
+
+    def at_once(stream, handle, checkpoint, available_now):
+        handle(batch, 0)
+        return Done()
+
+    monkeypatch.setattr(customers, "start_batches", at_once)
+    found = streams.stream_dedup_events(spark, sf0001, str(tmp_path))
+    assert Counter(tuple(row) for row in found.collect()) == Counter(tuple(row) for row in dedup_events(spark.createDataFrame(events, customers.EVENT_TYPES)).collect())
+    assert read.value == len(events)
+
+
 def exchanges_of_events(monkeypatch):
     """The exchanges that carry sessions, and so whole events, in each later write of events or parts."""
     written, write = [], customers._write_parts
